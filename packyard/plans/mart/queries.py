@@ -1,19 +1,15 @@
-"""The mart's tables, their parts, its views and the reports, computed from a folder of extracts.
-
-The views give the same rows here as over a stored mart, but join only what they show.
-"""
+"""The mart's tables, their parts, its views and the reports, computed from a folder of extracts."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packyard.operators.pack_rules import arrival_timeliness, material_status
+from packyard.operators.pack_rules import arrival_timeliness
 from packyard.operators.shaping import as_report, first_row
-from packyard.plans.mart import lines, packs, reports, views
-from packyard.plans.mart.codes import join_article, join_lookups
+from packyard.plans.mart import lines, live, packs, reports
 from packyard.plans.mart.waybills import join_waybill
 from packyard.settings import OWN_WAREHOUSE, REPORT_TIME, STOCK_SEARCH_URL
-from packyard.sources.extracts import Extracts, ParquetExtracts
+from packyard.sources.extracts import ParquetExtracts
 
 
 def purchase_order_lines(
@@ -115,26 +111,19 @@ def free_stock_by_article(
     spark: SparkSession, source_dir: str, own_stock_id: int = OWN_WAREHOUSE
 ) -> DataFrame:
     """Free packs per article, supplier and contract, with planners' and reservation comments."""
-    src = ParquetExtracts(spark, source_dir)
-    free = _free_pack_rows(src, own_stock_id)
-    return as_report(views.free_stock_by_article(free, lines.mart_lines(src)))
+    return as_report(live.free_stock_by_article(ParquetExtracts(spark, source_dir), own_stock_id))
 
 
 def overdue_orders(
     spark: SparkSession, source_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """The purchase lines that are past due and not fully received, longest overdue first."""
-    src = ParquetExtracts(spark, source_dir)
-    judged = lines.with_state(lines.mart_lines(src), src, as_of)
-    named = join_lookups(join_article(judged, src), src, ["species"])
-    return as_report(views.overdue_orders(named))
+    return as_report(live.overdue_orders(ParquetExtracts(spark, source_dir), as_of))
 
 
 def supplier_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each supplier's on-time and late packs and mean and worst lateness, worst supplier first."""
-    src = ParquetExtracts(spark, source_dir)
-    measured = packs.join_measurements(packs.purchased_packs(src), src)
-    return as_report(views.rate_suppliers(packs.join_delivery(measured, src)))
+    return as_report(live.supplier_delivery_performance(ParquetExtracts(spark, source_dir)))
 
 
 def material_journey(
@@ -144,18 +133,7 @@ def material_journey(
     own_stock_id: int = OWN_WAREHOUSE,
 ) -> DataFrame:
     """Each purchased pack's way from order to production or sale, with its line's state."""
-    src = ParquetExtracts(spark, source_dir)
-    pack_rows = (
-        material_status(packs.purchased_packs(src), own_stock_id)
-        .transform(packs.join_sales_line, src)
-        .transform(packs.join_production_work, src)
-        .transform(packs.join_customer, src)
-        .transform(packs.join_delivery, src)
-        .transform(packs.join_pack_lengths, packs.measured_lengths(src))
-        .transform(join_lookups, src, ["species", "grade"])
-    )
-    judged = lines.with_state(lines.mart_lines(src), src, as_of)
-    return as_report(views.material_journey(pack_rows, judged))
+    return as_report(live.material_journey(ParquetExtracts(spark, source_dir), as_of, own_stock_id))
 
 
 def material_availability(
@@ -165,15 +143,8 @@ def material_availability(
     own_stock_id: int = OWN_WAREHOUSE,
 ) -> DataFrame:
     """What sales can offer: free stock with its search link, and quantities still to arrive."""
-    return as_report(available_supply(ParquetExtracts(spark, source_dir), base_url, own_stock_id))
-
-
-def available_supply(
-    src: Extracts, base_url: str = STOCK_SEARCH_URL, own_stock_id: int = OWN_WAREHOUSE
-) -> DataFrame:
-    """`material_availability` with exact decimals, for reports that add it up."""
-    open_lines = join_lookups(lines.with_progress(lines.mart_lines(src), src), src)
-    return views.material_availability(_free_pack_rows(src, own_stock_id), open_lines, base_url)
+    src = ParquetExtracts(spark, source_dir)
+    return as_report(live.material_availability(src, own_stock_id, base_url))
 
 
 def delivery_fulfillment_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,10 +158,5 @@ def contract_goods_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_report(reports.contract_goods_report(ParquetExtracts(spark, source_dir)))
 
 
-def _free_pack_rows(src: Extracts, own_stock_id: int) -> DataFrame:
-    traced = packs.join_pack_lineage(packs.free_packs(src, own_stock_id), src)
-    return join_lookups(packs.join_pack_lengths(traced, packs.measured_lengths(src)), src)
-
-
 def _show(rows: DataFrame, columns: str) -> DataFrame:
     return as_report(rows.selectExpr(*columns.split()))

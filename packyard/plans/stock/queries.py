@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packyard.operators.pack_rules import material_status
 from packyard.operators.shaping import as_report
-from packyard.plans.mart import packs
+from packyard.plans.mart import live, packs
 from packyard.plans.mart.codes import join_lookups
-from packyard.plans.mart.queries import available_supply
 from packyard.plans.mart.waybills import join_waybill
 from packyard.plans.stock import inventory, sales, supply
 from packyard.settings import HISTORY_START, OWN_WAREHOUSE, REPORT_TIME
@@ -65,7 +64,7 @@ def weekly_supply_outlook(
     own_stock_id: int = OWN_WAREHOUSE,
 ) -> DataFrame:
     """How much of each species and size can be promised by week, from stock and open orders."""
-    availability = available_supply(ParquetExtracts(spark, source_dir), own_stock_id=own_stock_id)
+    availability = live.material_availability(ParquetExtracts(spark, source_dir), own_stock_id)
     return as_report(supply.weekly_outlook(availability, as_of.date()))
 
 

@@ -29,6 +29,9 @@ from packyard.sources.layout import PERIOD_COLUMN, Layout
 class TableNotFound(LookupError):
     """Nothing has been published at this path."""
 
+    def __init__(self, path: str):
+        super().__init__(f"nothing has been loaded into {path}")
+
 
 @dataclass(frozen=True)
 class Snapshot:
