@@ -95,36 +95,34 @@ def _accumulate(
 ) -> DataFrame:
     """Run `aggregate` along each slice and `combine` it with that of all earlier slices."""
     sliced = _slice(rows, keys, order)
-
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    per_slice = (
         sliced.where("_cuts IS NOT NULL")
         .groupBy(*keys, "_slice")
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(
-            *keys,
-            "_slice",
-            *(aggregate(name).over(earlier_slices).alias(f"_earlier_{name}") for name in values),
-            *(aggregate(name).over(_whole(slices)).alias(f"_overall_{name}") for name in values),
-        )
     )
+    slices, own_slice = Window.partitionBy(*keys).orderBy("_slice"), _within_slice(keys)
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    window = _within_slice(keys)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice, in_group = [], []
+    across, within, combined = [], [], []
     for name, value in values.items():
-        in_slice += [
+        # Summing sums would widen a decimal again, until Spark gives up decimal places for it.
+        unwidened = per_slice.schema[name].dataType
+        across += [
+            aggregate(name).over(earlier_slices).cast(unwidened).alias(f"_earlier_{name}"),
+            aggregate(name).over(_whole(slices)).alias(f"_overall_{name}"),
+        ]
+        within += [
             aggregate(value).over(so_far).alias(f"_own_{name}"),
-            aggregate(value).over(_whole(window)).alias(f"_whole_{name}"),
+            aggregate(value).over(_whole(own_slice)).alias(f"_whole_{name}"),
         ]
-        in_group += [
+        combined += [
             combine(F.col(f"_earlier_{name}"), F.col(f"_own_{name}")).alias(name),
             F.expr(f"coalesce(_overall_{name}, _whole_{name}) AS {name}_total"),
         ]
-    windowed = sliced.select("*", *in_slice)
-    joined = join_groups(windowed, F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.select(*rows.columns, *in_group)
+    carried = F.broadcast(per_slice.select(*keys, "_slice", *across))
+    joined = join_groups(sliced.select("*", *within), carried, [*keys, "_slice"], "left")
+    return joined.select(*rows.columns, *combined)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

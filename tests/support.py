@@ -1,8 +1,10 @@
 """Building small extracts, and comparing results with SQL."""
 
+import io
 import math
 import os
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -11,7 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from packyard.sources.conform import as_struct
@@ -57,6 +59,38 @@ def write_extracts(folder: Path | str, **tables: Rows) -> str:
     return str(folder)
 
 
+def one_supplier() -> dict[str, Rows]:
+    """Supplier 4 with contract 1 and goods row 1, which is all that a mart line needs."""
+    return {
+        "trade_account": [{"id": 1, "name": "Own yard"}, {"id": 4, "name": "Saw Oy"}],
+        "trade_contract": [
+            {"id": 1, "number_prefix": "K-", "number": 7, "account_id_supplier": 4, "account_id": 1}
+        ],
+        "contract_goods": [{"id": 1, "contract_id": 1, "species_id": 1, "height": 22.5, "width": 100}],
+    }
+
+
+def line(line_id: int, **fields: object) -> dict[str, object]:
+    """An unarchived purchase line on goods row 1, unless `fields` say otherwise."""
+    usual = {"contract_goods_id": 1, "contract_id": 1, "purchase": True, "archived": False}
+    return {"id": line_id, **usual, **fields}
+
+
+def pack(pack_id: int, **fields: object) -> dict[str, object]:
+    """A pack bought on line 1, unless `fields` say otherwise."""
+    return {"id": pack_id, "purchase_contract_row_id": 1, **fields}
+
+
+def piece(pack_id: int, length: float | None = 3000, m3: float | None = 1) -> dict[str, object]:
+    """A measured length."""
+    return {"product_id": pack_id, "length": length, "volume_purchase": m3}
+
+
+def sql_rows(spark: SparkSession, columns: str, *rows: str) -> DataFrame:
+    """A small frame from SQL literals, such as `sql_rows(spark, "id, name", "1, 'a'")`."""
+    return spark.sql(f"FROM VALUES {', '.join(f'({row})' for row in rows)} t({columns}) SELECT *")
+
+
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as connection:
@@ -73,6 +107,13 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     layouts = [[(field.name, field.type) for field in side.schema] for side in (actual, expected)]
