@@ -10,13 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if all that it reads fits the session's broadcast threshold.
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a table for broadcast if its size is known and within the limit; else leave it."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(size) <= limit_bytes else table
+    Only for tables that have no more rows than their inputs, such as a chain of lookups. Spark
+    sizes a join as the product of its sides, and would shuffle the big side before finding out.
+    A table that is larger, or of unknown size, is returned as it is and gets a shuffle join.
+    """
+    execution = table._jdf.queryExecution()
+    inputs = execution.analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(table) if size <= limit else table
 
 
 def lookup(

@@ -13,7 +13,7 @@ from packyard.functions.dates import days_between
 from packyard.functions.text import contract_number
 from packyard.operators import line_rules
 from packyard.operators.filters import filter_purchase_lines, filter_unarchived
-from packyard.operators.joins import join_aggregates, lookup
+from packyard.operators.joins import broadcast_if_small, join_aggregates, lookup
 from packyard.operators.shaping import spec_fallbacks
 from packyard.plans.mart.codes import join_article, join_lookups
 from packyard.plans.mart.schemas import ORDER_LINE_SCHEMA
@@ -110,8 +110,9 @@ def join_contract_chain(
         )
     )
     contracts = lookup(contracts, suppliers, "account_id_supplier", "purchase_contract_id", how)
+    contracts = broadcast_if_small(contracts)
     goods = lookup(goods, contracts, "goods_contract_id", "contract_goods_id", how)
-    return lookup(lines, goods, "contract_goods_id", "order_line_id", how)
+    return lookup(lines, broadcast_if_small(goods), "contract_goods_id", "order_line_id", how)
 
 
 def mart_lines(src: Extracts, goods: DataFrame | None = None) -> DataFrame:

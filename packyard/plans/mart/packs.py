@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from packyard.functions.text import clean_comment, contract_number
 from packyard.operators.filters import filter_free_stock, filter_purchased_packs
-from packyard.operators.joins import join_aggregates, join_groups, lookup
+from packyard.operators.joins import broadcast_if_small, join_aggregates, join_groups, lookup
 from packyard.operators.pack_rules import arrival_timeliness, lifecycle_flags, material_status
 from packyard.plans.mart.codes import codes, join_lookups
 from packyard.plans.mart.lines import delivery_lines, goods_rows, join_contract_chain
@@ -74,7 +74,7 @@ def join_pack_lineage(packs: DataFrame, src: Extracts) -> DataFrame:
         "contract_sent_date AS purchase_contract_date",
         *("purchase_contract_archived", "supplier_id", "supplier_name"),
     )
-    return lookup(packs, lines, "purchase_contract_row_id", "product_id")
+    return lookup(packs, broadcast_if_small(lines), "purchase_contract_row_id", "product_id")
 
 
 def join_line_terms(packs: DataFrame, src: Extracts) -> DataFrame:
@@ -104,7 +104,7 @@ def join_production_work(packs: DataFrame, src: Extracts) -> DataFrame:
         "work_status AS work_in_status",
         "archived AS work_in_archived",
     )
-    return lookup(packs, jobs, "processing_work_received", "product_id")
+    return lookup(packs, broadcast_if_small(jobs), "processing_work_received", "product_id")
 
 
 def join_customer(packs: DataFrame, src: Extracts) -> DataFrame:
@@ -124,7 +124,7 @@ def join_customer(packs: DataFrame, src: Extracts) -> DataFrame:
         )
     )
     contracts = lookup(contracts, customers, "account_id", "contract_id")
-    return lookup(packs, contracts, "contract_id", "product_id")
+    return lookup(packs, broadcast_if_small(contracts), "contract_id", "product_id")
 
 
 def join_sales_line(packs: DataFrame, src: Extracts) -> DataFrame:
@@ -163,7 +163,7 @@ def mixed_length_flag(lengths: DataFrame) -> DataFrame:
 
 def join_pack_lengths(packs: DataFrame, lengths: DataFrame) -> DataFrame:
     """Repeat each pack for each of its piece records. Unmeasured packs are dropped."""
-    return lookup(lengths, packs, "product_id", how="inner")
+    return lookup(broadcast_if_small(lengths), packs, "product_id", how="inner")
 
 
 def join_measurements(packs: DataFrame, src: Extracts, how: str = "inner") -> DataFrame:

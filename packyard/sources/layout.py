@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from packyard.functions.dates import wall_clock
 
-PERIOD_COLUMN = "stored_period"
+# Stored beside a dated table's own columns, because Spark cannot skip row groups by a zone-less
+# time. Readers do not see them.
+DATE_COLUMNS = {"stored_year": "year", "stored_month": "month"}
 
 
 def clustered_layout(
@@ -29,31 +31,36 @@ class Layout:
     """How a stored table is divided into folders and ordered within them.
 
     Folders are named after the `partition_by` columns, which should have few values, and then
-    after the `period` ("month", "quarter" or "year") of the `dated_by` column. Filters on the
-    `sort_by` columns skip files and row groups by their Parquet statistics.
+    after the year of `dated_by`. Within them rows are ordered by its month and then by `sort_by`;
+    filters on those skip files and row groups by their Parquet statistics.
     """
 
-    partition_by: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
     dated_by: str | None = None
-    period: str = "quarter"
-    sort_by: tuple[str, ...] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def folder_columns(self) -> list[str]:
         """The columns that name the folders, outermost first."""
-        return [*self.partition_by, *([PERIOD_COLUMN] if self.dated_by else [])]
+        return [*self.partition_by, *(["stored_year"] if self.dated_by else [])]
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a path that must not exist yet."""
+        order = list(self.sort_by)
         if self.dated_by:
-            rows = rows.withColumn(PERIOD_COLUMN, F.trunc(self.dated_by, self.period))
-        arranged = clustered_layout(rows, self.folder_columns, self.sort_by)
+            order.insert(0, "stored_month")
+            rows = rows.withColumns(
+                {name: F.trunc(self.dated_by, unit) for name, unit in DATE_COLUMNS.items()}
+            )
+        arranged = clustered_layout(rows, self.folder_columns, order)
         arranged.write.partitionBy(*self.folder_columns).parquet(path)
 
     def between(self, start: datetime, end: datetime) -> Column:
-        """A filter for `start <= dated_by < end` that also rules out other periods' folders."""
+        """A filter for `start <= dated_by < end` that lets the scan skip other years and months."""
         if not self.dated_by:
             raise ValueError("this table is not laid out by date")
         first, last = wall_clock(start), wall_clock(end - timedelta(microseconds=1))
-        periods = F.trunc(first, self.period), F.trunc(last, self.period)
-        return F.col(self.dated_by).between(first, last) & F.col(PERIOD_COLUMN).between(*periods)
+        wanted = F.col(self.dated_by).between(first, last)
+        for name, unit in DATE_COLUMNS.items():
+            wanted &= F.col(name).between(F.trunc(first, unit), F.trunc(last, unit))
+        return wanted

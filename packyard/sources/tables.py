@@ -23,7 +23,7 @@ from packyard.operators.joins import join_groups
 from packyard.operators.keys import require_unique_keys
 from packyard.sources.conform import Schema, as_struct, select_declared
 from packyard.sources.folders import Folder
-from packyard.sources.layout import PERIOD_COLUMN, Layout
+from packyard.sources.layout import DATE_COLUMNS, Layout
 
 
 class TableNotFound(LookupError):
@@ -84,7 +84,7 @@ class StoredTable:
         return self._scan(snapshot).to(snapshot.schema)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The current rows dated from `start` up to `end`, read from those periods only."""
+        """The current rows dated from `start` up to `end`, read from those months only."""
         snapshot = self._published()
         return self._scan(snapshot).where(snapshot.layout.between(start, end)).to(snapshot.schema)
 
@@ -177,10 +177,11 @@ class StoredTable:
         return folder
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
-        """A snapshot's rows together with their file and, if laid out by date, their period."""
+        """A snapshot's rows together with their `_file` and the layout's own columns."""
         schema = T.StructType(list(snapshot.schema))
         if snapshot.layout.dated_by:
-            schema.add(PERIOD_COLUMN, T.DateType())
+            for name in DATE_COLUMNS:
+                schema.add(name, T.DateType())
 
         def scan(paths: Sequence[str], **options: str) -> DataFrame:
             reader = self.spark.read.schema(schema).options(**options)

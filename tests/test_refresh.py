@@ -72,12 +72,12 @@ def test_a_fresh_mart_reconciles_with_its_source(spark, sample_mart):
     assert set(values(verdicts, "verdict")) == {("match",)}
 
 
-def test_status_and_date_pick_folders_and_the_supplier_reaches_the_scan(sample_mart):
+def test_status_and_year_pick_folders_and_month_and_supplier_reach_the_scan(sample_mart):
     may = sample_mart.table(PACKS).read_between(datetime(2025, 5, 1), datetime(2025, 6, 1))
     plan = plan_of(may.where("material_status = 'vaba' AND supplier_id = 4"), "formatted")
     (folders,) = (text for text in plan.splitlines() if text.startswith("PartitionFilters"))
-    assert "= vaba" in folders and ">= 2025-04-01" in folders and "<= 2025-04-01" in folders
-    assert "EqualTo(supplier_id,4)" in plan
+    assert "= vaba" in folders and ">= 2025-01-01" in folders and "<= 2025-01-01" in folders
+    assert "EqualTo(supplier_id,4)" in plan and "LessThanOrEqual(stored_month,2025-05-01)" in plan
 
 
 def test_one_table_alone_gets_the_views_that_it_can_serve(spark, small, tmp_path):
