@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packyard.operators.joins import lookup
+from packyard.operators.joins import join_groups
 from packyard.operators.pack_rules import FREE
 
 # A pack was bought, not made in-house, if it names a purchase line or came on a waybill.
@@ -54,11 +54,11 @@ def filter_dated_arrivals(packs: DataFrame) -> DataFrame:
     return packs.where("days_late IS NOT NULL")
 
 
-def lookup_by_key(rows: DataFrame, key: str, values: DataFrame | Iterable[int]) -> DataFrame:
-    """The whole rows whose id `key` is among `values`.
+def lookup_by_key(rows: DataFrame, key: str, values: DataFrame | Iterable) -> DataFrame:
+    """The whole rows whose `key` is among `values`.
 
     A Python list is pushed down to the scan. A one-column DataFrame may be of any length.
     """
     if isinstance(values, DataFrame):
-        return lookup(rows, values.toDF(key).distinct(), key, how="left_semi")
+        return join_groups(rows, values.toDF(key).dropna().distinct(), [key], "left_semi")
     return rows.where(F.col(key).isin(list(values)))

@@ -35,9 +35,7 @@ def running_totals(
     Null amounts count as 0. `name_total` is the sum over the row's whole group.
     """
     filled = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    return _accumulate(
-        rows, keys, order, filled, F.sum, lambda earlier, own: F.coalesce(earlier + own, own)
-    )
+    return _accumulate(_slice(rows, keys, order), keys, filled, F.sum, _add)
 
 
 def number_rows(
@@ -47,11 +45,20 @@ def number_rows(
     return running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def number_and_sort(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """`number_rows` with the result sorted by `keys` and `order`, still in a single shuffle."""
+    sliced = _slice(rows, keys, order)
+    numbered = _accumulate(sliced, keys, {name: F.lit(1)}, F.sum, _add, in_ranges=True)
+    return numbered.sortWithinPartitions(*keys, name)
+
+
 def running_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: ColumnOrName
 ) -> DataFrame:
     """For each value add `name`, its greatest occurrence up to and including the row."""
-    carried = _accumulate(rows, keys, order, values, F.max, F.greatest)
+    carried = _accumulate(_slice(rows, keys, order), keys, values, F.max, F.greatest)
     return carried.drop(*(f"{name}_total" for name in values))
 
 
@@ -85,16 +92,19 @@ def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight:
     )
 
 
+def _add(earlier: Column, own: Column) -> Column:
+    return F.coalesce(earlier + own, own)
+
+
 def _accumulate(
-    rows: DataFrame,
+    sliced: DataFrame,
     keys: Sequence[str],
-    order: Sequence[ColumnOrName],
     values: Mapping[str, ColumnOrName],
     aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Run `aggregate` along each slice and `combine` it with that of all earlier slices."""
-    sliced = _slice(rows, keys, order)
     per_slice = (
         sliced.where("_cuts IS NOT NULL")
         .groupBy(*keys, "_slice")
@@ -121,8 +131,11 @@ def _accumulate(
             F.expr(f"coalesce(_overall_{name}, _whole_{name}) AS {name}_total"),
         ]
     carried = F.broadcast(per_slice.select(*keys, "_slice", *across))
-    joined = join_groups(sliced.select("*", *within), carried, [*keys, "_slice"], "left")
-    return joined.select(*rows.columns, *combined)
+    rows = sliced.drop("_cuts")
+    if in_ranges:
+        rows = rows.repartitionByRange(*keys, "_slice")
+    joined = join_groups(rows.select("*", *within), carried, [*keys, "_slice"], "left")
+    return joined.select(*rows.drop(*_WORKING_COLUMNS).columns, *combined)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packyard.operators.joins import join_aggregates
-from packyard.operators.ordered import next_row, number_rows
+from packyard.operators.ordered import next_row, number_and_sort
 from packyard.operators.shaping import first_row
 
 # What a description that mentions production work contains, in English and in Estonian.
@@ -27,11 +27,11 @@ EVENT_WORDINGS = {
 
 
 def pack_history(log: DataFrame) -> DataFrame:
-    """Each pack's entries, numbered from 1 in the order in which they were received."""
-    numbered = number_rows(log.where("product_id IS NOT NULL"), ["product_id"], ["id"], "entry")
-    return numbered.selectExpr(
-        "id", "product_id", "entry AS entry_number", "description", "user_id", "wr_created"
-    ).orderBy("product_id", "id")
+    """Pack by pack, the entries listed and numbered from 1 in the order in which they were received."""
+    entries = log.where("product_id IS NOT NULL")
+    return number_and_sort(entries, ["product_id"], ["id"], "entry_number").select(
+        "id", "product_id", "entry_number", "description", "user_id", "wr_created"
+    )
 
 
 def work_events(log: DataFrame, *events: str) -> DataFrame:

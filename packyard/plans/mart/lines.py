@@ -21,6 +21,9 @@ from packyard.plans.mart.waybills import line_arrivals
 from packyard.sources.conform import select_declared
 from packyard.sources.extracts import Extracts
 
+# What `mart_lines` keeps, as a test on lines that were left-joined to their supplier.
+IS_MART_LINE = "(purchase AND NOT archived AND supplier_id IS NOT NULL)"
+
 
 def delivery_lines(src: Extracts) -> DataFrame:
     """All lines, purchase and sales, under the mart's column names."""

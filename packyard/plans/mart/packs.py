@@ -12,7 +12,7 @@ from packyard.operators.filters import filter_free_stock, filter_purchased_packs
 from packyard.operators.joins import broadcast_if_small, join_aggregates, join_groups, lookup
 from packyard.operators.pack_rules import arrival_timeliness, lifecycle_flags, material_status
 from packyard.plans.mart.codes import codes, join_lookups
-from packyard.plans.mart.lines import delivery_lines, goods_rows, join_contract_chain
+from packyard.plans.mart.lines import IS_MART_LINE, delivery_lines, goods_rows, join_contract_chain
 from packyard.plans.mart.schemas import PACK_SCHEMA
 from packyard.plans.mart.waybills import join_waybill
 from packyard.settings import OWN_WAREHOUSE
@@ -58,12 +58,17 @@ def free_packs(src: Extracts, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
     return filter_free_stock(material_status(purchased_packs(src), own_stock_id))
 
 
-def join_pack_lineage(packs: DataFrame, src: Extracts) -> DataFrame:
+def join_pack_lineage(
+    packs: DataFrame, src: Extracts, lines: DataFrame | None = None, **from_mart: str
+) -> DataFrame:
     """Add the line that a pack was bought on, with its specification, contract and supplier.
 
     The line's own flags do not matter here, so it may be absent from the order-line table.
+    `from_mart` adds further columns of `lines`, a richer version of `delivery_lines`, under new
+    names. They are null unless the line is in that table, just as a second join would give them.
     """
-    lines = join_contract_chain(delivery_lines(src), goods_rows(src), src, "left").selectExpr(
+    lines = delivery_lines(src) if lines is None else lines
+    lines = join_contract_chain(lines, goods_rows(src), src, "left").selectExpr(
         "order_line_id AS purchase_contract_row_id",
         *("order_line_id", "order_line_number", "order_due_date", "price_m3"),
         "ordered_meters AS order_meters",
@@ -73,6 +78,7 @@ def join_pack_lineage(packs: DataFrame, src: Extracts) -> DataFrame:
         *("purchase_contract_id", "purchase_contract_number", "purchase_order_number"),
         "contract_sent_date AS purchase_contract_date",
         *("purchase_contract_archived", "supplier_id", "supplier_name"),
+        *(f"IF({IS_MART_LINE}, {column}, NULL) AS {name}" for name, column in from_mart.items()),
     )
     return lookup(packs, broadcast_if_small(lines), "purchase_contract_row_id", "product_id")
 
@@ -157,8 +163,10 @@ def mixed_length_flag(lengths: DataFrame) -> DataFrame:
 
     The records are counted and joined back. A window would put all of a pack's into one task.
     """
-    counts = lengths.groupBy("product_id").agg(F.expr("int(count(*) > 1) AS is_mixed_length"))
-    return join_groups(lengths, counts, ["product_id"])
+    mixed = lengths.groupBy("product_id").count().where("count > 1")
+    return join_groups(lengths, mixed, ["product_id"], "left").selectExpr(
+        *lengths.columns, "int(count IS NOT NULL) AS is_mixed_length"
+    )
 
 
 def join_pack_lengths(packs: DataFrame, lengths: DataFrame) -> DataFrame:

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from packyard.functions.aggregates import total
 from packyard.operators.filters import filter_purchase_lines
-from packyard.operators.joins import join_aggregates, join_on_fallback_key, lookup
+from packyard.operators.joins import (
+    broadcast_if_small,
+    join_aggregates,
+    join_on_fallback_key,
+    lookup,
+)
 from packyard.operators.line_rules import active_flag
 from packyard.operators.shaping import null_placeholders, quoted, spec_fallbacks
 from packyard.plans.mart.codes import codes, join_article, join_lookups
@@ -115,7 +120,7 @@ def delivery_fulfillment_report(src: Extracts) -> DataFrame:
         for stage in PRODUCTION_STAGES
     }
     report = (
-        lookup(lines, contract_terms(src), "contract_id", how="inner")
+        lookup(lines, broadcast_if_small(contract_terms(src)), "contract_id", how="inner")
         .transform(join_fulfillment, src["delivery_filled"], key="id")
         .withColumn("active", active_flag("finished", "packs", "packs_shipped", "packs_stock"))
         .transform(multi_unit_progress)
@@ -189,7 +194,7 @@ def contract_goods_report(src: Extracts) -> DataFrame:
         .withColumnRenamed("id", key)
         .transform(join_aggregates, totals, key, "inner")
         .transform(join_aggregates, invoice_summary(src["goods_invoice"]), key)
-        .transform(lookup, contract_parties(src), "contract_id", how="inner")
+        .transform(lookup, broadcast_if_small(contract_parties(src)), "contract_id", how="inner")
         .transform(join_lookups, src, ["treatment", "cert"])
         .transform(join_article, src)
         .transform(goods_volumes)

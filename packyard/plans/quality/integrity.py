@@ -56,34 +56,31 @@ def broken_links(src: Extracts, links: Mapping[str, Mapping[str, str]] = LINKS)
     """Per link, the rows that name nothing and the rows and ids that name something missing.
 
     Each table is scanned once for all its links, and its values are counted before they are
-    looked for, so the single join sees every id at most once per link.
+    looked for, so the single join sees every id at most once per link. Links and tables travel
+    as numbers and get their names back at the end.
     """
+    listed = [(table, name, to) for table in links for name, to in links[table].items()]
+    targets = sorted({to for _, _, to in listed})
 
-    def values(table: str) -> DataFrame:
-        cells = ", ".join(f"'{name}', '{to}', {name}" for name, to in links[table].items())
-        return src[table].selectExpr(
-            f"'{table}' AS table_name",
-            f"stack({len(links[table])}, {cells}) AS (column_name, target, id)",
-            "1L AS uses",
-        )
+    def named_ids(table: str) -> DataFrame:
+        cells = [
+            f"{link}, {targets.index(to)}, {name}"
+            for link, (owner, name, to) in enumerate(listed)
+            if owner == table
+        ]
+        return src[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) (link, target, id)")
 
-    named = stack(map(values, links))
-    unused = literal_rows(
-        named.sparkSession,
-        [(table, name, to, None, 0) for table in links for name, to in links[table].items()],
-        named.schema.simpleString(),
-    )
-    targets = sorted({to for columns in links.values() for to in columns.values()})
-    existing = union_segments(
-        {table: src[table].selectExpr("id", "true AS found") for table in targets}, "target"
+    existing = stack(
+        src[table].selectExpr(f"{number} AS target", "id", "true AS found")
+        for number, table in enumerate(targets)
     )
     is_broken = "id IS NOT NULL AND found IS NULL"
-    return (
-        named.union(unused)
-        .groupBy("table_name", "column_name", "target", "id")
-        .agg(F.sum("uses").alias("uses"))
-        .join(existing, ["target", "id"], "left")
-        .groupBy("table_name", "column_name")
+    counts = (
+        stack(map(named_ids, links))
+        .groupBy("link", "target", "id")
+        .agg(F.count("*").alias("uses"))
+        .join(existing, ["id", "target"], "left")
+        .groupBy("link")
         .agg(
             F.sum("uses").alias("total_rows"),
             F.expr("sum(IF(id IS NULL, uses, 0)) AS null_rows"),
@@ -91,6 +88,12 @@ def broken_links(src: Extracts, links: Mapping[str, Mapping[str, str]] = LINKS)
             F.expr(f"count_if({is_broken}) AS broken_ids"),
         )
     )
+    names = literal_rows(
+        counts.sparkSession,
+        [(link, table, name) for link, (table, name, _) in enumerate(listed)],
+        "link int, table_name string, column_name string",
+    )
+    return names.join(counts, "link", "left").drop("link").fillna(0)
 
 
 def mart_exclusions(src: Extracts) -> DataFrame:

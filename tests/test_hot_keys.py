@@ -86,6 +86,14 @@ def test_running_totals_equal_a_plain_window(skewed):
     assert busiest_task(sliced) < 0.1 < 0.3 < busiest_task(plain)
 
 
+def test_numbered_rows_come_out_sorted(skewed):
+    numbered = ordered.number_and_sort(skewed, ["key"], ["day", "id"], "n").select("id", "n")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("day", "id"))
+    plain = skewed.withColumn("n", place).orderBy("key", "n").select("id", "n")
+    assert numbered.collect() == plain.collect()
+    assert busiest_task(numbered) < 0.1
+
+
 def test_running_max_equals_a_plain_window(skewed):
     value = F.expr("IF(id % 5000 = 0, id, NULL)")
     sliced = ordered.running_max(skewed, ["key"], ["id"], top=value)
