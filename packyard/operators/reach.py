@@ -39,7 +39,8 @@ class Reach:
         hubs = _find_hubs(edges, marks, hub_degree)
         paths = shortest_paths(edges, not_through=hubs)
         placed = marks.selectExpr("node", *self._mark, "0L AS distance")
-        local = self._nearest(placed.union(self._carry(placed, paths)))
+        up_to_hubs = paths.where(~F.col("source").isin(hubs))
+        local = self._nearest(placed.union(self._carry(placed, up_to_hubs)))
 
         self._own = local.withColumn("sign", F.lit(1))
         self._members = self._shared = None

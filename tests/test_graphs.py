@@ -110,6 +110,24 @@ def test_reach_is_the_same_whichever_nodes_are_hubs(spark, hub_degree):
     assert counted(reach.per_mark(sold, ["mark"], ["packs"])) == own_mark
 
 
+def test_a_hub_does_not_pair_what_lies_above_it_with_what_lies_below(spark, monkeypatch):
+    size, sizes, write = 2000, [], graph.materialize
+
+    def measuring(rows, label):
+        written = write(rows, label)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(graph, "materialize", measuring)
+    monkeypatch.setattr("packyard.operators.reach.materialize", measuring)
+    spokes = spark.range(1, size + 1)
+    edges = spokes.selectExpr("stack(2, -id, 0L, 0L, id) AS (source, target)")
+    marks = spokes.selectExpr("stack(2, -id, -id, 0L, id) AS (node, mark)", "1 AS marks")
+    below = Reach(edges, marks).per_node("marks").where("node > 0")
+    assert values(below.groupBy("distance", "marks").count()) == [(1, size, size), (2, size, size)]
+    assert max(sizes) <= 5 * size
+
+
 def made(pack_id, by, into=None, **fields):
     return {"id": pack_id, "processing_work_id_out": by, "processing_work_id_in": into, **fields}
 
