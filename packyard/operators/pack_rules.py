@@ -18,13 +18,13 @@ FREE = "vaba"
 IS_ON_HAND = "(wrote_off IS NOT TRUE AND actual_used IS NULL AND shipment_id IS NULL)"
 
 
-def material_status(packs: DataFrame, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
-    """Add `material_status`. Fields often contradict each other; the most final state wins.
+def status_precedence(own_stock_id: int = OWN_WAREHOUSE) -> list[tuple[str, str]]:
+    """Each status with a condition that gives it, the most final state first.
 
     A pack in somebody else's warehouse counts as shipped, but only if nothing else is known
-    about it. A pack in an unknown warehouse can be free.
+    about it. A pack that meets no condition is free, even if its warehouse is unknown.
     """
-    precedence = [
+    return [
         (WRITTEN_OFF, "wrote_off"),
         (CONSUMED, "actual_used IS NOT NULL"),
         (SHIPPED, "shipment_id IS NOT NULL"),
@@ -32,8 +32,12 @@ def material_status(packs: DataFrame, own_stock_id: int = OWN_WAREHOUSE) -> Data
         (IN_PRODUCTION, "processing_work_id_in IS NOT NULL"),
         (SHIPPED, f"account_id_stock <> {int(own_stock_id)}"),
     ]
-    branches = " ".join(f"WHEN {applies} THEN '{status}'" for status, applies in precedence)
-    return packs.withColumn("material_status", F.expr(f"CASE {branches} ELSE '{FREE}' END"))
+
+
+def material_status(packs: DataFrame, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
+    """Add `material_status`. Fields often contradict each other; `status_precedence` decides."""
+    rules = [f"WHEN {test} THEN '{status}'" for status, test in status_precedence(own_stock_id)]
+    return packs.withColumn("material_status", F.expr(f"CASE {' '.join(rules)} ELSE '{FREE}' END"))
 
 
 def lifecycle_flags(packs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def repeated_assignments(log: DataFrame) -> DataFrame:
 
 
 def still_assigned(packs: DataFrame, log: DataFrame) -> DataFrame:
-    """Those of `packs` whose latest assignment or removal, by time and then id, is an assignment."""
+    """Those `packs` whose latest assignment or removal, by time and then id, is an assignment."""
     moves = work_events(log, ASSIGNMENT, REMOVAL)
     latest = first_row(moves, ["product_id"], ["wr_created", "id", "event", "work_number"])
     assigned = latest.where(f"event = '{ASSIGNMENT}'").selectExpr(

@@ -128,6 +128,7 @@ def mart_filter_layout(
     )
     line_table, pack_table = mart.table(ORDER_LINES), mart.table(PACKS)
     lines, packs = line_table.read(), pack_table.read()
+    free = filter_free_stock(packs)
     this_month = _month_of(as_of.date())
     last_month = _month_of(as_of.date().replace(day=1) - timedelta(days=1))
 
@@ -139,8 +140,8 @@ def mart_filter_layout(
         "overdue_lines": filter_overdue(lines),
         "supplier_lines": lookup_by_key(lines, "supplier_id", [supplier_id]),
         "lines_due": line_table.read_between(*this_month),
-        "free_packs": filter_free_stock(packs),
-        "supplier_free_packs": lookup_by_key(filter_free_stock(packs), "supplier_id", [supplier_id]),
+        "free_packs": free,
+        "supplier_free_packs": lookup_by_key(free, "supplier_id", [supplier_id]),
         "line_packs": lookup_by_key(packs, "order_line_id", [order_line_id]),
         "packs_arrived": pack_table.read_between(*last_month),
     }

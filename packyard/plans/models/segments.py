@@ -5,6 +5,8 @@ Every step can only improve on that, and needs no random seed. Spark ML's own k-
 starting point and depends on how the rows happen to be partitioned.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ MIN_LINES = 3
 
 # The search stops when a step removes less than this share of the remaining squared distance.
 MIN_GAIN = 0.005
+MAX_STEPS = 50
 
 # Centres are rounded so that the order of floating-point sums does not show in a rerun.
 CENTRE_PLACES = 10
@@ -50,28 +53,33 @@ def segment_suppliers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(1))
     points = _standardised(profiles)
+    centres, groups = _k_means(points, segments)
+    ranked = sorted(groups, key=lambda group: group.centre)
+    numbers = " ".join(f"WHEN {g.cluster} THEN {n}" for n, g in enumerate(ranked, start=1))
+    return _assign(points, centres).selectExpr(
+        *profiles.columns, f"CASE cluster {numbers} END AS segment"
+    )
+
 
-    centres = [group.centre for group in _describe(_equal_parts(points, segments))]
-    previous_cost = float("inf")
-    while True:
+def _k_means(points: DataFrame, k: int) -> tuple[Centres, list[Row]]:
+    """The final centres, and the clusters that form around them."""
+    proposed = [group.centre for group in _describe(_equal_parts(points, k))]
+    previous_cost = inf
+    for _ in range(MAX_STEPS):
+        centres = proposed
         groups = _describe(_assign(points, centres))
         cost = sum(group.cost for group in groups)
-        improved = [group.centre for group in groups]
-        divisible = [group for group in groups if group.is_divisible]
-        if len(groups) < segments and divisible:
+        proposed = [group.centre for group in groups]
+        divisible = [group for group in groups if group.least_point < group.greatest_point]
+        if len(groups) < k and divisible:
             widest = max(divisible, key=lambda group: group.cost)
-            improved.remove(widest.centre)
-            improved += [widest.least_point, widest.greatest_point]
-            cost = float("inf")
+            proposed.remove(widest.centre)
+            proposed += [widest.least_point, widest.greatest_point]
+            cost = inf
         elif cost >= previous_cost * (1 - MIN_GAIN):
             break
-        centres, previous_cost = improved, cost
-
-    ranked = sorted(groups, key=lambda group: group.centre)
-    numbers = " ".join(f"WHEN {g.cluster} THEN {n}" for n, g in enumerate(ranked, start=1))
-    return _assign(points, centres).selectExpr(
-        *profiles.columns, f"CASE cluster {numbers} END AS segment"
-    )
+        previous_cost = cost
+    return centres, groups
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
@@ -116,6 +124,5 @@ def _describe(assigned: DataFrame) -> list[Row]:
         F.expr(f"round(sum(distance), {CENTRE_PLACES}) AS cost"),
         F.expr("min(point) AS least_point"),
         F.expr("max(point) AS greatest_point"),
-        F.expr("min(point) < max(point) AS is_divisible"),
     )
     return sorted(groups.collect())

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from packyard.operators.filters import IS_PURCHASED, filter_purchased_packs
 from packyard.operators.joins import join_aggregates
+from packyard.operators.pack_rules import IN_PRODUCTION
+
+# The name of the last status that a job goes through.
+FINISHED = "Finished"
 
 
 def with_job_roles(packs: DataFrame) -> DataFrame:
@@ -32,6 +36,19 @@ def jobs_holding_material(packs: DataFrame) -> DataFrame:
     return waiting.select("processing_work_id_in")
 
 
+def stranded_inputs(packs: DataFrame) -> DataFrame:
+    """The packs that still count as in production although their job is finished or archived.
+
+    Such a pack was either used without being booked, or is lying in the yard without being offered.
+    """
+    job_is_over = f"work_in_archived OR work_in_status = '{FINISHED}'"
+    return packs.where(f"material_status = '{IN_PRODUCTION}' AND ({job_is_over})").selectExpr(
+        *("product_id", "product_label", "processing_work_received AS work_id"),
+        *("work_in_number", "work_in_status", "work_in_archived"),
+        *("volume AS volume_m3", "volume * price_m3 AS purchase_value"),
+    )
+
+
 def job_yield(jobs: DataFrame, packs: DataFrame) -> DataFrame:
     """Each job's inputs and outputs. Only inputs booked as consumed count towards the yield."""
     measures = {
@@ -50,5 +67,5 @@ def job_yield(jobs: DataFrame, packs: DataFrame) -> DataFrame:
     return (
         join_aggregates(named, balances, "work_id")
         .fillna(0, list(measures))
-        .withColumn("yield_pct", F.expr("IF(consumed_m3 > 0, 100D * output_m3 / consumed_m3, NULL)"))
+        .selectExpr("*", "IF(consumed_m3 > 0, 100D * output_m3 / consumed_m3, NULL) AS yield_pct")
     )

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from packyard.operators.filters import lookup_by_key
+from packyard.operators.pack_rules import material_status
 from packyard.operators.shaping import as_report
 from packyard.plans.mart import packs
 from packyard.plans.production import costing, jobs, tracing
@@ -15,7 +16,7 @@ def production_job_lookup(
     spark: SparkSession, source_dir: str, job_ids: DataFrame | Iterable[int] | None = None
 ) -> DataFrame:
     """The full records of the given jobs; by default, of those holding unconsumed bought packs."""
-    src = ParquetExtracts(spark, source_dir, as_found=["processing_work"])
+    src = ParquetExtracts(spark, source_dir)
     wanted = jobs.jobs_holding_material(src["product"]) if job_ids is None else job_ids
     return lookup_by_key(src["processing_work"], "id", wanted)
 
@@ -26,6 +27,13 @@ def production_job_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_report(jobs.job_yield(packs.production_jobs(src), _packs_with_jobs(src)))
 
 
+def stranded_job_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchased packs that a finished or archived job neither consumed nor gave back."""
+    src = ParquetExtracts(spark, source_dir)
+    in_work = packs.join_production_work(material_status(packs.purchased_packs(src)), src)
+    return as_report(jobs.stranded_inputs(packs.join_line_terms(in_work, src)))
+
+
 def pack_origins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pack made in-house traced back to the purchased packs that it may contain."""
     return tracing.pack_origins(_packs_with_jobs(ParquetExtracts(spark, source_dir)))

@@ -43,6 +43,35 @@ def overdue_ageing(lines: DataFrame) -> DataFrame:
     )
 
 
+def contract_progress(lines: DataFrame) -> DataFrame:
+    """How far each purchase contract has come, and whether its archived flag needs `attention`.
+
+    A contract is "archived_but_overdue" if its lines stay on the overdue list although they are no
+    longer offered as incoming, and "ready_to_archive" if none of them has anything left to come.
+    """
+    awaited = "is_active = 1 AND pending_meters > 0"
+    attention = """
+        CASE WHEN purchase_contract_archived AND overdue_lines > 0 THEN 'archived_but_overdue'
+             WHEN purchase_contract_archived THEN NULL
+             WHEN awaited_lines + overdue_lines = 0 THEN 'ready_to_archive' END
+    """
+    return (
+        lines.groupBy(
+            *("purchase_contract_id", "purchase_contract_number", "purchase_contract_archived"),
+            *("supplier_id", "supplier_name"),
+        )
+        .agg(
+            F.count("*").alias("order_lines"),
+            F.expr(f"count_if({awaited}) AS awaited_lines"),
+            F.expr("count_if(is_overdue = 1) AS overdue_lines"),
+            total("ordered_volume").alias("ordered_m3"),
+            total("received_volume").alias("received_m3"),
+            F.expr(f"min(IF({awaited}, order_due_date, NULL)) AS next_due_date"),
+        )
+        .withColumn("attention", F.expr(attention))
+    )
+
+
 def backlog_history(
     lines: DataFrame, arrivals: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -39,6 +39,14 @@ def overdue_ageing(
     return as_report(backlog.overdue_ageing(with_state(mart_lines(src), src, as_of)))
 
 
+def purchase_contract_progress(
+    spark: SparkSession, source_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Each purchase contract's awaited and overdue lines, and whether it should be archived."""
+    src = ParquetExtracts(spark, source_dir)
+    return as_report(backlog.contract_progress(with_state(mart_lines(src), src, as_of)))
+
+
 def overdue_backlog_history(
     spark: SparkSession, source_dir: str, since: date = HISTORY_START, as_of: datetime = REPORT_TIME
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keys and links that the order system does not enforce, and what the mart loses by them."""
+"""Keys, links and states that the order system does not enforce, and what that costs the mart."""
 
 from collections.abc import Mapping
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from packyard.functions.aggregates import total
 from packyard.operators.filters import IS_PURCHASED
 from packyard.operators.keys import key_violations
+from packyard.operators.pack_rules import material_status, status_precedence
 from packyard.operators.shaping import literal_rows, stack, union_segments
 from packyard.plans.mart.lines import delivery_lines, goods_rows, join_contract_chain
 from packyard.plans.mart.packs import all_packs, join_measurements, measured_lengths
+from packyard.settings import OWN_WAREHOUSE
 from packyard.sources.extracts import Extracts
 
 # The links that the mart follows: table, column, and the table whose id the column should hold.
@@ -96,6 +98,22 @@ def broken_links(src: Extracts, links: Mapping[str, Mapping[str, str]] = LINKS)
     return names.join(counts, "link", "left").drop("link").fillna(0)
 
 
+def status_overrides(packs: DataFrame, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
+    """How many packs of each status would have had another one, but for the order of precedence.
+
+    Some pairs are normal, such as a shipped pack that is still reserved. Others, such as one that
+    was both consumed and shipped, mean that one of the two bookings is wrong.
+    """
+    met = [f"IF({test}, '{status}', NULL)" for status, test in status_precedence(own_stock_id)]
+    return (
+        material_status(packs, own_stock_id)
+        .selectExpr("*", f"explode(array_distinct(array({', '.join(met)}))) AS overridden_status")
+        .where("overridden_status <> material_status")
+        .groupBy("material_status", "overridden_status")
+        .agg(F.count("*").alias("packs"), total("volume").alias("volume_m3"))
+    )
+
+
 def mart_exclusions(src: Extracts) -> DataFrame:
     """Count every line and pack under the first reason that keeps it out of the mart, if any."""
     lines = join_contract_chain(delivery_lines(src), goods_rows(src), src, "left").selectExpr(

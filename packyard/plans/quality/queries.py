@@ -8,6 +8,7 @@ from packyard.operators import profiling
 from packyard.operators.shaping import as_report, sort_ascending, union_segments
 from packyard.plans.mart.packs import join_measurements, join_pack_lineage, purchased_packs
 from packyard.plans.quality import integrity, receiving, reconciliation
+from packyard.settings import OWN_WAREHOUSE
 from packyard.sources.extracts import ParquetExtracts
 
 # The audit log's and the production jobs' columns that are candidates for the mart.
@@ -51,6 +52,14 @@ def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.broken_links(ParquetExtracts(spark, source_dir))
 
 
+def status_overrides(
+    spark: SparkSession, source_dir: str, own_stock_id: int = OWN_WAREHOUSE
+) -> DataFrame:
+    """How often a pack's fields point to several statuses, and which of them the mart shows."""
+    packs = ParquetExtracts(spark, source_dir)["product"]
+    return as_report(integrity.status_overrides(packs, own_stock_id))
+
+
 def mart_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source line and pack accounted for: loaded into the mart, or left out and why."""
     return as_report(integrity.mart_exclusions(ParquetExtracts(spark, source_dir)))

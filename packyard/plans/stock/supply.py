@@ -70,11 +70,10 @@ def allocate(packs: DataFrame, demand: DataFrame) -> DataFrame:
     last line that begins at or before its slot, if that line reaches so far. So packs are never
     paired with all lines that they fit, and a line is one row however much it needs.
     """
+    fillers = packs.selectExpr(*FIT, "true", "product_id", "product_created_at", "1")
+    claimants = demand.selectExpr(*FIT, "false", "sales_line_id", "sales_due", "need")
     queue = materialize(
-        packs.selectExpr(
-            *FIT, "true AS is_pack", "product_id AS id", "product_created_at AS since", "1L AS slots"
-        ).union(demand.selectExpr(*FIT, "false", "sales_line_id", "sales_due", "need")),
-        "allocation-queue",
+        fillers.union(claimants).toDF(*FIT, "is_pack", "id", "since", "slots"), "allocation-queue"
     )
     turn = [F.expr("since IS NULL"), "since", "id"]
     placed = materialize(

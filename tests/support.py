@@ -66,7 +66,9 @@ def one_supplier() -> dict[str, Rows]:
         "trade_contract": [
             {"id": 1, "number_prefix": "K-", "number": 7, "account_id_supplier": 4, "account_id": 1}
         ],
-        "contract_goods": [{"id": 1, "contract_id": 1, "species_id": 1, "height": 22.5, "width": 100}],
+        "contract_goods": [
+            {"id": 1, "contract_id": 1, "species_id": 1, "height": 22.5, "width": 100}
+        ],
     }
 
 

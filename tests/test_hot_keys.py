@@ -59,11 +59,12 @@ def test_join_groups_spreads_hot_groups_and_matches_null(skewed):
     assert values(joined.where("key IS NULL").select("count").distinct()) == [(ROWS // 3,)]
 
 
-def test_only_a_table_known_to_be_small_is_broadcast(spark, skewed):
+def test_only_a_table_known_to_be_small_is_broadcast(spark):
     def is_broadcast(size):
-        return "Broadcast" in plan_of(skewed.join(joins.broadcast_if_small(spark.range(size)), "id"))
+        chain = spark.range(size).join(spark.range(size), "id", "left")
+        return "Hint" in plan_of(joins.broadcast_if_small(chain), "extended")
 
-    assert is_broadcast(500) and not is_broadcast(10**9)
+    assert is_broadcast(50_000) and not is_broadcast(10**9)
 
 
 def test_a_layout_cuts_a_hot_key_into_several_files(skewed):

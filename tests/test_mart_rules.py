@@ -87,7 +87,9 @@ def test_timeliness_cases(spark, extracts):
     cases = [(n, *given) for n, (given, _) in enumerate(TIMELINESS_CASES)]
     source = extracts(
         contract_delivery=[line(n, due=due) for n, due, _, _ in cases],
-        purchase_waybill=[{"id": n, "sentdate": sent, "arrival_date": at} for n, _, sent, at in cases],
+        purchase_waybill=[
+            {"id": n, "sentdate": sent, "arrival_date": arrived} for n, _, sent, arrived in cases
+        ],
         product=[pack(n, purchase_contract_row_id=n, purchase_waybill_id=n) for n, *_ in cases],
     )
     found = queries.pack_arrival_timeliness(spark, source)

@@ -153,8 +153,8 @@ def test_snapshot_changes_tell_an_unknown_state_from_an_absent_line(spark):
 
 
 def test_reconciliation_finds_each_kind_of_difference(spark, small):
-    pieces = [piece(1, None, None), piece(1, 3000.2), piece(1, 3000.7), piece(1, 3300), piece(1, 36)]
-    src = small(product_piece=pieces)
+    pieces = [piece(1, length) for length in (3000.2, 3000.7, 3300, 36)]
+    src = small(product_piece=[*pieces, piece(1, None, None)])
     stored = sql_rows(
         spark,
         "product_id, actual_length_mm, actual_volume_m3",

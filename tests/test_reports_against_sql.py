@@ -60,7 +60,8 @@ def test_estimate_on_empty_extracts(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize(
-    "run", [runs.refresh_mart, runs.refresh_dry_run, runs.refresh_one_table, runs.mart_filter_layout]
+    "run",
+    [runs.refresh_mart, runs.refresh_dry_run, runs.refresh_one_table, runs.mart_filter_layout],
 )
 def test_run_on_sample_extracts(spark, run):
     assert_matches_sql(spark, run, sample_dir("sf0.001"))

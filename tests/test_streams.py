@@ -29,7 +29,7 @@ class Feed:
         self.catch_up()
 
     def catch_up(self):
-        streams = [read_arrivals(self.spark, table, self.folder / table, 1) for table in self.tables]
+        streams = [read_arrivals(self.spark, name, self.folder / name, 1) for name in self.tables]
         self.start(*streams, self.target).awaitTermination()
 
     def deliver_and_crash(self, *rows_per_table):
@@ -132,9 +132,8 @@ def test_a_resent_entry_counts_once_however_late_it_comes(spark, tmp_path):
     feed = Feed(spark, tmp_path, log.track_user_activity, "product_log")
     feed.deliver([entry(1, 1, march(1, 9)), entry(2, None, march(1, 9), None, None)])
     feed.deliver_and_crash([entry(3, 1, march(30)), entry(4, 1, None)])
-    feed.deliver(
-        [entry(5, 1, march(1, 9)), entry(6, None, march(1, 9), None, None), entry(7, 1, march(1, 7))]
-    )
+    resent = [entry(5, 1, march(1, 9)), entry(6, None, march(1, 9), None, None)]
+    feed.deliver([*resent, entry(7, 1, march(1, 7))])
     assert feed.stored() == [
         (date(2024, 3, 1), None, 1, march(1, 9), march(1, 9)),
         (date(2024, 3, 1), 1, 2, march(1, 7), march(1, 9)),
