@@ -21,6 +21,7 @@ from packyard.sources.conform import SchemaMismatch
 from packyard.sources.extracts import ParquetExtracts
 from packyard.sources.jdbc import Database, DatabaseUnavailable
 from packyard.sources.order_system import land_extracts
+from packyard.sources.schemas import EXTRACT_SCHEMAS
 from packyard.sources.tables import TableNotFound
 
 log = logging.getLogger("packyard")
@@ -35,6 +36,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "folder of extracts"},
     "--target": {"required": True, "help": "folder of the mart"},
     "--locations": {"type": Path, "help": "JSON file that maps relations to tables or queries"},
+    "--without": {"nargs": "+", "choices": EXTRACT_SCHEMAS, "default": (), "metavar": "EXTRACT"},
     "--table": {"choices": list(TABLE_CHOICES), "default": "all"},
     "--dry-run": {"action": "store_true", "help": "compute everything but store nothing"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, by default now"},
@@ -48,7 +50,8 @@ OPTIONS = {
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the order system's database into a new folder of extracts."""
     locations = json.loads(args.locations.read_text()) if args.locations else None
-    land_extracts(spark, Database.from_environment(SOURCE_DATABASE), args.source, locations)
+    names = [name for name in EXTRACT_SCHEMAS if name not in args.without]
+    land_extracts(spark, Database.from_environment(SOURCE_DATABASE), args.source, locations, names)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +93,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS = {
-    land: "--source --locations",
+    land: "--source --locations --without",
     refresh: "--source --target --table --dry-run --as-of --own-stock-id",
     serve: "--target --schema --base-url",
     sql: "statement --target --base-url --output",

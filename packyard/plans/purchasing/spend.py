@@ -54,7 +54,7 @@ def spend_ranking(lines: DataFrame) -> DataFrame:
         filter_priced_lines(lines)
         .withColumn("contract_year", F.year("contract_sent_date"))
         .groupBy("contract_year", "supplier_id", "supplier_name")
-        .agg(F.expr("CAST(sum(ordered_volume * price_m3) AS decimal(26,8)) AS spend")),
+        .agg(F.expr("CAST(sum(ordered_volume * price_m3) AS decimal(27,8)) AS spend")),
         "supplier-years",
     )
     order = [F.expr("-spend"), "supplier_id"]

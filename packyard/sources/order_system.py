@@ -4,7 +4,7 @@ The system spreads a line, a goods row and a contract over a table and a view ea
 separate code lists. Putting those together once here spares every plan the same joins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,39 +68,43 @@ def join_listed_columns(table: DataFrame, listing: DataFrame) -> DataFrame:
     return table.join(listing.select("id", *added), "id", "left")
 
 
-def assemble_extracts(relations: Mapping[str, DataFrame]) -> Extracts:
-    """The extracts, with their declared schemas, from the relations named in `SPLIT_BY`."""
-    loads = relations[LOADS].selectExpr(
-        "id AS contract_delivery_id", "meters_shipped AS load_meters_shipped"
-    )
-    code_lists = {kind: _as_codes(relations[name]) for kind, name in CODE_RELATIONS.items()}
-    assembled = {
-        "code_list": union_segments(code_lists, "kind"),
-        "delivery_filled": relations[COUNTERS].join(loads, "contract_delivery_id", "full"),
-        **{extract: relations[name] for extract, name in PLAIN_RELATIONS.items()},
-        **{
-            extract: join_listed_columns(relations[table], relations[view])
-            for extract, (table, view) in LISTED_RELATIONS.items()
-        },
-    }
-    return {name: conform_schema(rows, EXTRACT_SCHEMAS[name]) for name, rows in assembled.items()}
+def assemble_extract(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One extract with its declared schema. `read` opens a relation named in `SPLIT_BY`."""
+    if name == "code_list":
+        lists = {kind: _as_codes(read(relation)) for kind, relation in CODE_RELATIONS.items()}
+        rows = union_segments(lists, "kind")
+    elif name == "delivery_filled":
+        loads = read(LOADS).selectExpr(
+            "id AS contract_delivery_id", "meters_shipped AS load_meters_shipped"
+        )
+        rows = read(COUNTERS).join(loads, "contract_delivery_id", "full")
+    elif name in LISTED_RELATIONS:
+        rows = join_listed_columns(*map(read, LISTED_RELATIONS[name]))
+    else:
+        rows = read(PLAIN_RELATIONS[name])
+    return conform_schema(rows, EXTRACT_SCHEMAS[name])
 
 
 def land_extracts(
-    spark: SparkSession, database: Database, folder: str, locations: Mapping[str, str] | None = None
+    spark: SparkSession,
+    database: Database,
+    folder: str,
+    locations: Mapping[str, str] | None = None,
+    names: Iterable[str] = tuple(EXTRACT_SCHEMAS),
 ) -> Extracts:
-    """Read the order system over JDBC and write the extracts into a folder that has none yet.
+    """Read the order system over JDBC and write the named extracts into a folder that lacks them.
 
     `locations` gives the qualified table name, or a query, for each relation that the connection
     does not find under its plain name.
     """
-    relations = {
-        name: jdbc_source(spark, database, (locations or {}).get(name, name), split_by)
-        for name, split_by in SPLIT_BY.items()
-    }
+
+    def read(relation: str) -> DataFrame:
+        location = (locations or {}).get(relation, relation)
+        return jdbc_source(spark, database, location, SPLIT_BY[relation])
+
     return {
-        name: write_and_read(rows, extract_path(folder, name))
-        for name, rows in assemble_extracts(relations).items()
+        name: write_and_read(assemble_extract(name, read), extract_path(folder, name))
+        for name in names
     }
 
 

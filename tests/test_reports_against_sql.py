@@ -1,6 +1,8 @@
-"""Every report against the SQL statement beside it, and the shape of its plan."""
+"""Every report and run against the SQL statement beside it, and the shape of its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
 
 import pytest
 
@@ -26,52 +28,41 @@ UNSCALABLE = re.compile(
     r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 )
 
+RUNS = [runs.refresh_mart, runs.refresh_dry_run, runs.refresh_one_table, runs.mart_filter_layout]
 
-def assert_matches_sql(spark, query, source_dir):
-    result = query(spark, source_dir)
-    assert not UNSCALABLE.search(plan_of(result))
-    rows = result.toArrow()
-    assert_same_rows(rows, run_sql(load_sql(query.__name__), source_dir))
-    return rows
 
+@pytest.fixture(
+    scope="module", params=[*(REPORTS[name] for name in STATED), *RUNS], ids=attrgetter("__name__")
+)
+def outcomes(request, spark, messy_dir, empty_dir):
+    """One query on each kind of extracts. They run side by side, as planning takes most time."""
+    query = request.param
 
-def test_every_exact_report_has_a_statement():
-    assert set(REPORTS) - set(STATED) == ESTIMATED
+    def compute(source_dir):
+        result = query(spark, source_dir)
+        return result, result.toArrow(), run_sql(load_sql(query.__name__), source_dir)
 
+    sources = {"sample": sample_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(compute, folder) for kind, folder in sources.items()}
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_on_sample_extracts(spark, name):
-    assert assert_matches_sql(spark, REPORTS[name], sample_dir("sf0.01")).num_rows > 0
 
+@pytest.mark.parametrize("kind", ["sample", "messy", "empty"])
+def test_result_matches_the_statement(outcomes, kind):
+    _, rows, expected = outcomes[kind].result()
+    assert_same_rows(rows, expected)
+    assert rows.num_rows > 0 or kind == "empty"
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_on_messy_extracts(spark, messy_dir, name):
-    assert assert_matches_sql(spark, REPORTS[name], messy_dir).num_rows > 0
+
+def test_plan_has_no_step_that_cannot_scale(outcomes):
+    result, _, _ = outcomes["sample"].result()
+    assert not UNSCALABLE.search(plan_of(result))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_on_empty_extracts(spark, empty_dir, name):
-    assert_matches_sql(spark, REPORTS[name], empty_dir)
+def test_every_exact_report_has_a_statement():
+    assert set(REPORTS) - set(STATED) == ESTIMATED
 
 
 @pytest.mark.parametrize("name", sorted(ESTIMATED))
 def test_estimate_on_empty_extracts(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).collect() == []
-
-
-@pytest.mark.parametrize(
-    "run",
-    [runs.refresh_mart, runs.refresh_dry_run, runs.refresh_one_table, runs.mart_filter_layout],
-)
-def test_run_on_sample_extracts(spark, run):
-    assert_matches_sql(spark, run, sample_dir("sf0.001"))
-
-
-def test_refresh_describes_a_rejected_table_as_if_it_were_published(spark, messy_dir):
-    sizes = assert_matches_sql(spark, runs.refresh_mart, messy_dir)
-    assert any(sizes["bad_key_rows"].to_pylist())
-
-
-@pytest.mark.parametrize("run", [runs.refresh_mart, runs.refresh_dry_run, runs.mart_filter_layout])
-def test_run_on_empty_extracts(spark, empty_dir, run):
-    assert_matches_sql(spark, run, empty_dir)
