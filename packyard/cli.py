@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from packyard.plans.catalog import REPORTS
 from packyard.plans.mart.refresh import TABLE_CHOICES, RefreshFailed, refresh_mart
 from packyard.plans.mart.serving import serve_mart
-from packyard.plans.mart.store import PACKS, Mart
+from packyard.plans.mart.store import KEYS, PACKS, Mart
 from packyard.plans.quality.reconciliation import reconcile_volumes
 from packyard.session import build_session
 from packyard.settings import OWN_WAREHOUSE, STOCK_SEARCH_URL
@@ -30,6 +31,15 @@ log = logging.getLogger("packyard")
 SOURCE_DATABASE = "PACKYARD_SOURCE"
 SERVING_DATABASE = "PACKYARD_SERVING"
 
+# Failures whose message says all there is to say, so that no traceback is printed.
+EXPECTED_FAILURES = (
+    AnalysisException,
+    DatabaseUnavailable,
+    RefreshFailed,
+    SchemaMismatch,
+    TableNotFound,
+)
+
 OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL over the mart's tables and views"},
@@ -84,6 +94,14 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(verdicts.where("verdict <> 'match'"), args.output)
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the mart's folders that no recent version needs, for a retention job."""
+    mart = Mart(spark, args.target)
+    for name in KEYS:
+        for folder in mart.table(name).unused_folders():
+            print(folder)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one report straight from the extracts."""
     compute = REPORTS[args.name]
@@ -98,6 +116,7 @@ COMMANDS = {
     serve: "--target --schema --base-url",
     sql: "statement --target --base-url --output",
     reconcile: "--source --target --output",
+    unused: "--target",
     report: "name --source --as-of --own-stock-id --base-url --output",
 }
 
@@ -125,7 +144,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (RefreshFailed, DatabaseUnavailable, SchemaMismatch, TableNotFound) as error:
+    except EXPECTED_FAILURES as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0

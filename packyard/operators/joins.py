@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether all that a table reads is known to fit the session's broadcast threshold."""
+    execution = table._jdf.queryExecution()
+    inputs = execution.analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return size <= execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if all that it reads fits the session's broadcast threshold.
+    """Mark a table for broadcast if it `is_small`; otherwise it gets a shuffle join.
 
     Only for tables that have no more rows than their inputs, such as a chain of lookups. Spark
     sizes a join as the product of its sides, and would shuffle the big side before finding out.
-    A table that is larger, or of unknown size, is returned as it is and gets a shuffle join.
     """
-    execution = table._jdf.queryExecution()
-    inputs = execution.analyzed().collectLeaves()
-    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(

@@ -1,5 +1,6 @@
 """Working with what changed between two refreshes, instead of with whole tables."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,49 +9,55 @@ from pyspark.sql import functions as F
 from packyard.functions.dates import wall_clock
 from packyard.operators.filters import lookup_by_key
 from packyard.operators.pack_rules import lifecycle_flags
-from packyard.plans.mart.packs import join_pack_lengths, measured_lengths, purchased_packs
+from packyard.plans.mart import packs
+from packyard.plans.mart.scope import scoped_to
 from packyard.sources.conform import stamp_load_time
 from packyard.sources.extracts import Extracts
-from packyard.sources.folders import materialize
+from packyard.sources.folders import held
 from packyard.sources.tables import StoredTable
 
 
 def pack_usage(src: Extracts) -> DataFrame:
-    """A narrow pack table: each measured length, whether it is used up or gone, and its dates."""
-    packs = lifecycle_flags(purchased_packs(src))
-    return join_pack_lengths(packs, measured_lengths(src)).selectExpr(
-        *("product_id", "actual_length_mm", "actual_volume_m3", "is_consumed", "is_shipped"),
-        *("product_created_at", "product_modified_at"),
+    """A narrow pack table: each measured length, and whether the pack is used up or gone."""
+    flagged = lifecycle_flags(packs.purchased_packs(src))
+    return packs.join_pack_lengths(flagged, packs.measured_lengths(src)).select(
+        "product_id", "actual_length_mm", "actual_volume_m3", "is_consumed", "is_shipped"
+    )
+
+
+def affected_packs(stored: DataFrame, src: Extracts, changed_since: datetime) -> DataFrame:
+    """The ids of the packs that have changed, that `stored` lacks, or that it should not hold."""
+    last_change = F.greatest("product_created_at", "product_modified_at")
+    wanted = packs.join_measurements(packs.purchased_packs(src), src).select(
+        "product_id", (last_change >= wall_clock(changed_since)).eqNullSafe(True).alias("changed")
+    )
+    present = stored.selectExpr("product_id").distinct().withColumn("present", F.lit(True))
+    return (
+        wanted.join(present, "product_id", "full")
+        .where("changed IS NOT FALSE OR present IS NULL")
+        .select("product_id")
     )
 
 
 def upsert_pack_table(
-    table: StoredTable, fresh: DataFrame, changed_since: datetime, loaded_at: datetime
+    table: StoredTable,
+    src: Extracts,
+    changed_since: datetime,
+    loaded_at: datetime,
+    build: Callable[[Extracts], DataFrame] = packs.purchase_material_products,
 ) -> None:
-    """Bring a stored pack table in line with `fresh`, the rows that a full reload would store.
+    """Bring a stored pack table up to date by running `build` for the affected packs only.
 
     Packs created or modified from `changed_since` on are replaced, packs that the table lacks are
-    inserted and packs without fresh rows are deleted, all in one step for readers. Other rows
+    inserted and packs that no longer belong are deleted, all in one step for readers. Other rows
     keep their `etl_loaded_at`, and files without an affected pack are not written again.
 
     A pack's own dates do not show changes to its line, contract or waybill. Those reach the table
     with the next full refresh.
     """
-    last_change = F.greatest("product_created_at", "product_modified_at")
-    sightings = fresh.select(
-        "product_id",
-        F.lit(True).alias("is_fresh"),
-        (last_change >= wall_clock(changed_since)).alias("changed"),
-    ).unionByName(table.read().selectExpr("product_id", "false AS is_fresh", "false AS changed"))
-    affected = materialize(
-        sightings.groupBy("product_id")
-        .agg(F.expr("bool_or(changed) OR min(is_fresh) = max(is_fresh) AS changed_or_one_sided"))
-        .where("changed_or_one_sided")
-        .select("product_id"),
-        "affected-packs",
-    )
-    replacements = stamp_load_time(lookup_by_key(fresh, "product_id", affected), loaded_at)
-    table.merge(affected, lambda _replaced: replacements)
+    with held(affected_packs(table.read(), src, changed_since)) as affected:
+        rows = build(scoped_to(lookup_by_key(src["product"], "id", affected), src))
+        table.merge(affected, lambda _replaced: stamp_load_time(rows, loaded_at))
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,25 +14,7 @@ from packyard.plans.mart.lines import delivery_lines, goods_rows, join_contract_
 from packyard.plans.mart.packs import all_packs, join_measurements, measured_lengths
 from packyard.settings import OWN_WAREHOUSE
 from packyard.sources.extracts import Extracts
-
-# The links that the mart follows: table, column, and the table whose id the column should hold.
-LINKS = {
-    "trade_contract": {"account_id_supplier": "trade_account", "account_id": "trade_account"},
-    "contract_goods": {"contract_id": "trade_contract"},
-    "contract_delivery": {"contract_goods_id": "contract_goods"},
-    "delivery_filled": {"contract_delivery_id": "contract_delivery"},
-    "goods_invoice": {"contract_goods_id": "contract_goods"},
-    "product_piece": {"product_id": "product"},
-    "product": {
-        "purchase_contract_row_id": "contract_delivery",
-        "contract_delivery_id": "contract_delivery",
-        "purchase_waybill_id": "purchase_waybill",
-        "contract_id": "trade_contract",
-        "processing_work_id_in": "processing_work",
-        "processing_work_id_out": "processing_work",
-        "account_id_stock": "trade_account",
-    },
-}
+from packyard.sources.schemas import LINKS
 
 
 def source_key_violations(src: Extracts) -> DataFrame:

@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from packyard.operators.joins import join_groups
 from packyard.operators.keys import require_unique_keys
+from packyard.operators.shaping import stack
 from packyard.sources.conform import Schema, as_struct, select_declared
 from packyard.sources.folders import Folder
 from packyard.sources.layout import DATE_COLUMNS, Layout
@@ -43,6 +43,10 @@ class Snapshot:
     paths: tuple[str, ...]
     batch_id: int | None = None
 
+    def holds_batch(self, batch_id: int | None) -> bool:
+        """Whether that streaming batch is part of this content; batches come in order."""
+        return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
+
     def to_json(self) -> str:
         """The text of this snapshot's version file."""
         return json.dumps({**asdict(self), "schema": self.schema.jsonValue()})
@@ -111,6 +115,12 @@ class StoredTable:
         if not self.exists():
             self.publish(Snapshot(1, as_struct(schema).toNullable(), self.layout, paths=()))
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. A streaming batch whose `batch_id` is in the table already is skipped."""
+        current = self._published()
+        if not current.holds_batch(batch_id):
+            self._publish_change(current, current.paths, rows, batch_id)
+
     def merge(
         self,
         keys: DataFrame,
@@ -120,27 +130,19 @@ class StoredTable:
         """Replace the stored rows that have one of `keys` by `revise(those rows)`.
 
         That covers inserts, updates and deletes. Only the files that hold such rows are written
-        again; finding them reads the key columns alone. A streaming batch whose `batch_id` has
-        been merged already is skipped, so a replay after a failure changes nothing.
+        again; finding them reads the key columns alone. `batch_id` works as in `append`.
         """
         current = self._published()
-        if None not in (batch_id, current.batch_id) and batch_id <= current.batch_id:
+        if current.holds_batch(batch_id):
             return
         keys = keys.distinct()
         touched = self._files_holding(current, keys)
+        untouched = {_relative(uri) for uri in self._scan(current).inputFiles()} - touched
         neighbours = self.read(replace(current, paths=tuple(sorted(touched))))
         kept = join_groups(neighbours, keys, keys.columns, "left_anti")
         revised = revise(join_groups(neighbours, keys, keys.columns, "left_semi"))
-        content = kept.unionByName(select_declared(revised, current.schema))
-        untouched = {_relative(uri) for uri in self._scan(current).inputFiles()} - touched
-        self.publish(
-            replace(
-                current,
-                version=current.version + 1,
-                paths=(*sorted(untouched), self._write(content, current.layout)),
-                batch_id=current.batch_id if batch_id is None else batch_id,
-            )
-        )
+        rows = kept.unionByName(select_declared(revised, current.schema))
+        self._publish_change(current, sorted(untouched), rows, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Store rows in place of those with the same keys."""
@@ -168,6 +170,19 @@ class StoredTable:
             raise TableNotFound(self.path)
         return snapshot
 
+    def _publish_change(
+        self, current: Snapshot, kept_paths: Sequence[str], rows: DataFrame, batch_id: int | None
+    ) -> None:
+        folder = self._write(select_declared(rows, current.schema), current.layout)
+        self.publish(
+            replace(
+                current,
+                version=current.version + 1,
+                paths=(*kept_paths, folder),
+                batch_id=current.batch_id if batch_id is None else batch_id,
+            )
+        )
+
     def _data_path(self, relative: str) -> str:
         return f"{self.path}/data/{relative}"
 
@@ -195,8 +210,7 @@ class StoredTable:
         by_write = defaultdict(list)
         for path in snapshot.paths:
             by_write[path.split("/")[0]].append(path)
-        scans = (scan(paths, basePath=self._data_path(root)) for root, paths in by_write.items())
-        return reduce(DataFrame.unionByName, scans)
+        return stack(scan(each, basePath=self._data_path(root)) for root, each in by_write.items())
 
     def _files_holding(self, snapshot: Snapshot, keys: DataFrame) -> set[str]:
         if not snapshot.paths:

@@ -1,6 +1,9 @@
-"""Streams over newly booked packs. The other tables are read as they stand at the start."""
+"""Streams over packs as they are booked.
+
+`open_extracts` is called for every batch, so that new packs find the lines, waybills and pieces
+that have been landed since the stream started.
+"""
 
-from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from packyard.operators.pack_rules import material_status
 from packyard.plans.mart import packs
+from packyard.plans.mart.scope import scoped_to
+from packyard.plans.mart.store import KEYS, PACKS
 from packyard.plans.purchasing.punctuality import rated_deliveries
 from packyard.settings import OWN_WAREHOUSE
 from packyard.sources.extracts import Extracts
@@ -34,22 +39,31 @@ def pack_arrivals(src: Extracts, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame
 
 def load_pack_table(
     products: DataFrame,
-    src: Extracts,
+    open_extracts: Callable[[], Extracts],
     target: str,
     build: Callable[[Extracts], DataFrame] = pack_arrivals,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each streamed pack's rows to the Parquet table at `target`, exactly once.
+    """Append the rows of each newly booked pack to the stored table at `target`, exactly once.
 
-    The stream takes the place of the `product` extract in the very plan that a refresh runs, so
-    the values agree. Pass `purchase_material_products` as `build` for all of the table's columns.
+    A batch takes the place of the `product` extract in the very plan that a refresh runs, so the
+    values agree. Pass `purchase_material_products` as `build` for all of the table's columns.
     """
-    rows = build(ChainMap({"product": products}, src))
-    return start(rows.writeStream.format("parquet").option("path", target), target, every)
+    table = StoredTable(products.sparkSession, target, Layout(sort_by=KEYS[PACKS]))
+    if not table.exists():
+        table.create_if_missing(build(open_extracts()).schema)
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        table.append(build(scoped_to(batch, open_extracts())), batch_id)
+
+    return start(products.writeStream.foreachBatch(load_batch), target, every)
 
 
 def track_supplier_punctuality(
-    products: DataFrame, src: Extracts, target: str, every: str | None = None
+    products: DataFrame,
+    open_extracts: Callable[[], Extracts],
+    target: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep one row of running on-time figures per supplier in the stored table at `target`.
 
@@ -61,8 +75,8 @@ def track_supplier_punctuality(
     table.create_if_missing(PUNCTUALITY_SCHEMA)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        booked = packs.purchased_packs({"product": batch})
-        singles = rated_deliveries(booked, src).selectExpr(
+        src = scoped_to(batch, open_extracts())
+        singles = rated_deliveries(packs.purchased_packs(src), src).selectExpr(
             "supplier_id",
             "1 AS packs",
             "is_on_time AS on_time_packs",

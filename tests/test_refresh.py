@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from packyard.operators.shaping import as_report
 from packyard.plans.mart import changes, queries
-from packyard.plans.mart.refresh import RefreshFailed, build_table, refresh_mart
+from packyard.plans.mart.packs import purchase_material_products
+from packyard.plans.mart.refresh import RefreshFailed, refresh_mart
+from packyard.plans.mart.scope import scoped_to
 from packyard.plans.mart.store import ORDER_LINES, PACKS, Mart
 from packyard.plans.quality.reconciliation import reconcile_volumes
 from packyard.settings import REPORT_TIME
@@ -130,7 +132,7 @@ def test_upsert_replaces_inserts_and_deletes_packs_of_the_real_table(spark, smal
         product_piece=[piece(1), piece(2, 4200), piece(4), piece(5)],
     )
     for _ in range(2):
-        changes.upsert_pack_table(mart.table(PACKS), build_table(after, PACKS, TEN), NINE, TEN)
+        changes.upsert_pack_table(mart.table(PACKS), after, NINE, TEN)
         stored = mart.table(PACKS).read()
         columns = ("product_id", "actual_length_mm", "material_status", "etl_loaded_at")
         assert values(stored, *columns) == [
@@ -141,6 +143,18 @@ def test_upsert_replaces_inserts_and_deletes_packs_of_the_real_table(spark, smal
         ]
 
 
+@pytest.mark.parametrize(("max_packs", "is_cut_down"), [(1000, True), (10, False)])
+def test_a_few_packs_get_the_same_rows_from_cut_down_tables(
+    spark, configure, max_packs, is_cut_down
+):
+    src = ParquetExtracts(spark, sample_dir("sf0.01"))
+    expected = purchase_material_products(src).where("product_id BETWEEN 5000 AND 5200").toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scoped = scoped_to(src["product"].where("id BETWEEN 5000 AND 5200"), src, max_packs)
+    assert_same_rows(purchase_material_products(scoped).toArrow(), expected)
+    assert (scoped["trade_account"].count() < src["trade_account"].count()) == is_cut_down
+
+
 def test_snapshot_changes_tell_an_unknown_state_from_an_absent_line(spark):
     columns = "order_line_id, supplier_id, is_overdue"
     old = sql_rows(spark, columns, "1, 4, 0", "2, 4, NULL", "3, 4, NULL", "4, 4, NULL")

@@ -13,7 +13,7 @@ from packyard.sources.layout import Layout
 from packyard.sources.tables import StoredTable, TableNotFound, full_refresh_sink
 from tests.support import sql_rows, values
 
-DATED = Layout(partition_by=("status",), dated_by="at", period="month", sort_by=("id",))
+DATED = Layout(partition_by=("status",), dated_by="at", sort_by=("id",))
 
 
 @pytest.fixture

@@ -65,13 +65,12 @@ def test_streamed_packs_get_the_values_of_a_full_refresh(spark, extracts, tmp_pa
     src = ParquetExtracts(spark, extracts(**tables))
 
     def start(products, target):
-        return packs.load_pack_table(products, src, target, build)
+        return packs.load_pack_table(products, lambda: src, target, build)
 
     feed = Feed(spark, tmp_path, start, "product")
     feed.deliver(tables["product"][700:])
-    feed.deliver(tables["product"][:700])
-    feed.catch_up()
-    assert_same_rows(spark.read.parquet(feed.target).toArrow(), build(src).toArrow())
+    feed.deliver_and_crash(tables["product"][:700])
+    assert_same_rows(StoredTable(spark, feed.target).read().toArrow(), build(src).toArrow())
 
 
 def test_supplier_figures_count_each_pack_once(spark, extracts, tmp_path):
@@ -80,9 +79,10 @@ def test_supplier_figures_count_each_pack_once(spark, extracts, tmp_path):
         contract_delivery=[line(1, due=march(5))],
         purchase_waybill=[{"id": 1, "sentdate": march(15)}, {"id": 2, "sentdate": march(3)}],
     )
+    src = ParquetExtracts(spark, source)
 
     def start(products, target):
-        return packs.track_supplier_punctuality(products, ParquetExtracts(spark, source), target)
+        return packs.track_supplier_punctuality(products, lambda: src, target)
 
     feed = Feed(spark, tmp_path, start, "product")
     feed.deliver([pack(1, purchase_waybill_id=1), pack(2)])
