@@ -86,39 +86,39 @@ def accumulate_downstream(amounts: DataFrame, edges: DataFrame) -> DataFrame:
         own.union(edges.selectExpr("target", "source", "double(share)", "1L")), "terms"
     )
     while not terms.where("source IS NOT NULL").isEmpty():
-        expansions = (
-            terms.groupBy("node")
-            .agg(
-                F.count("source").alias("unsettled"),
-                F.max("source").alias("next_source"),
-                *(
-                    F.expr(f"max(IF(source IS {test}, {part}, NULL)) AS {kind}_{part}")
-                    for kind, test in (("settled", "NULL"), ("next", "NOT NULL"))
-                    for part in ("factor", "depth")
-                ),
-            )
-            .where("unsettled <= 1")
-            .withColumnRenamed("node", "source")
-        )
-        settled = "(bigint(NULL), factor * settled_factor, depth + settled_depth)"
-        onward = "(next_source, factor * next_factor, depth + next_depth)"
-        term = "struct<source: bigint, factor: double, depth: bigint>"
-        substituted = lookup(terms, expansions, "source", "node").selectExpr(
-            "node",
-            f"""inline(CASE unsettled
-                WHEN 0 THEN array(CAST({settled} AS {term}))
-                WHEN 1 THEN array(CAST({settled} AS {term}), CAST({onward} AS {term}))
-                ELSE array(struct(source, factor, depth)) END)""",
-        )
-        terms = materialize(
-            substituted.groupBy("node", "source").agg(
-                F.sum("factor").alias("factor"), F.max("depth").alias("depth")
-            ),
-            "terms",
-        )
+        terms = materialize(_substitute(terms), "terms")
     return terms.selectExpr("node", "factor AS amount", "depth")
 
 
+def _substitute(terms: DataFrame) -> DataFrame:
+    """Replace each term by its source's own terms, if at most one of those is unsettled."""
+    expansions = (
+        terms.groupBy("node")
+        .agg(
+            F.expr("count(source) AS unsettled"),
+            F.expr("max(IF(source IS NULL, factor, NULL)) AS settled_factor"),
+            F.expr("max(IF(source IS NULL, depth, NULL)) AS settled_depth"),
+            F.expr("max(source) AS next_source"),
+            F.expr("max_by(factor, source) AS next_factor"),
+            F.expr("max_by(depth, source) AS next_depth"),
+        )
+        .where("unsettled <= 1")
+        .withColumnRenamed("node", "source")
+    )
+    outcomes = """stack(3,
+        unsettled IS NULL, source,      factor,                  depth,
+        unsettled >= 0,    NULL,        factor * settled_factor, depth + settled_depth,
+        unsettled = 1,     next_source, factor * next_factor,    depth + next_depth
+    ) AS (applies, source, factor, depth)"""
+    return (
+        lookup(terms, expansions, "source", "node")
+        .selectExpr("node", outcomes)
+        .where("applies")
+        .groupBy("node", "source")
+        .agg(F.sum("factor").alias("factor"), F.max("depth").alias("depth"))
+    )
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     undirected = edges.where("source <> target").selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"

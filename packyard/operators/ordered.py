@@ -159,9 +159,12 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     # A binary search, one projection per halving, which stays inside generated code.
     for bit in reversed(range(cut_count.bit_length())):
         step = 2**bit
-        advance = f"IF(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
+        advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
         sliced = sliced.withColumn("_slice", F.expr(advance))
-    return sliced
+
+    # The optimizer traces join keys back through projections, doubling this one at every halving.
+    # It does not look through a generator.
+    return sliced.withColumn("_slice", F.expr("explode(array(_slice))"))
 
 
 def _within_slice(keys: Sequence[str]) -> WindowSpec:

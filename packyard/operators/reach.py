@@ -71,8 +71,8 @@ class Reach:
 
         met = self._own.join(summed(rows, "node"), ["node", *named]).select(*columns)
         if self._shared is not None:
-            # There are few shared lists, so each is dealt out over many tasks.
-            hands = 1 if named else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            # There are few shared lists, so each is dealt out over all cores.
+            hands = 1 if named else rows.sparkSession.sparkContext.defaultParallelism
             dealt = self._shared.withColumn("hand", F.pmod(F.hash(*self._mark), F.lit(hands)))
             below = summed(lookup(rows, self._members, "node", how="inner"), "list_id")
             below = below.withColumn("hand", F.expr(f"explode(sequence(0, {hands - 1}))"))

@@ -27,7 +27,7 @@ EVENT_WORDINGS = {
 
 
 def pack_history(log: DataFrame) -> DataFrame:
-    """Pack by pack, the entries listed and numbered from 1 in the order in which they were received."""
+    """Each pack's entries, listed and numbered from 1 in the order in which they were received."""
     entries = log.where("product_id IS NOT NULL")
     return number_and_sort(entries, ["product_id"], ["id"], "entry_number").select(
         "id", "product_id", "entry_number", "description", "user_id", "wr_created"

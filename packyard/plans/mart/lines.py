@@ -147,7 +147,7 @@ def with_progress(lines: DataFrame, src: Extracts) -> DataFrame:
 
 
 def with_state(lines: DataFrame, src: Extracts, as_of: datetime) -> DataFrame:
-    """Add the progress, and judge it against the due date at the time `as_of`."""
+    """Add the progress, and hold it against the due date at the time `as_of`."""
     return line_rules.overdue_flag(line_rules.due_ageing(with_progress(lines, src), as_of), as_of)
 
 

@@ -96,22 +96,38 @@ def backlog_history(
     came_in = arrivals.select(
         "order_line_id", first_week_after("effective_arrival_date"), F.lit(None), -F.col("packs")
     )
-    by_line = Window.partitionBy("order_line_id").orderBy("week")
-    line_changes = (
-        fell_due.union(came_in)
-        .where(f"week <= {last_week}")
-        .groupBy("order_line_id", "week")
-        .agg(F.sum("ordered_packs").alias("change"), F.max("supplier_id").alias("supplier_id"))
-        .withColumn("supplier_id", F.max("supplier_id").over(by_line))
-        .withColumn("shortfall", F.sum("change").over(by_line))
+    events = fell_due.union(came_in).withColumnRenamed("ordered_packs", "change")
+    changes = _weekly_changes(_shortfall_changes(events.where(f"week <= {last_week}")))
+
+    start = literal_rows(lines.sparkSession, [(0, 0, 0, 0)], changes.schema.simpleString())
+    return (
+        changes.union(start)
+        .withColumn("week", F.expr(f"explode(sequence(week, {last_week}, 1))"))
+        .groupBy(F.date_add(calendar_day(first_day), F.expr("int(7 * week)")).alias("week_start"))
+        .agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
+    )
+
+
+def _shortfall_changes(events: DataFrame) -> DataFrame:
+    """The weeks in which the number of packs that a line is behind changes from `was` to `now`."""
+    so_far = Window.partitionBy("order_line_id").orderBy("week")
+    return (
+        events.groupBy("order_line_id", "week")
+        .agg(F.sum("change").alias("change"), F.max("supplier_id").alias("supplier_id"))
+        .withColumn("supplier_id", F.max("supplier_id").over(so_far))
+        .withColumn("shortfall", F.sum("change").over(so_far))
         .selectExpr("*", "greatest(shortfall, 0) AS now", "greatest(shortfall - change, 0) AS was")
         .where("now <> was")
     )
-    by_supplier = Window.partitionBy("supplier_id").orderBy("week")
-    weekly_changes = (
-        line_changes.groupBy("supplier_id", "week")
+
+
+def _weekly_changes(shortfalls: DataFrame) -> DataFrame:
+    """By how many lines, packs and suppliers the backlog grows or shrinks in each week."""
+    so_far = Window.partitionBy("supplier_id").orderBy("week")
+    return (
+        shortfalls.groupBy("supplier_id", "week")
         .agg(F.expr("sum(int(now > 0) - int(was > 0)) AS lines"), F.expr("sum(now - was) AS packs"))
-        .withColumn("behind", F.sum("lines").over(by_supplier))
+        .withColumn("behind", F.sum("lines").over(so_far))
         .groupBy("week")
         .agg(
             F.sum("lines").alias("lines_behind"),
@@ -119,10 +135,3 @@ def backlog_history(
             F.expr("sum(int(behind > 0) - int(behind - lines > 0)) AS suppliers_behind"),
         )
     )
-    start = literal_rows(lines.sparkSession, [(0, 0, 0, 0)], weekly_changes.schema.simpleString())
-    return (
-        weekly_changes.union(start)
-        .withColumn("week", F.expr(f"explode(sequence(week, {last_week}, 1))"))
-        .groupBy(F.date_add(calendar_day(first_day), F.expr("int(7 * week)")).alias("week_start"))
-        .agg(*(F.sum(name).alias(name) for name in weekly_changes.columns[1:]))
-    )

@@ -56,14 +56,11 @@ def oldest_packs(packs: DataFrame, today: date, per_size: int = OLDEST_PER_SIZE)
     return join_groups(oldest, dated.groupBy(*size).agg(F.count("*").alias("group_packs")), size)
 
 
-def daily_balance(packs: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Packs in, out and on hand per species for every day from `first_day` to `last_day`.
+def stock_movements(packs: DataFrame) -> DataFrame:
+    """The `day` on which each pack entered stock (`sign` 1) and, if it has, left it (-1).
 
     A pack leaves when it is consumed. Shipments and write-offs carry no date, so the pack's last
     change stands in for it. No pack leaves before it has entered.
-
-    Movements before and after the period are folded into one day each, so a species' window holds
-    at most one row per day.
     """
     stays = packs.selectExpr(
         "species_id",
@@ -72,12 +69,19 @@ def daily_balance(packs: DataFrame, first_day: date, last_day: date) -> DataFram
         f"NOT {IS_ON_HAND} AS is_gone",
         "date(coalesce(actual_used, product_modified_at)) AS gone_by",
     ).where("entered IS NOT NULL")
-    movements = stays.selectExpr(
+    return stays.selectExpr(
         "species_id",
         "volume",
         "stack(2, entered, 1, IF(is_gone, greatest(gone_by, entered), NULL), -1) AS (day, sign)",
     ).where("day IS NOT NULL")
 
+
+def daily_balance(movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Packs in, out and on hand per species for every day from `first_day` to `last_day`.
+
+    Movements before and after the period are folded into one day each, so a species' window holds
+    at most one row per day.
+    """
     first, last = calendar_day(first_day), calendar_day(last_day)
     before, after = F.date_sub(first, 1), F.date_add(last, 1)
     busy_days = movements.groupBy(

@@ -45,8 +45,8 @@ def daily_stock_balance(
 ) -> DataFrame:
     """The daily inflow, outflow and balance of purchased packs per species."""
     src = ParquetExtracts(spark, source_dir)
-    arrived = join_waybill(packs.purchased_packs(src), src)
-    return as_report(inventory.daily_balance(arrived, since, as_of.date()))
+    movements = inventory.stock_movements(join_waybill(packs.purchased_packs(src), src))
+    return as_report(inventory.daily_balance(movements, since, as_of.date()))
 
 
 def stock_count_sample(

@@ -2,7 +2,7 @@
 
 Spark's outer join of two streams needs watermarks. It would drop late rows, and would hold back
 an unmatched pack, which is just what the gate wants to see. Here a pack is stored at once, as
-unmatched if need be, and is judged again when its waybill comes.
+unmatched if need be, and is tried again when its waybill comes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -123,6 +123,16 @@ def test_without_a_past_every_line_gets_a_neutral_prediction(spark, extracts):
     assert values(queries.arrival_delay_estimate(spark, source)) == [(1, None, 0.0)]
 
 
+def test_two_past_lines_with_nothing_to_tell_them_apart_give_their_mean(spark, extracts):
+    source = extracts(
+        contract_delivery=[line(n, due=f"{2023 + n // 3}-01-10") for n in (1, 2, 6)],
+        purchase_waybill=[{"id": 1, "sentdate": "2023-01-08"}, {"id": 2, "sentdate": "2023-01-16"}],
+        product=[pack(n, purchase_contract_row_id=n, purchase_waybill_id=n) for n in (1, 2)],
+    )
+    assert values(queries.late_delivery_risk(spark, source)) == [(6, None, 0.5)]
+    assert values(queries.arrival_delay_estimate(spark, source)) == [(6, None, 2.0)]
+
+
 def test_segments_are_tighter_than_thirds_and_ordered_by_delay(spark):
     found = queries.supplier_segments(spark, sample_dir("sf0.1")).toPandas()
     found = found.sort_values(["mean_delay", "supplier_id"])

@@ -95,6 +95,13 @@ def test_numbered_rows_come_out_sorted(skewed):
     assert busiest_task(numbered) < 0.1
 
 
+def test_slicing_works_with_as_many_cuts_as_a_large_cluster_gets(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    numbered = ordered.number_rows(skewed, ["key"], ["id"], "n")
+    configure({"spark.sql.shuffle.partitions": "8"})
+    assert numbered.where("key = 1 AND n = id / 3 + 1").count() == ROWS // 3
+
+
 def test_running_max_equals_a_plain_window(skewed):
     value = F.expr("IF(id % 5000 = 0, id, NULL)")
     sliced = ordered.running_max(skewed, ["key"], ["id"], top=value)
