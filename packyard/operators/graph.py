@@ -45,19 +45,14 @@ def shortest_paths(edges: DataFrame, not_through: Collection[int] = ()) -> DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` that is linked to another, in either direction.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins whichever
-    of itself and its neighbours has the least hash, and the next pass works on the graph between
-    the resulting groups. The graph shrinks by a constant factor per pass, whatever its shape.
+    This is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): every node joins the node
+    with the least hash within two links of it, and the next pass works on the graph between the
+    resulting groups. The graph shrinks by a constant factor per pass, whatever its shape.
     """
     links = _distinct_links(edges)
     levels = []
     while not links.isEmpty():
-        ends = "array(source, target)"
-        neighbours = links.selectExpr(f"explode({ends}) AS node", "source", "target").selectExpr(
-            "node", f"explode({ends}) AS candidate"
-        )
-        choice = F.expr(f"min_by(candidate, xxhash64(candidate, {len(levels)})) AS component")
-        groups = materialize(neighbours.groupBy("node").agg(choice), "groups")
+        groups = materialize(_local_groups(links, seed=len(levels)), "groups")
         levels.append(groups)
         for end in ("source", "target"):
             named = groups.selectExpr(f"node AS {end}", f"component AS {end}_group")
@@ -119,6 +114,19 @@ def _substitute(terms: DataFrame) -> DataFrame:
     )
 
 
+def _local_groups(links: DataFrame, seed: int) -> DataFrame:
+    """Each node picks among its neighbours, and then among what its neighbours have picked."""
+    ends = "explode(array(source, target))"
+    around = links.selectExpr("*", f"{ends} AS node").selectExpr("node", f"{ends} AS neighbour")
+
+    def least_hashed(options: DataFrame, column: str) -> DataFrame:
+        choice = F.expr(f"min_by({column}, xxhash64({column}, {seed})) AS component")
+        return options.groupBy("node").agg(choice)
+
+    picks = least_hashed(around, "neighbour").toDF("neighbour", "pick")
+    return least_hashed(lookup(around, picks, "neighbour", how="inner"), "pick")
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     undirected = edges.where("source <> target").selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"

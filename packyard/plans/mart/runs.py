@@ -18,6 +18,13 @@ from packyard.settings import OWN_WAREHOUSE, REPORT_TIME
 from packyard.sources.extracts import Extracts, ParquetExtracts
 from packyard.sources.folders import scratch_folder
 
+OBJECT_SIZE_SCHEMA = """
+    object_name string, object_kind string, row_count long, column_count long, bad_key_rows long
+"""
+TABLE_STATE_SCHEMA = """
+    run_number long, table_name string, row_count long, loaded_at timestamp_ntz, overdue_rows long
+"""
+
 # A full load, then a week later each table by itself, an hour apart.
 STAGGERED_RUNS = (
     ("all", REPORT_TIME - timedelta(weeks=1)),
@@ -47,12 +54,7 @@ def refresh_mart(
     views = {name: rows for name, rows in run.visible.items() if name not in KEYS}
     if run.failures:
         views = views_over({**run.visible, **{load.name: load.error.rows for load in run.failures}})
-    table_sizes = literal_rows(
-        spark,
-        [(t.name, "table", t.row_count, t.column_count, t.bad_key_rows) for t in run.loads],
-        "object_name string, object_kind string, row_count long, column_count long, "
-        "bad_key_rows long",
-    )
+    tables = [(t.name, "table", t.row_count, t.column_count, t.bad_key_rows) for t in run.loads]
     view_sizes = (
         rows.selectExpr(
             f"'{name}' AS object_name",
@@ -63,7 +65,7 @@ def refresh_mart(
         )
         for name, rows in views.items()
     )
-    return stack([table_sizes, *view_sizes])
+    return stack([literal_rows(spark, tables, OBJECT_SIZE_SCHEMA), *view_sizes])
 
 
 def refresh_dry_run(
@@ -86,17 +88,10 @@ def refresh_one_table(
     follows the order table's clock. A table that fails its key check is not stored.
     """
     src, mart = ParquetExtracts(spark, source_dir), _open_mart(spark, target)
-    states = [
-        literal_rows(
-            spark,
-            [],
-            "run_number long, table_name string, row_count long, loaded_at timestamp_ntz, "
-            "overdue_rows long",
-        )
-    ]
+    states = [literal_rows(spark, [], TABLE_STATE_SCHEMA)]
     for number, (table, clock) in enumerate(runs, start=1):
         visible = _refresh_allowing_rejection(src, mart, table, as_of=clock).visible
-        for name in filter(visible.__contains__, KEYS):
+        for name in sorted(KEYS.keys() & visible.keys()):
             overdue = visible["v_overdue_orders"].count() if name == ORDER_LINES else "NULL"
             state = visible[name].selectExpr(
                 f"bigint({number}) AS run_number",

@@ -23,8 +23,9 @@ from packyard.sources.folders import materialize
 PRIOR_LINES = 2
 FOLDS = 5
 
-# Delays beyond this are mostly standing orders and mistyped dates; training cuts them off.
-MAX_CREDIBLE_DAYS = 45
+# Delays further than this many standard deviations from the mean are mostly standing orders and
+# mistyped dates. Training cuts them off there.
+CREDIBLE_DEVIATIONS = 4
 
 # Predictions are rounded so that the order of floating-point sums does not show in a rerun.
 PREDICTION_PLACES = 4
@@ -85,7 +86,10 @@ def delay_estimate(history: DataFrame) -> DataFrame:
         regression = LinearRegression(regParam=0.05, solver="normal", predictionCol="score")
         return regression.fit(training).transform(newer)
 
-    credible_delay = F.expr(f"signum(delay) * least(abs(delay), {MAX_CREDIBLE_DAYS})")
+    reach = f"{CREDIBLE_DEVIATIONS} * stddev_pop(delay)"
+    bounds = f"floor(avg(delay) - {reach})", f"ceil(avg(delay) + {reach})"
+    low, high = history.where("is_past").selectExpr(*bounds).first()
+    credible_delay = F.greatest(F.least("delay", F.lit(high)), F.lit(low)).cast("double")
     return _predict(history, credible_delay, fit_and_score, default=0.0).selectExpr(
         "order_line_id", "bigint(delay) AS actual_delay_days", "score AS predicted_delay_days"
     )

@@ -49,10 +49,11 @@ def supplier_profiles(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
 
 def segment_suppliers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add `segment`, from 1 for the earliest suppliers. All are used if the profiles allow it."""
-    profiles = materialize(profiles, "supplier-profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(1))
-    points = _standardised(profiles)
+    # All suppliers are ranked as one group. Its key is stored, or Spark would fold it away.
+    stored = materialize(profiles.withColumn("everyone", F.lit(0)), "supplier-profiles")
+    if stored.isEmpty():
+        return stored.selectExpr(*profiles.columns, "1 AS segment")
+    points = _standardised(stored)
     centres, groups = _k_means(points, segments)
     ranked = sorted(groups, key=lambda group: group.centre)
     numbers = " ".join(f"WHEN {g.cluster} THEN {n}" for n, g in enumerate(ranked, start=1))
@@ -96,8 +97,7 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 def _equal_parts(points: DataFrame, parts: int) -> DataFrame:
     """Cut the suppliers, ordered by mean delay, into near-equal parts, the larger ones first."""
-    everyone = points.withColumn("everyone", F.lit(0))
-    numbered = number_rows(everyone, ["everyone"], ["mean_delay", "supplier_id"], "place")
+    numbered = number_rows(points, ["everyone"], ["mean_delay", "supplier_id"], "place")
     size, larger = f"(place_total DIV {parts})", f"(place_total % {parts})"
     passed = [f"int(place > {n} * {size} + least({n}, {larger}))" for n in range(1, parts + 1)]
     return numbered.selectExpr("point", f"{' + '.join(passed)} AS cluster", "0D AS distance")

@@ -148,6 +148,11 @@ class StoredTable:
         """Store rows in place of those with the same keys."""
         self.merge(rows.select(*keys), lambda _replaced: rows, batch_id)
 
+    def compact(self) -> None:
+        """Write the same rows again in few files, after many small appends or merges."""
+        current = self._published()
+        self._publish_change(current, (), self.read(current), batch_id=None)
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the last versions needs, for a retention job.
 

@@ -63,7 +63,7 @@ def test_components_of_a_random_graph_a_chain_and_a_star(spark, passes):
     both_ways = edges + [(target, source) for source, target in edges]
     assert all(group == set(distances_from([min(group)], both_ways)) for group in members.values())
     assert set().union(*members.values()) == {a for a, b in both_ways if a != b}
-    assert passes.count("groups") <= 16
+    assert passes.count("groups") <= 8
 
 
 def test_amounts_flow_through_a_lattice_and_a_long_chain(spark, passes):

@@ -99,7 +99,8 @@ def test_slicing_works_with_as_many_cuts_as_a_large_cluster_gets(skewed, configu
     configure({"spark.sql.shuffle.partitions": "20000"})
     numbered = ordered.number_rows(skewed, ["key"], ["id"], "n")
     configure({"spark.sql.shuffle.partitions": "8"})
-    assert numbered.where("key = 1 AND n = id / 3 + 1").count() == ROWS // 3
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert values(numbered, "id", "n") == values(skewed.select("id", place))
 
 
 def test_running_max_equals_a_plain_window(skewed):

@@ -94,6 +94,16 @@ def test_a_batch_is_merged_once_and_null_is_a_key(spark, table):
     assert values(table.read()) == [(None, 2), (1, 1)]
 
 
+def test_compacting_keeps_the_rows_and_remembers_the_last_batch(spark, table):
+    table.create_if_missing("id bigint")
+    for batch_id in range(3):
+        table.append(sql_rows(spark, "id", str(batch_id)), batch_id)
+    table.compact()
+    table.append(sql_rows(spark, "id", "2"), batch_id=2)
+    assert values(table.read()) == [(0,), (1,), (2,)]
+    assert (len(table.read().inputFiles()), len(table.unused_folders(keep_versions=1))) == (1, 3)
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_held_rows_are_cleared(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     with held(spark.range(3)) as rows:
