@@ -17,6 +17,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
@@ -27,19 +32,27 @@ class Folder:
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
+        """The content of a text file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create_bytes` for text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once. Never replaces a file."""
         draft, final = self._child(f"draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
