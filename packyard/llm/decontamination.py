@@ -123,8 +123,8 @@ class BenchmarkIndex:
             item_ids[text] = sorted({self._item_ids[item] for item in found} - {None})
             base, end = words.bounds[text : text + 2]
             first, after = runs_of(hit[base:end])
-            in_characters = words.character_spans(text, base + first, base + after)
-            spans[text] = list(map(tuple, np.column_stack([in_characters, first, after]).tolist()))
+            places = texts.code_points_before(text, words.byte_spans(base + first, base + after))
+            spans[text] = list(map(tuple, np.column_stack([places, first, after]).tolist()))
         hashes = np.fromiter(map(xxh3_64_intdigest, texts.as_bytes()), np.uint64)
         return hashes.view(np.int64), words.counts, item_ids, spans
 

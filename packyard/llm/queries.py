@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from packyard.llm.byte_bpe import ByteBpe, round_trip_documents
 from packyard.llm.decontamination import find_contamination
 from packyard.llm.exact_dedup import exact_duplicates
+from packyard.llm.html_extraction import extract_main_text, fit_block_labeller
+from packyard.llm.licenses import scan_licenses
+from packyard.llm.quality import QualityModel, fit_quality_model, score_quality
 from packyard.llm.simhash import near_duplicate_groups
+from packyard.llm.token_labels import label_passages
 from packyard.llm.token_store import write_token_store
 from packyard.llm.tokenizer import TextTokenizer
+from packyard.llm.toxicity import fit_span_tagger, score_toxicity
 from packyard.sources.extracts import extract_path
 from packyard.sources.folders import scratch_folder
 
@@ -24,6 +29,12 @@ END_ID = 0
 BENCHMARK_WINDOW_WORDS = 10
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_DISTANCE = 2
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
+
+# The documents whose labels a classifier never sees, so that its accuracy can be measured on them.
+QUALITY_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -36,6 +47,12 @@ def vocabulary_file(suffix: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / f"{VOCABULARY}.{suffix}"
 
 
+def production_quality_model(spark: SparkSession, source_dir: str) -> QualityModel:
+    """The quality model of the folder's labelled documents that are not held out."""
+    labels = _training_labels(spark, source_dir, "quality", QUALITY_HELD_OUT)
+    return fit_quality_model(read_table(spark, source_dir, "documents"), labels)
+
+
 def stored_token_ids(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +83,11 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return scan_licenses(read_table(spark, source_dir, "documents"))
+
+
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     documents = read_table(spark, source_dir, "documents")
@@ -75,6 +97,23 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    model = production_quality_model(spark, source_dir)
+    scored = score_quality(read_table(spark, source_dir, "documents"), model, QUALITY_THRESHOLD)
+    return scored.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and its offending spans."""
+    documents = read_table(spark, source_dir, "documents")
+    labels = _training_labels(spark, source_dir, "toxic", TOXICITY_HELD_OUT)
+    tagger = fit_span_tagger(label_passages(documents, labels))
+    return score_toxicity(documents, tagger, TOXICITY_THRESHOLD).selectExpr(
+        "doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted", "toxic_words", "spans"
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document, which of the texts that equal it but for white space stays."""
     return exact_duplicates(read_table(spark, source_dir, "documents"))
@@ -91,3 +130,14 @@ def byte_bpe_round_trip(
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, source_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages))
+
+
+def _training_labels(spark: SparkSession, source_dir: str, column: str, held_out: str) -> DataFrame:
+    labels = read_table(spark, source_dir, "labels").selectExpr("doc_id", f"{column} AS label")
+    return labels.where(f"NOT ({held_out})")

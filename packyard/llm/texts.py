@@ -91,10 +91,9 @@ class Words:
         distinct = np.fromiter(map(xxh64_intdigest, as_objects(coded.dictionary)), np.uint64)
         return distinct[coded.indices.to_numpy()]
 
-    def character_spans(self, text: int, first: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The start and end in characters of runs of words that lie in one text."""
-        positions = np.column_stack([self.starts[first], self.ends[after - 1]])
-        return self.texts.code_points_before(text, positions)
+    def byte_spans(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Rows of where runs of words start and end in `texts.raw`."""
+        return np.column_stack([self.starts[first], self.ends[after - 1]])
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:

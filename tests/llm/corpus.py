@@ -76,3 +76,8 @@ def run_corpus_sql(statement: str, source_dir: str) -> pa.Table:
 def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, in an order that does not depend on the order given."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def labels_of(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -> DataFrame:
+    """`doc_id` and `label`, beside a column whose name invites a clash."""
+    return spark.createDataFrame(list(rows), "doc_id long, label int").selectExpr("*", "0 AS text")
