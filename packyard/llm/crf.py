@@ -82,24 +82,10 @@ def fit_crf(
         by_pair = pairs.sum(axis=2).ravel() - seen_pairs
         return loss, np.concatenate([by_weight, [errors.sum()], by_pair]) + all_penalties * values
 
-    return unpack(_minimise(objective, np.zeros(len(all_penalties)), iterations))
+    return unpack(minimise(objective, np.zeros(len(all_penalties)), iterations))
 
 
-def _running_products(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Column t is the row vector `start` times matrices 0 to t, scaled to sum to 1."""
-    count = steps.shape[2]
-    products = np.empty((2, count))
-    if count > 1:
-        left, right = steps[:, :, : count - 1 : 2], steps[:, :, 1::2]
-        paired = left[:, :1] * right[0] + left[:, 1:] * right[1]
-        products[:, 1::2] = _running_products(start, paired / paired.sum(axis=(0, 1)))
-    earlier = np.concatenate([start[:, None], products[:, 1 : count - 1 : 2]], axis=1)
-    even = earlier[0] * steps[0, :, ::2] + earlier[1] * steps[1, :, ::2]
-    products[:, ::2] = even / even.sum(axis=0)
-    return products
-
-
-def _minimise(
+def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
@@ -124,5 +110,19 @@ def _minimise(
     return point
 
 
+def _running_products(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Column t is the row vector `start` times matrices 0 to t, scaled to sum to 1."""
+    count = steps.shape[2]
+    products = np.empty((2, count))
+    if count > 1:
+        left, right = steps[:, :, : count - 1 : 2], steps[:, :, 1::2]
+        paired = left[:, :1] * right[0] + left[:, 1:] * right[1]
+        products[:, 1::2] = _running_products(start, paired / paired.sum(axis=(0, 1)))
+    earlier = np.concatenate([start[:, None], products[:, 1 : count - 1 : 2]], axis=1)
+    even = earlier[0] * steps[0, :, ::2] + earlier[1] * steps[1, :, ::2]
+    products[:, ::2] = even / even.sum(axis=0)
+    return products
+
+
 def _bounded_exp(values: np.ndarray) -> np.ndarray:
     return np.exp(values.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))

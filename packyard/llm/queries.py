@@ -17,10 +17,10 @@ from packyard.llm.html_extraction import extract_main_text, fit_block_labeller
 from packyard.llm.licenses import scan_licenses
 from packyard.llm.quality import QualityModel, fit_quality_model, score_quality
 from packyard.llm.simhash import near_duplicate_groups
-from packyard.llm.token_labels import label_passages
+from packyard.llm.token_labels import fit_from_document_labels
 from packyard.llm.token_store import write_token_store
 from packyard.llm.tokenizer import TextTokenizer
-from packyard.llm.toxicity import fit_span_tagger, score_toxicity
+from packyard.llm.toxicity import score_toxicity
 from packyard.sources.extracts import extract_path
 from packyard.sources.folders import scratch_folder
 
@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and its offending spans."""
     documents = read_table(spark, source_dir, "documents")
     labels = _training_labels(spark, source_dir, "toxic", TOXICITY_HELD_OUT)
-    tagger = fit_span_tagger(label_passages(documents, labels))
+    tagger = fit_from_document_labels(documents, labels)
     return score_toxicity(documents, tagger, TOXICITY_THRESHOLD).selectExpr(
         "doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted", "toxic_words", "spans"
     )

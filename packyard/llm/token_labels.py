@@ -1,6 +1,6 @@
 """Labelled words for the span tagger, where only whole documents are labelled.
 
-A word or stem is to blame if it occurs almost only in toxic documents, and in more of them than
+A word or stem is to blame if it occurs mostly in toxic documents, and in more of them than
 chance explains. Its occurrences in toxic documents are labelled toxic. All other words, and its
 own occurrences in clean documents, are labelled clean. Passages are also cut around harmless words
 that share a stem with a toxic one, so that the tagger learns to tell them apart.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from packyard.llm.sampling import labelled_sample
 from packyard.llm.tasks import Columns, map_batches, map_texts, share, text_slices
 from packyard.llm.texts import WHITE_SPACE, Texts, Words
-from packyard.llm.toxicity import Tokens
+from packyard.llm.toxicity import SpanTagger, Tokens, calibrate, fit_span_tagger
 from packyard.sources.folders import materialize
 
 CONTEXT_WORDS = 5
@@ -29,26 +29,29 @@ _SKETCH_SIZE = 16
 _PLAIN_KINDS = 64
 
 
+def fit_from_document_labels(
+    documents: DataFrame, labels: DataFrame, sample_size: int = 10_000, passages: int = 6_000
+) -> SpanTagger:
+    """Fit and calibrate a tagger on at most `sample_size` documents and `passages` cut from them.
+
+    `labels` has `doc_id` and `label`, 1 for toxic; null and contradicting labels are left out.
+    """
+    labelled = materialize(labelled_sample(documents, labels, sample_size), "labelled")
+    sample = _without_near_copies(labelled)
+    return calibrate(fit_span_tagger(label_passages(sample, passages), passages), sample)
+
+
 def label_passages(
-    documents: DataFrame,
-    labels: DataFrame,
-    sample_size: int = 10_000,
-    passages: int = 6_000,
-    min_precision: float = 0.8,
-    chance_cues: float = 0.05,
+    sample: DataFrame, passages: int, min_precision: float = 0.6, chance_cues: float = 0.5
 ) -> DataFrame:
-    """At most `passages` rows of `text` and toxic `spans`, from at most `sample_size` documents.
+    """At most `passages` rows of `text` and toxic `spans`, from a sample of `text` and `label`.
 
-    `labels` has `doc_id` and `label`, 1 for toxic; null and contradicting labels are left out. A
-    cue is blamed if at least `min_precision` of its documents are toxic, and if fewer than
+    A cue is blamed if at least `min_precision` of its documents are toxic, and if fewer than
     `chance_cues` of all equally common cues would get as far by chance. The cues take turns in
     giving passages, so rare ones are not crowded out.
     """
-    sample = _without_near_copies(
-        materialize(labelled_sample(documents, labels, sample_size), "labelled")
-    )
     blamed = _blamed_cues(sample, min_precision, chance_cues)
-    cues = share(documents.sparkSession, (blamed, _related_cues(sample, blamed)))
+    cues = share(sample.sparkSession, (blamed, _related_cues(sample, blamed)))
     schema = "kind long, text string, spans array<struct<start: long, end: long>>"
     turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("text", "spans")))
     chosen = (

@@ -2,11 +2,12 @@
 
 A word's features are the word, its stems and the words beside it. The model is fitted on a bounded
 number of passages with labelled words and broadcast. Every document is then one chain, whatever
-its length, and is tagged where it lies. `token_labels` makes such passages from document labels.
+its length, and is tagged where it lies. Its score is a logistic function of its summed marginals
+and its length. `token_labels` fits all of this from document labels alone.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from packyard.llm.crf import ChainCrf, fit_crf
+from packyard.llm.crf import ChainCrf, fit_crf, minimise
 from packyard.llm.sampling import hash_sample
 from packyard.llm.tasks import Columns, map_texts, share
 from packyard.llm.texts import NOT_ALPHANUMERIC, Texts, Words, as_objects, runs_of
@@ -25,10 +26,15 @@ STEM_BYTES = (4, 5, 6, 7)
 # A word's own features may weigh much; those of its neighbours need stronger evidence.
 OWN_PENALTY, NEIGHBOUR_PENALTY = 0.01, 1.0
 
-# Only the likeliest word and those from this probability up count towards a document's score, so
-# that length alone never makes a document toxic.
+# Only words from this probability up are summed, so that length alone never makes a text toxic.
 NOTICEABLE = 0.05
 
+# Weights of 1, log(1 + toxic words) and log(1 + words) in the log odds of a document. Until they are
+# calibrated, one word that is surely toxic gives a score of 0.82.
+PRIOR_SCORE_WEIGHTS = (-4.0, 8.0, 0.0)
+_CALIBRATION_PENALTY = 0.1
+_CALIBRATION_STEPS = 100
+
 # Latin-1 and general punctuation and emoji in UTF-8, which end a word as ASCII punctuation does.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81].|\xf0\x9f..", re.DOTALL)
 
@@ -66,33 +72,31 @@ class Tokens:
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """The cues that the model knows, and the model."""
+    """The cues that the model knows, the model, and how its marginals become a document's score."""
 
     vocabulary: np.ndarray
     crf: ChainCrf
+    score_weights: tuple[float, ...] = PRIOR_SCORE_WEIGHTS
 
     def tag(self, texts: Texts) -> Columns:
-        """Each text's score, expected number of toxic words, and spans."""
+        """Each text's score, number of words, expected number of toxic words, and spans."""
         tokens = Tokens(texts)
         words, weights = tokens.words, self.crf.weights
         own, left, right = tokens.features(self.vocabulary)
         evidence = weights[own].sum(axis=1)[tokens.which] + weights[left] + weights[right]
         marginals = self.crf.marginals(evidence, tokens.is_first).clip(0, 1)
 
-        likeliest, none_toxic = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(likeliest, words.owners, marginals)
-        noticed = marginals >= NOTICEABLE
-        np.multiply.at(none_toxic, words.owners[noticed], 1 - marginals[noticed])
-
         spans = [[]] * len(texts)
-        for text in np.flatnonzero(likeliest >= 0.5):
+        for text in np.unique(words.owners[marginals >= 0.5]):
             base, end = words.bounds[text : text + 2]
             first, after = runs_of(marginals[base:end] >= 0.5)
             places = texts.code_points_before(text, words.byte_spans(base + first, base + after))
             peaks = np.maximum.reduceat(marginals[base:end], first)
             spans[text] = [(*place, peak) for place, peak in zip(places.tolist(), peaks.tolist())]
-        expected = np.bincount(words.owners, marginals, len(texts))
-        return np.maximum(likeliest, 1 - none_toxic), expected, spans
+
+        expected = np.bincount(words.owners, marginals * (marginals >= NOTICEABLE), len(texts))
+        scores = _logistic(_summaries(words.counts, expected) @ self.score_weights)
+        return scores * (words.counts > 0), words.counts, expected, spans
 
 
 def fit_span_tagger(passages: DataFrame, sample_size: int = 6_000) -> SpanTagger:
@@ -124,12 +128,30 @@ def fit_span_tagger(passages: DataFrame, sample_size: int = 6_000) -> SpanTagger
     return SpanTagger(vocabulary, fit_crf(features, tags, tokens.is_first, penalties))
 
 
+def calibrate(tagger: SpanTagger, sample: DataFrame) -> SpanTagger:
+    """Learn how many toxic words make a text toxic, from a bounded sample of `text` and `label`."""
+    shared = share(sample.sparkSession, tagger)
+    counted = map_texts(
+        sample, lambda texts: shared.value.tag(texts)[1:3], "words long, toxic double", ["label"]
+    )
+    labels, words, expected = np.array(sorted(counted.collect())).reshape(-1, 3).T
+    summaries = _summaries(words, expected)
+
+    def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, penalty = summaries @ (PRIOR_SCORE_WEIGHTS + change), _CALIBRATION_PENALTY * change
+        loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + penalty @ change / 2
+        return loss, (_logistic(log_odds) - labels) @ summaries + penalty
+
+    change = minimise(objective, np.zeros(len(PRIOR_SCORE_WEIGHTS)), _CALIBRATION_STEPS)
+    return replace(tagger, score_weights=tuple(PRIOR_SCORE_WEIGHTS + change))
+
+
 def score_toxicity(documents: DataFrame, tagger: SpanTagger, threshold: float) -> DataFrame:
     """Tag each whole `text` and sum up the marginals.
 
-    Gives `doc_id`; `score`, the chance that one of its noticeable words is toxic; `toxic_words`,
-    their expected number; the offending `spans` as character offsets with their peak probability;
-    and `predicted`, which is 1 from `threshold` up.
+    Gives `doc_id`, a `score` from 0 to 1, `n_words`, the expected number of `toxic_words`, the
+    offending `spans` as character offsets with their peak probability, and `predicted`, which is 1
+    from `threshold` up.
 
     A null text or one without words scores 0. Every row is scored, also a repeated one or one
     without an id. Other columns are ignored, and no rows give no rows.
@@ -139,6 +161,14 @@ def score_toxicity(documents: DataFrame, tagger: SpanTagger, threshold: float) -
     scored = map_texts(
         documents,
         lambda texts: shared.value.tag(texts),
-        f"score double, toxic_words double, spans {spans}",
+        f"score double, n_words long, toxic_words double, spans {spans}",
     )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _summaries(words: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(words)), np.log1p(expected), np.log1p(words)])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

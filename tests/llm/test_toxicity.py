@@ -10,7 +10,7 @@ import pytest
 from packyard.llm import queries
 from packyard.llm.crf import ChainCrf, fit_crf, forward_backward
 from packyard.llm.texts import Texts
-from packyard.llm.token_labels import label_passages
+from packyard.llm.token_labels import fit_from_document_labels
 from packyard.llm.toxicity import fit_span_tagger, score_toxicity
 from tests.llm.corpus import awkward_rows, documents_of, labels_of, ordered, prose
 from tests.support import plan_of, sample_dir
@@ -34,7 +34,7 @@ def tagger(spark):
     rows = [(n, sprinkled(n, LOOKALIKES if n % 6 else INSULTS)) for n in range(400)]
     near_copies = [(6000 + 6 * n, f"{rows[0][1]} bystander {n}") for n in range(200)]
     labels = labels_of(spark, [(n, int(n % 6 == 0)) for n, _ in rows + near_copies])
-    return fit_span_tagger(label_passages(documents_of(spark, rows + near_copies), labels))
+    return fit_from_document_labels(documents_of(spark, rows + near_copies), labels)
 
 
 @pytest.mark.parametrize("lengths", [[1], [2], [7], [1, 1, 1], [3, 8, 1, 5]])
@@ -75,7 +75,7 @@ def test_spans_are_character_offsets_and_lookalikes_are_left_alone(spark, tagger
 
 def test_length_neither_hides_an_insult_nor_makes_one(tagger):
     long = prose(5, 300_000)
-    scores, _, spans = tagger.tag(Texts.of([long, f"{long} grubnax"]))
+    scores, *_, spans = tagger.tag(Texts.of([long, f"{long} grubnax"]))
     assert scores[0] < 0.1 and scores[1] > 0.9 and spans[1][0][0] == len(long) + 1
 
 
@@ -91,13 +91,14 @@ def test_labelled_words_teach_that_context_matters(spark):
     rows = [(f"{n:02} you yarx", [(7, 11)]) for n in range(50)]
     rows += [(f"{n:02} fresh yarx", None) for n in range(50)] + [(None, [])]
     tagger = fit_span_tagger(spark.createDataFrame(rows, PASSAGES))
-    scores = tagger.tag(Texts.of(["so you yarx", "some fresh yarx"]))[0]
-    assert scores[0] > 0.8 and scores[1] < 0.2
+    toxic_words = tagger.tag(Texts.of(["so you yarx", "some fresh yarx"]))[2]
+    assert toxic_words[0] > 0.8 and toxic_words[1] < 0.2
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    tagger = fit_span_tagger(label_passages(documents_of(spark, []), labels_of(spark, [])))
-    assert tagger.tag(Texts.of(["you yarx"]))[0] == pytest.approx([0])
+    tagger = fit_from_document_labels(documents_of(spark, []), labels_of(spark, []))
+    (score,), _, (toxic_words,), _ = tagger.tag(Texts.of(["you yarx"]))
+    assert score < 0.05 and toxic_words == 0
 
 
 def test_query_is_accurate_on_held_out_documents(spark):
@@ -105,5 +106,8 @@ def test_query_is_accurate_on_held_out_documents(spark):
     labels = queries.read_table(spark, source, "labels")
     rows = queries.toxicity_scores(spark, source).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    found = [[row.predicted for row in rows if row.held_out and row.toxic == n] for n in (0, 1)]
-    assert np.mean(found[0]) < 0.005 and np.mean(found[1]) > 0.95
+    clean, toxic = ([row for row in rows if row.held_out and row.toxic == n] for n in (0, 1))
+    assert np.mean([row.predicted for row in clean]) < 0.005
+    # Some junk texts are labelled toxic although no offending word is left in them.
+    assert np.mean([row.predicted for row in toxic if row.quality]) > 0.99
+    assert np.mean([row.predicted for row in toxic]) > 0.9
