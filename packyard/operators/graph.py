@@ -5,41 +5,47 @@ stay short and a lost executor costs at most one pass. No depth is assumed: the
 nothing is left to do, and they shorten chains geometrically rather than walk along them.
 """
 
-from collections.abc import Collection
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packyard.operators.joins import lookup
-from packyard.sources.folders import materialize
+from packyard.operators.joins import join_groups, lookup
+from packyard.sources.folders import Passes, Pile, materialize
 
 
-def shortest_paths(edges: DataFrame, not_through: Collection[int] = ()) -> DataFrame:
-    """The least `distance` from each `source` to every other node `target` that it leads to.
+def spread_marks(marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least `distance` at which each mark reaches each `node`, along edges of some `length`.
 
-    A path may start or end at a node in `not_through`, but does not continue past it.
+    `marks` has a `node` and a starting `distance`; its other columns identify the mark. Only nodes
+    that a mark reaches get rows, and a pass carries on only from what the last one improved.
 
-    With all distances up to n known, every one up to 2n is a path of exactly n steps followed by
-    a known path, so only the longest paths so far need extending.
+    Each pass also adds shortcuts that skip twice as far along chains as the last ones, at most two
+    per node. They stand for real paths, so they change no distance, only the number of passes.
     """
-    steps = edges.where("source <> target").selectExpr("source", "target", "1L AS distance")
-    paths = materialize(steps.distinct(), "paths")
-    for doubling in count():
-        longest = (
-            paths.where(f"distance = {2**doubling}")
-            .where(~F.col("target").isin(list(not_through)))
-            .selectExpr("source", "target AS via")
-        )
-        if longest.isEmpty():
-            return paths
-        extended = (
-            longest.join(paths.withColumnRenamed("source", "via"), "via")
-            .where("source <> target")
-            .selectExpr("source", "target", f"distance + {2**doubling} AS distance")
+    keys = [name for name in marks.columns if name != "distance"]
+    steps = edges.where("source <> target").groupBy("source", "target")
+    no_lane = F.lit(None).cast("boolean").alias("upwards")
+    ways = Pile(steps.agg(F.min("length").alias("length")).select("*", no_lane), "ways")
+    known = Pile(marks.groupBy(*keys).agg(F.min("distance").alias("distance")), "reached")
+
+    fresh, shortcuts = known.read(), _chain_links(ways.read())
+    doublings = ways.read().count().bit_length()
+    while True:
+        onward = fresh.withColumnRenamed("node", "source").join(ways.read(), "source")
+        fresh = known.add(
+            onward.withColumnRenamed("target", "node")
+            .selectExpr(*keys, "distance + length AS offer")
+            .unionByName(known.read(), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.min("offer").alias("offer"), F.min("distance").alias("best"))
+            .where("offer < best OR best IS NULL")
+            .selectExpr(*keys, "offer AS distance")
         )
-        shortest = paths.union(extended).groupBy("source", "target").agg(F.min("distance"))
-        paths = materialize(shortest.toDF(*paths.columns), "paths")
+        if fresh.isEmpty():
+            break
+        if doublings:
+            shortcuts = ways.add(_doubled(shortcuts))
+            doublings = 0 if shortcuts.isEmpty() else doublings - 1
+    return known.read().groupBy(*keys).agg(F.min("distance").alias("distance"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -74,20 +80,57 @@ def accumulate_downstream(amounts: DataFrame, edges: DataFrame) -> DataFrame:
 
     A node is a sum of terms: a settled amount, and a share of each unsettled source. A pass writes
     every node with at most one unsettled source into the terms of its targets. That halves chains
-    and never adds to the number of unsettled terms, so a much-used node causes no blow-up.
+    and never adds to the number of unsettled terms, so a much-used node causes no blow-up. A node
+    that is settled is then set aside, so later passes handle only the deep part of the graph.
     """
     own = amounts.selectExpr("node", "bigint(NULL) AS source", "double(amount) factor", "0L depth")
-    terms = materialize(
-        own.union(edges.selectExpr("target", "source", "double(share)", "1L")), "terms"
+    settled = Pile(own.selectExpr("node", "factor AS amount", "depth").limit(0), "settled")
+    with Passes() as passes, Passes() as summaries:
+        terms = passes.store(own.union(edges.selectExpr("target", "source", "double(share)", "1L")))
+        while not terms.isEmpty():
+            expansions = summaries.store(_expansions(terms))
+            complete = expansions.where("unsettled = 0")
+            done = settled.add(
+                complete.selectExpr("source node", "settled_factor amount", "settled_depth depth")
+            )
+            # Settled nodes go in last, as halving a chain may bring up new mentions of them.
+            terms = passes.store(
+                lookup(terms, done, "node", how="left_anti")
+                .transform(_substitute, expansions.where("unsettled = 1"))
+                .transform(_substitute, complete)
+                .groupBy("node", "source")
+                .agg(F.sum("factor").alias("factor"), F.max("depth").alias("depth"))
+            )
+    return settled.read()
+
+
+def _chain_links(edges: DataFrame) -> DataFrame:
+    """Two lanes of one edge into each node: from the closest lower id, and from the closest higher.
+
+    Where there is only one kind, both lanes take it, so a plain chain is followed whatever its ids.
+    """
+    closest = "struct((source < target) <> upwards, abs(double(source) - target), source, length)"
+    return (
+        edges.withColumn("upwards", F.expr("explode(array(true, false))"))
+        .groupBy("target", "upwards")
+        .agg(F.expr(f"min({closest}) AS link"))
+        .selectExpr("link.source", "target", "link.length", "upwards")
     )
-    while not terms.where("source IS NOT NULL").isEmpty():
-        terms = materialize(_substitute(terms), "terms")
-    return terms.selectExpr("node", "factor AS amount", "depth")
 
 
-def _substitute(terms: DataFrame) -> DataFrame:
-    """Replace each term by its source's own terms, if at most one of those is unsettled."""
-    expansions = (
+def _doubled(links: DataFrame) -> DataFrame:
+    """Each link joined to the one before it in its lane."""
+    earlier = links.selectExpr("source AS start", "target AS source", "length AS lead", "upwards")
+    return (
+        join_groups(links, earlier, ["source", "upwards"])
+        .where("start <> target")
+        .selectExpr("start AS source", "target", "lead + length AS length", "upwards")
+    )
+
+
+def _expansions(terms: DataFrame) -> DataFrame:
+    """One row for each `source` node whose own terms have at most one unsettled source."""
+    return (
         terms.groupBy("node")
         .agg(
             F.expr("count(source) AS unsettled"),
@@ -100,18 +143,17 @@ def _substitute(terms: DataFrame) -> DataFrame:
         .where("unsettled <= 1")
         .withColumnRenamed("node", "source")
     )
+
+
+def _substitute(terms: DataFrame, expansions: DataFrame) -> DataFrame:
+    """Replace each term whose source has an expansion by that source's own terms."""
     outcomes = """stack(3,
         unsettled IS NULL, source,      factor,                  depth,
         unsettled >= 0,    NULL,        factor * settled_factor, depth + settled_depth,
         unsettled = 1,     next_source, factor * next_factor,    depth + next_depth
     ) AS (applies, source, factor, depth)"""
-    return (
-        lookup(terms, expansions, "source", "node")
-        .selectExpr("node", outcomes)
-        .where("applies")
-        .groupBy("node", "source")
-        .agg(F.sum("factor").alias("factor"), F.max("depth").alias("depth"))
-    )
+    expanded = lookup(terms, expansions, "source", "node").selectExpr("node", outcomes)
+    return expanded.where("applies").drop("applies")
 
 
 def _local_groups(links: DataFrame, seed: int) -> DataFrame:

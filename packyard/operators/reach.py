@@ -12,20 +12,16 @@ Which nodes count as hubs affects the cost only, never the result.
 """
 
 from collections.abc import Sequence
-from itertools import product
-from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packyard.operators.graph import shortest_paths
+from packyard.operators.graph import spread_marks
 from packyard.operators.joins import join_groups, lookup
-from packyard.operators.shaping import literal_rows
 from packyard.sources.folders import materialize
 
-# The busiest nodes are hubs, provided that they have this many edges and marks.
-HUB_DEGREE = 256
-MAX_HUBS = 16
+# Every node with this many edges and marks is a hub, however many such nodes there are.
+HUB_DEGREE = 64
 
 
 class Reach:
@@ -36,25 +32,29 @@ class Reach:
 
     def __init__(self, edges: DataFrame, marks: DataFrame, hub_degree: int = HUB_DEGREE):
         self._mark = [name for name in marks.columns if name != "node"]
-        hubs = _find_hubs(edges, marks, hub_degree)
-        paths = shortest_paths(edges, not_through=hubs)
-        placed = marks.selectExpr("node", *self._mark, "0L AS distance")
-        up_to_hubs = paths.where(~F.col("source").isin(hubs))
-        local = self._nearest(placed.union(self._carry(placed, up_to_hubs)))
-
-        self._own = local.withColumn("sign", F.lit(1))
-        self._members = self._shared = None
-        if hubs:
-            self._share_below(hubs, paths, materialize(local, "reach"))
+        links = materialize(edges.where("source <> target").distinct(), "links")
+        hubs = materialize(_find_hubs(links, marks, hub_degree), "hubs")
+
+        # One search serves marks and hubs: a hub stops what reaches it and sends out its own id.
+        sorted_links = lookup(links, hubs.selectExpr("hub AS source", "hub"), "source")
+        sent = sorted_links.where("hub IS NOT NULL").selectExpr("target node", "hub", "1L distance")
+        starts = marks.selectExpr("*", "0L AS distance").unionByName(sent, allowMissingColumns=True)
+        plain_links = sorted_links.where("hub IS NULL").selectExpr("source", "target", "1L length")
+        reached = materialize(spread_marks(starts, plain_links), "reach")
+
+        local = reached.where("hub IS NULL").select("node", *self._mark, "distance")
+        legs = reached.where("hub IS NOT NULL").selectExpr(
+            "hub AS source", "node AS target", "distance AS length"
+        )
+        self._share_below(hubs, legs, local)
 
     def per_node(self, *amounts: str) -> DataFrame:
         """Per `node` and `distance`, the sums of those mark columns over the marks arriving."""
         sums = [F.expr(f"sum(sign * {name}) AS {name}") for name in amounts]
-        rows = self._own.select("node", "distance", "sign", *amounts)
-        if self._shared is not None:
-            per_list = self._shared.groupBy("list_id", "distance").agg(*sums)
-            inherited = self._members.join(per_list, "list_id")
-            rows = rows.union(inherited.selectExpr("node", "distance", "1", *amounts))
+        inherited = self._members.join(self._shared.groupBy("list_id", "distance").agg(*sums), "list_id")
+        rows = self._own.select("node", "distance", "sign", *amounts).union(
+            inherited.selectExpr("node", "distance", "1", *amounts)
+        )
         return rows.groupBy("node", "distance").agg(*sums)
 
     def per_mark(self, rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -69,33 +69,44 @@ class Reach:
         def summed(frame: DataFrame, scope: str) -> DataFrame:
             return frame.groupBy(scope, *keys).agg(*(F.sum(name).alias(name) for name in amounts))
 
+        # One shared list may hold most marks, so each is dealt out over all cores.
+        hands = 1 if named else rows.sparkSession.sparkContext.defaultParallelism
+        dealt = self._shared.withColumn("hand", F.pmod(F.hash(*self._mark), F.lit(hands)))
+        below = summed(lookup(rows, self._members, "node", how="inner"), "list_id")
+        below = below.join(dealt.select("list_id", "hand").distinct(), "list_id")
+
         met = self._own.join(summed(rows, "node"), ["node", *named]).select(*columns)
-        if self._shared is not None:
-            # There are few shared lists, so each is dealt out over all cores.
-            hands = 1 if named else rows.sparkSession.sparkContext.defaultParallelism
-            dealt = self._shared.withColumn("hand", F.pmod(F.hash(*self._mark), F.lit(hands)))
-            below = summed(lookup(rows, self._members, "node", how="inner"), "list_id")
-            below = below.withColumn("hand", F.expr(f"explode(sequence(0, {hands - 1}))"))
-            met = met.union(dealt.join(below, ["list_id", "hand", *named]).select(*columns))
+        met = met.union(dealt.join(below, ["list_id", "hand", *named]).select(*columns))
         return met.groupBy(*group).agg(*(F.expr(f"sum(sign * {a}) AS {a}") for a in amounts))
 
-    def _share_below(self, hubs: list[int], paths: DataFrame, local: DataFrame) -> None:
-        """Set up the shared lists, and reduce the own lists to their differences from those."""
-        between_hubs = _hub_distances(hubs, paths)
-        from_hubs = paths.where(F.col("source").isin(hubs)).union(between_hubs)
-        positions = from_hubs.groupBy(F.col("target").alias("node")).agg(
-            F.expr("sort_array(collect_set(struct(source, distance))) AS position")
+    def _share_below(self, hubs: DataFrame, legs: DataFrame, local: DataFrame) -> None:
+        """Set up the shared lists, and reduce the own lists to their differences from those.
+
+        `legs` lead from a hub to a node without passing another hub.
+        """
+        between_hubs = lookup(legs, hubs.toDF("target"), "target", how="left_semi")
+        at_hubs = spread_marks(lookup(local, hubs.toDF("node"), "node", how="left_semi"), between_hubs)
+
+        positions = lookup(legs, hubs.toDF("target"), "target", how="left_anti").union(
+            hubs.selectExpr("hub", "hub", "0L")
         )
-        lists = positions.groupBy("position").agg(F.min("node").alias("list_id"))
-        members = join_groups(positions, lists, ["position"]).select("node", "list_id")
+        # A node may lie below any number of hubs, so its legs are named by a 128-bit digest.
+        digests = positions.groupBy(F.col("target").alias("node")).agg(
+            F.expr("bit_xor(xxhash64(source, length)) AS low"),
+            F.expr("bit_xor(xxhash64(length, source, 1)) AS high"),
+        )
+        lists = digests.groupBy("low", "high").agg(F.min("node").alias("list_id"))
+        members = join_groups(digests, lists, ["low", "high"]).select("node", "list_id")
         self._members = materialize(members, "reach")
 
-        at_hubs = self._nearest(self._carry(local, F.broadcast(between_hubs)))
-        into_lists = lists.selectExpr("list_id AS target", "inline(position)")
-        shared = self._nearest(self._carry(at_hubs, into_lists))
-        self._shared = materialize(
-            shared.selectExpr("node AS list_id", *self._mark, "distance", "1 AS sign"), "reach"
+        firsts = self._members.where("node = list_id").selectExpr("node AS target", "list_id")
+        shared = (
+            lookup(positions, firsts, "target", how="inner")
+            .join(at_hubs.withColumnRenamed("node", "source"), "source")
+            .groupBy("list_id", *self._mark)
+            .agg(F.expr("min(distance + length) AS distance"), F.lit(1).alias("sign"))
         )
+        self._shared = materialize(shared, "reach")
 
         inherited = self._shared.selectExpr("list_id", *self._mark, "distance AS inherited")
         self._own = (
@@ -106,31 +117,8 @@ class Reach:
             .where("distance IS NOT NULL")
         )
 
-    def _carry(self, marks: DataFrame, paths: DataFrame) -> DataFrame:
-        steps = paths.selectExpr("source AS node", "target", "distance AS steps")
-        return marks.join(steps, "node").selectExpr(
-            "target AS node", *self._mark, "distance + steps AS distance"
-        )
-
-    def _nearest(self, marks: DataFrame) -> DataFrame:
-        return marks.groupBy("node", *self._mark).agg(F.min("distance").alias("distance"))
-
-
-def _find_hubs(edges: DataFrame, marks: DataFrame, hub_degree: int) -> list[int]:
-    ends = edges.distinct().selectExpr("explode(array(source, target)) AS node")
-    degrees = ends.union(marks.select("node")).groupBy("node").count()
-    busiest = degrees.where(f"count >= {hub_degree}").orderBy(F.desc("count"), "node")
-    return [row["node"] for row in busiest.limit(MAX_HUBS).collect()]
-
 
-def _hub_distances(hubs: list[int], paths: DataFrame) -> DataFrame:
-    """Distances among the hubs, also by way of other hubs: at most `MAX_HUBS` squared rows."""
-    legs = paths.where(F.col("source").isin(hubs) & F.col("target").isin(hubs)).collect()
-    best = {(source, target): distance for source, target, distance in legs}
-    best.update({(hub, hub): 0 for hub in hubs})
-    for via, source, target in product(hubs, repeat=3):
-        detour = best.get((source, via), inf) + best.get((via, target), inf)
-        if detour < best.get((source, target), inf):
-            best[source, target] = detour
-    rows = [(*pair, distance) for pair, distance in best.items()]
-    return literal_rows(paths.sparkSession, rows, "source long, target long, distance long")
+def _find_hubs(links: DataFrame, marks: DataFrame, hub_degree: int) -> DataFrame:
+    ends = links.selectExpr("explode(array(source, target)) AS hub")
+    degrees = ends.union(marks.distinct().select("node")).groupBy("hub").count()
+    return degrees.where(F.col("count") >= hub_degree).select("hub")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +119,33 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_and_read(rows, f"{folder}/rows")
 
 
+class Passes(ExitStack):
+    """The working table of a loop. Storing a pass removes the one before it, as does leaving."""
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Hold rows, which may be computed from the previous pass."""
+        with self.pop_all():
+            return self.enter_context(held(rows))
+
+
+class Pile:
+    """A scratch table that a loop adds to. However many parts it has, it is read in one scan."""
+
+    def __init__(self, first: DataFrame, label: str):
+        self._spark, self._schema = first.sparkSession, first.schema
+        self._folder, self._parts = scratch_folder(self._spark, label), []
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store rows of the same schema, and return those as stored."""
+        self._parts.append(f"{self._folder}/{len(self._parts)}")
+        return write_and_read(rows, self._parts[-1])
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._parts)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return them as stored."""
     rows.write.parquet(path)

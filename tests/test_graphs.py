@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from packyard.operators import graph
 from packyard.operators.reach import Reach
-from packyard.plans.production import queries
+from packyard.plans.production import queries, tracing
+from packyard.sources import folders
 from tests.support import line, pack, values
 
 EDGES = "source long, target long"
@@ -29,31 +33,39 @@ def distances_from(starts, edges):
 
 
 @pytest.fixture
-def passes(monkeypatch):
-    """The labels of the intermediate tables that the graph operators write."""
-    written, write = [], graph.materialize
+def written(monkeypatch):
+    """The path and the number of rows of each intermediate table, in the order of writing."""
+    tables, write = {}, folders.write_and_read
 
-    def counting(rows, label):
-        written.append(label)
-        return write(rows, label)
+    def measuring(rows, path):
+        stored = write(rows, path)
+        folder = Path(urlparse(path).path)
+        tables[folder] = sum(pq.read_metadata(file).num_rows for file in folder.glob("*.parquet"))
+        return stored
 
-    monkeypatch.setattr(graph, "materialize", counting)
-    return written
+    monkeypatch.setattr(folders, "write_and_read", measuring)
+    return tables
 
 
-def test_shortest_paths_through_loops_and_along_a_long_chain(spark, passes):
+def passes(written, label):
+    return sum(path.parent.name.startswith(label) for path in written)
+
+
+def test_marks_spread_through_loops_and_along_a_long_chain(spark, written):
     edges = random_edges(1, 30, 45) + [(n, n + 1) for n in range(29, 130)]
-    found = graph.shortest_paths(spark.createDataFrame([*edges, (1, None)], EDGES))
+    found = graph.spread_marks(
+        spark.range(131).selectExpr("id AS mark", "id AS node", "0L AS distance"),
+        spark.createDataFrame([*edges, (1, None)], EDGES).selectExpr("*", "1L AS length"),
+    )
     assert values(found) == sorted(
         (source, target, distance)
         for source in range(131)
         for target, distance in distances_from([source], edges).items()
-        if distance
     )
-    assert len(passes) <= 9
+    assert passes(written, "reached") <= 12
 
 
-def test_components_of_a_random_graph_a_chain_and_a_star(spark, passes):
+def test_components_of_a_random_graph_a_chain_and_a_star(spark, written):
     edges = random_edges(2, 200, 110)
     edges += [(n + 1, n) for n in range(1000, 1300)] + [(-1, n) for n in range(2000, 2200)]
     members = defaultdict(set)
@@ -63,10 +75,10 @@ def test_components_of_a_random_graph_a_chain_and_a_star(spark, passes):
     both_ways = edges + [(target, source) for source, target in edges]
     assert all(group == set(distances_from([min(group)], both_ways)) for group in members.values())
     assert set().union(*members.values()) == {a for a, b in both_ways if a != b}
-    assert passes.count("groups") <= 8
+    assert passes(written, "groups") <= 8
 
 
-def test_amounts_flow_through_a_lattice_and_a_long_chain(spark, passes):
+def test_amounts_flow_through_a_lattice_and_a_long_chain(spark, written):
     pairs = {(min(pair), max(pair)) for pair in random_edges(3, 25, 50) if pair[0] != pair[1]}
     edges = [(a, b, (a + b) % 5 / 4) for a, b in pairs] + [(n, n + 1, 1.0) for n in range(24, 300)]
     amount, depth = {node: float(node % 7) for node in range(301)}, Counter()
@@ -78,7 +90,21 @@ def test_amounts_flow_through_a_lattice_and_a_long_chain(spark, passes):
         amount[target] += share * amount[source]
         depth[target] = max(depth[target], depth[source] + 1)
     assert values(found) == [(node, pytest.approx(amount[node]), depth[node]) for node in amount]
-    assert len(passes) <= 12
+    assert passes(written, "settled") <= 13
+
+
+def test_later_passes_write_only_the_deep_lattice_and_release_the_earlier_ones(spark, written):
+    lattice = [(a, b, 0.5) for a in range(10) for b in (a // 2 * 2 + 2, a // 2 * 2 + 3)]
+    shallow = spark.range(100, 20_000, 2).selectExpr("id AS source", "id + 1 AS target", "1D share")
+    found = graph.accumulate_downstream(
+        spark.range(20_000).selectExpr("id AS node", "1 AS amount"),
+        shallow.union(spark.createDataFrame(lattice, shallow.schema)),
+    )
+    assert values(found.where("node IN (11, 101)")) == [(11, 6, 5), (101, 2, 1)]
+    assert found.count() == 20_000
+    after_two_passes = list(written.values())[8:]
+    assert len(after_two_passes) >= 9 and max(after_two_passes) <= 12 + len(lattice)
+    assert all(path.parent.name.startswith("settled") for path in written if path.exists())
 
 
 @pytest.mark.parametrize("hub_degree", [1000, 20, 5])
@@ -110,22 +136,52 @@ def test_reach_is_the_same_whichever_nodes_are_hubs(spark, hub_degree):
     assert counted(reach.per_mark(sold, ["mark"], ["packs"])) == own_mark
 
 
-def test_a_hub_does_not_pair_what_lies_above_it_with_what_lies_below(spark, monkeypatch):
-    size, sizes, write = 2000, [], graph.materialize
+def traced(spark, written, bought_into, transfers):
+    """The origins by job, given the jobs that take a bought pack and those that feed each other.
+
+    No intermediate table may exceed ten times the input.
+    """
+    packs = bought_into.selectExpr("bigint(NULL) AS made_by", "id AS used_by").union(transfers)
+    packs = packs.selectExpr(
+        "*",
+        "made_by AS product_id",
+        "made_by IS NULL AS is_purchased",
+        "IF(made_by IS NULL, used_by, NULL) AS purchase_contract_row_id",
+        "bigint(NULL) AS shipment_id",
+    )
+    origins = tracing.pack_origins(packs).distinct()
+    assert max(written.values()) <= 10 * packs.count()
+    return origins
+
+
+def test_no_hub_pairs_what_lies_above_it_with_what_lies_below(spark, written):
+    above = spark.range(100_000)
+    hub, below = "-1 - id DIV 1000", "id + 100000"
+    transfers = above.selectExpr(f"stack(3, id, {hub}, {hub}, {below}, {below}, NULL)")
+    origins = traced(spark, written, above, transfers).drop("product_id")
+    assert values(origins.groupBy(*origins.columns).count()) == [
+        (1, 1, 1, 1, 100_000),
+        (1000, 1000, 2, 2, 100),
+        (1000, 1000, 3, 3, 100_000),
+    ]
+
+
+SHUFFLED = [0, *random.Random(5).sample(range(1, 2000), 1999)]
 
-    def measuring(rows, label):
-        written = write(rows, label)
-        sizes.append(written.count())
-        return written
 
-    monkeypatch.setattr(graph, "materialize", measuring)
-    monkeypatch.setattr("packyard.operators.reach.materialize", measuring)
-    spokes = spark.range(1, size + 1)
-    edges = spokes.selectExpr("stack(2, -id, 0L, 0L, id) AS (source, target)")
-    marks = spokes.selectExpr("stack(2, -id, -id, 0L, id) AS (node, mark)", "1 AS marks")
-    below = Reach(edges, marks).per_node("marks").where("node > 0")
-    assert values(below.groupBy("distance", "marks").count()) == [(1, size, size), (2, size, size)]
-    assert max(sizes) <= 5 * size
+@pytest.mark.parametrize(
+    "edges",
+    [
+        list(zip(SHUFFLED, SHUFFLED[1:])),
+        [(n, to) for n in range(800) for to in (n + 1, random.Random(n).randint(0, n))],
+    ],
+    ids=["chain", "rework"],
+)
+def test_one_pack_is_traced_through_many_jobs_in_few_small_passes(spark, written, edges):
+    origins = traced(spark, written, spark.range(1), spark.createDataFrame(edges, EDGES))
+    steps = distances_from([0], edges)
+    assert values(origins) == sorted({(job, 1, 1, steps[job] + 1, steps[job] + 1) for job, _ in edges})
+    assert passes(written, "reached") <= 16
 
 
 def made(pack_id, by, into=None, **fields):
