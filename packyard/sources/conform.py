@@ -11,6 +11,13 @@ from packyard.operators.shaping import quoted
 
 Schema = T.StructType | str
 
+# The whole form that text must have where Spark's own cast would drop a part of it unnoticed.
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TEXT_FORMS = {
+    T.DateType: f"{_DAY}([ T]00:00(:00([.]0*)?)?)?",
+    T.TimestampNTZType: _DAY + "([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{0,6}0*)?)?)?",
+}
+
 
 class SchemaMismatch(ValueError):
     """The extract's columns cannot be matched to the declared ones."""
@@ -30,12 +37,13 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def conform_schema(rows: DataFrame, schema: Schema) -> DataFrame:
+def conform_schema(rows: DataFrame, schema: Schema, keep_others: bool = False) -> DataFrame:
     """Select the declared columns by name, ignoring case, and give them their declared types.
 
     Types never depend on the data. A missing column raises `SchemaMismatch` at once. A value
-    that cannot be read as its type, or only by losing digits, fails the job that reads it,
-    whatever the session's ANSI mode.
+    that cannot be read as its type, or only by losing digits or a time zone, fails the job that
+    reads it, whatever the session's ANSI mode. Undeclared columns are dropped, or with
+    `keep_others` follow as they are.
     """
     rows = lowercase_columns(rows)
     found = {field.name: field.dataType for field in rows.schema}
@@ -44,7 +52,8 @@ def conform_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     if missing:
         raise SchemaMismatch(f"the extract lacks the columns: {', '.join(missing)}")
     return rows.selectExpr(
-        *(_checked_cast(name, found[name], wanted) for name, wanted in declared.items())
+        *(_checked_cast(name, found[name], wanted) for name, wanted in declared.items()),
+        *(quoted(name) for name in found if keep_others and name not in declared),
     )
 
 
@@ -69,12 +78,17 @@ def _checked_cast(name: str, found: T.DataType, wanted: T.DataType) -> str:
         return column
     converted = f"try_cast({column} AS {wanted.simpleString()})"
     fits = f"{converted} IS NOT NULL"
-    if isinstance(found, T.StringType) and isinstance(wanted, T.DecimalType):
-        fits += f" AND {column} NOT RLIKE '[.][0-9]{{{wanted.scale},}}[1-9]'"
-    elif isinstance(found, T.NumericType) and isinstance(wanted, T.IntegralType):
-        fits += f" AND {converted} = {column}"
-    elif isinstance(found, T.DecimalType) and isinstance(wanted, T.DecimalType):
-        fits += f" AND {converted} = {column}"
+    if isinstance(found, T.StringType):
+        if form := _text_form(wanted):
+            fits += f" AND trim({column}) RLIKE '^{form}$'"
+    elif not isinstance(found, T.NullType):
+        fits += f" AND try_cast({converted} AS {found.simpleString()}) = {column}"
     complaint = f"Column {name} has a value that does not fit {wanted.simpleString()}: "
     failure = f"raise_error(concat({complaint!r}, CAST({column} AS string)))"
     return f"IF({column} IS NULL OR {fits}, {converted}, {failure}) AS {column}"
+
+
+def _text_form(wanted: T.DataType) -> str | None:
+    if isinstance(wanted, T.DecimalType):
+        return f"[-+]?[0-9]*([.][0-9]{{0,{wanted.scale}}}0*)?"
+    return _TEXT_FORMS.get(type(wanted))

@@ -44,6 +44,9 @@ LISTED_RELATIONS = {
     "contract_delivery": ("contract_delivery", "contract_delivery_list"),
 }
 
+# The fulfilment report and the search for volume fields also show these extracts' other columns.
+OPEN_EXTRACTS = ("contract_delivery", "product", "product_piece")
+
 COUNTERS = "contract_row_filled_base_purchase"
 LOADS = "contract_row_filled_loads"
 
@@ -82,7 +85,7 @@ def assemble_extract(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
         rows = join_listed_columns(*map(read, LISTED_RELATIONS[name]))
     else:
         rows = read(PLAIN_RELATIONS[name])
-    return conform_schema(rows, EXTRACT_SCHEMAS[name])
+    return conform_schema(rows, EXTRACT_SCHEMAS[name], keep_others=name in OPEN_EXTRACTS)
 
 
 def land_extracts(

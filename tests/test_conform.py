@@ -1,5 +1,6 @@
 """Giving extracts their declared schema."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -30,6 +31,12 @@ def test_types_do_not_depend_on_the_values(spark):
     assert values(typed) == [(True, Decimal("2.5"), None)]
 
 
+def test_values_that_fit_pass_and_other_columns_can_be_kept(spark):
+    rows = sql_rows(spark, "Extra, m3, done, due", "'x', 1.235D, 1, DATE '2025-06-16'")
+    typed = conform_schema(rows, "m3 decimal(12,3), done boolean, due timestamp_ntz", True)
+    assert values(typed) == [(Decimal("1.235"), True, datetime(2025, 6, 16), "x")]
+
+
 @pytest.mark.parametrize(
     ("value", "data_type"),
     [
@@ -41,7 +48,13 @@ def test_types_do_not_depend_on_the_values(spark):
         ("'1.25'", "decimal(4,1)"),
         ("1.25", "decimal(4,1)"),
         ("'12345'", "decimal(4,1)"),
+        ("'1e-5'", "decimal(12,3)"),
+        ("1.23456D", "decimal(12,3)"),
         ("'2'", "boolean"),
+        ("7", "boolean"),
+        ("'2025-06-16 12:00:00+05:00'", "timestamp_ntz"),
+        ("'2025-06-16 12:00:00.1234567'", "timestamp_ntz"),
+        ("'2025-06-16 12:00:00'", "date"),
         ("'2025-02-30'", "timestamp_ntz"),
     ],
 )
