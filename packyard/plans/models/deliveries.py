@@ -24,7 +24,7 @@ PRIOR_LINES = 2
 FOLDS = 5
 
 # Delays further than this many standard deviations from the mean are mostly standing orders and
-# mistyped dates. Training cuts them off there.
+# mistyped dates. By default training clips them there.
 CREDIBLE_DEVIATIONS = 4
 
 # Predictions are rounded so that the order of floating-point sums does not show in a rerun.
@@ -79,14 +79,17 @@ def late_risk(history: DataFrame) -> DataFrame:
     )
 
 
-def delay_estimate(history: DataFrame) -> DataFrame:
-    """For each line that is not past, its `actual_delay_days` and `predicted_delay_days`."""
+def delay_estimate(history: DataFrame, credible_deviations: float = CREDIBLE_DEVIATIONS) -> DataFrame:
+    """For each line that is not past, its `actual_delay_days` and `predicted_delay_days`.
+
+    Every past line trains, with its delay clipped to `credible_deviations` from the mean.
+    """
 
     def fit_and_score(training: DataFrame, newer: DataFrame) -> DataFrame:
         regression = LinearRegression(regParam=0.05, solver="normal", predictionCol="score")
         return regression.fit(training).transform(newer)
 
-    reach = f"{CREDIBLE_DEVIATIONS} * stddev_pop(delay)"
+    reach = f"{credible_deviations} * stddev_pop(delay)"
     bounds = f"floor(avg(delay) - {reach})", f"ceil(avg(delay) + {reach})"
     low, high = history.where("is_past").selectExpr(*bounds).first()
     credible_delay = F.greatest(F.least("delay", F.lit(high)), F.lit(low)).cast("double")

@@ -25,11 +25,14 @@ def late_delivery_risk(
 
 
 def arrival_delay_estimate(
-    spark: SparkSession, source_dir: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    source_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    credible_deviations: float = deliveries.CREDIBLE_DEVIATIONS,
 ) -> DataFrame:
     """How many days off its due date each line due from `train_before` on will start arriving."""
     history = deliveries.order_history(ParquetExtracts(spark, source_dir), train_before)
-    return deliveries.delay_estimate(history)
+    return deliveries.delay_estimate(history, credible_deviations)
 
 
 def supplier_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ MIN_LINES = 3
 
 # The search stops when a step removes less than this share of the remaining squared distance.
 MIN_GAIN = 0.005
-MAX_STEPS = 50
 
 # Centres are rounded so that the order of floating-point sums does not show in a rerun.
 CENTRE_PLACES = 10
@@ -65,9 +64,9 @@ def segment_suppliers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFram
 def _k_means(points: DataFrame, k: int) -> tuple[Centres, list[Row]]:
     """The final centres, and the clusters that form around them."""
     proposed = [group.centre for group in _describe(_equal_parts(points, k))]
-    previous_cost = inf
-    for _ in range(MAX_STEPS):
-        centres = proposed
+    previous_cost, tried = inf, []
+    while proposed not in tried:
+        tried.append(centres := proposed)
         groups = _describe(_assign(points, centres))
         cost = sum(group.cost for group in groups)
         proposed = [group.centre for group in groups]
@@ -77,10 +76,10 @@ def _k_means(points: DataFrame, k: int) -> tuple[Centres, list[Row]]:
             proposed.remove(widest.centre)
             proposed += [widest.least_point, widest.greatest_point]
             cost = inf
-        elif cost >= previous_cost * (1 - MIN_GAIN):
-            break
+        elif cost >= previous_cost * (1 - MIN_GAIN) or proposed == centres:
+            return centres, groups
         previous_cost = cost
-    return centres, groups
+    raise RuntimeError("the supplier segments do not settle")
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
