@@ -53,3 +53,36 @@ def cost_rollup(packs: DataFrame) -> DataFrame:
     return lookup(made.withColumn("packs", F.lit(1)), jobs, "made_by", how="inner").selectExpr(
         "product_id", "depth + 1 AS stage", f"own_cost + amount * {_SHARE} AS material_cost"
     )
+
+
+def contract_profitability(packs: DataFrame, prices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per sales contract, the revenue of its shipped packs against the cost of their material.
+
+    `packs` are all packs with their purchase price, and `prices` the `sales_price_m3` of each line.
+    Packs without a known revenue are costed apart, so that `cost_share` compares like with like.
+    """
+    customers = contracts.selectExpr("id AS contract_id", "account_id AS customer_id")
+    sold = (
+        packs.where("shipment_id IS NOT NULL AND contract_id IS NOT NULL")
+        .transform(lookup, prices, "contract_delivery_id", "product_id")
+        .join(cost_rollup(packs), "product_id", "left")
+        .selectExpr(
+            "contract_id",
+            "made_by",
+            "volume * sales_price_m3 AS revenue",
+            "coalesce(material_cost, double(volume * price_m3)) AS cost",
+        )
+    )
+    per_contract = sold.groupBy("contract_id").agg(
+        F.count("*").alias("sold_packs"),
+        F.count("made_by").alias("made_packs"),
+        F.expr("count_if(revenue IS NULL) AS unpriced_packs"),
+        total("revenue").alias("revenue"),
+        total(F.expr("IF(revenue IS NULL, NULL, cost)")).alias("material_cost"),
+        total(F.expr("IF(revenue IS NULL, cost, NULL)")).alias("unpriced_cost"),
+    )
+    return join_aggregates(customers, per_contract, "contract_id", "inner").selectExpr(
+        "contract_id AS sales_contract_id",
+        "* EXCEPT (contract_id)",
+        "IF(revenue > 0, material_cost / revenue, NULL) AS cost_share",
+    )

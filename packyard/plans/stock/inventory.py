@@ -56,24 +56,47 @@ def oldest_packs(packs: DataFrame, today: date, per_size: int = OLDEST_PER_SIZE)
     return join_groups(oldest, dated.groupBy(*size).agg(F.count("*").alias("group_packs")), size)
 
 
-def stock_movements(packs: DataFrame) -> DataFrame:
-    """The `day` on which each pack entered stock (`sign` 1) and, if it has, left it (-1).
+def stock_stays(packs: DataFrame) -> DataFrame:
+    """The day on which each pack `entered` stock and, if it has, `left` it.
 
     A pack leaves when it is consumed. Shipments and write-offs carry no date, so the pack's last
     change stands in for it. No pack leaves before it has entered.
     """
-    stays = packs.selectExpr(
+    entered, gone_by = f"date({IN_STOCK_SINCE})", "date(coalesce(actual_used, product_modified_at))"
+    return packs.selectExpr(
         "species_id",
         "volume",
-        f"date({IN_STOCK_SINCE}) AS entered",
-        f"NOT {IS_ON_HAND} AS is_gone",
-        "date(coalesce(actual_used, product_modified_at)) AS gone_by",
+        f"{entered} AS entered",
+        f"IF({IS_ON_HAND}, NULL, greatest({gone_by}, {entered})) AS left",
     ).where("entered IS NOT NULL")
-    return stays.selectExpr(
-        "species_id",
-        "volume",
-        "stack(2, entered, 1, IF(is_gone, greatest(gone_by, entered), NULL), -1) AS (day, sign)",
-    ).where("day IS NOT NULL")
+
+
+def stock_movements(packs: DataFrame) -> DataFrame:
+    """The `day` on which each pack entered stock (`sign` 1) and, if it has, left it (-1)."""
+    moves = "stack(2, entered, 1, left, -1) AS (day, sign)"
+    return stock_stays(packs).selectExpr("species_id", "volume", moves).where("day IS NOT NULL")
+
+
+def dwell_curve(stays: DataFrame, today: date) -> DataFrame:
+    """Per species and age, the Kaplan-Meier estimate of the share of packs that lie longer.
+
+    A pack that is still waiting counts as at risk up to its present age; leaving it out would make
+    stock seem to move faster than it does. A species' window holds one row per age in days.
+    """
+    day = calendar_day(today)
+    has_left = (F.col("left") <= day).eqNullSafe(True)
+    by_age = Window.partitionBy("species_id").orderBy("age_days")
+    as_old = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        stays.where(F.col("entered") <= day)
+        .groupBy("species_id", days_between("entered", F.least("left", day)).alias("age_days"))
+        .agg(F.count_if(has_left).alias("packs_left"), F.count_if(~has_left).alias("packs_waiting"))
+        .withColumn("packs_at_risk", F.sum(F.expr("packs_left + packs_waiting")).over(as_old))
+        .select(
+            *("species_id", "age_days", "packs_at_risk", "packs_left", "packs_waiting"),
+            F.product(F.expr("1 - packs_left / packs_at_risk")).over(by_age).alias("share_remaining"),
+        )
+    )
 
 
 def daily_balance(movements: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -49,6 +49,15 @@ def daily_stock_balance(
     return as_report(inventory.daily_balance(movements, since, as_of.date()))
 
 
+def stock_dwell_curve(
+    spark: SparkSession, source_dir: str, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """How long each species' purchased packs lie before they leave, allowing for those in stock."""
+    src = ParquetExtracts(spark, source_dir)
+    stays = inventory.stock_stays(join_waybill(packs.purchased_packs(src), src))
+    return as_report(inventory.dwell_curve(stays, as_of.date()))
+
+
 def stock_count_sample(
     spark: SparkSession, source_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
