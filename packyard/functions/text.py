@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterable
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 
 from packyard.functions.values import ColumnOrName, convert_type, round_measure
 
+# The filter parameters that the stock search expects; height and width go in quotes.
+STOCK_FILTERS = (
+    "&wt_f_height_purchase=%22{}%22&wt_f_width_purchase=%22{}%22&wt_f_length={}&wt_f_comment=-&"
+)
+
 
 def contract_number(prefix: ColumnOrName, number: ColumnOrName) -> Column:
     """An optional prefix followed by the number; null without a number."""
@@ -45,13 +51,6 @@ def stock_url(
     def millimetres(size: ColumnOrName) -> Column:
         return convert_type(round_measure(size, 0), "bigint").cast("string")
 
-    # The filter parameters that the stock search expects; height and width go in quotes.
-    return F.concat(
-        F.lit(f"{base_url}&wt_f_height_purchase=%22"),
-        millimetres(height),
-        F.lit("%22&wt_f_width_purchase=%22"),
-        millimetres(width),
-        F.lit("%22&wt_f_length="),
-        millimetres(length),
-        F.lit("&wt_f_comment=-&"),
-    )
+    first, *rest = map(F.lit, STOCK_FILTERS.split("{}"))
+    filled = zip(map(millimetres, (height, width, length)), rest)
+    return F.concat(F.lit(base_url), first, *chain.from_iterable(filled))

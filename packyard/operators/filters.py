@@ -11,6 +11,8 @@ from packyard.operators.pack_rules import FREE
 # A pack was bought, not made in-house, if it names a purchase line or came on a waybill.
 IS_PURCHASED = "(purchase_contract_row_id IS NOT NULL OR purchase_waybill_id IS NOT NULL)"
 
+IS_OPEN_SUPPLY = "is_active = 1 AND pending_meters > 0 AND purchase_contract_archived IS NOT TRUE"
+
 
 def filter_purchase_lines(lines: DataFrame) -> DataFrame:
     """Lines that are known to be purchases."""
@@ -39,9 +41,7 @@ def filter_free_stock(packs: DataFrame) -> DataFrame:
 
 def filter_open_supply(lines: DataFrame) -> DataFrame:
     """Active lines with metres still to come, unless their contract is archived."""
-    return lines.where(
-        "is_active = 1 AND pending_meters > 0 AND purchase_contract_archived IS NOT TRUE"
-    )
+    return lines.where(IS_OPEN_SUPPLY)
 
 
 def filter_overdue(lines: DataFrame) -> DataFrame:

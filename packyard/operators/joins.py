@@ -42,6 +42,41 @@ def lookup(
     return rows.join(table.withColumnRenamed(key, "_lookup_key"), same_id, how).drop("_lookup_key")
 
 
+class Salting:
+    """Shares out a one-to-many join on `key`, for when one parent may have most of the `children`.
+
+    Adaptive execution goes by compressed bytes, and misses a hot key whose rows are narrow and
+    alike. Here the children are counted, and both sides get a `share` to be joined on as well. The
+    broadcast has at most one key per shuffle partition: any further key has no more children than
+    an average partition.
+    """
+
+    ROWS_PER_SHARE = 100
+
+    def __init__(self, children: DataFrame, key: str):
+        self.keys = [key, "share"]
+        partitions = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = children.groupBy(key).count().where(F.col("count") > self.ROWS_PER_SHARE)
+        shares = f"least(ceil(count / {self.ROWS_PER_SHARE}), {4 * partitions}) AS shares"
+        busiest = counts.orderBy(F.desc("count"), key).limit(partitions)
+        self._crowded = F.broadcast(busiest.selectExpr(key, shares))
+
+    def deal(self, children: DataFrame) -> DataFrame:
+        """Add each child's `share`, and its parent's number of `shares` if that is above one."""
+        # Sorted first, a retried task deals every row as before.
+        ordered = children.sortWithinPartitions(*children.columns)
+        numbered = ordered.withColumn("share", F.monotonically_increasing_id())
+        return numbered.join(self._crowded, self.keys[0], "left").withColumn(
+            "share", F.expr("coalesce(share % shares, 0L)")
+        )
+
+    def repeat(self, parents: DataFrame) -> DataFrame:
+        """Each parent once for every `share` of its children."""
+        each_share = F.expr("explode(sequence(0L, coalesce(shares, 1L) - 1))")
+        counted = parents.join(self._crowded, self.keys[0], "left")
+        return counted.withColumn("share", each_share).drop("shares")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

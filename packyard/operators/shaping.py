@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
 
 def as_report(rows: DataFrame) -> DataFrame:
     """Present integers as bigint and decimals as double, once all exact arithmetic is done."""
+    return rows.selectExpr(*report_columns(rows.schema))
+
+
+def report_columns(schema: T.StructType) -> list[str]:
+    """The expressions by which `as_report` presents some columns."""
 
     def presented(field: T.StructField) -> str:
         name = quoted(field.name)
@@ -28,7 +33,7 @@ def as_report(rows: DataFrame) -> DataFrame:
             return f"CAST({name} AS double) AS {name}"
         return name
 
-    return rows.selectExpr(*map(presented, rows.schema))
+    return list(map(presented, schema))
 
 
 def sort_ascending(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from packyard.operators.filters import lookup_by_key
 from packyard.operators.pack_rules import lifecycle_flags
 from packyard.plans.mart import packs
 from packyard.plans.mart.scope import scoped_to
+from packyard.plans.mart.waybills import join_waybill
 from packyard.sources.conform import stamp_load_time
 from packyard.sources.extracts import Extracts
 from packyard.sources.folders import held
@@ -26,15 +27,23 @@ def pack_usage(src: Extracts) -> DataFrame:
 
 
 def affected_packs(stored: DataFrame, src: Extracts, changed_since: datetime) -> DataFrame:
-    """The ids of the packs that have changed, that `stored` lacks, or that it should not hold."""
+    """The ids of the packs that have changed, that `stored` lacks, or that it should not hold.
+
+    Pieces and waybills are entered late without touching their pack, so its measurements and, if
+    the table has it, its arrival are compared as well.
+    """
+    arrival = [name for name in stored.columns if name == "effective_arrival_date"]
+    present = packs.pack_measurements(stored, *arrival)
+    facts = F.struct(*present.drop("product_id").columns)
+
+    bought = packs.purchased_packs(src)
     last_change = F.greatest("product_created_at", "product_modified_at")
-    wanted = packs.join_measurements(packs.purchased_packs(src), src).select(
-        "product_id", (last_change >= wall_clock(changed_since)).eqNullSafe(True).alias("changed")
+    wanted = packs.join_measurements(join_waybill(bought, src) if arrival else bought, src).select(
+        "product_id", facts.alias("fresh"), (last_change >= wall_clock(changed_since)).alias("changed")
     )
-    present = stored.selectExpr("product_id").distinct().withColumn("present", F.lit(True))
     return (
-        wanted.join(present, "product_id", "full")
-        .where("changed IS NOT FALSE OR present IS NULL")
+        wanted.join(present.select("product_id", facts.alias("stored")), "product_id", "full")
+        .where("changed OR fresh IS DISTINCT FROM stored")
         .select("product_id")
     )
 
@@ -48,16 +57,19 @@ def upsert_pack_table(
 ) -> None:
     """Bring a stored pack table up to date by running `build` for the affected packs only.
 
-    Packs created or modified from `changed_since` on are replaced, packs that the table lacks are
-    inserted and packs that no longer belong are deleted, all in one step for readers. Other rows
-    keep their `etl_loaded_at`, and files without an affected pack are not written again.
+    Packs created or modified from `changed_since` on are replaced, as are those with a late piece
+    or waybill. Packs that the table lacks are inserted and packs that no longer belong are deleted,
+    all in one step for readers. Other rows keep their `etl_loaded_at` and are not written again.
 
-    A pack's own dates do not show changes to its line, contract or waybill. Those reach the table
-    with the next full refresh.
+    A pack's own dates do not show changes to its line or contract. Those reach the table with the
+    next full refresh.
     """
-    with held(affected_packs(table.read(), src, changed_since)) as affected:
-        rows = build(scoped_to(lookup_by_key(src["product"], "id", affected), src))
-        table.merge(affected, lambda _replaced: stamp_load_time(rows, loaded_at))
+    with (
+        held(affected_packs(table.read(), src, changed_since)) as affected,
+        held(lookup_by_key(src["product"], "id", affected)) as products,
+        scoped_to(products, src) as scoped,
+    ):
+        table.merge(affected, lambda _replaced: stamp_load_time(build(scoped), loaded_at))
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ SELECT *,
               round(height)::BIGINT, round(width)::BIGINT, actual_length_mm) AS erp_url
 FROM stock
 UNION ALL BY NAME
-SELECT 'tulemas' AS segment, COLUMNS('^(species|grade|treatment|cert|supplier)_name$'),
+SELECT 'tulemas' AS segment, species_name, grade_name, treatment_name, cert_name, supplier_name,
        height, width, length_min, length, purchase_contract_number, purchase_contract_archived,
        order_due_date, marking_comments, pending_packs AS packs,
        round(pending_volume::DECIMAL(18, 4), 3)::DOUBLE AS m3

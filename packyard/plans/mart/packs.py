@@ -4,12 +4,12 @@ Every link of a pack is optional and may be broken. The pack always stays, with
 link onward. Only a pack that was never measured is missing from the table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packyard.functions.text import clean_comment, contract_number
 from packyard.operators.filters import filter_free_stock, filter_purchased_packs
-from packyard.operators.joins import broadcast_if_small, join_aggregates, join_groups, lookup
+from packyard.operators.joins import Salting, broadcast_if_small, join_aggregates, lookup
 from packyard.operators.pack_rules import arrival_timeliness, lifecycle_flags, material_status
 from packyard.plans.mart.codes import codes, join_lookups
 from packyard.plans.mart.lines import IS_MART_LINE, delivery_lines, goods_rows, join_contract_chain
@@ -19,6 +19,12 @@ from packyard.settings import OWN_WAREHOUSE
 from packyard.sources.conform import select_declared
 from packyard.sources.extracts import Extracts
 
+# The columns by which a pack names rows of other tables.
+PACK_LINKS = """
+    stock_account_id processing_work_received contract_delivery_id contract_id purchase_waybill_id
+    purchase_contract_row_id
+""".split()
+
 
 def all_packs(src: Extracts) -> DataFrame:
     """Bought and made packs with their raw fields, and beside them the mart's names for those."""
@@ -158,53 +164,59 @@ def measured_lengths(src: Extracts) -> DataFrame:
     )
 
 
-def mixed_length_flag(lengths: DataFrame) -> DataFrame:
+def mixed_length_flag(dealt_lengths: DataFrame) -> DataFrame:
     """Add `is_mixed_length`: 1 if the pack has several piece records, even equal ones.
 
-    The records are counted and joined back. A window would put all of a pack's into one task.
+    The records are counted per share, in the shuffle that the join to the packs needs anyway.
     """
-    mixed = lengths.groupBy("product_id").count().where("count > 1")
-    return join_groups(lengths, mixed, ["product_id"], "left").selectExpr(
-        *lengths.columns, "int(count IS NOT NULL) AS is_mixed_length"
-    )
+    records = F.count("*").over(Window.partitionBy("product_id", "share"))
+    is_mixed = (records > 1) | F.col("shares").isNotNull()
+    return dealt_lengths.withColumn("is_mixed_length", is_mixed.cast("int"))
 
 
 def join_pack_lengths(packs: DataFrame, lengths: DataFrame) -> DataFrame:
     """Repeat each pack for each of its piece records. Unmeasured packs are dropped."""
-    return lookup(broadcast_if_small(lengths), packs, "product_id", how="inner")
+    salting = Salting(lengths, "product_id")
+    return salting.deal(lengths).join(salting.repeat(packs), salting.keys).drop("share", "shares")
+
+
+def pack_measurements(lengths: DataFrame, *traits: str) -> DataFrame:
+    """Each pack's `piece_rows`, `measured_m3`, `shortest_mm` and `longest_mm`, beside its `traits`."""
+    return lengths.groupBy("product_id", *traits).agg(
+        F.count("*").alias("piece_rows"),
+        F.sum("actual_volume_m3").alias("measured_m3"),
+        F.min("actual_length_mm").alias("shortest_mm"),
+        F.max("actual_length_mm").alias("longest_mm"),
+    )
 
 
 def join_measurements(packs: DataFrame, src: Extracts, how: str = "inner") -> DataFrame:
-    """Add each pack's `piece_rows`, `measured_m3` and `shortest_mm` and `longest_mm` length.
+    """Add the `pack_measurements`.
 
     The pack stays one row, so reports can count packs without a distinct count. Unmeasured packs
     are dropped unless `how` is "left".
     """
-    measurements = (
-        measured_lengths(src)
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("piece_rows"),
-            F.sum("actual_volume_m3").alias("measured_m3"),
-            F.min("actual_length_mm").alias("shortest_mm"),
-            F.max("actual_length_mm").alias("longest_mm"),
-        )
-    )
-    return join_aggregates(packs, measurements, "product_id", how)
+    return join_aggregates(packs, pack_measurements(measured_lengths(src)), "product_id", how)
 
 
 def purchase_material_products(src: Extracts, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
     """The pack table: one row per purchased pack and measured length.
 
-    Links that add few columns are joined first, and packs are repeated per length last, so that
-    the rows stay as few and narrow as possible while they are shuffled.
+    Only a pack's id and links go through the lookups, those that add few columns first. Its own
+    columns and its pieces are shuffled once each, and all three meet in the same partitions.
     """
-    packs = (
-        lifecycle_flags(material_status(purchased_packs(src), own_stock_id))
-        .transform(join_production_work, src)
+    packs, lengths = purchased_packs(src), measured_lengths(src)
+    described = lifecycle_flags(material_status(packs, own_stock_id)).drop(*PACK_LINKS)
+    linked = (
+        packs.select("product_id", *PACK_LINKS)
         .transform(join_sales_and_location, src)
+        .transform(join_production_work, src)
         .transform(join_delivery, src)
-        .transform(join_pack_lengths, mixed_length_flag(measured_lengths(src)))
-        .transform(join_lookups, src)
     )
-    return select_declared(packs, PACK_SCHEMA)
+    salting = Salting(lengths, "product_id")
+    rows = (
+        mixed_length_flag(salting.deal(lengths))
+        .join(salting.repeat(described), salting.keys)
+        .join(salting.repeat(linked), salting.keys)
+    )
+    return select_declared(join_lookups(rows, src), PACK_SCHEMA)

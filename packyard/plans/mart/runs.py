@@ -3,20 +3,22 @@
 Without a `target`, they load into a scratch folder, which makes them a safe rehearsal.
 """
 
+import uuid
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packyard.functions.aggregates import total
 from packyard.operators.filters import filter_free_stock, filter_overdue, lookup_by_key
-from packyard.operators.shaping import as_report, literal_rows, stack, union_segments
+from packyard.operators.shaping import as_report, literal_rows, quoted, stack, union_segments
 from packyard.plans.mart import refresh
+from packyard.plans.mart.schemas import MONTH_COLUMNS, by_month
 from packyard.plans.mart.store import KEYS, ORDER_LINES, PACKS, Mart, views_over
 from packyard.settings import OWN_WAREHOUSE, REPORT_TIME
 from packyard.sources.extracts import Extracts, ParquetExtracts
-from packyard.sources.folders import scratch_folder
+from packyard.sources.folders import materialize, scratch_folder
 
 OBJECT_SIZE_SCHEMA = """
     object_name string, object_kind string, row_count long, column_count long, bad_key_rows long
@@ -121,11 +123,14 @@ def mart_filter_layout(
     refresh.for_each_table(
         spark, lambda name: mart.table(name).overwrite(refresh.build_table(src, name, as_of)), KEYS
     )
-    line_table, pack_table = mart.table(ORDER_LINES), mart.table(PACKS)
-    lines, packs = line_table.read(), pack_table.read()
+    published = mart.publish_views()
+    lines, packs = published[ORDER_LINES], published[PACKS]
     free = filter_free_stock(packs)
-    this_month = _month_of(as_of.date())
-    last_month = _month_of(as_of.date().replace(day=1) - timedelta(days=1))
+    this_month = as_of.date().replace(day=1)
+    last_month = (this_month - timedelta(days=1)).replace(day=1)
+
+    def in_month(table: str, month: date) -> DataFrame:
+        return spark.table(by_month(table)).where(f"{MONTH_COLUMNS[table]} = DATE '{month}'")
 
     def size(rows: DataFrame) -> DataFrame:
         volume = "ordered_volume" if "ordered_volume" in rows.columns else "actual_volume_m3"
@@ -134,18 +139,64 @@ def mart_filter_layout(
     matches = {
         "overdue_lines": filter_overdue(lines),
         "supplier_lines": lookup_by_key(lines, "supplier_id", [supplier_id]),
-        "lines_due": line_table.read_between(*this_month),
+        "lines_due": in_month(ORDER_LINES, this_month),
         "free_packs": free,
         "supplier_free_packs": lookup_by_key(free, "supplier_id", [supplier_id]),
         "line_packs": lookup_by_key(packs, "order_line_id", [order_line_id]),
-        "packs_arrived": pack_table.read_between(*last_month),
+        "packs_arrived": in_month(PACKS, last_month),
     }
     sizes = {name: size(rows) for name, rows in matches.items()}
     return as_report(union_segments(sizes, "filter_name"))
 
 
-def _open_mart(spark: SparkSession, target: str | None) -> Mart:
-    return Mart(spark, target or scratch_folder(spark, "mart"))
+def mart_catalog_publish(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    database: str | None = None,
+    clocks: Sequence[datetime] = (REPORT_TIME - timedelta(weeks=1), REPORT_TIME),
+) -> DataFrame:
+    """Refresh a mart with lasting names at each clock, and list by month what a reader then finds.
+
+    The reader is a session that knows nothing but the name of the database, and reads after every
+    refresh. Without a `database`, a new one is made and dropped again.
+    """
+    src, reader = ParquetExtracts(spark, source_dir), spark.newSession()
+    mart = _open_mart(spark, target, database or f"mart_{uuid.uuid4().hex}")
+    try:
+        for clock in clocks:
+            _refresh_allowing_rejection(src, mart, as_of=clock)
+            reading = materialize(_monthly_sizes(reader, mart.database), "reading")
+    finally:
+        if not database:
+            spark.sql(f"DROP DATABASE IF EXISTS {mart.database} CASCADE")
+    return spark.read.parquet(*reading.inputFiles())
+
+
+def _monthly_sizes(reader: SparkSession, database: str) -> DataFrame:
+    """Rows and overdue rows per table or view and month of arrival, or else of the due date."""
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        def first_of(*names: str, kind: str) -> str:
+            return next((name for name in names if name in rows.columns), f"CAST(NULL AS {kind})")
+
+        day = first_of("effective_arrival_date", "order_due_date", kind="date")
+        overdue = first_of("is_overdue", "order_is_overdue", kind="bigint")
+        overdue_rows = f"count_if({overdue} = 1)" if overdue in rows.columns else overdue
+        return rows.groupBy(F.expr(f"trunc({day}, 'month') AS data_month")).agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"{overdue_rows} AS overdue_rows"),
+            F.expr(f"max({first_of('etl_loaded_at', kind='timestamp_ntz')}) AS loaded_at"),
+        )
+
+    listed = reader.sql(f"SHOW VIEWS IN {quoted(database)}").where("NOT isTemporary").collect()
+    names = {view.viewName for view in listed} - set(map(by_month, KEYS))
+    found = {name: sizes(reader.table(f"{quoted(database)}.{name}")) for name in sorted(names)}
+    return union_segments(found, "object_name")
+
+
+def _open_mart(spark: SparkSession, target: str | None, database: str | None = None) -> Mart:
+    return Mart(spark, target or scratch_folder(spark, "mart"), database=database)
 
 
 def _refresh_allowing_rejection(
@@ -158,9 +209,3 @@ def _refresh_allowing_rejection(
         if any(load.outcome != refresh.REJECTED for load in failure.refresh.failures):
             raise
         return failure.refresh
-
-
-def _month_of(day: date) -> tuple[datetime, datetime]:
-    """The start of a day's month and of the next month."""
-    start = datetime.combine(day.replace(day=1), time())
-    return start, (start + timedelta(days=31)).replace(day=1)

@@ -1,54 +1,56 @@
 """Build pack rows for a few packs without shuffling the whole of every table that they link to."""
 
-from collections import ChainMap
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from packyard.operators.joins import is_small
 from packyard.operators.shaping import stack
 from packyard.sources.extracts import Extracts
+from packyard.sources.folders import held
 from packyard.sources.schemas import LINKS
 
-# A pack leads to at most seven ids in any one table, which bounds what is broadcast.
-MAX_SCOPED_PACKS = 500_000
+# The tables through which a pack leads on to others.
+LINKING_TABLES = ("product", "contract_delivery", "contract_goods", "trade_contract")
 
-# The tables that packs lead to, each after all the tables that link to it.
-LINKED_TABLES = (
-    "purchase_waybill",
-    "processing_work",
-    "contract_delivery",
-    "contract_goods",
-    "trade_contract",
-    "trade_account",
-)
 
+@contextmanager
+def scoped_to(products: DataFrame, src: Extracts) -> Iterator[Extracts]:
+    """`src` with `products` as its packs, and its other tables cut down to what those lead to.
 
-def scoped_to(products: DataFrame, src: Extracts, max_packs: int = MAX_SCOPED_PACKS) -> Extracts:
-    """`src` with `products` as its packs, and its large tables cut down to what those lead to.
-
-    The tables are filtered as they are scanned, by the broadcast ids. With more than `max_packs`
-    packs they are left whole, and the joins shuffle them as in a full refresh.
+    Each table is semi-joined with the distinct ids that are wanted of it. These are stored for the
+    length of the block, so Spark knows their true size when it chooses how to join them.
     """
-    large = [table for table in ("product_piece", *LINKED_TABLES) if not is_small(src[table])]
-    unscoped = ChainMap({"product": products}, src)
-    if not large:
-        return unscoped
-    pack_count, lowest, highest = products.selectExpr("count(*)", "min(id)", "max(id)").first()
-    if pack_count > max_packs:
-        return unscoped
-
-    scoped = {"product": products}
-    for table in LINKED_TABLES:
-        ids = stack(
-            rows.selectExpr(f"explode(array({', '.join(columns)})) AS id")
-            for owner, rows in scoped.items()
-            if (columns := [name for name, to in LINKS.get(owner, {}).items() if to == table])
-        )
-        scoped[table] = src[table].join(F.broadcast(ids), "id", "left_semi")
-    scoped["product_piece"] = (
-        src["product_piece"]
-        .where(F.col("product_id").between(lowest, highest))
-        .join(F.broadcast(products.selectExpr("id AS product_id")), "product_id", "left_semi")
-    )
-    return unscoped.new_child({table: scoped[table] for table in large})
+    with ExitStack() as stored:
+        yield _ScopedExtracts(products, src, stored)
+
+
+class _ScopedExtracts(Extracts):
+    def __init__(self, products: DataFrame, src: Extracts, stored: ExitStack):
+        self._src, self._stored = src, stored
+        self._tables = {"product": products}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            self._tables[table] = self._cut_down(table)
+        return self._tables[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._src)
+
+    def __len__(self) -> int:
+        return len(self._src)
+
+    def _cut_down(self, table: str) -> DataFrame:
+        if table == "product_piece":
+            return self._among(table, [self["product"].selectExpr("id AS product_id")])
+        mentions = [
+            self[owner].selectExpr(f"explode(array({', '.join(columns)})) AS id")
+            for owner in LINKING_TABLES
+            if (columns := [name for name, to in LINKS[owner].items() if to == table])
+        ]
+        return self._among(table, mentions) if mentions else self._src[table]
+
+    def _among(self, table: str, mentions: list[DataFrame]) -> DataFrame:
+        ids = self._stored.enter_context(held(stack(mentions).dropna().distinct()))
+        return self._src[table].join(ids, ids.columns, "left_semi")

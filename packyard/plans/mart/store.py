@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packyard.operators.shaping import as_report
 from packyard.plans.mart import views
+from packyard.plans.mart.catalog import publish_to_catalog
+from packyard.plans.mart.schemas import MONTH_COLUMNS, ORDER_LINES, PACKS, by_month
 from packyard.settings import STOCK_SEARCH_URL
 from packyard.sources.layout import Layout
 from packyard.sources.tables import StoredTable
 
-ORDER_LINES = "purchase_order_lines"
-PACKS = "purchase_material_products"
-
 KEYS = {ORDER_LINES: ("order_line_id",), PACKS: ("product_id", "actual_length_mm")}
 
-# Users filter on status and dates, which pick folders, and on supplier and line, which pick files.
+# Users filter on status and dates, which pick folders, and on supplier and line, which pick pages.
 LAYOUTS = {
     ORDER_LINES: Layout(
         partition_by=("is_overdue",),
@@ -31,23 +30,26 @@ LAYOUTS = {
 
 
 class Mart:
-    """The mart under a target folder, which is created by the first load."""
+    """The mart under a target folder, which is created by the first load.
+
+    With a `database`, its tables and views also get lasting names in the catalog.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         target: str,
         base_url: str = STOCK_SEARCH_URL,
-        layouts: Mapping[str, Layout] = LAYOUTS,
+        database: str | None = None,
     ):
         self.spark = spark
         self.target = str(target).rstrip("/")
         self.base_url = base_url
-        self.layouts = layouts
+        self.database = database
 
     def table(self, name: str) -> StoredTable:
         """One of the two tables, whether or not it has been loaded."""
-        return StoredTable(self.spark, f"{self.target}/{name}", self.layouts[name])
+        return StoredTable(self.spark, f"{self.target}/{name}", LAYOUTS[name])
 
     def read_tables(self) -> dict[str, DataFrame]:
         """The current rows of the tables that have been loaded."""
@@ -57,12 +59,18 @@ class Mart:
     def publish_views(self) -> dict[str, DataFrame]:
         """Name the tables and views in the session, for `spark.sql`, and return them.
 
-        The names keep showing this content until the method is called again.
+        The names keep showing this content until the method is called again. Beside each table is
+        its `by_month` companion, in which a filter on the month skips all other months' folders.
         """
-        tables = self.read_tables()
+        stored = {name: table for name in KEYS if (table := self.table(name)).exists()}
+        dated = {name: table.read_by_month(MONTH_COLUMNS[name]) for name, table in stored.items()}
+        tables = {name: rows.drop(MONTH_COLUMNS[name]) for name, rows in dated.items()}
         published = {**tables, **views_over(tables, self.base_url)}
-        for name, rows in published.items():
+        for name, rows in [*published.items(), *zip(map(by_month, dated), dated.values())]:
             rows.createOrReplaceTempView(name)
+        if self.database:
+            location = f"{self.target}/_catalog"
+            publish_to_catalog(self.spark, self.database, location, stored, self.base_url)
         return published
 
 

@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from packyard.functions.dates import wall_clock
 
-# Stored beside a dated table's own columns, because Spark cannot skip row groups by a zone-less
-# time. Readers do not see them.
-DATE_COLUMNS = {"stored_year": "year", "stored_month": "month"}
+# Names a dated table's folders, because Spark cannot skip row groups by a zone-less time.
+MONTH = "stored_month"
 
 
 def clustered_layout(
-    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], stored: bool = False
 ) -> DataFrame:
-    """Spread rows over tasks in key ranges, so that each file covers a narrow range of keys.
+    """Bring each folder's rows together and sort them, in one shuffle.
 
-    End `sort_by` with a column of many values: a supplier or line that holds much of the table
-    is then cut into several ranges instead of being written by one task.
+    Adaptive execution cuts a large folder into several tasks. Rows that are `stored` already are
+    cut into key ranges instead, so that files do not overlap; finding the ranges reads them twice,
+    which a join should be spared. End `sort_by` with a column of many values, so that a supplier
+    or line that holds much of the table spans several ranges.
     """
     keys = [*partition_by, *sort_by]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+    if not keys:
+        return rows
+    dealt = rows.repartitionByRange(*keys) if stored else rows.hint("rebalance", *partition_by)
+    return dealt.sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,8 @@ class Layout:
     """How a stored table is divided into folders and ordered within them.
 
     Folders are named after the `partition_by` columns, which should have few values, and then
-    after the year of `dated_by`. Within them rows are ordered by its month and then by `sort_by`;
-    filters on those skip files and row groups by their Parquet statistics.
+    after the month of `dated_by`. Within a file rows are ordered by `sort_by`; filters on those
+    columns skip row groups and pages by their Parquet statistics.
     """
 
     partition_by: Sequence[str] = ()
@@ -42,25 +46,19 @@ class Layout:
     @property
     def folder_columns(self) -> list[str]:
         """The columns that name the folders, outermost first."""
-        return [*self.partition_by, *(["stored_year"] if self.dated_by else [])]
+        return [*self.partition_by, *([MONTH] if self.dated_by else [])]
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def with_month(self, rows: DataFrame) -> DataFrame:
+        """Add `MONTH` if the table is dated."""
+        return rows.withColumn(MONTH, F.trunc(self.dated_by, "month")) if self.dated_by else rows
+
+    def write(self, rows: DataFrame, path: str, stored: bool = False) -> None:
         """Write rows to a path that must not exist yet."""
-        order = list(self.sort_by)
-        if self.dated_by:
-            order.insert(0, "stored_month")
-            rows = rows.withColumns(
-                {name: F.trunc(self.dated_by, unit) for name, unit in DATE_COLUMNS.items()}
-            )
-        arranged = clustered_layout(rows, self.folder_columns, order)
+        arranged = clustered_layout(self.with_month(rows), self.folder_columns, self.sort_by, stored)
         arranged.write.partitionBy(*self.folder_columns).parquet(path)
 
     def between(self, start: datetime, end: datetime) -> Column:
-        """A filter for `start <= dated_by < end` that lets the scan skip other years and months."""
-        if not self.dated_by:
-            raise ValueError("this table is not laid out by date")
+        """A filter for `start <= dated_by < end` that lets the scan skip other months."""
         first, last = wall_clock(start), wall_clock(end - timedelta(microseconds=1))
-        wanted = F.col(self.dated_by).between(first, last)
-        for name, unit in DATE_COLUMNS.items():
-            wanted &= F.col(name).between(F.trunc(first, unit), F.trunc(last, unit))
-        return wanted
+        months = F.col(MONTH).between(F.trunc(first, "month"), F.trunc(last, "month"))
+        return F.col(self.dated_by).between(first, last) & months

@@ -4,15 +4,16 @@ Overwriting a Parquet folder deletes it first. Here every write goes to a new fo
 `data/`, and only a small file under `versions/` makes it the table's content. A load that fails
 or stops leaves a folder that no version names, which readers and later loads never look at.
 A table has one writer at a time.
+
+A content is one full load and the changes since. A change holds only its own rows and the keys that
+they replace, so it costs what it brings; readers apply the changes, until `compact` folds them in.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,9 @@ from pyspark.sql import types as T
 
 from packyard.operators.joins import join_groups
 from packyard.operators.keys import require_unique_keys
-from packyard.operators.shaping import stack
 from packyard.sources.conform import Schema, as_struct, select_declared
 from packyard.sources.folders import Folder
-from packyard.sources.layout import DATE_COLUMNS, Layout
+from packyard.sources.layout import MONTH, Layout
 
 
 class TableNotFound(LookupError):
@@ -35,12 +35,17 @@ class TableNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One content of a table: its columns, and its folders or files relative to `data/`."""
+    """One content of a table: its columns, and its folders relative to `data/`.
+
+    `load` is None for a table that started empty. `changes` replace rows by the columns `keys`.
+    """
 
     version: int
     schema: T.StructType
     layout: Layout
-    paths: tuple[str, ...]
+    load: str | None = None
+    changes: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
     batch_id: int | None = None
 
     def holds_batch(self, batch_id: int | None) -> bool:
@@ -59,7 +64,9 @@ class Snapshot:
             version=fields["version"],
             schema=T.StructType.fromJson(fields["schema"]),
             layout=Layout(**fields["layout"]),
-            paths=tuple(fields["paths"]),
+            load=fields["load"],
+            changes=tuple(fields["changes"]),
+            keys=tuple(fields["keys"]),
             batch_id=fields["batch_id"],
         )
 
@@ -85,41 +92,46 @@ class StoredTable:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the current one. Later loads don't affect them."""
         snapshot = snapshot or self._published()
-        return self._scan(snapshot).to(snapshot.schema)
+        return self._rows(snapshot).to(snapshot.schema)
+
+    def read_by_month(self, month: str = MONTH) -> DataFrame:
+        """The current rows and the first day of their `month`, by which filters pick folders."""
+        snapshot = self._published()
+        if not snapshot.layout.dated_by:
+            raise ValueError("this table is not laid out by date")
+        return self._rows(snapshot).select(*snapshot.schema.names, F.col(MONTH).alias(month))
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The current rows dated from `start` up to `end`, read from those months only."""
-        snapshot = self._published()
-        return self._scan(snapshot).where(snapshot.layout.between(start, end)).to(snapshot.schema)
+        return self.read_by_month().where(self._published().layout.between(start, end)).drop(MONTH)
 
-    def stage(self, rows: DataFrame) -> Snapshot:
+    def stage(self, rows: DataFrame, batch_id: int | None = None) -> Snapshot:
         """Write a whole new content, columns included, without showing it to readers."""
-        current = self.current()
-        return Snapshot(
-            version=current.version + 1 if current else 1,
-            schema=rows.schema.toNullable(),
-            layout=self.layout,
-            paths=(self._write(rows, self.layout),),
-        )
+        current, folder = self.current(), uuid.uuid4().hex
+        self.layout.write(rows, self.data_path(folder))
+        version = current.version + 1 if current else 1
+        return Snapshot(version, rows.schema.toNullable(), self.layout, folder, batch_id=batch_id)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Show a staged snapshot. Raises `FileExistsError` if another load got there first."""
         self._versions.create_text(f"{snapshot.version:012d}.json", snapshot.to_json())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self.publish(self.stage(rows))
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the whole table. A streaming batch whose `batch_id` it holds is skipped."""
+        current = self.current()
+        if not (current and current.holds_batch(batch_id)):
+            self.publish(self.stage(rows, batch_id))
 
     def create_if_missing(self, schema: Schema) -> None:
         """Start an empty table unless one exists."""
         if not self.exists():
-            self.publish(Snapshot(1, as_struct(schema).toNullable(), self.layout, paths=()))
+            self.publish(Snapshot(1, as_struct(schema).toNullable(), self.layout))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A streaming batch whose `batch_id` is in the table already is skipped."""
+        """Add rows. `batch_id` works as in `overwrite`."""
         current = self._published()
         if not current.holds_batch(batch_id):
-            self._publish_change(current, current.paths, rows, batch_id)
+            self._publish_change(current, rows, None, batch_id)
 
     def merge(
         self,
@@ -129,29 +141,30 @@ class StoredTable:
     ) -> None:
         """Replace the stored rows that have one of `keys` by `revise(those rows)`.
 
-        That covers inserts, updates and deletes. Only the files that hold such rows are written
-        again; finding them reads the key columns alone. `batch_id` works as in `append`.
+        That covers inserts, updates and deletes. Only the keys and the new rows are written, and
+        the table is read only if `revise` looks at it. `batch_id` works as in `overwrite`.
         """
-        current = self._published()
-        if current.holds_batch(batch_id):
+        if self._published().holds_batch(batch_id):
             return
-        keys = keys.distinct()
-        touched = self._files_holding(current, keys)
-        untouched = {_relative(uri) for uri in self._scan(current).inputFiles()} - touched
-        neighbours = self.read(replace(current, paths=tuple(sorted(touched))))
-        kept = join_groups(neighbours, keys, keys.columns, "left_anti")
-        revised = revise(join_groups(neighbours, keys, keys.columns, "left_semi"))
-        rows = kept.unionByName(select_declared(revised, current.schema))
-        self._publish_change(current, sorted(untouched), rows, batch_id)
+        if self._published().keys not in ((), tuple(keys.columns)):
+            self.compact()
+        current, keys = self._published(), keys.distinct()
+        revised = revise(join_groups(self.read(current), keys, keys.columns, "left_semi"))
+        self._publish_change(current, revised, keys, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Store rows in place of those with the same keys."""
         self.merge(rows.select(*keys), lambda _replaced: rows, batch_id)
 
     def compact(self) -> None:
-        """Write the same rows again in few files, after many small appends or merges."""
-        current = self._published()
-        self._publish_change(current, (), self.read(current), batch_id=None)
+        """Fold the changes into a new full load, which is quicker to read."""
+        current, folder = self._published(), uuid.uuid4().hex
+        current.layout.write(self.read(current), self.data_path(folder), stored=True)
+        self.publish(replace(current, version=current.version + 1, load=folder, changes=(), keys=()))
+
+    def data_path(self, folder: str) -> str:
+        """Where a snapshot's load or one of its changes lies."""
+        return f"{self.path}/data/{folder}"
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the last versions needs, for a retention job.
@@ -161,13 +174,11 @@ class StoredTable:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        used = {
-            path.split("/")[0]
-            for name in self._versions.names("*.json")[-keep_versions:]
-            for path in Snapshot.from_json(self._versions.read_text(name)).paths
-        }
+        recent = self._versions.names("*.json")[-keep_versions:]
+        kept = [Snapshot.from_json(self._versions.read_text(name)) for name in recent]
+        used = {folder for snapshot in kept for folder in (snapshot.load, *snapshot.changes)}
         written = Folder(self.spark, f"{self.path}/data").names()
-        return [self._data_path(name) for name in written if name not in used]
+        return [self.data_path(name) for name in written if name not in used]
 
     def _published(self) -> Snapshot:
         snapshot = self.current()
@@ -176,52 +187,49 @@ class StoredTable:
         return snapshot
 
     def _publish_change(
-        self, current: Snapshot, kept_paths: Sequence[str], rows: DataFrame, batch_id: int | None
+        self, current: Snapshot, rows: DataFrame, replaced: DataFrame | None, batch_id: int | None
     ) -> None:
-        folder = self._write(select_declared(rows, current.schema), current.layout)
+        version, folder = current.version + 1, uuid.uuid4().hex
+        stamp = F.lit(version).cast("long")
+        change = current.layout.with_month(select_declared(rows, current.schema))
+        change = change.withColumn("_added_in", stamp)
+        if replaced is not None:
+            keys = select_declared(replaced, T.StructType([current.schema[n] for n in replaced.columns]))
+            change = change.unionByName(keys.withColumn("_replaced_in", stamp), True)
+        change.hint("rebalance").write.parquet(self.data_path(folder))
         self.publish(
             replace(
                 current,
-                version=current.version + 1,
-                paths=(*kept_paths, folder),
+                version=version,
+                changes=(*current.changes, folder),
+                keys=current.keys if replaced is None else tuple(replaced.columns),
                 batch_id=current.batch_id if batch_id is None else batch_id,
             )
         )
 
-    def _data_path(self, relative: str) -> str:
-        return f"{self.path}/data/{relative}"
-
-    def _write(self, rows: DataFrame, layout: Layout) -> str:
-        folder = uuid.uuid4().hex
-        layout.write(rows, self._data_path(folder))
-        return folder
-
-    def _scan(self, snapshot: Snapshot) -> DataFrame:
-        """A snapshot's rows together with their `_file` and the layout's own columns."""
+    def _rows(self, snapshot: Snapshot) -> DataFrame:
+        """A snapshot's rows with the layout's month, in the same plan for any number of changes."""
         schema = T.StructType(list(snapshot.schema))
         if snapshot.layout.dated_by:
-            for name in DATE_COLUMNS:
-                schema.add(name, T.DateType())
-
-        def scan(paths: Sequence[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(schema).options(**options)
-            rows = reader.parquet(*map(self._data_path, paths))
-            return rows.withColumn("_file", F.col("_metadata.file_path"))
-
-        if not snapshot.paths:
-            return self.spark.createDataFrame([], schema.add("_file", T.StringType())).limit(0)
-        if not snapshot.layout.folder_columns:
-            return scan(snapshot.paths)
-        by_write = defaultdict(list)
-        for path in snapshot.paths:
-            by_write[path.split("/")[0]].append(path)
-        return stack(scan(each, basePath=self._data_path(root)) for root, each in by_write.items())
-
-    def _files_holding(self, snapshot: Snapshot, keys: DataFrame) -> set[str]:
-        if not snapshot.paths:
-            return set()
-        hits = join_groups(self._scan(snapshot), keys, keys.columns, "left_semi")
-        return {_relative(row["_file"]) for row in hits.select("_file").distinct().collect()}
+            schema.add(MONTH, T.DateType())
+        if snapshot.load:
+            loaded = self.spark.read.schema(schema).parquet(self.data_path(snapshot.load))
+        else:
+            loaded = self.spark.createDataFrame([], schema).limit(0)
+        if not snapshot.changes:
+            return loaded
+
+        stamped = T.StructType(list(schema)).add("_added_in", "long").add("_replaced_in", "long")
+        changes = self.spark.read.schema(stamped).parquet(*map(self.data_path, snapshot.changes))
+        added = changes.where("_added_in IS NOT NULL").drop("_replaced_in")
+        rows = loaded.withColumn("_added_in", F.lit(0)).unionByName(added)
+        if not snapshot.keys:
+            return rows
+        replacements = changes.where("_replaced_in IS NOT NULL").groupBy(*snapshot.keys)
+        latest = replacements.agg(F.max("_replaced_in").alias("_replaced_in"))
+        return join_groups(rows, latest, snapshot.keys, "left").where(
+            "_replaced_in IS NULL OR _added_in >= _replaced_in"
+        )
 
 
 def full_refresh_sink(rows: DataFrame, table: StoredTable, keys: Sequence[str]) -> int:
@@ -234,7 +242,3 @@ def full_refresh_sink(rows: DataFrame, table: StoredTable, keys: Sequence[str])
     row_count = require_unique_keys(table.read(snapshot), keys)
     table.publish(snapshot)
     return row_count
-
-
-def _relative(file_uri: str) -> str:
-    return unquote(file_uri.rsplit("/data/", 1)[1])

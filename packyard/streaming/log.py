@@ -32,13 +32,14 @@ def track_user_activity(log: DataFrame, target: str, every: str | None = None) -
     """Keep each user's distinct entries per day in the table at `target`.
 
     A resend may come at any time, so every distinct entry stays in the state store. It is keyed by
-    the whole entry, which spreads it evenly, and a batch only looks up its own rows. Use the
-    RocksDB store, as `build_session` does, to keep that state off the heap.
+    a SHA-256 of the entry, which takes 32 bytes however long the text is and spreads evenly. Use
+    the RocksDB store, as `build_session` does, to keep that state off the heap.
     """
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in ENTRY_CONTENT)))
     activity = (
         log.where("wr_created IS NOT NULL")
-        .select(*ENTRY_CONTENT)
-        .dropDuplicates()
+        .select("user_id", "wr_created", F.unhex(F.sha2(content, 256)).alias("digest"))
+        .dropDuplicates(["digest"])
         .groupBy(F.expr("date(wr_created) AS activity_date"), "user_id")
         .agg(
             F.count("*").alias("entries"),

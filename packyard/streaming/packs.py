@@ -1,7 +1,8 @@
 """Streams over packs as they are booked.
 
 `open_extracts` is called for every batch, so that new packs find the lines, waybills and pieces
-that have been landed since the stream started.
+that have been landed since the stream started. A pack that finds some of them missing is tried again
+with every later batch.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from packyard.operators.pack_rules import material_status
 from packyard.plans.mart import packs
-from packyard.plans.mart.scope import scoped_to
 from packyard.plans.mart.store import KEYS, PACKS
 from packyard.plans.purchasing.punctuality import rated_deliveries
 from packyard.settings import OWN_WAREHOUSE
@@ -21,6 +21,7 @@ from packyard.sources.folders import held
 from packyard.sources.layout import Layout
 from packyard.sources.tables import StoredTable
 from packyard.streaming.runner import start
+from packyard.streaming.waiting import new_and_advanced
 
 PUNCTUALITY_SCHEMA = """
     supplier_id bigint, packs bigint, on_time_packs bigint, avg_days_late double,
@@ -44,17 +45,22 @@ def load_pack_table(
     build: Callable[[Extracts], DataFrame] = pack_arrivals,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the rows of each newly booked pack to the stored table at `target`, exactly once.
+    """Add the rows of each newly booked pack to the stored table at `target`, exactly once.
 
     A batch takes the place of the `product` extract in the very plan that a refresh runs, so the
     values agree. Pass `purchase_material_products` as `build` for all of the table's columns.
+
+    A pack's rows are built again when its first pieces, its waybill or its order turn up. Pieces
+    added to a pack that already has some are left to `upsert_pack_table`, which compares all packs.
     """
     table = StoredTable(products.sparkSession, target, Layout(sort_by=KEYS[PACKS]))
     if not table.exists():
         table.create_if_missing(build(open_extracts()).schema)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(build(scoped_to(batch, open_extracts())), batch_id)
+        with new_and_advanced(batch, batch_id, open_extracts(), target, _missing_parts) as src:
+            rebuilt = src["product"].where("earlier_gaps > 0").selectExpr("id AS product_id")
+            table.merge(rebuilt, lambda _replaced: build(src), batch_id)
 
     return start(products.writeStream.foreachBatch(load_batch), target, every)
 
@@ -75,22 +81,41 @@ def track_supplier_punctuality(
     table.create_if_missing(PUNCTUALITY_SCHEMA)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        src = scoped_to(batch, open_extracts())
-        singles = rated_deliveries(packs.purchased_packs(src), src).selectExpr(
-            "supplier_id",
-            "1 AS packs",
-            "is_on_time AS on_time_packs",
-            "days_late AS max_days_late",
-            "effective_arrival_date AS last_arrival",
-            "days_late AS total_days_late",
-        )
-        with held(_pool(singles)) as added:
-            suppliers = added.select("supplier_id")
-            table.merge(suppliers, lambda stored: _pool(stored.unionByName(added)), batch_id)
+        with new_and_advanced(batch, batch_id, open_extracts(), target, _missing_rating) as src:
+            singles = rated_deliveries(packs.purchased_packs(src).where("gaps = 0"), src).selectExpr(
+                "supplier_id",
+                "1 AS packs",
+                "is_on_time AS on_time_packs",
+                "days_late AS max_days_late",
+                "effective_arrival_date AS last_arrival",
+                "days_late AS total_days_late",
+            )
+            with held(_pool(singles)) as added:
+                suppliers = added.select("supplier_id")
+                table.merge(suppliers, lambda stored: _pool(stored.unionByName(added)), batch_id)
 
     return start(products.writeStream.foreachBatch(add_batch), target, every)
 
 
+def _missing_parts(src: Extracts) -> DataFrame:
+    """One bit each for a pack without pieces, and for a waybill or order that it names in vain."""
+    delivered = packs.join_delivery(packs.purchased_packs(src), src)
+    return packs.join_measurements(delivered, src, "left").selectExpr(
+        "product_id AS id",
+        """int(piece_rows IS NULL)
+           + 2 * int(purchase_waybill_id IS NOT NULL AND effective_arrival_date IS NULL)
+           + 4 * int(purchase_contract_row_id IS NOT NULL AND supplier_id IS NULL) AS gaps""",
+    )
+
+
+def _missing_rating(src: Extracts) -> DataFrame:
+    """Only a pack that names both an order and a waybill can ever be rated."""
+    rateable = packs.purchased_packs(src).dropna(subset=["purchase_contract_row_id", "purchase_waybill_id"])
+    return packs.join_delivery(rateable, src).selectExpr(
+        "product_id AS id", "int(supplier_id IS NULL OR days_late IS NULL) AS gaps"
+    )
+
+
 def _pool(figures: DataFrame) -> DataFrame:
     """Combine figures for any parts of a supplier's packs into those for all of them."""
     return figures.groupBy("supplier_id").agg(

@@ -20,6 +20,8 @@ from packyard.streaming.runner import start
 HOURS_AFTER_ARRIVAL = 168
 HOURS_BEFORE_ARRIVAL = 24
 
+_IS_PACK, _IS_TRUCK = "product_id IS NOT NULL", "product_id IS NULL"
+
 
 def match_receipts(
     products: DataFrame, waybills: DataFrame, target: str, every: str | None = None
@@ -27,7 +29,7 @@ def match_receipts(
     """Keep the matches in the stored table at `target`; read them with `read_receipts`.
 
     Waybills are kept in the same table, as rows without a pack, so that one commit covers a batch.
-    The table is ordered by waybill, and a batch rewrites only the files with its waybills.
+    A batch writes its own rows and those of the packs whose waybill it brings, and no others.
     """
     bookings = products.selectExpr(
         "id AS product_id", "purchase_waybill_id AS waybill_id", "wr_created AS booked_at"
@@ -40,26 +42,34 @@ def match_receipts(
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as new:
-            concerned = new.select("waybill_id")
-            table.merge(concerned, lambda stored: _match(stored.unionByName(new)), batch_id)
+            stored = table.read()
+
+            def stored_beside(own: str, other: str) -> DataFrame:
+                named = new.where(own).select("waybill_id").distinct()
+                return lookup(stored.where(other), named, "waybill_id", how="left_semi")
+
+            earlier = stored_beside(_IS_PACK, _IS_TRUCK).union(stored_beside(_IS_TRUCK, _IS_PACK))
+            matched = _match(earlier.unionByName(new))
+            with held(matched.unionByName(new.where(_IS_TRUCK))) as rows:
+                table.upsert(rows, ("waybill_id", "product_id"), batch_id)
 
     return start(events.writeStream.foreachBatch(match_batch), target, every)
 
 
 def read_receipts(spark: SparkSession, target: str) -> DataFrame:
     """Every booked pack so far, whether it is `matched`, and if so when its truck arrived."""
-    packs = StoredTable(spark, target).read().where("product_id IS NOT NULL")
+    packs = StoredTable(spark, target).read().where(_IS_PACK)
     return packs.selectExpr(
         "product_id", "waybill_id", "booked_at", "arrived_at IS NOT NULL AS matched", "arrived_at"
     )
 
 
 def _match(events: DataFrame) -> DataFrame:
-    """Set each pack's `arrived_at` to its waybill's, if that is close enough to the booking."""
-    trucks = events.where("product_id IS NULL").selectExpr("waybill_id", "arrived_at AS truck_at")
+    """The packs, with their waybill's `arrived_at` if that is close enough to the booking."""
+    trucks = events.where(_IS_TRUCK).selectExpr("waybill_id", "arrived_at AS truck_at")
     in_time = (
         f"truck_at BETWEEN booked_at - INTERVAL {HOURS_AFTER_ARRIVAL} HOURS "
         f"AND booked_at + INTERVAL {HOURS_BEFORE_ARRIVAL} HOURS"
     )
-    arrival = F.expr(f"IF(product_id IS NULL OR {in_time}, truck_at, NULL)")
-    return lookup(events, trucks, "waybill_id").withColumn("arrived_at", arrival)
+    arrival = F.expr(f"IF({in_time}, truck_at, NULL)")
+    return lookup(events.where(_IS_PACK), trucks, "waybill_id").withColumn("arrived_at", arrival)

@@ -1,5 +1,6 @@
 """Joins and windows stay exact, and spread out, when one key holds a third of the rows."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from packyard.operators import joins, ordered
-from packyard.sources.layout import clustered_layout
-from tests.support import assert_same_rows, plan_of, sql_rows, values
+from packyard.plans.mart import queries as mart
+from packyard.sources.layout import Layout, clustered_layout
+from tests.support import assert_same_rows, pack, piece, plan_of, sql_rows, values
 
 ROWS = 60_000
 
@@ -67,8 +69,30 @@ def test_only_a_table_known_to_be_small_is_broadcast(spark):
     assert is_broadcast(50_000) and not is_broadcast(10**9)
 
 
-def test_a_layout_cuts_a_hot_key_into_several_files(skewed):
-    assert busiest_task(clustered_layout(skewed, [], ["key", "id"])) < 0.1
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize("folders", [[], ["key"]])
+def test_a_layout_cuts_a_hot_key_into_several_files(skewed, folders, stored):
+    assert busiest_task(clustered_layout(skewed, folders, ["key", "id"], stored)) < 0.1
+
+
+def test_a_layout_computes_its_rows_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value % 3, "long")
+    Layout(["key"], sort_by=["id"]).write(spark.range(90).withColumn("key", counted("id")), f"{tmp_path}/t")
+    assert calls.value == 90
+
+
+@pytest.mark.parametrize("query", [mart.material_journey, mart.purchase_material_products])
+def test_a_pack_with_a_third_of_all_pieces_is_shared_out(spark, skewed, extracts, query):
+    source = extracts(
+        product=[pack(n) for n in range(4001)],
+        product_piece=[piece(0)] * 2000 + [piece(n) for n in range(1, 4001)],
+    )
+    rows = query(spark, source)
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id#\d+L, share", plan_of(rows))) <= 3
+    assert busiest_task(rows) < 0.1
+    mixed = "is_mixed_length = 1" if "is_mixed_length" in rows.columns else "product_id = 0"
+    assert tuple(rows.selectExpr("count(*)", f"count_if({mixed})").first()) == (6000, 2000)
 
 
 def test_running_totals_equal_a_plain_window(skewed):

@@ -35,7 +35,7 @@ NINE, TEN = datetime(2025, 6, 16, 9), datetime(2025, 6, 16, 10)
 
 @pytest.fixture(scope="module")
 def sample_mart(spark, tmp_path_factory):
-    mart = Mart(spark, tmp_path_factory.mktemp("mart") / "not there yet")
+    mart = Mart(spark, tmp_path_factory.mktemp("mart") / "not there yet", database="sample")
     refresh_mart(ParquetExtracts(spark, sample_dir("sf0.001")), mart, as_of=REPORT_TIME)
     return mart
 
@@ -74,12 +74,35 @@ def test_a_fresh_mart_reconciles_with_its_source(spark, sample_mart):
     assert set(values(verdicts, "verdict")) == {("match",)}
 
 
-def test_status_and_year_pick_folders_and_month_and_supplier_reach_the_scan(sample_mart):
-    may = sample_mart.table(PACKS).read_between(datetime(2025, 5, 1), datetime(2025, 6, 1))
-    plan = plan_of(may.where("material_status = 'vaba' AND supplier_id = 4"), "formatted")
+def test_another_session_finds_the_same_rows_in_the_catalog(spark, sample_mart):
+    reader = spark.newSession()
+    for name, rows in sample_mart.publish_views().items():
+        assert_same_rows(reader.table(f"sample.{name}").toArrow(), rows.toArrow())
+
+
+@pytest.mark.parametrize("database", ["", "sample."])
+def test_status_and_month_pick_folders_in_sql_and_supplier_reaches_the_scan(
+    spark, sample_mart, database
+):
+    sample_mart.publish_views()
+    wanted = "arrival_month = '2025-05-01' AND material_status = 'vaba' AND supplier_id = 4"
+    plan = plan_of(spark.sql(f"FROM {database}{PACKS}_by_month SELECT * WHERE {wanted}"), "formatted")
     (folders,) = (text for text in plan.splitlines() if text.startswith("PartitionFilters"))
-    assert "= vaba" in folders and ">= 2025-01-01" in folders and "<= 2025-01-01" in folders
-    assert "EqualTo(supplier_id,4)" in plan and "LessThanOrEqual(stored_month,2025-05-01)" in plan
+    assert "= vaba" in folders and "= 2025-05-01" in folders and "EqualTo(supplier_id,4)" in plan
+
+
+def test_catalog_names_follow_refreshes_merges_and_an_empty_table(spark, small, tmp_path):
+    mart, reader = Mart(spark, tmp_path / "it's here", database="yard"), spark.newSession()
+    refresh_mart(small(contract_delivery=[]), mart, "orders", as_of=NINE)
+    assert reader.table("yard.v_overdue_orders").collect() == []
+
+    late = [line(n, due="2025-06-01", meters=1) for n in (1, 2)]
+    refresh_mart(small(contract_delivery=late), mart, "orders", as_of=TEN)
+    assert values(reader.table("yard.v_overdue_orders"), "order_line_id") == [(1,), (2,)]
+
+    mart.table(ORDER_LINES).merge(sql_rows(spark, "order_line_id", "1"), lambda rows: rows.limit(0))
+    mart.publish_views()
+    assert values(reader.table("yard.v_overdue_orders"), "order_line_id") == [(2,)]
 
 
 def test_one_table_alone_gets_the_views_that_it_can_serve(spark, small, tmp_path):
@@ -143,16 +166,29 @@ def test_upsert_replaces_inserts_and_deletes_packs_of_the_real_table(spark, smal
         ]
 
 
-@pytest.mark.parametrize(("max_packs", "is_cut_down"), [(1000, True), (10, False)])
-def test_a_few_packs_get_the_same_rows_from_cut_down_tables(
-    spark, configure, max_packs, is_cut_down
-):
+def test_upsert_notices_late_pieces_and_waybills_without_broadcasts(spark, small, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    products, pieces = [pack(1), pack(2, purchase_waybill_id=1), pack(3)], list(map(piece, (1, 2, 3)))
+    mart = Mart(spark, tmp_path / "mart")
+    refresh_mart(small(product=products, product_piece=pieces), mart, "products", as_of=NINE)
+    after = small(
+        product=products,
+        product_piece=[*pieces, piece(1, 3300)],
+        purchase_waybill=[{"id": 1, "sentdate": NINE}],
+    )
+    changes.upsert_pack_table(mart.table(PACKS), after, NINE, TEN)
+    stored = mart.table(PACKS).read()
+    assert_same_rows(stored.drop("etl_loaded_at").toArrow(), purchase_material_products(after).toArrow())
+    assert values(stored, "product_id", "etl_loaded_at") == [(1, TEN), (1, TEN), (2, TEN), (3, NINE)]
+
+
+def test_a_few_packs_get_the_same_rows_from_cut_down_tables(spark, configure):
     src = ParquetExtracts(spark, sample_dir("sf0.01"))
     expected = purchase_material_products(src).where("product_id BETWEEN 5000 AND 5200").toArrow()
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    scoped = scoped_to(src["product"].where("id BETWEEN 5000 AND 5200"), src, max_packs)
-    assert_same_rows(purchase_material_products(scoped).toArrow(), expected)
-    assert (scoped["trade_account"].count() < src["trade_account"].count()) == is_cut_down
+    with scoped_to(src["product"].where("id BETWEEN 5000 AND 5200"), src) as scoped:
+        assert_same_rows(purchase_material_products(scoped).toArrow(), expected)
+        assert scoped["trade_account"].count() < src["trade_account"].count()
 
 
 def test_snapshot_changes_tell_an_unknown_state_from_an_absent_line(spark):

@@ -28,7 +28,13 @@ UNSCALABLE = re.compile(
     r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 )
 
-RUNS = [runs.refresh_mart, runs.refresh_dry_run, runs.refresh_one_table, runs.mart_filter_layout]
+RUNS = [
+    runs.refresh_mart,
+    runs.refresh_dry_run,
+    runs.refresh_one_table,
+    runs.mart_filter_layout,
+    runs.mart_catalog_publish,
+]
 
 
 @pytest.fixture(

@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from packyard.operators.keys import KeyViolation
 from packyard.sources.folders import held, scratch_folder, shared_root
 from packyard.sources.layout import Layout
 from packyard.sources.tables import StoredTable, TableNotFound, full_refresh_sink
-from tests.support import sql_rows, values
+from tests.support import plan_of, sql_rows, values
 
 DATED = Layout(partition_by=("status",), dated_by="at", sort_by=("id",))
 
@@ -42,7 +43,7 @@ def test_the_slower_of_two_overlapping_loads_is_refused(spark, table):
     with pytest.raises(FileExistsError):
         table.publish(slower)
     assert values(table.read()) == [(2,)]
-    assert table.unused_folders() == [f"{table.path}/data/{slower.paths[0]}"]
+    assert table.unused_folders() == [f"{table.path}/data/{slower.load}"]
 
 
 @pytest.mark.parametrize("bad_rows", [("2", "2"), ("2", "NULL")])
@@ -72,15 +73,33 @@ def test_a_layout_changes_neither_values_nor_column_order(spark, tmp_path):
     assert (table.read().dtypes, table.read().count()) == (rows.dtypes, 0)
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    table.overwrite(spark.range(800).selectExpr("id", "'old' AS note"))
-    before = set(table.read().inputFiles())
-    table.upsert(sql_rows(spark, "id, note", "799, 'new'", "800, 'new'"), ["id"])
-    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
-    assert values(table.read().groupBy("note").count()) == [("new", 2), ("old", 799)]
+def test_scattered_upserts_write_only_their_rows_and_do_not_grow_the_plan(spark, table):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+
+    table.overwrite(spark.range(200_000).selectExpr("id", "-1L AS merge"))
+    plan_sizes = set()
+    for merge in range(20):
+        before = rows_on_disk()
+        table.upsert(spark.range(merge % 2, 200_001, 1000).selectExpr("id", f"{merge} merge"), ["id"])
+        assert rows_on_disk() - before <= 2 * 201
+        plan_sizes.add(len(plan_of(table.read()).splitlines()))
+    expected = [(-1, 199_600), (18, 201), (19, 200)]
+    assert len(plan_sizes) == 1 and values(table.read().groupBy("merge").count()) == expected
     assert table.unused_folders(keep_versions=1) == []
 
+    table.compact()
+    assert "Join" not in plan_of(table.read())
+    assert values(table.read().groupBy("merge").count()) == expected
+
+
+def test_deletes_appends_and_merges_by_other_keys_apply_in_order(spark, table):
+    table.overwrite(sql_rows(spark, "id, note", "1, 'a'", "2, 'b'", "3, 'c'"))
+    table.merge(sql_rows(spark, "id", "1", "2"), lambda stored: stored.where("false"))
+    table.append(sql_rows(spark, "id, note", "2, 'back'"))
+    table.upsert(sql_rows(spark, "id, note", "4, 'c'"), ["note"])
+    assert values(table.read()) == [(2, "back"), (4, "c")]
+
 
 def test_a_batch_is_merged_once_and_null_is_a_key(spark, table):
     table.create_if_missing("id int, amount bigint")

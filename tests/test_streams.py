@@ -11,7 +11,9 @@ from packyard.sources.tables import StoredTable
 from packyard.streaming import log, packs, receipts
 from packyard.streaming.runner import read_arrivals
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, line, one_supplier, pack, values, write_rows
+from tests.support import assert_same_rows, line, one_supplier, pack, piece, values, write_rows
+
+LATE_PACKS = [pack(n, purchase_waybill_id=2 if n == 3 else 1) for n in (1, 2, 3, 4)]
 
 
 class Feed:
@@ -90,6 +92,39 @@ def test_supplier_figures_count_each_pack_once(spark, extracts, tmp_path):
     assert feed.stored() == [(4, 3, 2, 2.0, 10, march(15), 6)]
 
 
+@pytest.fixture
+def landings(spark, extracts, configure):
+    """Extracts before and after pack 2's piece and pack 3's waybill. Nothing is broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = {**one_supplier(), "contract_delivery": [line(1, due=march(5))], "product": LATE_PACKS}
+    waybills = [{"id": 1, "sentdate": march(4)}, {"id": 2, "sentdate": march(9)}]
+    pieces = [piece(1), piece(3), piece(4), piece(2)]
+    before = extracts(**tables, purchase_waybill=waybills[:1], product_piece=pieces[:3])
+    after = extracts(**tables, purchase_waybill=waybills, product_piece=pieces)
+    return [ParquetExtracts(spark, before), ParquetExtracts(spark, after)]
+
+
+def stream_across(spark, folder, landings, stream):
+    def start(products, target):
+        return stream(products, lambda: landings[feed.deliveries - 1], target)
+
+    feed = Feed(spark, folder, start, "product")
+    feed.deliver(LATE_PACKS[:3])
+    feed.deliver_and_crash(LATE_PACKS[3:])
+    return feed.stored()
+
+
+def test_the_pack_table_gets_a_late_piece_and_a_late_waybill(spark, tmp_path, landings):
+    stored = stream_across(spark, tmp_path, landings, packs.load_pack_table)
+    assert stored == values(packs.pack_arrivals(landings[1]))
+    assert [(row[0], row[5]) for row in stored] == [(1, -1), (2, -1), (3, 4), (4, -1)]
+
+
+def test_supplier_figures_get_a_late_waybill(spark, tmp_path, landings):
+    stored = stream_across(spark, tmp_path, landings, packs.track_supplier_punctuality)
+    assert stored == [(4, 4, 3, 0.25, 4, march(9), 1)]
+
+
 def test_a_pack_shows_at_once_and_is_matched_when_its_waybill_comes(spark, tmp_path):
     def booked(pack_id, waybill, at):
         return pack(pack_id, purchase_waybill_id=waybill, wr_created=at)
