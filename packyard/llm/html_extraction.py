@@ -31,7 +31,7 @@ _LEAST_WORDS = 500
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_size: int = 200, layouts: int = 1_500, epochs: int = 6
+    pages: DataFrame, sample_size: int = 200, layouts: int = 2_000, epochs: int = 6
 ) -> BiLstm:
     """Train the network on at most `sample_size` pages, which need no labels.
 

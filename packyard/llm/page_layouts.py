@@ -2,18 +2,19 @@
 
 Pages seldom come with labelled blocks, and a crawl's sample may show only a few templates. These
 layouts teach the model the usual ones: semantic tags, named containers, and containers without
-telling names, where only the sequence of blocks shows what is what. The article and its
-surroundings get the same kind of text, so that the model cannot lean on one language's words.
+telling names, where only the sequence of blocks shows what is what, and mixtures of them. The
+article and its surroundings get the same kind of text, so the model cannot lean on one language.
 """
 
 import random
+import re
 from collections.abc import Sequence
 from html import escape
 
 from packyard.llm.html_blocks import PART_WORDS, Page, parse_page
 
 # Put into every block of the article, and removed again once the page is parsed.
-_MARK = ""
+_MARK = "\ue000"
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 _NEUTRAL_NAMES = ["", "", "container", "wrapper", "row", "col", "inner", "page", "box", "c7"]
@@ -34,6 +35,9 @@ class _Layout(random.Random):
         self._words = words
         self._style = self.choices(["semantic", "named", "unnamed"], [4, 3, 3])[0]
         self._named = self._style != "unnamed"
+        self._in_tables = self._chance(0.12)
+        # Within the article furniture has a telling name; around it, only this share of it has.
+        self._named_around = self._named * self.choice([1, 1, 0.6, 0.3, 0])
 
     def page(self) -> str:
         headline = self._text(2, 12)
@@ -48,29 +52,34 @@ class _Layout(random.Random):
         if self._chance(0.3):
             misleading = self.choice(["form", 'div class="sidebar-left"', 'div class="nav-fixed"'])
             body = _wrapped(misleading, body) if self._chance(0.25) else self._neutral(body)
+        if self._in_tables:
+            body = re.sub("</tr></table><table><tr>", lambda _: self.choice(["", "</tr><tr>"]), body)
         title = self.choice([headline, f"{headline} | {self._text(1, 2)}", self._text(1, 6), ""])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _article(self, headline: str) -> str:
-        top = _wrapped(self.choices(["h1", "h2"], [8, 1])[0], _MARK + headline) * self._chance(0.9)
-        top += self._some(tools=0.25 * self._named)
+        top = _wrapped(self.choices(["h1", "h2"], [5, 1])[0], _MARK + headline) * self._chance(0.9)
+        top += self._some(True, tools=0.25 * self._named)
         if top and self._named and self._chance(0.25):
             top = _wrapped(self.choice(["header", 'div class="entry-header"']), top)
 
-        paragraph_tag = self.choices(["p", "div"], [6, 1])[0]
+        paragraph_tag = self.choices(["p", "div", "span"], [6, 1, 1])[0]
         count = self.randint(1, self.choices([3, 10, 25, 120], [25, 55, 18, 2])[0])
         parts = [self._article_part(paragraph_tag) for _ in range(count)]
         for kind in ("advert", "sidebar", "form", "tools", "notice", "hidden"):
-            if self._chance(0.12) and (self._named or kind in ("form", "tools", "hidden")):
-                parts.insert(self.randint(0, len(parts)), self._furniture(kind))
+            if self._chance(0.15) and (self._named or kind in ("form", "tools", "hidden")):
+                parts.insert(self.randint(0, len(parts)), self._furniture(kind, True))
         if self._chance(0.15):
             cut = self.randint(0, len(parts))
             parts = [_wrapped("section", "".join(half)) for half in (parts[:cut], parts[cut:])]
         body = self._content("".join(parts), "div") if self._chance(0.3) else "".join(parts)
-        end = self._some(tools=0.15, footer=0.1, comments=0.15) if self._named else ""
+        end = self._some(True, tools=0.15, footer=0.1, comments=0.15) if self._named else ""
+        holder = self.choice(["article", "article", "main"])
         if self._chance(0.08):
-            return top + self._content(body + end, "article")
-        return self._content(top + body + end, "article")
+            return top + self._content(body + end, holder)
+        if self._named_around == 1 and self._chance(0.12):
+            return top + body + end
+        return self._content(top + body + end, holder)
 
     def _article_part(self, paragraph_tag: str) -> str:
         def marked(tag: str, most: int, times: int = 1) -> str:
@@ -92,16 +101,18 @@ class _Layout(random.Random):
         link = f" {self._link(1, 4)} {self._text(3, 20)}" * self._chance(0.2)
         return _wrapped(paragraph_tag, _MARK + self._text(1, self.choice([6, 40, 120, 250])) + link)
 
-    def _some(self, **chances: float) -> str:
-        return "".join(self._furniture(kind) for kind in chances if self._chance(chances[kind]))
+    def _some(self, in_article: bool = False, **chances: float) -> str:
+        kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
+        return "".join(self._furniture(kind, in_article) for kind in kinds)
 
-    def _furniture(self, kind: str) -> str:
+    def _furniture(self, kind: str, in_article: bool) -> str:
         inner = self._filling(kind)
+        named = self._named if in_article else self._chance(self._named_around)
         if kind == "hidden":
             return _wrapped("div hidden", inner)
-        if kind == "form" and (not self._named or self._chance(0.7)):
+        if kind == "form" and (not named or self._chance(0.7)):
             return _wrapped("form", inner)
-        if not self._named:
+        if not named:
             return self._neutral(inner)
         if self._style == "semantic" and kind in _SEMANTIC_TAGS and self._chance(0.8):
             return _wrapped(_SEMANTIC_TAGS[kind], inner)
@@ -110,7 +121,7 @@ class _Layout(random.Random):
 
     def _filling(self, kind: str) -> str:
         heading = _wrapped(self.choice(["h2", "h3", "h4"]), self._text(1, 3)) * self._chance(0.6)
-        most = self.choice([12, 30, 90]) if self._named else 18
+        most = self.choice([12, 30, 90] if self._named else [12, 20, 50])
         blurb = self.choice(["{}", "<p>{}</p>"]).format(self._text(2, most))
         match kind:
             case "menu" | "tools":
@@ -119,7 +130,7 @@ class _Layout(random.Random):
                 name = self.choice([self._link(1, 3), self._text(1, 3)])
                 return _wrapped(self.choice(["h1", "div", "div"]), name) + self._links(2) * self._chance(0.4)
             case "sidebar":
-                return heading + self.choice([self._links(9), self._links(9) + blurb, blurb * self._named])
+                return heading + self.choice([self._links(9), self._links(9) + blurb, blurb])
             case "footer":
                 return self._links(3) * self._chance(0.4) + blurb
             case "form":
@@ -129,10 +140,10 @@ class _Layout(random.Random):
         return self.choice([blurb, blurb, f"{blurb} {self._link(1, 3)}", self._link(3, 12)])
 
     def _comments(self) -> str:
-        tag = self.choice(["div", "div", "li", "article" if self._named else "div"])
+        tag = self.choice(["div", "div", "li", "span", "article" if self._named else "div"])
         name = ' class="comment"' * (self._named and self._chance(0.6))
         shapes = ["<div>{who}</div><p>{text}</p>", "<b>{who}</b><p>{text}</p>{reply}"]
-        shape = self.choice(shapes + ["<p>{text}</p>", "<b>{who}</b> {text}"] * self._named)
+        shape = self.choice([*shapes, "<p>{text}</p>", "<b>{who}</b> {text}"])
 
         def comment() -> str:
             text = self._text(3, self.choice([20, 60, 150]))
@@ -155,7 +166,7 @@ class _Layout(random.Random):
         return self._neutral(inner)
 
     def _neutral(self, inner: str) -> str:
-        if self._chance(0.08):
+        if self._in_tables:
             return f"<table><tr><td>{inner}</td></tr></table>"
         return _wrapped(f'div class="{self.choice(_NEUTRAL_NAMES)}"', inner)
 

@@ -22,10 +22,10 @@ AWKWARD_TEXTS = [
     " \t\r\n\v\f ",
     "a",
     "It's John's; they'll   go\n\nhome\n now.\nYes  \n",
-    "no break   and　 wide \nspaces\u0085 here    x",
-    "Ünï ÇÖDÉ İß 漢字かな 🙂👩‍👩‍👧 é, é, 1,5 ½.",
+    "no\u00a0break \u00a0 and\u3000 wide\u2003\nspaces\u0085 here\u1680 \u205f x",
+    "Ünï ÇÖDÉ İß 漢字かな 🙂👩\u200d👩\u200d👧 e\u0301, é, 1,5 ½.",
     "nul\x00byte \x1c\x1d \x1f\x7f end",
-    "<|endoftext|> <unk> <s> ▁ �",
+    "<|endoftext|> <unk> <s> ▁ \ufffd",
     "x" * 3000 + " " * 500 + "!?" * 300,
 ]
 

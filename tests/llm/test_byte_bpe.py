@@ -18,7 +18,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, TOKENIZERS, awkward_rows, documents_
 from tests.support import plan_of, sample_dir
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
-TRICKY = st.text(" \n\r\t\x1c \u0085 　'.,!sStdlre19é©à€漢🙂\x00", max_size=40)
+TRICKY = st.text(" \n\r\t\x1c\u00a0\u0085\u2003\u3000'.,!sStdlre19é©à€漢🙂\x00", max_size=40)
 
 
 @cache
@@ -61,7 +61,7 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 
 
 def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character():
-    assert list(Texts.of(pa.array([b"a\xffb", None]))) == ["a�b", ""]
+    assert list(Texts.of(pa.array([b"a\xffb", None]))) == ["a\ufffdb", ""]
 
 
 def test_awkward_rows_encode_and_decode_whole(spark):

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, sample_dir, values
 LONG = prose(0, 200_000)
 ROWS = awkward_rows(
     [
-        *[LONG, LONG.replace(" ", "\t"), f"{LONG}!", "a b", "ab\n\n", " ab ", "A b", "a b"],
+        *[LONG, LONG.replace(" ", "\t"), f"{LONG}!", "a b", "ab\n\n", " ab ", "A b", "a\u00a0b"],
         *["é  x", "é x", "arowwithoutanid", "a row without an id"],
         *(prose(seed % 70, 20) + " " * (seed % 3) for seed in range(100)),
         *["a third of all rows"] * 60,

@@ -41,6 +41,10 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<td><h1>{h}</h1><p>{a}<p>{b}<p>{c}</table><div>{x}</div>""",
     "main only": """<nav>{links}</nav><main><h1>{h}</h1><blockquote>{a}</blockquote><ul><li>{b}</ul>
         <pre>{c}</pre><div class="share">{links}</div></main><div role="contentinfo">{y}</div>""",
+    "mixed": """<div class="a1">{links}</div><article><h1>{h}</h1><p>{a}<p>{b}<p>{c}</article>
+        <div class="a2"><p>{y}</p><p>{z}</p></div><footer>{x}</footer>""",
+    "line breaks": """<div id="menu">{links}</div><div id="content"><h2>{h}</h2>{a}<br>{b}<br>{c}
+        </div><div id="comments"><div>{y}</div></div>""",
     "bare": "<h1>{h}</h1><p>{a}</p><p>{b}</p><p>{c}</p>",
 }
 FILLING = {
