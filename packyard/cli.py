@@ -4,8 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packyard.plans.catalog import REPORTS
 from packyard.plans.mart.refresh import TABLE_CHOICES, RefreshFailed, refresh_mart
-from packyard.plans.mart.serving import serve_mart
+from packyard.plans.mart.serving import refresh_and_serve, serve_mart
 from packyard.plans.mart.store import KEYS, PACKS, Mart
 from packyard.plans.quality.reconciliation import reconcile_volumes
 from packyard.session import build_session
 from packyard.settings import OWN_WAREHOUSE, STOCK_SEARCH_URL
 from packyard.sources.conform import SchemaMismatch
-from packyard.sources.extracts import ParquetExtracts
+from packyard.sources.extracts import Extracts, ParquetExtracts
+from packyard.sources.folders import scratch_folder
 from packyard.sources.jdbc import Database, DatabaseUnavailable
 from packyard.sources.order_system import land_extracts
 from packyard.sources.schemas import EXTRACT_SCHEMAS
@@ -52,33 +53,44 @@ OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, by default now"},
     "--own-stock-id": {"type": int, "default": OWN_WAREHOUSE, "help": "the own warehouse"},
     "--base-url": {"default": STOCK_SEARCH_URL, "help": "start of the stock search link"},
+    "--train-before": {"type": datetime.fromisoformat, "help": "models learn up to here (the clock)"},
+    "--forecast-from": {"type": date.fromisoformat, "help": "a forecast's first week (the clock's)"},
+    "--database": {"help": "catalog database in which to give the mart lasting names"},
     "--schema": {"help": "database schema to load into"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
 }
 
 
+def hourly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land, refresh and serve in one go. Without --source the order system's database is read."""
+    database = None if args.dry_run else Database.from_environment(SERVING_DATABASE)
+    if args.source:
+        src = ParquetExtracts(spark, args.source)
+    else:
+        src = _land(spark, scratch_folder(spark, "extracts"), args.locations, ["product_log"])
+    mart = Mart(spark, args.target or scratch_folder(spark, "mart"), args.base_url, args.database)
+    choices = args.table, args.dry_run, args.as_of, args.own_stock_id, args.schema
+    _log_served(refresh_and_serve(src, mart, database, *choices))
+
+
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the order system's database into a new folder of extracts."""
-    locations = json.loads(args.locations.read_text()) if args.locations else None
-    names = [name for name in EXTRACT_SCHEMAS if name not in args.without]
-    land_extracts(spark, Database.from_environment(SOURCE_DATABASE), args.source, locations, names)
+    _land(spark, args.source, args.locations, args.without)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the mart's tables from the extracts."""
     src = ParquetExtracts(spark, args.source)
-    mart = None if args.dry_run else Mart(spark, args.target)
+    mart = None if args.dry_run else Mart(spark, args.target, args.base_url, args.database)
     refresh_mart(src, mart, args.table, args.dry_run, args.as_of, args.own_stock_id)
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the mart's tables and views into the serving database."""
-    mart = Mart(spark, args.target, args.base_url)
-    served = serve_mart(mart, Database.from_environment(SERVING_DATABASE), args.schema)
-    if not served:
+    """Copy the mart's tables into the serving database and renew the views there."""
+    mart, tables = Mart(spark, args.target, args.base_url), TABLE_CHOICES[args.table]
+    if not any(mart.table(name).exists() for name in tables):
         raise TableNotFound(args.target)
-    for name, row_count in served.items():
-        log.info("%s: served, %s rows", name, row_count)
+    _log_served(serve_mart(mart, Database.from_environment(SERVING_DATABASE), args.schema, tables))
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,19 +117,28 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one report straight from the extracts."""
     compute = REPORTS[args.name]
-    given = {**vars(args), "as_of": args.as_of or datetime.now()}
+    clock = args.as_of or datetime.now()
+    given = vars(args) | {
+        "as_of": clock,
+        "train_before": args.train_before or clock,
+        "forecast_from": args.forecast_from or clock.date(),
+    }
     options = {name: given[name] for name in inspect.signature(compute).parameters if name in given}
     _deliver(compute(spark, args.source, **options), args.output)
 
 
+# Each command's options. Brackets mark one that other commands require.
 COMMANDS = {
+    hourly: """[--source] --locations [--target] --table --dry-run --as-of --own-stock-id
+        --base-url --database --schema""",
     land: "--source --locations --without",
-    refresh: "--source --target --table --dry-run --as-of --own-stock-id",
-    serve: "--target --schema --base-url",
+    refresh: "--source [--target] --table --dry-run --as-of --own-stock-id --base-url --database",
+    serve: "--target --table --schema --base-url",
     sql: "statement --target --base-url --output",
     reconcile: "--source --target --output",
     unused: "--target",
-    report: "name --source --as-of --own-stock-id --base-url --output",
+    report: """name --source --as-of --train-before --forecast-from --own-stock-id --base-url
+        --output""",
 }
 
 
@@ -129,11 +150,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         subparser = commands.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(run=command)
         for flag in flags.split():
-            optional = {"required": False} if (command, flag) == (refresh, "--target") else {}
-            subparser.add_argument(flag, **{**OPTIONS[flag], **optional})
+            name, optional = flag.strip("[]"), {"required": False} if "[" in flag else {}
+            subparser.add_argument(name, **OPTIONS[name] | optional)
     args = parser.parse_args(argv)
     if args.run is refresh and not (args.target or args.dry_run):
         parser.error("refresh needs --target or --dry-run")
+    if args.run is hourly and args.database and not args.target:
+        parser.error("lasting names need a lasting --target")
     return args
 
 
@@ -150,6 +173,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _land(
+    spark: SparkSession, folder: str, locations: Path | None, without: Collection[str]
+) -> Extracts:
+    named = json.loads(locations.read_text()) if locations else None
+    wanted = [name for name in EXTRACT_SCHEMAS if name not in without]
+    return land_extracts(spark, Database.from_environment(SOURCE_DATABASE), folder, named, wanted)
+
+
+def _log_served(row_counts: Mapping[str, int]) -> None:
+    for name, row_count in row_counts.items():
+        log.info("%s: served, %s rows", name, row_count)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

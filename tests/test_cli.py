@@ -1,9 +1,15 @@
 """The commands as a scheduler would run them."""
 
+import uuid
+from datetime import date, datetime
+
 import pytest
 
 from packyard import cli
-from tests.support import line, one_supplier, pack, piece, values
+from packyard.plans.mart import serving
+from packyard.plans.mart.store import ORDER_LINES, PACKS
+from packyard.sources.jdbc import Database, jdbc_source
+from tests.support import line, one_supplier, pack, piece, sample_dir, values
 
 
 @pytest.fixture
@@ -38,6 +44,59 @@ def test_a_report_is_written_for_the_given_clock(spark, run, source, tmp_path):
     assert values(spark.read.parquet(output), "order_line_id", "days_since_due") == [(1, 3)]
 
 
+def test_models_look_ahead_from_the_clock_or_from_their_own_dates(spark, run, tmp_path):
+    def report(name, *options):
+        output = str(tmp_path / uuid.uuid4().hex)
+        assert run("report", name, "--source", sample_dir("sf0.001"), "--output", output, *options) == 0
+        return spark.read.parquet(output)
+
+    for option in ("--as-of", "--forecast-from"):
+        weeks = values(report("consumption_forecast", option, "2025-06-18"), "week_start")
+        assert (weeks[0], weeks[-1]) == ((date(2025, 6, 16),), (date(2025, 9, 1),))
+    assert report("late_delivery_risk", "--train-before", "2000-01-01").count() > 100
+
+
+def test_the_hourly_job_serves_the_chosen_tables_and_keeps_those_that_fail(
+    spark, run, source, extracts, tmp_path, monkeypatch
+):
+    def served(relation, *columns):
+        return values(jdbc_source(spark, database, relation), *columns)
+
+    def hourly(folder, day, *options):
+        return run("hourly", "--source", folder, "--as-of", f"2025-01-0{day}", *options)
+
+    good = extracts(
+        **one_supplier(),
+        contract_delivery=[line(1, due="2025-01-01", meters=10)],
+        product=[pack(1)],
+        product_piece=[piece(1)],
+    )
+    monkeypatch.delenv("PACKYARD_SERVING_URL", raising=False)
+    assert hourly(good, 2, "--dry-run", "--table", "orders") == 0
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=1)
+    monkeypatch.setenv("PACKYARD_SERVING_URL", database.url)
+
+    assert hourly(good, 2, "--target", tmp_path / "mart") == 0
+    indexes = """SELECT tablename, COUNT(*) n FROM sys.sysconglomerates NATURAL JOIN sys.systables
+        WHERE isindex AND tabletype = 'T' AND isconstraint = {} GROUP BY tablename"""
+    assert served(indexes.format("true")) == [(PACKS.upper(), 1), (ORDER_LINES.upper(), 1)]
+    assert served(indexes.format("false")) == [(PACKS.upper(), 7), (ORDER_LINES.upper(), 5)]
+
+    assert hourly(source, 5) == 1
+    assert served(PACKS, "etl_loaded_at") == [(datetime(2025, 1, 2),)]
+    assert served("v_material_journey", "product_id", "order_days_since_due") == [(1, 4)]
+
+    def refusing_orders(rows, database, table, *more):
+        if table == ORDER_LINES:
+            raise OSError("the connection broke")
+        return sink(rows, database, table, *more)
+
+    sink = serving.jdbc_sink
+    monkeypatch.setattr(serving, "jdbc_sink", refusing_orders)
+    assert run("serve", "--target", tmp_path / "mart", "--table", "orders") == 1
+    assert served("v_overdue_orders", "days_since_due") == [(4,)]
+
+
 def test_missing_settings_are_named(run, tmp_path, caplog, monkeypatch):
     monkeypatch.delenv("PACKYARD_SOURCE_URL", raising=False)
     assert run("land", "--source", tmp_path) == 1
