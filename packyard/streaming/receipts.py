@@ -72,4 +72,5 @@ def _match(events: DataFrame) -> DataFrame:
         f"AND booked_at + INTERVAL {HOURS_BEFORE_ARRIVAL} HOURS"
     )
     arrival = F.expr(f"IF({in_time}, truck_at, NULL)")
-    return lookup(events.where(_IS_PACK), trucks, "waybill_id").withColumn("arrived_at", arrival)
+    with_truck = lookup(events.where(_IS_PACK), trucks, "waybill_id")
+    return with_truck.withColumn("arrived_at", arrival).drop("truck_at")

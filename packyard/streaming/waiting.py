@@ -32,7 +32,11 @@ def new_and_advanced(
     arrived = batch.withColumn("earlier_gaps", F.lit(None).cast("int"))
     waiting.create_if_missing(arrived.withColumn("gaps", F.col("earlier_gaps")).schema)
     retried = waiting.read().where("gaps > 0").selectExpr(*batch.columns, "gaps AS earlier_gaps")
+    is_replay = waiting.current().holds_batch(batch_id)
+    candidates = waiting.read() if is_replay else arrived.union(retried)
 
-    with held(arrived.union(retried)) as products, scoped_to(products, src) as scoped:
-        waiting.overwrite(products.join(find_gaps(scoped), "id"), batch_id)
-        yield ChainMap({"product": waiting.read().where("gaps IS DISTINCT FROM earlier_gaps")}, scoped)
+    with held(candidates) as products, scoped_to(products, src) as scoped:
+        if not is_replay:
+            waiting.overwrite(products.join(find_gaps(scoped), "id"), batch_id)
+        changed = waiting.read().where("gaps IS DISTINCT FROM earlier_gaps")
+        yield ChainMap({"product": changed}, scoped)

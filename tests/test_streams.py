@@ -25,27 +25,34 @@ class Feed:
         self.deliveries = 0
 
     def deliver(self, *rows_per_table):
+        self.drop_off(*rows_per_table)
+        self.catch_up()
+
+    def drop_off(self, *rows_per_table):
         self.deliveries += 1
         for table, rows in zip(self.tables, rows_per_table):
             write_rows(table, rows, self.folder / table / f"{self.deliveries}.parquet")
-        self.catch_up()
 
     def catch_up(self):
         streams = [read_arrivals(self.spark, name, self.folder / name, 1) for name in self.tables]
         self.start(*streams, self.target).awaitTermination()
 
     def deliver_and_crash(self, *rows_per_table):
-        """The batch reaches the table but not the checkpoint, so the restart replays it."""
-        publish = StoredTable.publish
+        """The stream dies each time the batch has reached a table, so each restart replays it."""
+        publish, reached = StoredTable.publish, set()
 
         def publish_then_die(table, snapshot):
             publish(table, snapshot)
+            assert table.path not in reached
+            reached.add(table.path)
             raise OSError("lost before the checkpoint")
 
+        self.drop_off(*rows_per_table)
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(StoredTable, "publish", publish_then_die)
-            with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
-                self.deliver(*rows_per_table)
+            while self.target not in reached:
+                with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
+                    self.catch_up()
         self.catch_up()
 
     def stored(self):
