@@ -26,12 +26,12 @@ TIMES = [
     datetime(2025, 5, 16, 12),
     datetime(2025, 6, 1),
 ]
-NOTES = ["", " ", "wet", " wet ", "WET", "\twet\n", "märg ", "a | b", "it's", "🚚", "ｚ"]
+NOTES = ["", " ", "wet", " wet ", "WET", "\twet\n", "märg\u00a0", "a | b", "it's", "🚚", "ｚ"]
 LONG_NOTE = "pikk märkus " * 250
 WORDINGS = [
     *(f"{verb} {number}" for verb in ("Added to work", "LISATUD TÖÖSSE") for number in (1, 2)),
     *(" added to work 002 ", "Added to work 1\n", "Added to work 1234567890", "Added to work ١"),
-    *("Lisatud töösse 3", "Removed from work 1", "eemaldatud tööst 9", "Network down"),
+    *("Lisatud to\u0308o\u0308sse 3", "Removed from work 1", "eemaldatud tööst 9", "Network down"),
     *("Consumed", "ÄRA KASUTATUD", "Consumed twice", "Shipped", ""),
 ]
 CODE_KINDS = ("species", "grade", "treatment", "enum", "article", "user", "payment_condition")
