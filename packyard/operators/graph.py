@@ -55,17 +55,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the least hash within two links of it, and the next pass works on the graph between the
     resulting groups. The graph shrinks by a constant factor per pass, whatever its shape.
     """
-    links = _distinct_links(edges)
     levels = []
-    while not links.isEmpty():
-        groups = materialize(_local_groups(links, seed=len(levels)), "groups")
-        levels.append(groups)
-        for end in ("source", "target"):
-            named = groups.selectExpr(f"node AS {end}", f"component AS {end}_group")
-            links = lookup(links, named, end, how="inner")
-        links = _distinct_links(links.selectExpr("source_group source", "target_group target"))
-
-    labels = levels.pop() if levels else links.toDF("node", "component")
+    with Passes() as passes:
+        links = passes.store(_distinct_links(edges))
+        while not links.isEmpty():
+            groups = materialize(_local_groups(links, seed=len(levels)), "groups")
+            levels.append(groups)
+            for end in ("source", "target"):
+                named = groups.selectExpr(f"node AS {end}", f"component AS {end}_group")
+                links = lookup(links, named, end, how="inner")
+            between_groups = links.selectExpr("source_group AS source", "target_group AS target")
+            links = passes.store(_distinct_links(between_groups))
+
+    labels = levels.pop() if levels else links.toDF("node", "component").limit(0)
     for groups in reversed(levels):
         merged = lookup(groups, labels.toDF("component", "merged_into"), "component")
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
@@ -173,4 +175,4 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     undirected = edges.where("source <> target").selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"
     )
-    return materialize(undirected.distinct(), "links")
+    return undirected.distinct()

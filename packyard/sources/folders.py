@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,7 +95,8 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="packyard-"))
+    local = Folder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
+    context.setCheckpointDir(local.create_temporary("packyard"))
     return context.getCheckpointDir()
 
 
