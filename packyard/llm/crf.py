@@ -29,7 +29,9 @@ class ChainCrf:
         """Each token's probability of tag 1, given the sum of its features' weights."""
         if len(evidence) == 0:
             return np.empty(0)
-        return forward_backward(evidence + self.bias, is_first, self.transitions)[0][:, 1].sum(axis=0)
+        return (
+            forward_backward(evidence + self.bias, is_first, self.transitions)[0][:, 1].sum(axis=0)
+        )
 
 
 def forward_backward(

@@ -44,7 +44,7 @@ _SCHEMAS = {
 
 
 class Snapshot:
-    """A sealed batch: its `documents`, which must never change, and the folder that indexes them."""
+    """A sealed batch: its `documents`, which must never change, and their index folder."""
 
     def __init__(self, documents: DataFrame, path: str):
         spark = documents.sparkSession
@@ -65,11 +65,13 @@ class Snapshot:
             "task", F.expr(f"explode(sequence(shard, {tasks - 1}, {self.shards}))")
         )
         keys = batch.buckets.selectExpr("key", f"key % {tasks} AS task")
-        return keys.groupBy("task").cogroup(filters.groupBy("task")).applyInArrow(_probe, "key long")
+        return (
+            keys.groupBy("task").cogroup(filters.groupBy("task")).applyInArrow(_probe, "key long")
+        )
 
 
 def seal_snapshot(documents: DataFrame, path: str) -> Snapshot:
-    """Index a batch in a new folder. The manifest comes last, so a broken run leaves no snapshot."""
+    """Index a batch in a new folder. The manifest comes last, so a broken run seals nothing."""
     spark = documents.sparkSession
     ship_library(spark)
     digested = _digested(_id_and_text(documents)).select("doc_id", "key", "digest")
@@ -140,7 +142,9 @@ def _compare_bytes(suspects: DataFrame) -> DataFrame:
     return (
         lookup(rows, groups, "key", how="inner")
         .where("content = group_content")
-        .selectExpr("doc_id", "best.doc_id AS keep_id", "group_size", "rank = best AS kept", "digest")
+        .selectExpr(
+            "doc_id", "best.doc_id AS keep_id", "group_size", "rank = best AS kept", "digest"
+        )
     )
 
 

@@ -41,7 +41,9 @@ FURNITURE = sum(set(_PART_OF.values())) - CONTENT
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
-    "script style title template noscript iframe object svg canvas audio video select textarea".split()
+    """
+    script style title template noscript iframe object svg canvas audio video select textarea
+    """.split()
 )
 
 # Any block ends an open paragraph. These tags also end the listed ones.
@@ -162,7 +164,7 @@ class _BlockReader(HTMLParser):
             self._title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """HTML has no marked sections; the base class would raise on those that it does not know."""
+        """HTML has no marked sections; the base class would raise on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
     def finish(self) -> Page:
@@ -175,7 +177,9 @@ class _BlockReader(HTMLParser):
             element.parent.has_headline |= element.has_headline
         for element in self._elements[1:]:
             if not element.has_headline:
-                element.levels_to_headline = element.parent.levels_to_headline + (element.tag in _BIT)
+                element.levels_to_headline = (
+                    element.parent.levels_to_headline + (element.tag in _BIT)
+                )
         return Page(self._title, self._blocks)
 
     def _end_block(self) -> None:
@@ -207,7 +211,9 @@ def _names(attributes: list[tuple[str, str | None]]) -> str:
 @lru_cache(maxsize=4096)
 def _tokens(tag: str, names: str) -> int:
     """Names on the whole page, and those such as `has-sidebar`, do not describe the element."""
-    names = "" if tag in ("html", "body") else re.sub(r"\b(has|with|no|tag|category)-\S+", "", names)
+    names = "" if tag in ("html", "body") else re.sub(
+        r"\b(has|with|no|tag|category)-\S+", "", names
+    )
     tokens = _BIT.get(tag, 0)
     for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", f"{tag} {names}"):
         tokens |= _PART_OF.get(word.lower(), 0)

@@ -122,7 +122,9 @@ def block_vectors(pages: Sequence[Page]) -> list[np.ndarray]:
 def _measures(page: Page) -> list[tuple[float, ...]]:
     """Numbers of about 0 to 1 on each block's size and on its place among the others."""
     total = sum(len(block.text) for block in page.blocks)
-    marks_content = any(block.path & CONTENT and not block.path & FURNITURE for block in page.blocks)
+    marks_content = any(
+        block.path & CONTENT and not block.path & FURNITURE for block in page.blocks
+    )
     has_headline = any(block.element.has_headline for block in page.blocks)
     rows, depth = [], 0
     for block in page.blocks:

@@ -91,24 +91,32 @@ def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
         known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value
+        )
         for key in sorted(value):
             yield from violations(value[key], known.get(key, others), f"{path}.{key}")
 
 
 def _holds(value: object, keyword: str, rule: object) -> bool:
     if keyword == "type":
-        return any(type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule))
+        return any(
+            type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule)
+        )
     if keyword in ("enum", "const"):
         options = rule if keyword == "enum" else [rule]
-        return any(value == one and isinstance(value, bool) == isinstance(one, bool) for one in options)
+        return any(
+            value == one and isinstance(value, bool) == isinstance(one, bool) for one in options
+        )
     if keyword == "pattern":
         return not isinstance(value, str) or re.search(rule, value) is not None
     if keyword == "anyOf":
         return any(not any(violations(value, option)) for option in rule)
     if keyword in _BOUNDS:
         kind, compare = _BOUNDS[keyword]
-        return type(value) not in _TYPES[kind] or compare(value if kind == "number" else len(value), rule)
+        return type(value) not in _TYPES[kind] or compare(
+            value if kind == "number" else len(value), rule
+        )
     return True
 
 

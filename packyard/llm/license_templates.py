@@ -104,6 +104,8 @@ COMMON_TEMPLATES = (
         for name in (f"CC {code}", f"Creative Commons {terms}")
     ),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template("All-Rights-Reserved", "All rights reserved."),
 )

@@ -28,7 +28,9 @@ class BiLstm:
         weights = {
             name: self._random.normal(0, shape[-2] ** -0.5, shape) for name, shape in shapes.items()
         }
-        weights |= {"embed_bias": np.zeros(embedding), "bias": forget_bias, "output_bias": np.zeros(1)}
+        weights |= {
+            "embed_bias": np.zeros(embedding), "bias": forget_bias, "output_bias": np.zeros(1)
+        }
         self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
 
     def predict(self, sequences: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -55,7 +57,9 @@ class BiLstm:
         moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in self.weights.items()}
         for step, chosen in enumerate(schedule, start=1):
             batch = batches[chosen]
-            _, slopes = self.loss_and_slopes([sequences[n] for n in batch], [labels[n] for n in batch])
+            _, slopes = self.loss_and_slopes(
+                [sequences[n] for n in batch], [labels[n] for n in batch]
+            )
             pace = rate * (1 - (step - 1) / len(schedule))
             for name, (mean, square) in moments.items():
                 mean += 0.1 * (slopes[name] - mean)

@@ -53,7 +53,9 @@ class _Layout(random.Random):
             misleading = self.choice(["form", 'div class="sidebar-left"', 'div class="nav-fixed"'])
             body = _wrapped(misleading, body) if self._chance(0.25) else self._neutral(body)
         if self._in_tables:
-            body = re.sub("</tr></table><table><tr>", lambda _: self.choice(["", "</tr><tr>"]), body)
+            body = re.sub(
+                "</tr></table><table><tr>", lambda _: self.choice(["", "</tr><tr>"]), body
+            )
         title = self.choice([headline, f"{headline} | {self._text(1, 2)}", self._text(1, 6), ""])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
@@ -85,7 +87,9 @@ class _Layout(random.Random):
         def marked(tag: str, most: int, times: int = 1) -> str:
             return "".join(_wrapped(tag, _MARK + self._text(1, most)) for _ in range(times))
 
-        match self.choices(["text", "heading", "list", "quote", "table", "other"], [40, 4, 2, 1, 1, 1]):
+        match self.choices(
+            ["text", "heading", "list", "quote", "table", "other"], [40, 4, 2, 1, 1, 1]
+        ):
             case ["heading"]:
                 return marked(self.choice(["h2", "h3", "h4"]), 8) + marked(paragraph_tag, 90)
             case ["list"]:
@@ -97,7 +101,9 @@ class _Layout(random.Random):
                 return _wrapped("table", _wrapped(self.choice(["tbody", "span"]), "".join(rows)))
             case ["other"]:
                 terms = _wrapped("dl", marked("dt", 3) + marked("dd", 20))
-                return self.choice([marked("pre", 40), _wrapped("figure", marked("figcaption", 15)), terms])
+                return self.choice(
+                    [marked("pre", 40), _wrapped("figure", marked("figcaption", 15)), terms]
+                )
         link = f" {self._link(1, 4)} {self._text(3, 20)}" * self._chance(0.2)
         return _wrapped(paragraph_tag, _MARK + self._text(1, self.choice([6, 40, 120, 250])) + link)
 
@@ -128,7 +134,9 @@ class _Layout(random.Random):
                 return self._text(2, 8) if self._named and self._chance(0.2) else self._links(3)
             case "header":
                 name = self.choice([self._link(1, 3), self._text(1, 3)])
-                return _wrapped(self.choice(["h1", "div", "div"]), name) + self._links(2) * self._chance(0.4)
+                return _wrapped(
+                    self.choice(["h1", "div", "div"]), name
+                ) + self._links(2) * self._chance(0.4)
             case "sidebar":
                 return heading + self.choice([self._links(9), self._links(9) + blurb, blurb])
             case "footer":

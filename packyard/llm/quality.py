@@ -34,7 +34,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The `projection` from terms to the latent space, and the `vectors` that vote their `labels`."""
+    """The `projection` from terms to the latent space, and `vectors` that vote their `labels`."""
 
     projection: np.ndarray
     vectors: np.ndarray
@@ -50,7 +50,7 @@ class QualityModel:
         return np.concatenate([self.vote(block) for block in blocks]) * terms.any(axis=1)
 
     def vote(self, latent: np.ndarray) -> np.ndarray:
-        """The vote on some unit vectors. All that tie for the last place among the nearest count."""
+        """The vote on some unit vectors. All that tie for last place among the nearest count."""
         scores = np.full(len(latent), (self.labels.sum() + 1) / (len(self.labels) + 2))
         if len(self.labels) == 0:
             return scores
@@ -75,7 +75,7 @@ def fit_quality_model(
     """Fit the latent space on at most `sample_size` documents that have a `label`, 1 for good.
 
     A neighbour's weight is its cosine to the power `sharpness`. Copies vote once, with their mean
-    label. Null and contradicting labels are left out; without any, every text with words scores 0.5.
+    label. Null and contradicting labels are left out; without any, texts with words score 0.5.
     """
 
     def as_bytes(texts: Texts) -> Columns:
@@ -94,13 +94,15 @@ def fit_quality_model(
     strengths, axes = np.linalg.eigh(sum(block.T @ block for block in weighted))
     projection = rarity[:, None] * axes[:, strengths > 1e-9][:, -dimensions:]
     vectors = np.concatenate([_unit_rows(block @ projection) for block in blocks])
-    return QualityModel(projection, vectors, np.array([row[1] for row in rows]), neighbours, sharpness)
+    return QualityModel(
+        projection, vectors, np.array([row[1] for row in rows]), neighbours, sharpness
+    )
 
 
 def score_quality(
     documents: DataFrame, model: QualityModel, threshold: float, with_document: bool = False
 ) -> DataFrame:
-    """`doc_id`, a `score` from 0 to 1 for each whole `text`, and `predicted`: 1 from `threshold` up.
+    """`doc_id`, a `score` from 0 to 1 per whole `text`, and `predicted`: 1 from `threshold` up.
 
     A null, empty or blank text scores 0, and one that resembles no labelled text scores the share
     of good labels. Every row is scored, also a repeated one or one without an id. Other columns are

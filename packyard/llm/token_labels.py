@@ -112,7 +112,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             cues, numbers = np.unique(tokens.cues, return_inverse=True)
             pairs = np.sort(numbers[tokens.which] * len(texts) + tokens.words.owners[:, None], None)
             number, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-            toxic = np.bincount(number[batch["label"][chosen].to_numpy()[text] == 1], None, len(cues))
+            toxic = np.bincount(
+                number[batch["label"][chosen].to_numpy()[text] == 1], None, len(cues)
+            )
             real = cues != 0
             yield cues[real], np.bincount(number, None, len(cues))[real], toxic[real]
 
@@ -131,7 +133,7 @@ def _related_cues(sample: DataFrame, blamed: np.ndarray) -> np.ndarray:
 
 
 def _cut_passages(cues: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A passage around each word with a related cue, and around the middle of each clean document."""
+    """A passage around each word with a related cue, and from the middle of each clean text."""
     blamed, related = cues.value
     for batch in batches:
         for chosen, texts in text_slices(batch["text"]):

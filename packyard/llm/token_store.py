@@ -116,7 +116,9 @@ class TokenStore:
         by_shard = entries.repartitionById(len(starts), "shard").sortWithinPartitions("offset")
         read = partial(_read_shard, self._uri, share(self._spark, (self._format, starts)), packed)
         ids_type = "binary" if packed else "array<int>"
-        return map_batches(by_shard, read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
+        return map_batches(
+            by_shard, read, f"doc_id long, start long, n_tokens long, ids {ids_type}"
+        )
 
 
 def write_token_store(

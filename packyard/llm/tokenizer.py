@@ -70,7 +70,9 @@ class TextTokenizer:
             and definition["normalizer"] is None
             and all(token["special"] for token in definition["added_tokens"])
             and model.get("type") == "BPE"
-            and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+            and not any(
+                map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"])
+            )
             and sum(len(token) == 1 for token in model["vocab"]) >= 256
         )
         return ChunkEncoder(self._encode_chunks) if plain else None

@@ -100,7 +100,9 @@ def format_conversations(
     sizes = _conformed(messages).groupBy("conv_id").agg(F.expr("sum(1 + size(tool_calls)) events"))
     long = materialize(sizes.where(F.col("events") > events_per_part).select("conv_id"), "long")
 
-    numbered = number_rows(join_groups(events, long, ["conv_id"], "left_semi"), ["conv_id"], ["place"], "nth")
+    numbered = number_rows(
+        join_groups(events, long, ["conv_id"], "left_semi"), ["conv_id"], ["place"], "nth"
+    )
     parts = numbered.selectExpr(*events.columns, f"(nth - 1) DIV {events_per_part} AS part").union(
         join_groups(events, long, ["conv_id"], "left_anti").selectExpr("*", "0L")
     )
@@ -108,7 +110,8 @@ def format_conversations(
         F.sort_array(F.collect_list(F.struct(*events.columns[1:]))).alias("events"),
         F.expr("sum(200 + coalesce(octet_length(coalesce(text, arguments)), 0)) AS bytes"),
     )
-    schema = "conv_id long, part long, n_messages long, n_calls long, problems array<string>, json string"
+    schema = """conv_id long, part long, n_messages long, n_calls long, problems array<string>,
+        json string"""
     return map_batches(gathered, _serialise, schema).withColumn("valid", F.size("problems") == 0)
 
 
@@ -143,7 +146,9 @@ def _conformed(messages: DataFrame) -> DataFrame:
             "coalesce(array_compact(tool_calls), array()) AS tool_calls",
             "string(tool_call_id) AS tool_call_id",
         )
-        .withColumn("message", F.expr("struct(turn, role, xxhash64(text, tool_calls, tool_call_id) AS tie)"))
+        .withColumn(
+            "message", F.expr("struct(turn, role, xxhash64(text, tool_calls, tool_call_id) AS tie)")
+        )
     )
 
 
@@ -220,7 +225,9 @@ def _plan_message(calls: list[dict], tools: Mapping[str, Schema]) -> Iterator[tu
     """Check and order one message's calls. What they need from elsewhere is left to the join."""
     checked = [_check_call(call["name"], call["arguments"], tools) for call in calls]
     numbers = {call["id"]: number for number, call in reversed(list(enumerate(calls)))}
-    waves = dependency_waves([{numbers[n] for n in needs & numbers.keys()} for _, needs, _ in checked])
+    waves = dependency_waves(
+        [{numbers[n] for n in needs & numbers.keys()} for _, needs, _ in checked]
+    )
     for number, (call, wave, (arguments, needs, problems)) in enumerate(zip(calls, waves, checked)):
         if wave is None:
             wave, problems = len(calls), [*problems, "dependency_cycle"]
@@ -249,7 +256,9 @@ def _check_call(
         return {key: without_references(inner) for key, inner in value.items()}
 
     broken = violations(without_references(arguments), tools.get(name, True))
-    return canonical_json(arguments), needs, problems + [f"invalid_arguments {rule}" for rule in broken]
+    return canonical_json(arguments), needs, problems + [
+        f"invalid_arguments {rule}" for rule in broken
+    ]
 
 
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -29,8 +29,8 @@ OWN_PENALTY, NEIGHBOUR_PENALTY = 0.01, 1.0
 # Only words from this probability up are summed, so that length alone never makes a text toxic.
 NOTICEABLE = 0.05
 
-# Weights of 1, log(1 + toxic words) and log(1 + words) in the log odds of a document. Until they are
-# calibrated, one word that is surely toxic gives a score of 0.82.
+# Weights of 1, log(1 + toxic words) and log(1 + words) in the log odds of a document. Until they
+# are calibrated, one word that is surely toxic gives a score of 0.82.
 PRIOR_SCORE_WEIGHTS = (-4.0, 8.0, 0.0)
 _CALIBRATION_PENALTY = 0.1
 _CALIBRATION_STEPS = 100
@@ -105,7 +105,9 @@ def fit_span_tagger(passages: DataFrame, sample_size: int = 6_000) -> SpanTagger
     A passage has a `text` and `spans`, an array of `start` and `end` character offsets; the words
     that start inside a span are toxic. Without any toxic word the model finds nothing toxic.
     """
-    sample = hash_sample(passages.select("text", "spans").dropna(subset="text"), "text", sample_size)
+    sample = hash_sample(
+        passages.select("text", "spans").dropna(subset="text"), "text", sample_size
+    )
     rows = sorted(sample.collect(), key=repr)
     texts = Texts.of([row.text for row in rows])
     tokens = Tokens(texts)
@@ -123,7 +125,9 @@ def fit_span_tagger(passages: DataFrame, sample_size: int = 6_000) -> SpanTagger
     seen = [tokens.cues[tokens.which[tags > 0]].ravel(), tokens.cues[tokens.which[near_toxic], 0]]
     vocabulary = np.setdiff1d(np.concatenate(seen), [0])
     own, left, right = tokens.features(vocabulary)
-    penalties = np.repeat([OWN_PENALTY, NEIGHBOUR_PENALTY], [1 + len(vocabulary), 2 * len(vocabulary)])
+    penalties = np.repeat(
+        [OWN_PENALTY, NEIGHBOUR_PENALTY], [1 + len(vocabulary), 2 * len(vocabulary)]
+    )
     features = np.column_stack([own[tokens.which], left, right])
     return SpanTagger(vocabulary, fit_crf(features, tags, tokens.is_first, penalties))
 
@@ -138,7 +142,9 @@ def calibrate(tagger: SpanTagger, sample: DataFrame) -> SpanTagger:
     summaries = _summaries(words, expected)
 
     def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, penalty = summaries @ (PRIOR_SCORE_WEIGHTS + change), _CALIBRATION_PENALTY * change
+        log_odds, penalty = (
+            summaries @ (PRIOR_SCORE_WEIGHTS + change), _CALIBRATION_PENALTY * change
+        )
         loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + penalty @ change / 2
         return loss, (_logistic(log_odds) - labels) @ summaries + penalty
 

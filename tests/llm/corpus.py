@@ -43,7 +43,7 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | Non
 
 
 def awkward_rows(more: Sequence[str] = ()) -> list[tuple[int | None, str | None]]:
-    """The awkward texts and `more` under scattered ids, then a repeated row and one without an id."""
+    """The awkward texts and `more` under scattered ids, a repeated row and one without an id."""
     texts = [*AWKWARD_TEXTS, *more]
     ids = random.Random(1).sample(range(-(2**40), 2**40), len(texts))
     return [*zip(ids, texts), (ids[5], texts[5]), (None, "a row without an id")]

@@ -26,7 +26,9 @@ def both_encoders(name: str = "byte_bpe_50k") -> tuple[ByteBpe, tiktoken.Encodin
     path = TOKENIZERS / f"{name}.tiktoken"
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return ByteBpe.from_rank_file(path), library
 
 
@@ -68,7 +70,9 @@ def test_awkward_rows_encode_and_decode_whole(spark):
     vocabulary, library = both_encoders()
     rows = awkward_rows([prose(1, 300_000)])
     encoded = encode_documents(documents_of(spark, rows), vocabulary)
-    expected = [(key, len(ids), ids) for key, text in rows for ids in [library.encode_ordinary(text or "")]]
+    expected = [
+        (key, len(ids), ids) for key, text in rows for ids in [library.encode_ordinary(text or "")]
+    ]
     assert ordered(encoded.collect()) == ordered(expected)
     decoded = decode_documents(encoded, vocabulary)
     assert ordered(decoded.collect()) == ordered((key, (text or "").encode()) for key, text in rows)

@@ -42,7 +42,9 @@ def brute_force(rows, items, size):
 @pytest.mark.parametrize("symbols", [2, 6, 300])
 def test_search_finds_every_occurrence(length, symbols):
     text = np.random.default_rng(length).integers(0, symbols, 3000)
-    patterns = np.unique([text[n : n + length] for n in [*range(0, 2900, 127), 3000 - length]], axis=0)
+    patterns = np.unique(
+        [text[n : n + length] for n in [*range(0, 2900, 127), 3000 - length]], axis=0
+    )
     number = {tuple(pattern): n for n, pattern in enumerate(patterns)}
     windows = ((n, tuple(text[n : n + length])) for n in range(3000))
     expected = [(start, number[window]) for start, window in windows if window in number]
@@ -62,7 +64,9 @@ def test_hits_equal_brute_force_in_one_block_or_several(spark, block_bytes):
         return f"{prose(seed, 20)} {cut[0].upper()} {cut[1]} -- {prose(-seed, 3)} {cut[2]}"
 
     rows = awkward_rows([*map(planted, range(100, 160)), f"{prose(99, 250_000)} {texts[7]}"])
-    found = find_contamination(documents_of(spark, rows), benchmark_of(spark, items), 10, block_bytes)
+    found = find_contamination(
+        documents_of(spark, rows), benchmark_of(spark, items), 10, block_bytes
+    )
     assert ordered(found.drop("spans").collect()) == ordered(brute_force(rows, items, 10))
 
 

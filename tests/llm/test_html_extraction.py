@@ -80,7 +80,11 @@ def test_blocks_of_a_page(markup, blocks):
 
 
 @settings(database=None, max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!&#;[-= \"'x9", "<![", "<p>", "</p>", "<a>", "</a>", "<li>", "<svg>"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/!&#;[-= \"'x9", "<![", "<p>", "</p>", "<a>", "</a>", "<li>", "<svg>"])
+    )
+)
 def test_no_markup_is_too_broken(pieces):
     page = parse_page("".join(pieces))
     (vectors,) = block_vectors([page])
@@ -90,7 +94,9 @@ def test_no_markup_is_too_broken(pieces):
 def test_the_gradient_equals_finite_differences():
     draw, model = np.random.default_rng(0), BiLstm(4, embedding=3, hidden=2)
     model.weights = {name: value.astype(np.float64) for name, value in model.weights.items()}
-    batch = [draw.normal(size=(n, 4)) for n in (1, 5, 3)], [draw.integers(0, 2, n) for n in (1, 5, 3)]
+    batch = (
+        [draw.normal(size=(n, 4)) for n in (1, 5, 3)], [draw.integers(0, 2, n) for n in (1, 5, 3)]
+    )
     loss, slopes = model.loss_and_slopes(*batch)
     for name, weights in model.weights.items():
         for place in np.ndindex(weights.shape):

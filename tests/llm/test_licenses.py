@@ -61,7 +61,9 @@ def test_each_wording_is_told_from_its_relatives(template):
 
 
 def test_an_edited_text_in_a_comment_is_covered_in_part():
-    edited = MIT_TEXT.replace("free of charge", "for free").replace("AUTHORS", "GOOD PEOPLE OF ACME")
+    edited = MIT_TEXT.replace("free of charge", "for free").replace(
+        "AUTHORS", "GOOD PEOPLE OF ACME"
+    )
     ((name, coverage, span),) = matches_in("é\n * " + edited.replace("\n", "\n * ").lower())
     assert (name, coverage) == ("MIT", 0.98)
     assert span.startswith("permission is") and span.endswith("in the software")
@@ -69,7 +71,12 @@ def test_an_edited_text_in_a_comment_is_covered_in_part():
 
 @pytest.mark.parametrize(
     "text",
-    ["Released under the XYZ License.", "License MIT the under released", MIT_TEXT[:500], "All rights"],
+    [
+        "Released under the XYZ License.",
+        "License MIT the under released",
+        MIT_TEXT[:500],
+        "All rights",
+    ],
 )
 def test_other_names_other_orders_and_fragments_do_not_match(text):
     assert matches_in(text) == []

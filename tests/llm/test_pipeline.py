@@ -21,7 +21,9 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
         lambda _: {row.doc_id for row in scores if row.predicted},
         lambda rows: {row[0] for row in test_exact_dedup.brute_force(rows) if row[3]},
         lambda rows: {row[0] for row in test_simhash.brute_force(rows) if row[4]},
-        lambda rows: {row[0] for row in test_decontamination.brute_force(rows, items, 10) if not row[3]},
+        lambda rows: {
+            row[0] for row in test_decontamination.brute_force(rows, items, 10) if not row[3]
+        },
     ):
         kept = kept_ids(rows)
         assert 0.75 * len(rows) < len(kept) < len(rows)
@@ -48,7 +50,9 @@ def test_a_filter_returns_awkward_rows_unchanged(spark, stage, staying):
     documents = documents_of(spark, [*texts.items(), (4, texts[4])])
     kept = STAGES[stage](spark, documents, SOURCE)
     expected = documents_of(spark, [(doc_id, texts[doc_id]) for doc_id in staying])
-    assert kept.dtypes == documents.dtypes and ordered(kept.collect()) == ordered(expected.collect())
+    assert kept.dtypes == documents.dtypes and ordered(kept.collect()) == ordered(
+        expected.collect()
+    )
 
 
 @pytest.mark.parametrize("stage", STAGES)

@@ -90,13 +90,17 @@ def test_links_connect_exactly_the_close_fingerprints_also_in_crowded_buckets(sp
     values = signed(set().union(range(200), cloud(300, 12, 3), cloud(200, 30, 4), *small))
     assert max(Counter(golay.fuzzy_keys(values, distance)[1]).values()) > PAIRWISE_BUCKET
     frame = spark.createDataFrame([(value,) for value in values.tolist()], "fingerprint long")
-    links, close = ordered(fingerprint_links(frame, distance).collect()), close_pairs(values, distance)
+    links, close = (
+        ordered(fingerprint_links(frame, distance).collect()), close_pairs(values, distance)
+    )
     assert set(links) <= set(close)
     assert classes(values.tolist(), links) == classes(values.tolist(), close)
 
 
 @pytest.mark.parametrize("size, distance", [(3, 2), (5, 0)])
-def test_groups_equal_brute_force_on_awkward_rows_without_broadcasts(spark, configure, size, distance):
+def test_groups_equal_brute_force_on_awkward_rows_without_broadcasts(
+    spark, configure, size, distance
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long = prose(0, 200_000)
     edited = [f"{prose(seed % 5, 600)} {prose(seed, seed % 4)}" for seed in range(5, 125)]
@@ -112,5 +116,7 @@ def test_no_documents_give_no_rows(spark):
 def test_query_matches_brute_force(spark):
     source = sample_dir("sf0.01")
     rows = queries.read_table(spark, source, "documents").select("doc_id", "text").collect()
-    expected = [(key, f"{value % 2**64:016x}", least) for key, value, least, *_ in brute_force(rows)]
+    expected = [
+        (key, f"{value % 2**64:016x}", least) for key, value, least, *_ in brute_force(rows)
+    ]
     assert ordered(queries.simhash_components(spark, source).collect()) == ordered(expected)

@@ -37,7 +37,13 @@ CONVERSATIONS = {
     1: [
         answered(0, "b", "Tartu"),
         said(1, 'Where is "é"?\x1f'),
-        called(2, ("a", "find", '{"z": 1.0, "city": {"$result": "b"}}'), ping("b"), ping("c"), text="Hm"),
+        called(
+            2,
+            ("a", "find", '{"z": 1.0, "city": {"$result": "b"}}'),
+            ping("b"),
+            ping("c"),
+            text="Hm",
+        ),
         answered(3, "a", "south"),
         said(4, "There.", "assistant"),
         answered(5, "c"),
@@ -58,8 +64,11 @@ CONVERSATIONS = {
 
 def log_of(spark, conversations):
     rows = [(conv_id, *row) for conv_id, own in conversations.items() for row in own]
-    schema = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
-    extras = {name: F.lit(0) for name in ("place", "message", "call_id", "part", "problems", "json")}
+    schema = f"""conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS},
+        tool_call_id string"""
+    extras = {
+        name: F.lit(0) for name in ("place", "message", "call_id", "part", "problems", "json")
+    }
     return spark.createDataFrame(rows, schema).coalesce(2).withColumns(extras)
 
 
@@ -109,7 +118,11 @@ def test_nulls_ties_repeats_and_long_texts_are_all_kept(formatted):
 
 def test_a_huge_conversation_is_cut_into_ordered_parts(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    huge = [row for n in range(1000) for row in (called(n, ping(f"c{n}")), answered(-n, f"c{n}", f"{n}"))]
+    huge = [
+        row
+        for n in range(1000)
+        for row in (called(n, ping(f"c{n}")), answered(-n, f"c{n}", f"{n}"))
+    ]
     parts = format_conversations(log_of(spark, {1: huge, 2: [said(1, "hi")]}), TOOLS, 300)
     rows = parts.where("conv_id = 1 AND valid").orderBy("part").collect()
     assert [(row.part, row.n_calls) for row in rows] == [(part, 100) for part in range(10)]
@@ -141,7 +154,15 @@ def test_equal_values_have_one_canonical_form():
 
 @pytest.mark.parametrize(
     "text",
-    ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', '{"\\ud800":1}', "[" * 200 + "]" * 200, "[" * 99_999],
+    [
+        '{"a":1,"a":2}',
+        "NaN",
+        "1e999",
+        '"\\ud800"',
+        '{"\\ud800":1}',
+        "[" * 200 + "]" * 200,
+        "[" * 99_999,
+    ],
     ids=lambda text: text[:14],
 )
 def test_json_without_a_canonical_form_is_refused(text):
@@ -157,7 +178,11 @@ def test_json_without_a_canonical_form_is_refused(text):
         (3, {"exclusiveMinimum": 3, "maximum": 3}, ["$: exclusiveMinimum"]),
         ("ab", {"pattern": "^b", "maxLength": 1}, ["$: pattern", "$: maxLength"]),
         ([1, "x"], {"items": {"type": "number"}, "minItems": 3}, ["$: minItems", "$[1]: type"]),
-        ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$.a: required", "$.b: not allowed"]),
+        (
+            {"b": 1},
+            {"required": ["a"], "additionalProperties": False},
+            ["$.a: required", "$.b: not allowed"],
+        ),
         (1.5, {"anyOf": [{"type": "integer"}, {"minimum": 2}]}, ["$: anyOf"]),
     ],
 )

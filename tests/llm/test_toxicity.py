@@ -49,7 +49,9 @@ def test_forward_backward_equals_enumeration(lengths):
         marginals.extend(weights @ taggings / weights.sum())
         log_sum += np.log(weights.sum())
 
-    log_odds, is_first = np.concatenate(sequences), np.concatenate([np.arange(n) == 0 for n in lengths])
+    log_odds, is_first = np.concatenate(sequences), np.concatenate(
+        [np.arange(n) == 0 for n in lengths]
+    )
     crf = ChainCrf(np.empty(0), 0, transitions)
     assert crf.marginals(log_odds, is_first) == pytest.approx(marginals)
     assert forward_backward(log_odds, is_first, transitions)[1] == pytest.approx(log_sum)
@@ -82,7 +84,9 @@ def test_length_neither_hides_an_insult_nor_makes_one(tagger):
 def test_awkward_rows_are_all_clean(spark, tagger):
     rows = awkward_rows()
     scored = score_toxicity(documents_of(spark, rows), tagger, 0.7).collect()
-    assert ordered((row.doc_id, row.predicted) for row in scored) == ordered((n, 0) for n, _ in rows)
+    assert ordered(
+        (row.doc_id, row.predicted) for row in scored
+    ) == ordered((n, 0) for n, _ in rows)
     assert tagger.tag(Texts.of([None, "", "?"]))[0].tolist() == [0, 0, 0]
     assert score_toxicity(documents_of(spark, []), tagger, 0.7).collect() == []
 
