@@ -24,7 +24,7 @@ from packyard.sources.folders import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. Texts without words go; repeated rows fare alike."""
+    """Keep what the classifier accepts. Texts without words go; repeated rows fare alike."""
     model = queries.production_quality_model(spark, sf_dir)
     scored = score_quality(docs, model, queries.QUALITY_THRESHOLD, with_document=True)
     return scored.where("predicted = 1").select("document.*")
@@ -41,7 +41,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the smallest id.
 
-    Texts without words form one group, a null id loses to any other, and of a repeated row one stays.
+    Texts without words form one group, a null id always loses, and of a repeated row one stays.
     """
     groups = near_duplicate_groups(
         docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE
@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
