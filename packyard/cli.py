@@ -53,8 +53,12 @@ OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, by default now"},
     "--own-stock-id": {"type": int, "default": OWN_WAREHOUSE, "help": "the own warehouse"},
     "--base-url": {"default": STOCK_SEARCH_URL, "help": "start of the stock search link"},
-    "--train-before": {"type": datetime.fromisoformat, "help": "models learn up to here (the clock)"},
-    "--forecast-from": {"type": date.fromisoformat, "help": "a forecast's first week (the clock's)"},
+    "--train-before": {
+        "type": datetime.fromisoformat, "help": "models learn up to here (the clock)"
+    },
+    "--forecast-from": {
+        "type": date.fromisoformat, "help": "a forecast's first week (the clock's)"
+    },
     "--database": {"help": "catalog database in which to give the mart lasting names"},
     "--schema": {"help": "database schema to load into"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},

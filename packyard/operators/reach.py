@@ -51,7 +51,9 @@ class Reach:
     def per_node(self, *amounts: str) -> DataFrame:
         """Per `node` and `distance`, the sums of those mark columns over the marks arriving."""
         sums = [F.expr(f"sum(sign * {name}) AS {name}") for name in amounts]
-        inherited = self._members.join(self._shared.groupBy("list_id", "distance").agg(*sums), "list_id")
+        inherited = self._members.join(
+            self._shared.groupBy("list_id", "distance").agg(*sums), "list_id"
+        )
         rows = self._own.select("node", "distance", "sign", *amounts).union(
             inherited.selectExpr("node", "distance", "1", *amounts)
         )
@@ -85,7 +87,9 @@ class Reach:
         `legs` lead from a hub to a node without passing another hub.
         """
         between_hubs = lookup(legs, hubs.toDF("target"), "target", how="left_semi")
-        at_hubs = spread_marks(lookup(local, hubs.toDF("node"), "node", how="left_semi"), between_hubs)
+        at_hubs = spread_marks(
+            lookup(local, hubs.toDF("node"), "node", how="left_semi"), between_hubs
+        )
 
         positions = lookup(legs, hubs.toDF("target"), "target", how="left_anti").union(
             hubs.selectExpr("hub", "hub", "0L")

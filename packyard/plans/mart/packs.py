@@ -181,7 +181,7 @@ def join_pack_lengths(packs: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def pack_measurements(lengths: DataFrame, *traits: str) -> DataFrame:
-    """Each pack's `piece_rows`, `measured_m3`, `shortest_mm` and `longest_mm`, beside its `traits`."""
+    """Each pack's `piece_rows`, `measured_m3`, `shortest_mm` and `longest_mm`, and its `traits`."""
     return lengths.groupBy("product_id", *traits).agg(
         F.count("*").alias("piece_rows"),
         F.sum("actual_volume_m3").alias("measured_m3"),

@@ -79,7 +79,9 @@ def late_risk(history: DataFrame) -> DataFrame:
     )
 
 
-def delay_estimate(history: DataFrame, credible_deviations: float = CREDIBLE_DEVIATIONS) -> DataFrame:
+def delay_estimate(
+    history: DataFrame, credible_deviations: float = CREDIBLE_DEVIATIONS
+) -> DataFrame:
     """For each line that is not past, its `actual_delay_days` and `predicted_delay_days`.
 
     Every past line trains, with its delay clipped to `credible_deviations` from the mean.

@@ -60,7 +60,9 @@ def material_cost_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_contract_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sales contract's shipped revenue against the cost of its material, resold or made."""
     src = ParquetExtracts(spark, source_dir)
-    prices = src["contract_delivery"].selectExpr("id contract_delivery_id", "price_m3 sales_price_m3")
+    prices = src["contract_delivery"].selectExpr(
+        "id contract_delivery_id", "price_m3 sales_price_m3"
+    )
     costed = packs.join_line_terms(_packs_with_jobs(src), src)
     return as_report(costing.contract_profitability(costed, prices, src["trade_contract"]))
 

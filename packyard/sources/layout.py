@@ -54,7 +54,9 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, stored: bool = False) -> None:
         """Write rows to a path that must not exist yet."""
-        arranged = clustered_layout(self.with_month(rows), self.folder_columns, self.sort_by, stored)
+        arranged = clustered_layout(
+            self.with_month(rows), self.folder_columns, self.sort_by, stored
+        )
         arranged.write.partitionBy(*self.folder_columns).parquet(path)
 
     def between(self, start: datetime, end: datetime) -> Column:

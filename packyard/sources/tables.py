@@ -160,7 +160,9 @@ class StoredTable:
         """Fold the changes into a new full load, which is quicker to read."""
         current, folder = self._published(), uuid.uuid4().hex
         current.layout.write(self.read(current), self.data_path(folder), stored=True)
-        self.publish(replace(current, version=current.version + 1, load=folder, changes=(), keys=()))
+        self.publish(
+            replace(current, version=current.version + 1, load=folder, changes=(), keys=())
+        )
 
     def data_path(self, folder: str) -> str:
         """Where a snapshot's load or one of its changes lies."""
@@ -194,7 +196,9 @@ class StoredTable:
         change = current.layout.with_month(select_declared(rows, current.schema))
         change = change.withColumn("_added_in", stamp)
         if replaced is not None:
-            keys = select_declared(replaced, T.StructType([current.schema[n] for n in replaced.columns]))
+            keys = select_declared(
+                replaced, T.StructType([current.schema[n] for n in replaced.columns])
+            )
             change = change.unionByName(keys.withColumn("_replaced_in", stamp), True)
         change.hint("rebalance").write.parquet(self.data_path(folder))
         self.publish(

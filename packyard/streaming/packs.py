@@ -1,8 +1,8 @@
 """Streams over packs as they are booked.
 
 `open_extracts` is called for every batch, so that new packs find the lines, waybills and pieces
-that have been landed since the stream started. A pack that finds some of them missing is tried again
-with every later batch.
+that have been landed since the stream started. A pack that finds some of them missing is tried
+again with every later batch.
 """
 
 from collections.abc import Callable
@@ -82,7 +82,9 @@ def track_supplier_punctuality(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with new_and_advanced(batch, batch_id, open_extracts(), target, _missing_rating) as src:
-            singles = rated_deliveries(packs.purchased_packs(src).where("gaps = 0"), src).selectExpr(
+            singles = rated_deliveries(
+                packs.purchased_packs(src).where("gaps = 0"), src
+            ).selectExpr(
                 "supplier_id",
                 "1 AS packs",
                 "is_on_time AS on_time_packs",
@@ -110,7 +112,9 @@ def _missing_parts(src: Extracts) -> DataFrame:
 
 def _missing_rating(src: Extracts) -> DataFrame:
     """Only a pack that names both an order and a waybill can ever be rated."""
-    rateable = packs.purchased_packs(src).dropna(subset=["purchase_contract_row_id", "purchase_waybill_id"])
+    rateable = packs.purchased_packs(src).dropna(
+        subset=["purchase_contract_row_id", "purchase_waybill_id"]
+    )
     return packs.join_delivery(rateable, src).selectExpr(
         "product_id AS id", "int(supplier_id IS NULL OR days_late IS NULL) AS gaps"
     )

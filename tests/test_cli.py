@@ -47,7 +47,9 @@ def test_a_report_is_written_for_the_given_clock(spark, run, source, tmp_path):
 def test_models_look_ahead_from_the_clock_or_from_their_own_dates(spark, run, tmp_path):
     def report(name, *options):
         output = str(tmp_path / uuid.uuid4().hex)
-        assert run("report", name, "--source", sample_dir("sf0.001"), "--output", output, *options) == 0
+        assert run(
+            "report", name, "--source", sample_dir("sf0.001"), "--output", output, *options
+        ) == 0
         return spark.read.parquet(output)
 
     for option in ("--as-of", "--forecast-from"):

@@ -180,7 +180,9 @@ SHUFFLED = [0, *random.Random(5).sample(range(1, 2000), 1999)]
 def test_one_pack_is_traced_through_many_jobs_in_few_small_passes(spark, written, edges):
     origins = traced(spark, written, spark.range(1), spark.createDataFrame(edges, EDGES))
     steps = distances_from([0], edges)
-    assert values(origins) == sorted({(job, 1, 1, steps[job] + 1, steps[job] + 1) for job, _ in edges})
+    assert values(origins) == sorted(
+        {(job, 1, 1, steps[job] + 1, steps[job] + 1) for job, _ in edges}
+    )
     assert passes(written, "reached") <= 16
 
 

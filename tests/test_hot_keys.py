@@ -78,7 +78,9 @@ def test_a_layout_cuts_a_hot_key_into_several_files(skewed, folders, stored):
 def test_a_layout_computes_its_rows_once(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda value: calls.add(1) or value % 3, "long")
-    Layout(["key"], sort_by=["id"]).write(spark.range(90).withColumn("key", counted("id")), f"{tmp_path}/t")
+    Layout(["key"], sort_by=["id"]).write(
+        spark.range(90).withColumn("key", counted("id")), f"{tmp_path}/t"
+    )
     assert calls.value == 90
 
 

@@ -86,7 +86,9 @@ def test_status_and_month_pick_folders_in_sql_and_supplier_reaches_the_scan(
 ):
     sample_mart.publish_views()
     wanted = "arrival_month = '2025-05-01' AND material_status = 'vaba' AND supplier_id = 4"
-    plan = plan_of(spark.sql(f"FROM {database}{PACKS}_by_month SELECT * WHERE {wanted}"), "formatted")
+    plan = plan_of(
+        spark.sql(f"FROM {database}{PACKS}_by_month SELECT * WHERE {wanted}"), "formatted"
+    )
     (folders,) = (text for text in plan.splitlines() if text.startswith("PartitionFilters"))
     assert "= vaba" in folders and "= 2025-05-01" in folders and "EqualTo(supplier_id,4)" in plan
 
@@ -166,9 +168,13 @@ def test_upsert_replaces_inserts_and_deletes_packs_of_the_real_table(spark, smal
         ]
 
 
-def test_upsert_notices_late_pieces_and_waybills_without_broadcasts(spark, small, tmp_path, configure):
+def test_upsert_notices_late_pieces_and_waybills_without_broadcasts(
+    spark, small, tmp_path, configure
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    products, pieces = [pack(1), pack(2, purchase_waybill_id=1), pack(3)], list(map(piece, (1, 2, 3)))
+    products, pieces = (
+        [pack(1), pack(2, purchase_waybill_id=1), pack(3)], list(map(piece, (1, 2, 3)))
+    )
     mart = Mart(spark, tmp_path / "mart")
     refresh_mart(small(product=products, product_piece=pieces), mart, "products", as_of=NINE)
     after = small(
@@ -178,8 +184,12 @@ def test_upsert_notices_late_pieces_and_waybills_without_broadcasts(spark, small
     )
     changes.upsert_pack_table(mart.table(PACKS), after, NINE, TEN)
     stored = mart.table(PACKS).read()
-    assert_same_rows(stored.drop("etl_loaded_at").toArrow(), purchase_material_products(after).toArrow())
-    assert values(stored, "product_id", "etl_loaded_at") == [(1, TEN), (1, TEN), (2, TEN), (3, NINE)]
+    assert_same_rows(
+        stored.drop("etl_loaded_at").toArrow(), purchase_material_products(after).toArrow()
+    )
+    assert values(stored, "product_id", "etl_loaded_at") == [
+        (1, TEN), (1, TEN), (2, TEN), (3, NINE)
+    ]
 
 
 def test_a_few_packs_get_the_same_rows_from_cut_down_tables(spark, configure):

@@ -81,7 +81,9 @@ def test_scattered_upserts_write_only_their_rows_and_do_not_grow_the_plan(spark,
     plan_sizes = set()
     for merge in range(20):
         before = rows_on_disk()
-        table.upsert(spark.range(merge % 2, 200_001, 1000).selectExpr("id", f"{merge} merge"), ["id"])
+        table.upsert(
+            spark.range(merge % 2, 200_001, 1000).selectExpr("id", f"{merge} merge"), ["id"]
+        )
         assert rows_on_disk() - before <= 2 * 201
         plan_sizes.add(len(plan_of(table.read()).splitlines()))
     expected = [(-1, 199_600), (18, 201), (19, 200)]

@@ -45,7 +45,9 @@ def dated_contracts(*signings):
     """Contracts 11, 12 and so on, each with a goods row of the same id and of article 1."""
     numbered = list(enumerate(signings, start=11))
     return {
-        "trade_contract": [{"id": n, "account_id_supplier": by, "sentdate": at} for n, (by, at) in numbered],
+        "trade_contract": [
+            {"id": n, "account_id_supplier": by, "sentdate": at} for n, (by, at) in numbered
+        ],
         "contract_goods": [{"id": n, "contract_id": n, "article_id": 1} for n, _ in numbered],
     }
 
@@ -53,8 +55,11 @@ def dated_contracts(*signings):
 def test_free_stock_counts_a_mixed_pack_once_and_merges_comments(report):
     assert report(
         "free_stock_by_article",
-        "spec_height supplier_name purchase_contract_number free_packs planner_comments marking_comments",
-        contract_delivery=[line(1, marking_comments=" m "), line(2, archived=None, marking_comments="x")],
+        """spec_height supplier_name purchase_contract_number free_packs planner_comments
+        marking_comments""",
+        contract_delivery=[
+            line(1, marking_comments=" m "), line(2, archived=None, marking_comments="x")
+        ],
         product=[
             pack(1, comment=" a "),
             pack(2, comment="B", account_id_stock=1, bron=False),
@@ -80,7 +85,10 @@ def test_goods_fall_back_only_on_null_and_count_undated_invoices(report):
             {"id": 2, "article_id": 1, "length": 3000},
             {"id": 3, "article_id": 2, "length_min": 0, "length": 3000},
         ],
-        goods_invoice=[{"contract_goods_id": 2, "invoice_date": at} for at in (None, "2025-01-02", "2025-01-02")],
+        goods_invoice=[
+            {"contract_goods_id": 2, "invoice_date": at}
+            for at in (None, "2025-01-02", "2025-01-02")
+        ],
     ) == [
         (1, None, None, None, None, None),
         (2, 3000, "", None, 3, datetime(2025, 1, 2)),
@@ -91,10 +99,13 @@ def test_goods_fall_back_only_on_null_and_count_undated_invoices(report):
 def test_lineage_is_null_from_the_first_broken_link_on(report):
     assert report(
         "pack_purchase_lineage",
-        "product_id order_line_id spec_length_min purchase_contract_id purchase_contract_number supplier_id",
+        """product_id order_line_id spec_length_min purchase_contract_id purchase_contract_number
+        supplier_id""",
         trade_contract=[{"id": 2, "number": 8, "account_id_supplier": 99}],
         contract_goods=[{"id": 2, "contract_id": 2}, {"id": 3, "contract_id": 99, "length": 2400}],
-        contract_delivery=[line(n, contract_goods_id=n, purchase=False, archived=True) for n in (1, 2, 3, 4)],
+        contract_delivery=[
+            line(n, contract_goods_id=n, purchase=False, archived=True) for n in (1, 2, 3, 4)
+        ],
         product=[*(pack(n, purchase_contract_row_id=n) for n in range(1, 6)), made(6)],
     ) == [
         (1, 1, None, 1, "K-7", 4),
@@ -116,7 +127,13 @@ def test_whereabouts_keep_the_packs_own_ids_and_take_no_contract_from_a_sales_li
         product=[
             pack(1, processing_work_id_in=5, contract_id=1, account_id_stock=4),
             pack(2, contract_delivery_id=2),
-            pack(3, processing_work_id_in=9, contract_id=9, contract_delivery_id=9, account_id_stock=9),
+            pack(
+                3,
+                processing_work_id_in=9,
+                contract_id=9,
+                contract_delivery_id=9,
+                account_id_stock=9,
+            ),
         ],
     ) == [
         (1, 5, "Started", 1, "Own yard", None, 4, "Saw Oy"),
@@ -137,7 +154,9 @@ def test_the_main_length_is_one_record_and_a_tie_goes_to_the_longer(report):
 
 def test_null_shares_round_half_up_and_an_empty_table_is_not_listed(report):
     log = entries((None, ""), *[(0, " ")] * 15)
-    assert report("null_profile", "column_name total_rows null_count null_pct", product_log=log) == [
+    assert report(
+        "null_profile", "column_name total_rows null_count null_pct", product_log=log
+    ) == [
         ("description", 16, 0, 0),
         ("id", 16, 0, 0),
         ("product_id", 16, 1, 6.3),
@@ -147,8 +166,12 @@ def test_null_shares_round_half_up_and_an_empty_table_is_not_listed(report):
 
 
 def test_keywords_ignore_case_but_not_accents(report):
-    wordings = ["Network", "Network", "network", "TÖÖSSE", "work töö", "too", "to\u0308o\u0308", None]
-    assert report("work_keyword_frequency", product_log=entries(*((1, text) for text in wordings))) == [
+    wordings = [
+        "Network", "Network", "network", "TÖÖSSE", "work töö", "too", "to\u0308o\u0308", None
+    ]
+    assert report(
+        "work_keyword_frequency", product_log=entries(*((1, text) for text in wordings))
+    ) == [
         ("Network", 2),
         ("TÖÖSSE", 1),
         ("network", 1),
@@ -160,7 +183,9 @@ def test_keys_collide_after_truncation_and_text_is_compared_exactly(report):
     assert report(
         "key_violations",
         trade_contract=[{"id": 2, "number": 7}],
-        product=[pack(n, number1=label) for n, label in enumerate(["a", "A", "a ", "", None, None])],
+        product=[
+            pack(n, number1=label) for n, label in enumerate(["a", "A", "a ", "", None, None])
+        ],
         product_piece=[piece(1, 3600.2), piece(1, 3600.7), piece(1, 3601), piece(2, None)],
     ) == [
         ("contract_number", "7", None, "duplicate", 2),
@@ -176,7 +201,10 @@ def test_a_job_is_looked_up_once_if_it_holds_an_unused_bought_pack(report):
         "id archived",
         processing_work=[{"id": n, "archived": True} for n in (1, 2, 3, 4)],
         product=[
-            *(pack(n, processing_work_id_in=job) for n, job in [(1, 1), (2, 1), (3, 99), (4, None)]),
+            *(
+                pack(n, processing_work_id_in=job)
+                for n, job in [(1, 1), (2, 1), (3, 99), (4, None)]
+            ),
             pack(5, processing_work_id_in=2, actual_used="2025-01-01"),
             pack(6, processing_work_id_in=3, wrote_off=True),
             made(7, into=4),
@@ -200,7 +228,9 @@ def test_a_recall_counts_each_pack_once_at_its_shortest_distance(report):
 
 
 def test_lots_join_through_either_job_and_a_lone_pack_is_one(report):
-    packs = [pack(5, processing_work_id_in=1), made(3, 1, 2), made(4, into=2), made(7, 9, 9), pack(8)]
+    packs = [
+        pack(5, processing_work_id_in=1), made(3, 1, 2), made(4, into=2), made(7, 9, 9), pack(8)
+    ]
     assert report("production_lots", product=packs) == [
         (3, 3, 3, 1, 2),
         (4, 3, 3, 1, 2),
@@ -277,10 +307,20 @@ def test_percentiles_are_latenesses_that_occur(report):
 
 def test_age_bands_include_their_bounds_and_add_up(report):
     lines = [
-        line(age, due=datetime(2025, 6, 16) - timedelta(age), meters=10, meter_price=2 if age else None)
+        line(
+            age,
+            due=datetime(2025, 6, 16) - timedelta(age),
+            meters=10,
+            meter_price=2 if age else None,
+        )
         for age in (0, 7, 8, 30, 31, 90, 91)
     ]
-    bands = [("0-7", 2, 16, 12, 1), ("31-90", 2, 20, 40, 0), ("8-30", 2, 20, 40, 0), ("91+", 1, 10, 20, 0)]
+    bands = [
+        ("0-7", 2, 16, 12, 1),
+        ("31-90", 2, 20, 40, 0),
+        ("8-30", 2, 20, 40, 0),
+        ("91+", 1, 10, 20, 0),
+    ]
     assert report(
         "overdue_ageing",
         contract_delivery=[*lines, line(100, due="2020-01-01"), line(101, meters=10)],
@@ -293,7 +333,10 @@ def test_commitments_close_only_on_known_counters_and_an_unknown_trader_has_no_f
     assert report(
         "open_commitments",
         code_list=[code("user", 1, "Mari")],
-        trade_contract=[{"id": 2, "user_id_trader": 1}, {"id": 3, "user_id_trader": 1, "user_id_trader_seller": 9}],
+        trade_contract=[
+            {"id": 2, "user_id_trader": 1},
+            {"id": 3, "user_id_trader": 1, "user_id_trader_seller": 9},
+        ],
         contract_delivery=[
             line(1, contract_id=2, archived=True, meter_price=3, volume_coef=0.5, **open_line),
             *(line(n, contract_id=to, **open_line) for n, to in [(2, 2), (3, 2), (4, 99)]),
@@ -311,7 +354,9 @@ def test_uninvoiced_receipts_take_zero_as_a_price(report):
     assert report(
         "uninvoiced_receipts",
         contract_delivery=[line(1, price_m3=100), line(2, price_m3=0)],
-        purchase_waybill=[{"id": 1, "sentdate": "2025-04-01", "arrival_date": LAST_OF_MAY}, {"id": 2}],
+        purchase_waybill=[
+            {"id": 1, "sentdate": "2025-04-01", "arrival_date": LAST_OF_MAY}, {"id": 2}
+        ],
         product=[
             *(pack(n, purchase_contract_row_id=n, purchase_waybill_id=1) for n in (1, 2, 3)),
             pack(4, purchase_waybill_id=1, invoice_id=1),
@@ -344,7 +389,9 @@ def test_the_price_trend_weighs_by_volume_and_skips_empty_months(report):
         **dated_contracts((4, "2024-01-31"), (4, "2024-06-01"), (4, LAST_OF_MAY)),
         code_list=[code("article", 1, article_group_id=6)],
         contract_delivery=[
-            line(n, contract_goods_id=goods, volume=m3, price_m3=price) for n, (goods, m3, price) in enumerate(terms)
+            line(
+                n, contract_goods_id=goods, volume=m3, price_m3=price
+            ) for n, (goods, m3, price) in enumerate(terms)
         ],
     ) == [(6, date(2024, 1, 1), 2, 4, 125, None, None), (6, MAY, 1, 2, 250, date(2024, 1, 1), 2)]
 
@@ -354,7 +401,9 @@ def test_valuation_tells_a_subtotal_from_an_unknown_warehouse(report):
         "stock_valuation",
         code_list=[code("species", 1, "Pine")],
         contract_delivery=[line(1, price_m3=10)],
-        product=[pack(1, species_id=1, account_id_stock=1), pack(2, purchase_contract_row_id=9), pack(3)],
+        product=[
+            pack(1, species_id=1, account_id_stock=1), pack(2, purchase_contract_row_id=9), pack(3)
+        ],
         product_piece=[piece(1), piece(1), piece(1, m3=None), piece(2, m3=5)],
     ) == [
         (0, None, None, None, 2, 7, 20, 5),
@@ -403,7 +452,9 @@ def test_the_outlook_puts_past_and_unknown_dates_in_this_week(report):
     assert report(
         "weekly_supply_outlook",
         "height week_start free_m3 incoming_m3 available_m3",
-        contract_delivery=[line(n, due=due, volume=m3, **awaited) for n, (due, m3) in enumerate(orders)],
+        contract_delivery=[
+            line(n, due=due, volume=m3, **awaited) for n, (due, m3) in enumerate(orders)
+        ],
         product=[pack(1)],
         product_piece=[piece(1, m3=0.4995)],
     ) == [(22.5, date(2025, 6, 16), 0.5, 7, 7.5), (22.5, date(2025, 6, 23), 0, -3, 4.5)]
@@ -412,8 +463,11 @@ def test_the_outlook_puts_past_and_unknown_dates_in_this_week(report):
 def test_flows_keep_unknown_suppliers_and_have_no_share_of_nothing(report):
     assert report(
         "supplier_customer_flows",
-        "customer_id supplier_id packs shipped_packs sales_contracts volume_m3 purchase_value customer_share",
-        trade_contract=[{"id": 2, "account_id": 1}, {"id": 3, "account_id": 4}, {"id": 4, "account_id": 9}],
+        """customer_id supplier_id packs shipped_packs sales_contracts volume_m3 purchase_value
+        customer_share""",
+        trade_contract=[
+            {"id": 2, "account_id": 1}, {"id": 3, "account_id": 4}, {"id": 4, "account_id": 9}
+        ],
         contract_delivery=[line(1, price_m3=10)],
         product=[
             pack(1, contract_id=1, shipment_id=1),
@@ -429,8 +483,15 @@ def test_a_sales_line_is_late_by_days_and_never_short_by_less_than_nothing(repor
     assert report(
         "sales_line_coverage",
         "sales_line_id usable_packs shipped_packs late_packs last_arrival short_packs",
-        contract_delivery=[line(1, packs=2, **sale), line(2, packs=2, **sale), line(3, **sale), line(4, purchase=None)],
-        purchase_waybill=[{"id": 1, "arrival_date": LAST_OF_MAY}, {"id": 2, "sentdate": "2025-06-01"}],
+        contract_delivery=[
+            line(1, packs=2, **sale),
+            line(2, packs=2, **sale),
+            line(3, **sale),
+            line(4, purchase=None),
+        ],
+        purchase_waybill=[
+            {"id": 1, "arrival_date": LAST_OF_MAY}, {"id": 2, "sentdate": "2025-06-01"}
+        ],
         product=[
             *(pack(n, contract_delivery_id=1, purchase_waybill_id=n) for n in (1, 2)),
             made(3, contract_delivery_id=1, shipment_id=1),
@@ -440,7 +501,9 @@ def test_a_sales_line_is_late_by_days_and_never_short_by_less_than_nothing(repor
 
 
 def test_null_is_no_broken_reference_and_empty_tables_count_zero(report):
-    found = report("broken_references", goods_invoice=[{"contract_goods_id": n} for n in (1, None, 8, 8, 9)])
+    found = report(
+        "broken_references", goods_invoice=[{"contract_goods_id": n} for n in (1, None, 8, 8, 9)]
+    )
     assert len(found) == 14
     assert [row for row in found if row[2:] != (0, 0, 0, 0)] == [
         ("contract_goods", "contract_id", 1, 0, 0, 0),
@@ -480,9 +543,15 @@ def test_a_row_is_excluded_for_the_first_reason_that_applies(report):
 def test_missing_counters_are_zero_and_lines_that_agree_are_not_listed(report):
     assert report(
         "counter_reconciliation",
-        contract_delivery=[line(1, archived=True), line(2), line(3), line(4), line(5, purchase=False)],
+        contract_delivery=[
+            line(1, archived=True), line(2), line(3), line(4), line(5, purchase=False)
+        ],
         delivery_filled=[counters(2, packs_stock=1), counters(3), counters(5, packs_done=9)],
-        product=[pack(1, account_id_stock=4), pack(2, shipment_id=1, wrote_off=True), pack(3, wrote_off=True)],
+        product=[
+            pack(1, account_id_stock=4),
+            pack(2, shipment_id=1, wrote_off=True),
+            pack(3, wrote_off=True),
+        ],
     ) == [(1, 0, 3, 0, 1, 0, 1), (2, 0, 0, 1, 0, 0, 0)]
 
 
@@ -491,17 +560,33 @@ def test_a_missing_code_deviates_but_a_missing_size_does_not(report):
         "specification_deviations",
         contract_goods=[{"id": 2, "contract_id": 1, "species_id": 1, "height": 22, "length": 3000}],
         contract_delivery=[line(1, contract_goods_id=2)],
-        product=[pack(1, species_id=1, grade_id=5, height_purchase=22), pack(2, height_purchase=21.99), pack(3)],
+        product=[
+            pack(1, species_id=1, grade_id=5, height_purchase=22),
+            pack(2, height_purchase=21.99),
+            pack(3),
+        ],
         product_piece=[piece(1, 3000.9), piece(1, None), piece(2, 2999.9), piece(2, 3001)],
     ) == [(4, 3, 2, 0, 0, 1, 1)]
 
 
 def test_waybills_match_despite_case_and_padding_but_only_on_the_same_day(report):
-    notes = [("ab-1", "2025-05-31"), (" AB-1 ", LAST_OF_MAY), ("Ab-1", LAST_OF_MAY), ("ab-1", "2025-06-01")]
-    notes += [("ab 1", LAST_OF_MAY), ("ä", LAST_OF_MAY), ("Ä", LAST_OF_MAY), *[(" ", LAST_OF_MAY), ("x", None)] * 2]
+    notes = [
+        ("ab-1", "2025-05-31"),
+        (" AB-1 ", LAST_OF_MAY),
+        ("Ab-1", LAST_OF_MAY),
+        ("ab-1", "2025-06-01"),
+    ]
+    notes += [
+        ("ab 1", LAST_OF_MAY),
+        ("ä", LAST_OF_MAY),
+        ("Ä", LAST_OF_MAY),
+        *[(" ", LAST_OF_MAY), ("x", None)] * 2,
+    ]
     assert report(
         "duplicate_waybills",
-        purchase_waybill=[{"id": n, "number_seller": text, "sentdate": at} for n, (text, at) in enumerate(notes)],
+        purchase_waybill=[
+            {"id": n, "number_seller": text, "sentdate": at} for n, (text, at) in enumerate(notes)
+        ],
         product=[pack(n, purchase_waybill_id=n // 2) for n in range(4)],
     ) == [(1, 0, "AB-1", date(2025, 5, 31), 3, 2), (2, 0, "AB-1", date(2025, 5, 31), 3, 0)]
 
@@ -511,7 +596,10 @@ def test_assignments_are_whole_descriptions_and_their_numbers_compare_as_numbers
         (1, " ADDED TO WORK 007 ", "2025-02-01"),
         (1, "Added to work 7", None),
         (1, "LISATUD TÖÖSSE 3", "2025-01-01"),
-        *((2, text) for text in ["Added to work 1", "Added to work 1234567890", "Added to work 1!"]),
+        *(
+            (2, text)
+            for text in ["Added to work 1", "Added to work 1234567890", "Added to work 1!"]
+        ),
         *[(None, "Added to work 1")] * 2,
     )
     assert report("repeated_work_assignments", product_log=log) == [(1, 3, 2, 7, 3)]
@@ -551,9 +639,19 @@ def test_profitability_costs_unpriced_packs_apart(report):
 
 def test_waiting_packs_are_at_risk_up_to_their_present_age(report):
     def stay(pack_id, entered, used=None):
-        return pack(pack_id, wr_created=f"2025-06-{entered}", actual_used=used and f"2025-06-{used}")
+        return pack(
+            pack_id, wr_created=f"2025-06-{entered}", actual_used=used and f"2025-06-{used}"
+        )
 
-    packs = [stay(1, 10, "09"), stay(2, 14), stay(3, 14, 17), stay(4, 14, 16), stay(5, 10, 15), stay(6, 17), pack(7)]
+    packs = [
+        stay(1, 10, "09"),
+        stay(2, 14),
+        stay(3, 14, 17),
+        stay(4, 14, 16),
+        stay(5, 10, 15),
+        stay(6, 17),
+        pack(7),
+    ]
     assert report("stock_dwell_curve", product=packs) == [
         (None, 0, 5, 1, 0, 0.8),
         (None, 2, 4, 1, 2, pytest.approx(0.6)),
