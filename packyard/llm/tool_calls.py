@@ -228,9 +228,10 @@ def _plan_message(calls: list[dict], tools: Mapping[str, Schema]) -> Iterator[tu
     waves = dependency_waves(
         [{numbers[n] for n in needs & numbers.keys()} for _, needs, _ in checked]
     )
+    after_all = max((wave + 1 for wave in waves if wave is not None), default=0)
     for number, (call, wave, (arguments, needs, problems)) in enumerate(zip(calls, waves, checked)):
         if wave is None:
-            wave, problems = len(calls), [*problems, "dependency_cycle"]
+            wave, problems = after_all, [*problems, "dependency_cycle"]
         elsewhere = sorted(needed for needed in needs if needed not in numbers)
         yield wave, number, call["id"], call["name"], arguments, elsewhere, problems
 

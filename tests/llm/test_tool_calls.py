@@ -112,7 +112,7 @@ def test_nulls_ties_repeats_and_long_texts_are_all_kept(formatted):
 
     assert contents(20) == [None, "x" * 2_000_000, None]
     assert contents(21)[0] == "first" and sorted(contents(21)[1:]) == ["same", "same", "tie"]
-    assert (formatted[14].n_messages, formatted[14].n_calls) == (4, 2)
+    assert [(formatted[n].n_messages, formatted[n].n_calls) for n in (14, 16)] == [(4, 2), (3, 2)]
     assert all(canonical_json(parse_json(row.json)) == row.json for row in formatted.values())
 
 
