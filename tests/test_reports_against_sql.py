@@ -8,6 +8,7 @@ import pytest
 
 from packyard.plans.catalog import REPORTS
 from packyard.plans.mart import runs
+from packyard.sources import folders
 from packyard.sql import LIBRARY, load_sql
 from tests.support import assert_same_rows, plan_of, run_sql, sample_dir
 
@@ -42,14 +43,20 @@ RUNS = [
 )
 def outcomes(request, spark, messy_dir, empty_dir):
     """One query on each kind of extracts. They run side by side, as planning takes most time."""
-    query = request.param
+    query, write, intermediates = request.param, folders.write_and_read, {}
+
+    def recording(rows, path):
+        intermediates.setdefault(rows.schema.simpleString(), rows)
+        return write(rows, path)
 
     def compute(source_dir):
         result = query(spark, source_dir)
-        return result, result.toArrow(), run_sql(load_sql(query.__name__), source_dir)
+        expected = run_sql(load_sql(query.__name__), source_dir)
+        return [result, *intermediates.values()], result.toArrow(), expected
 
     sources = {"sample": sample_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(folders, "write_and_read", recording)
         return {kind: pool.submit(compute, folder) for kind, folder in sources.items()}
 
 
@@ -60,9 +67,9 @@ def test_result_matches_the_statement(outcomes, kind):
     assert rows.num_rows > 0 or kind == "empty"
 
 
-def test_plan_has_no_step_that_cannot_scale(outcomes):
-    result, _, _ = outcomes["sample"].result()
-    assert not UNSCALABLE.search(plan_of(result))
+def test_neither_result_nor_intermediate_tables_have_a_step_that_cannot_scale(outcomes):
+    frames, _, _ = outcomes["sample"].result()
+    assert not any(UNSCALABLE.search(plan_of(rows)) for rows in frames)
 
 
 def test_every_exact_report_has_a_statement():
