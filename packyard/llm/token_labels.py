@@ -13,13 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packyard.llm.sampling import labelled_sample
 from packyard.llm.tasks import Columns, map_batches, map_texts, share, text_slices
 from packyard.llm.texts import WHITE_SPACE, Texts, Words
 from packyard.llm.toxicity import SpanTagger, Tokens, calibrate, fit_span_tagger
+from packyard.operators.joins import join_groups
 from packyard.sources.folders import materialize
 
 CONTEXT_WORDS = 5
@@ -53,13 +54,12 @@ def label_passages(
     blamed = _blamed_cues(sample, min_precision, chance_cues)
     cues = share(sample.sparkSession, (blamed, _related_cues(sample, blamed)))
     schema = "kind long, text string, spans array<struct<start: long, end: long>>"
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("text", "spans")))
-    chosen = (
-        map_batches(sample, partial(_cut_passages, cues), schema)
-        .withColumn("turn", turn)
-        .orderBy("turn", "kind")
-        .limit(passages)
-    )
+    cut = map_batches(sample, partial(_cut_passages, cues), schema)
+    distinct = materialize(cut.distinct(), "passages")
+    # A passage's turn is drawn from the number of its kind, so no task has to rank a whole kind.
+    counted = join_groups(distinct, distinct.groupBy("kind").count(), ["kind"])
+    draw = F.xxhash64("text", "spans")
+    chosen = counted.orderBy(F.pmod(draw, "count"), draw).limit(passages)
     return materialize(chosen.select("text", "spans"), "passages")
 
 
