@@ -7,7 +7,7 @@ that share a stem with a toxic one, so that the tagger learns to tell them apart
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +26,9 @@ from packyard.sources.folders import materialize
 CONTEXT_WORDS = 5
 _SKETCH_SIZE = 16
 
+# A cue is certain if at most this many of all equally common cues would get as far by chance.
+_CERTAIN = 0.005
+
 # Passages without a blamed word are dealt into this many kinds, to compete with as many cues.
 _PLAIN_KINDS = 64
 
@@ -48,8 +51,9 @@ def label_passages(
     """At most `passages` rows of `text` and toxic `spans`, from a sample of `text` and `label`.
 
     A cue is blamed if at least `min_precision` of its documents are toxic, and if fewer than
-    `chance_cues` of all equally common cues would get as far by chance. The cues take turns in
-    giving passages, so rare ones are not crowded out.
+    `chance_cues` of all equally common cues would get as far by chance. Unless it is certain, it
+    must also occur in a toxic document that no certain cue explains. The cues take turns in giving
+    passages, so rare ones are not crowded out.
     """
     blamed = _blamed_cues(sample, min_precision, chance_cues)
     cues = share(sample.sparkSession, (blamed, _related_cues(sample, blamed)))
@@ -95,13 +99,27 @@ def _blamed_cues(sample: DataFrame, min_precision: float, chance_cues: float) ->
     )
     sightings = sum(documents * cues for documents, cues, _, _ in by_commonness)
     usual = (sum(toxic for _, _, toxic, _ in by_commonness) + 1) / (sightings + 2)
-    blamed = [
-        cue
+    by_chance = {
+        cue: cues * _binomial_tail(toxic, documents, usual)
         for documents, cues, _, suspects in by_commonness
         for cue, toxic in suspects
-        if cues * _binomial_tail(toxic, documents, usual) < chance_cues
-    ]
-    return np.array(sorted(blamed), np.int64)
+    }
+    certain, likely = (
+        np.array([cue for cue, expected in by_chance.items() if expected < limit], np.int64)
+        for limit in (min(_CERTAIN, chance_cues), chance_cues)
+    )
+    return np.union1d(certain, _needed_cues(sample, certain, likely))
+
+
+def _needed_cues(sample: DataFrame, certain: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """The likely cues that occur in a toxic document without a certain one."""
+
+    def needed(tokens: Tokens) -> np.ndarray:
+        owners = tokens.words.owners
+        explained = owners[np.isin(tokens.cues, certain).any(axis=1)[tokens.which]]
+        return np.intersect1d(tokens.cues[tokens.which[~np.isin(owners, explained)]], likely)
+
+    return _cues_of_toxic_texts(sample, needed)
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -122,14 +140,19 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _related_cues(sample: DataFrame, blamed: np.ndarray) -> np.ndarray:
     """All cues of the words that have a blamed one."""
 
-    def related(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def related(tokens: Tokens) -> np.ndarray:
+        return np.setdiff1d(tokens.cues[np.isin(tokens.cues, blamed).any(axis=1)], [0])
+
+    return _cues_of_toxic_texts(sample, related)
+
+
+def _cues_of_toxic_texts(sample: DataFrame, pick: Callable[[Tokens], np.ndarray]) -> np.ndarray:
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
-                cues = Tokens(texts).cues
-                yield [np.setdiff1d(cues[np.isin(cues, blamed).any(axis=1)], [0])]
+                yield [pick(Tokens(texts))]
 
-    found = map_batches(sample.where("label = 1"), related, "cue long")
-    return np.unique(found.toArrow()["cue"])
+    return np.unique(map_batches(sample.where("label = 1"), picked, "cue long").toArrow()["cue"])
 
 
 def _cut_passages(cues: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -30,8 +30,8 @@ OWN_PENALTY, NEIGHBOUR_PENALTY = 0.01, 1.0
 NOTICEABLE = 0.05
 
 # Weights of 1, log(1 + toxic words) and log(1 + words) in the log odds of a document. Until they
-# are calibrated, one word that is surely toxic gives a score of 0.82.
-PRIOR_SCORE_WEIGHTS = (-4.0, 8.0, 0.0)
+# are calibrated, one word that is surely toxic gives a score of 0.99.
+PRIOR_SCORE_WEIGHTS = (-6.0, 15.0, 0.0)
 _CALIBRATION_PENALTY = 0.1
 _CALIBRATION_STEPS = 100
 
@@ -139,7 +139,9 @@ def calibrate(tagger: SpanTagger, sample: DataFrame) -> SpanTagger:
         sample, lambda texts: shared.value.tag(texts)[1:3], "words long, toxic double", ["label"]
     )
     labels, words, expected = np.array(sorted(counted.collect())).reshape(-1, 3).T
-    summaries = _summaries(words, expected)
+    # Length is centred, or its weight would stand in for the bias and hide insults in long texts.
+    usual_length = np.log1p(words).sum() / max(len(words), 1)
+    summaries = _summaries(words, expected) - [0, 0, usual_length]
 
     def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, penalty = (
@@ -149,7 +151,8 @@ def calibrate(tagger: SpanTagger, sample: DataFrame) -> SpanTagger:
         return loss, (_logistic(log_odds) - labels) @ summaries + penalty
 
     change = minimise(objective, np.zeros(len(PRIOR_SCORE_WEIGHTS)), _CALIBRATION_STEPS)
-    return replace(tagger, score_weights=tuple(PRIOR_SCORE_WEIGHTS + change))
+    bias, by_count, by_length = PRIOR_SCORE_WEIGHTS + change
+    return replace(tagger, score_weights=(bias - by_length * usual_length, by_count, by_length))
 
 
 def score_toxicity(documents: DataFrame, tagger: SpanTagger, threshold: float) -> DataFrame:
