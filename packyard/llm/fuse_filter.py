@@ -30,10 +30,10 @@ class FuseFilter:
         segment_length, size = _dimensions(len(keys))
         for seed in count():
             slots, wanted = _locate(keys, seed, segment_length, size)
-            if (rounds := _peel(slots, size)) is not None:
+            if (layers := _peel(slots, size)) is not None:
                 break
         table = np.zeros(size, np.uint8)
-        for members, own_slots in reversed(rounds):
+        for members, own_slots in reversed(layers):
             table[own_slots] = wanted[members] ^ np.bitwise_xor.reduce(table[slots[:, members]])
         return cls(seed, segment_length, table.tobytes())
 
@@ -67,23 +67,23 @@ def _locate(
 
 
 def _peel(slots: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]] | None:
-    """Remove, round by round, the keys that are alone in a slot; None if some never are."""
+    """Remove, layer by layer, the keys that are alone in a slot; None if some never are."""
     left = slots.shape[1]
     loads = np.bincount(slots.ravel(), minlength=size)
     # The XOR of the positions of the keys in a slot, which names the key once only one is left.
     tenants = np.zeros(size, np.int64)
     np.bitwise_xor.at(tenants, slots.ravel(), np.tile(np.arange(left), ARITY))
 
-    rounds, lonely = [], np.flatnonzero(loads == 1)
+    layers, lonely = [], np.flatnonzero(loads == 1)
     while len(lonely):
         members, first = np.unique(tenants[lonely], return_index=True)
-        rounds.append((members, lonely[first]))
+        layers.append((members, lonely[first]))
         left -= len(members)
         freed = slots[:, members].ravel()
         np.subtract.at(loads, freed, 1)
         np.bitwise_xor.at(tenants, freed, np.tile(members, ARITY))
         lonely = freed[loads[freed] == 1]
-    return None if left else rounds
+    return None if left else layers
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -13,10 +13,18 @@ SOURCE = sample_dir("sf0.01")
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_works_on_what_the_one_before_it_kept(spark):
-    rows = queries.read_table(spark, SOURCE, "documents").select("doc_id", "text").collect()
-    items = queries.read_table(spark, SOURCE, "benchmark").collect()
-    scores = queries.quality_scores(spark, SOURCE).collect()
+def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
+    documents, source = queries.read_table(spark, SOURCE, "documents"), str(tmp_path)
+    near_copies = documents.where("n_chars > 8000").selectExpr(
+        "doc_id + 5000 AS doc_id", "concat(text, ' more') AS text"
+    )
+    documents.unionByName(near_copies, True).write.parquet(f"{source}/documents.parquet")
+    for table in ("labels.parquet", "benchmark.parquet"):
+        (tmp_path / table).symlink_to(f"{SOURCE}/{table}")
+
+    rows = queries.read_table(spark, source, "documents").select("doc_id", "text").collect()
+    items = queries.read_table(spark, source, "benchmark").collect()
+    scores = queries.quality_scores(spark, source).collect()
     for kept_ids in (
         lambda _: {row.doc_id for row in scores if row.predicted},
         lambda rows: {row[0] for row in test_exact_dedup.brute_force(rows) if row[3]},
@@ -30,7 +38,7 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark):
         rows = [row for row in rows if row.doc_id in kept]
 
     encoded = [(row.doc_id, both_encoders()[1].encode_ordinary(row.text)) for row in rows]
-    result = corpus_pipeline.run(spark, SOURCE)
+    result = corpus_pipeline.run(spark, source)
     assert ordered(result.select("doc_id", "ids").collect()) == ordered(encoded)
 
 
