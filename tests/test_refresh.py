@@ -105,6 +105,8 @@ def test_catalog_names_follow_refreshes_merges_and_an_empty_table(spark, small,
     mart.table(ORDER_LINES).merge(sql_rows(spark, "order_line_id", "1"), lambda rows: rows.limit(0))
     mart.publish_views()
     assert values(reader.table("yard.v_overdue_orders"), "order_line_id") == [(2,)]
+    assert reader.sql(f"SHOW TABLES IN yard LIKE '_{ORDER_LINES}*'").count() == 2
+    assert len(mart.table(ORDER_LINES).unused_folders(keep_versions=1)) == 3
 
 
 def test_one_table_alone_gets_the_views_that_it_can_serve(spark, small, tmp_path):

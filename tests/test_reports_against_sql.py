@@ -46,13 +46,14 @@ def outcomes(request, spark, messy_dir, empty_dir):
     query, write, intermediates = request.param, folders.write_and_read, {}
 
     def recording(rows, path):
-        intermediates.setdefault(rows.schema.simpleString(), rows)
+        if rows.schema.simpleString() not in intermediates:
+            intermediates[rows.schema.simpleString()] = plan_of(rows)
         return write(rows, path)
 
     def compute(source_dir):
         result = query(spark, source_dir)
         expected = run_sql(load_sql(query.__name__), source_dir)
-        return [result, *intermediates.values()], result.toArrow(), expected
+        return [plan_of(result), *intermediates.values()], result.toArrow(), expected
 
     sources = {"sample": sample_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
@@ -68,8 +69,8 @@ def test_result_matches_the_statement(outcomes, kind):
 
 
 def test_neither_result_nor_intermediate_tables_have_a_step_that_cannot_scale(outcomes):
-    frames, _, _ = outcomes["sample"].result()
-    assert not any(UNSCALABLE.search(plan_of(rows)) for rows in frames)
+    plans, _, _ = outcomes["sample"].result()
+    assert not any(map(UNSCALABLE.search, plans))
 
 
 def test_every_exact_report_has_a_statement():
