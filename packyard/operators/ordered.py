@@ -48,10 +48,54 @@ def number_rows(
 def number_and_sort(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """`number_rows` with the result sorted by `keys` and `order`, still in a single shuffle."""
+    """Add `name`, counting 1, 2, 3 within each group, and sort by `keys` and `order`.
+
+    Here the cuts divide the whole sorted table, so they are also the bounds of its partitions:
+    the one shuffle needs no sample of its own, and the other columns are read only once.
+    """
+    partitions, cut_count = _partitions(rows), _cut_count(rows)
+    placed = rows.withColumn(
+        "_place", F.struct(F.struct(*keys).alias("owner"), F.struct(*order).alias("within"))
+    )
+    cuts = _draw(placed, []).agg(F.sort_array(F.collect_list("_place")))
+    sliced = _count_cuts(placed.withColumn("_cuts", cuts.scalar()))
+
+    beside_own_cut = sliced.where(
+        "get(_cuts, _slice - 1).owner = _place.owner OR get(_cuts, _slice).owner = _place.owner"
+    )
+    carried = _across_slices(beside_own_cut, keys, {"rows": F.lit(1)}, F.sum)
+    ranged = (
+        sliced.select(*rows.columns, "_slice")
+        .withColumn("_range", F.expr(f"int(_slice * {partitions}L DIV {cut_count + 1})"))
+        .repartitionById(partitions, "_range")
+    )
+    own_slice = Window.partitionBy("_range", *keys, "_slice").orderBy(*order)
+    numbered = ranged.withColumn("_own", F.row_number().over(own_slice))
+    return (
+        join_groups(numbered, carried, [*keys, "_slice"], "left")
+        .sortWithinPartitions("_range", *keys, "_slice", *order)
+        .select(*rows.columns, F.expr("coalesce(_earlier_rows, 0) + _own").alias(name))
+    )
+
+
+def first_share(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, one_in: int
+) -> DataFrame:
+    """`number_rows` for the first of every `one_in` parts of each group, rounded up.
+
+    The sizes of the slices tell which of them begin after that part. Those are not shuffled.
+    """
     sliced = _slice(rows, keys, order)
-    numbered = _accumulate(sliced, keys, {name: F.lit(1)}, F.sum, _add, in_ranges=True)
-    return numbered.sortWithinPartitions(*keys, name)
+    carried = _across_slices(sliced.where("_cuts IS NOT NULL"), keys, {"rows": F.lit(1)}, F.sum)
+    needed = join_groups(sliced.drop("_cuts"), carried, [*keys, "_slice"], "left").where(
+        f"_earlier_rows IS NULL OR _earlier_rows * {one_in} < _overall_rows"
+    )
+    own_slice = _within_slice(keys)
+    number = F.expr("coalesce(_earlier_rows, 0)") + F.row_number().over(own_slice)
+    size = F.coalesce("_overall_rows", F.count("*").over(_whole(own_slice)))
+    return needed.select(*rows.columns, number.alias(name), size.alias(f"{name}_total")).where(
+        f"({name} - 1) * {one_in} < {name}_total"
+    )
 
 
 def running_max(
@@ -102,26 +146,13 @@ def _accumulate(
     values: Mapping[str, ColumnOrName],
     aggregate: Callable[[ColumnOrName], Column],
     combine: Callable[[Column, Column], Column],
-    in_ranges: bool = False,
 ) -> DataFrame:
     """Run `aggregate` along each slice and `combine` it with that of all earlier slices."""
-    per_slice = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy(*keys, "_slice")
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    )
-    slices, own_slice = Window.partitionBy(*keys).orderBy("_slice"), _within_slice(keys)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    own_slice = _within_slice(keys)
     so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    across, within, combined = [], [], []
+    within, combined = [], []
     for name, value in values.items():
-        # Summing sums would widen a decimal again, until Spark gives up decimal places for it.
-        unwidened = per_slice.schema[name].dataType
-        across += [
-            aggregate(name).over(earlier_slices).cast(unwidened).alias(f"_earlier_{name}"),
-            aggregate(name).over(_whole(slices)).alias(f"_overall_{name}"),
-        ]
         within += [
             aggregate(value).over(so_far).alias(f"_own_{name}"),
             aggregate(value).over(_whole(own_slice)).alias(f"_whole_{name}"),
@@ -130,34 +161,71 @@ def _accumulate(
             combine(F.col(f"_earlier_{name}"), F.col(f"_own_{name}")).alias(name),
             F.expr(f"coalesce(_overall_{name}, _whole_{name}) AS {name}_total"),
         ]
-    carried = F.broadcast(per_slice.select(*keys, "_slice", *across))
+    carried = _across_slices(sliced.where("_cuts IS NOT NULL"), keys, values, aggregate)
     rows = sliced.drop("_cuts")
-    if in_ranges:
-        rows = rows.repartitionByRange(*keys, "_slice")
     joined = join_groups(rows.select("*", *within), carried, [*keys, "_slice"], "left")
     return joined.select(*rows.drop(*_WORKING_COLUMNS).columns, *combined)
 
 
+def _across_slices(
+    cut_groups: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, ColumnOrName],
+    aggregate: Callable[[ColumnOrName], Column],
+) -> DataFrame:
+    """Each value's aggregate over a slice's `_earlier_` slices and its group's `_overall_` one.
+
+    A cut makes at most two slices, which bounds this broadcast.
+    """
+    per_slice = cut_groups.groupBy(*keys, "_slice").agg(
+        *(aggregate(value).alias(name) for name, value in values.items())
+    )
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    across = []
+    for name in values:
+        # Summing sums would widen a decimal again, until Spark gives up decimal places for it.
+        unwidened = per_slice.schema[name].dataType
+        across += [
+            aggregate(name).over(earlier_slices).cast(unwidened).alias(f"_earlier_{name}"),
+            aggregate(name).over(_whole(slices)).alias(f"_overall_{name}"),
+        ]
+    return F.broadcast(per_slice.select(*keys, "_slice", *across))
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add a row's `_place` in the order, its group's `_cuts` and the number of cuts up to it."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-    key_list = ", ".join(keys)
-
     placed = rows.withColumn("_place", F.struct(*order))
-    cuts = (
-        placed.selectExpr(f"xxhash64({key_list}, _place) AS _hash", *keys, "_place")
+    cuts = _draw(placed, keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(_place)) _cuts"))
+    return _count_cuts(join_groups(placed, F.broadcast(cuts), keys, "left"))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cut_count(rows: DataFrame) -> int:
+    return min(CUTS_PER_PARTITION * _partitions(rows) - 1, MAX_CUTS)
+
+
+def _draw(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and `_place` of the rows that cut."""
+    drawn = ", ".join([*keys, "_place"])
+    return (
+        placed.selectExpr(f"xxhash64({drawn}) AS _hash", *keys, "_place")
         .where(f"_hash >= {_CANDIDATE_HASH}")
-        .groupBy(F.expr(f"pmod(_hash, {cut_count})"))
-        .agg(F.expr(f"min(struct(_hash, {key_list}, _place)) AS _drawn"))
+        .groupBy(F.expr(f"pmod(_hash, {_cut_count(placed)})"))
+        .agg(F.expr(f"min(struct(_hash, {drawn})) AS _drawn"))
         .selectExpr("_drawn.*")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
     )
-    sliced = join_groups(placed, F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
+
+
+def _count_cuts(placed: DataFrame) -> DataFrame:
+    """Add `_slice`, the number of the sorted `_cuts` up to the row's `_place`."""
+    sliced = placed.withColumn("_slice", F.lit(0))
 
     # A binary search, one projection per halving, which stays inside generated code.
-    for bit in reversed(range(cut_count.bit_length())):
+    for bit in reversed(range(_cut_count(placed).bit_length())):
         step = 2**bit
         advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"
         sliced = sliced.withColumn("_slice", F.expr(advance))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packyard.functions.aggregates import priced_volume, total
 from packyard.functions.dates import calendar_day, days_between
 from packyard.operators.joins import join_groups
-from packyard.operators.ordered import number_rows
+from packyard.operators.ordered import first_share
 from packyard.operators.pack_rules import IS_ON_HAND
 
 # A pack without a dated waybill is taken to have arrived when it was booked.
@@ -142,17 +142,13 @@ def count_sample(packs: DataFrame, count_day: date, one_in: int = COUNT_ONE_IN)
     """Draw one in `one_in` of the packs on hand in each warehouse, and at least one.
 
     Packs are drawn in the order of the SHA-256 of "<count_day>:<pack id>", so that an auditor can
-    repeat the draw with any tool. Most packs lie in one warehouse, which is numbered in slices.
+    repeat the draw with any tool. Of a large warehouse, only the first slices are shuffled.
     """
     on_hand = packs.where(IS_ON_HAND).selectExpr("product_id", "product_label", "stock_account_id")
     ticket = F.expr(f"sha2(concat('{count_day.isoformat()}:', product_id), 256)")
-    return (
-        number_rows(on_hand, ["stock_account_id"], [ticket], "draw_number")
-        .selectExpr(
-            *on_hand.columns,
-            "draw_number_total AS warehouse_packs",
-            f"(draw_number_total + {one_in - 1}) DIV {one_in} AS sample_size",
-            "draw_number",
-        )
-        .where("draw_number <= sample_size")
+    return first_share(on_hand, ["stock_account_id"], [ticket], "draw_number", one_in).selectExpr(
+        *on_hand.columns,
+        "draw_number_total AS warehouse_packs",
+        f"(draw_number_total + {one_in - 1}) DIV {one_in} AS sample_size",
+        "draw_number",
     )

@@ -119,6 +119,13 @@ def test_numbered_rows_come_out_sorted(skewed):
     plain = skewed.withColumn("n", place).orderBy("key", "n").select("id", "n")
     assert numbered.collect() == plain.collect()
     assert busiest_task(numbered) < 0.1
+    assert "rangepartitioning" not in plan_of(numbered)
+
+
+@pytest.mark.parametrize("size", [0, 2])
+def test_a_table_too_small_for_any_cut_is_numbered(skewed, size):
+    numbered = ordered.number_and_sort(skewed.where(f"id < {size}"), ["key"], ["id"], "n")
+    assert values(numbered, "n") == [(1,)] * size
 
 
 def test_slicing_works_with_as_many_cuts_as_a_large_cluster_gets(skewed, configure):
@@ -149,3 +156,18 @@ def test_weighted_median_takes_the_mean_of_the_middle_two(spark):
     )
     medians = ordered.weighted_median(counts, ["key"], "price", "lines")
     assert values(medians) == [(1, Decimal("1.015"), 4), (2, 5, 3)]
+
+
+@pytest.mark.parametrize("one_in", [1, 3, 50])
+def test_the_first_share_equals_a_plain_window(skewed, one_in):
+    group = Window.partitionBy("key")
+    plain = skewed.withColumns(
+        {"n": F.count("*").over(group.orderBy("day", "id")), "n_total": F.count("*").over(group)}
+    ).where(f"n <= ceil(n_total / {one_in})")
+    share = ordered.first_share(skewed, ["key"], ["day", "id"], "n", one_in)
+    assert_same_rows(share.toArrow(), plain.toArrow())
+
+
+def test_slices_beyond_the_first_share_are_left_out_before_the_shuffle(skewed):
+    plan = plan_of(ordered.first_share(skewed, ["key"], ["id"], "n", 50))
+    assert plan.index("Exchange hashpartitioning") < plan.index("Filter (isnull(_earlier_rows")
