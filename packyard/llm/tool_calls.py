@@ -5,7 +5,8 @@ an array of `id`, `name` and `arguments` (JSON text), and `tool_call_id`, which
 the result of that call. Results may be logged anywhere, even before their call. An argument of the
 form `{"$result": "<id>"}` stands for the result of another call, which must come first.
 
-Calls and results are hash-joined on conversation and id. The calls of one message are sorted
+Calls and results are hash-joined on conversation and id: in the task that serialises a conversation
+if that has all of it, and across tasks otherwise. The calls of one message are sorted
 topologically into waves: a wave's calls, then their results, then the calls that needed them.
 Nothing is dropped; what is wrong is named in `problems`:
 
@@ -15,12 +16,14 @@ Nothing is dropped; what is wrong is named in `problems`:
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packyard.llm.json_values import (
@@ -45,9 +48,31 @@ _IS_RESULT = "(tool_call_id IS NOT NULL OR role <=> 'tool')"
 _CALL_SCHEMA = """conv_id long, message struct<turn: long, role: string, tie: long>, wave int,
     number int, call_id string, tool string, arguments string, needs array<string>,
     problems array<string>"""
+_PART_SCHEMA = """conv_id long, part long, n_messages long, n_calls long, problems array<string>,
+    json string"""
 _LINK_KEYS = ["conv_id", "call_id"]
 
 
+class _Place(NamedTuple):
+    """Sorts events. A result takes its call's place but for the step and its own `logged` row."""
+
+    message: object
+    wave: int
+    step: int
+    number: int
+    logged: object
+
+
+class _Event(NamedTuple):
+    place: _Place
+    role: str | None
+    text: str | None
+    call_id: str | None = None
+    tool: str | None = None
+    arguments: str | None = None
+    problems: Sequence[str] = ()
+
+
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One event for each message, call and result. `tools` gives each tool's argument schema.
 
@@ -57,7 +82,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         check_schema(schema)
-    log = _conformed(messages)
+    log = _conformed(messages).withColumn("message", _message_order())
     calling = log.where("size(tool_calls) > 0").select("conv_id", "message", "tool_calls")
     calls = materialize(map_batches(calling, partial(_plan_calls, tools), _CALL_SCHEMA), "calls")
     calls = calls.withColumn("place", _place("message", "wave", CALL, "number", "message"))
@@ -89,30 +114,21 @@ def format_conversations(
 
     The other columns are `conv_id`, `part`, `n_messages`, `n_calls`, the sorted `problems`, and
     `valid`, true without any. No task gathers more than `events_per_part` events of a conversation:
-    a longer one goes on in further rows, with `part` counting from 0.
+    a longer one goes on in further rows, with `part` counting from 0. A conversation of one part is
+    shuffled only once, and the size of the parts changes no link and no problem.
 
     Rows without a `conv_id` form one conversation, and those without a `turn` come first. Equal
     turns are ordered by role, then by a hash of their content. A null role or text stays null in
     the JSON, and null arguments count as `{}`. Texts of any length are kept whole, and repeated
     rows are all kept. Other columns are ignored, and no rows give no rows.
     """
-    events = link_tool_calls(messages, tools)
-    sizes = _conformed(messages).groupBy("conv_id").agg(F.expr("sum(1 + size(tool_calls)) events"))
+    log = _conformed(messages)
+    sizes = log.groupBy("conv_id").agg(F.expr("sum(1 + size(tool_calls)) AS events"))
     long = materialize(sizes.where(F.col("events") > events_per_part).select("conv_id"), "long")
-
-    numbered = number_rows(
-        join_groups(events, long, ["conv_id"], "left_semi"), ["conv_id"], ["place"], "nth"
-    )
-    parts = numbered.selectExpr(*events.columns, f"(nth - 1) DIV {events_per_part} AS part").union(
-        join_groups(events, long, ["conv_id"], "left_anti").selectExpr("*", "0L")
-    )
-    gathered = parts.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct(*events.columns[1:]))).alias("events"),
-        F.expr("sum(200 + coalesce(octet_length(coalesce(text, arguments)), 0)) AS bytes"),
-    )
-    schema = """conv_id long, part long, n_messages long, n_calls long, problems array<string>,
-        json string"""
-    return map_batches(gathered, _serialise, schema).withColumn("valid", F.size("problems") == 0)
+    events = link_tool_calls(join_groups(log, long, ["conv_id"], "left_semi"), tools)
+    whole = _format_whole(join_groups(log, long, ["conv_id"], "left_anti"), tools)
+    parts = whole.union(_format_in_parts(events, events_per_part))
+    return parts.withColumn("valid", F.size("problems") == 0)
 
 
 def dependency_waves(needs: Sequence[set[int]]) -> list[int | None]:
@@ -132,26 +148,60 @@ def dependency_waves(needs: Sequence[set[int]]) -> list[int | None]:
     return waves
 
 
+def _format_whole(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Gather each conversation's rows, then link and serialise them in one go."""
+    ranked = log.select(
+        "*",
+        F.dense_rank().over(Window.partitionBy("conv_id").orderBy(_message_order())).alias("rank"),
+        F.expr("0L AS part"),
+    )
+    row = F.struct("rank", "role", "text", "tool_calls", "tool_call_id")
+    arguments = "array_join(tool_calls.arguments, '')"
+    return _serialised(ranked, row, arguments, partial(_link_conversation, tools))
+
+
+def _format_in_parts(events: DataFrame, events_per_part: int) -> DataFrame:
+    numbered = number_rows(events, ["conv_id"], ["place"], "nth")
+    parts = numbered.withColumn("part", F.expr(f"(nth - 1) DIV {events_per_part}"))
+    return _serialised(parts, F.struct(*_Event._fields), "arguments", _linked_events)
+
+
+def _serialised(
+    parts: DataFrame, row: Column, arguments: str, events_of: Callable[[list[dict]], list[_Event]]
+) -> DataFrame:
+    """The JSON of each part. `events_of` turns the part's sorted rows into its events."""
+    gathered = parts.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(row)).alias("rows"),
+        F.expr(f"sum(200 + octet_length(concat_ws('', text, {arguments}))) AS bytes"),
+    )
+
+    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for chosen in bounded_slices(batch["bytes"].to_numpy()):
+                done = map(_serialise_part, map(events_of, batch["rows"][chosen].to_pylist()))
+                yield batch["conv_id"][chosen], batch["part"][chosen], *map(list, zip(*done))
+
+    return map_batches(gathered, serialise, _PART_SCHEMA)
+
+
 def _conformed(messages: DataFrame) -> DataFrame:
-    """The log's own columns, and `message`, which sorts a conversation's rows."""
+    """The log's own columns, with the optional ones filled in."""
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - messages.columns}
-    return (
-        messages.withColumns(absent)
-        .selectExpr(
-            "bigint(conv_id) AS conv_id",
-            "bigint(turn) AS turn",
-            "string(role) AS role",
-            "string(text) AS text",
-            "coalesce(array_compact(tool_calls), array()) AS tool_calls",
-            "string(tool_call_id) AS tool_call_id",
-        )
-        .withColumn(
-            "message", F.expr("struct(turn, role, xxhash64(text, tool_calls, tool_call_id) AS tie)")
-        )
+    return messages.withColumns(absent).selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "bigint(turn) AS turn",
+        "string(role) AS role",
+        "string(text) AS text",
+        "coalesce(array_compact(tool_calls), array()) AS tool_calls",
+        "string(tool_call_id) AS tool_call_id",
     )
 
 
+def _message_order() -> Column:
+    return F.expr("struct(turn, role, xxhash64(text, tool_calls, tool_call_id) AS tie)")
+
+
 def _place(message: str, wave: str, step: int, number: str, logged: str) -> Column:
     return F.expr(
         f"struct({message} AS message, {wave} AS wave, {step} AS step, {number} AS number,"
@@ -262,27 +312,66 @@ def _check_call(
     ]
 
 
-def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for chosen in bounded_slices(batch["bytes"].to_numpy()):
-            rows = map(_serialise_part, batch["events"][chosen].to_pylist())
-            yield batch["conv_id"][chosen], batch["part"][chosen], *map(list, zip(*rows))
+def _link_conversation(tools: Mapping[str, Schema], rows: list[dict]) -> list[_Event]:
+    """`link_tool_calls` for one whole conversation, whose equal rows share their `rank`."""
+    events, calls, results = [], [], []
+    for rank, role, text, tool_calls, answers in map(dict.values, rows):
+        if answers is not None or role == "tool":
+            results.append(_Event(_Place(rank, 0, RESULT, 0, rank), "tool", text, answers))
+        else:
+            events.append(_Event(_Place(rank, 0, MESSAGE, 0, rank), role, text))
+        if tool_calls:
+            for wave, number, *call, needs, problems in _plan_message(tool_calls, tools):
+                place = _Place(rank, wave, CALL, number, rank)
+                calls.append((_Event(place, role, None, *call, problems), needs))
+
+    calls_by_id = defaultdict(list)
+    for call in sorted((call for call, _ in calls), key=attrgetter("place")):
+        if call.call_id is not None:
+            calls_by_id[call.call_id].append(call)
+    answered = Counter(result.call_id for result in results if result.call_id in calls_by_id)
+
+    for call, needs in calls:
+        needed = [calls_by_id[call_id] for call_id in needs]
+        found = _named(
+            missing_call_id=call.call_id is None,
+            duplicate_call_id=len(calls_by_id[call.call_id]) > 1,
+            unanswered_call=not answered[call.call_id],
+            unknown_dependency=not all(same and same[0].place < call.place for same in needed),
+        )
+        events.append(call._replace(problems=[*call.problems, *found]))
+    for result in results:
+        asked = calls_by_id[result.call_id]
+        if asked:
+            place = asked[0].place._replace(step=RESULT, logged=result.place.logged)
+            result = result._replace(place=place, tool=asked[0].tool)
+        found = _named(orphan_result=not asked, duplicate_result=answered[result.call_id] > 1)
+        events.append(result._replace(problems=found))
+    return sorted(events, key=attrgetter("place"))
+
+
+def _named(**conditions: bool) -> list[str]:
+    return [name for name, holds in conditions.items() if holds]
+
+
+def _linked_events(rows: list[dict]) -> list[_Event]:
+    return [_Event(**row | {"place": _Place(**row["place"])}) for row in rows]
 
 
-def _serialise_part(events: list[dict]) -> tuple[int, int, list[str], str]:
+def _serialise_part(events: list[_Event]) -> tuple[int, int, list[str], str]:
     """The calls of a wave make one message, and those of the first join their message's text."""
     messages, open_wave, calls = [], None, 0
     for event in events:
-        step, wave = event["place"]["step"], (event["place"]["message"], event["place"]["wave"])
+        step, wave = event.place.step, (event.place.message, event.place.wave)
         if step != CALL or wave != open_wave:
-            messages.append({"role": event["role"], "content": event["text"]})
+            messages.append({"role": event.role, "content": event.text})
         open_wave = None if step == RESULT else wave
         if step == CALL:
-            call = {"id": event["call_id"], "name": event["tool"]}
-            call["arguments"] = json.loads(event["arguments"])
+            call = {"id": event.call_id, "name": event.tool}
+            call["arguments"] = json.loads(event.arguments)
             messages[-1].setdefault("tool_calls", []).append(call)
             calls += 1
         elif step == RESULT:
-            messages[-1] |= {"tool_call_id": event["call_id"], "name": event["tool"]}
-    problems = sorted({problem for event in events for problem in event["problems"]})
+            messages[-1] |= {"tool_call_id": event.call_id, "name": event.tool}
+    problems = sorted({problem for event in events for problem in event.problems})
     return len(messages), calls, problems, canonical_json({"messages": messages})

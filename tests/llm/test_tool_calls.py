@@ -1,15 +1,17 @@
 """Tool-call linking on cases worked out by hand. All chat turns here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from packyard.llm import tool_calls
 from packyard.llm.json_values import canonical_json, check_schema, parse_json, violations
 from packyard.llm.tool_calls import TOOL_CALLS, dependency_waves, format_conversations
-from tests.support import plan_of
+from tests.support import plan_of, values
 
 TOOLS = {
     "find": {"type": "object", "properties": {"city": {"type": "string"}}, "required": ["city"]},
@@ -131,6 +133,25 @@ def test_a_huge_conversation_is_cut_into_ordered_parts(spark, configure):
     assert "ShuffledHashJoin" in plan_of(parts)
 
 
+def tangled_conversation(seed):
+    """Few turns and ids, so that ties, repeats, orphans and cycles all occur."""
+    draw, ids = random.Random(seed), ["a", "b", "c", "d", "", None]
+    rows = []
+    for _ in range(draw.randint(1, 8)):
+        turn, role = draw.choice([None, 1, 2, 3]), draw.choice(["user", "assistant", "tool", None])
+        calls = [ping(*draw.choices(ids, k=2)) for _ in range(draw.choice([0, 0, 1, 3]))]
+        answers = draw.choice([None, draw.choice(ids)])
+        rows += [(turn, role, draw.choice(["x", "é", None]), calls, answers)] * draw.randint(1, 2)
+    return rows
+
+
+def test_linking_within_a_task_equals_linking_across_tasks(spark):
+    tangled = {seed: tangled_conversation(seed) for seed in range(100, 700)}
+    log = log_of(spark, CONVERSATIONS | tangled)
+    across = tool_calls._format_in_parts(tool_calls.link_tool_calls(log, TOOLS), 1000)
+    assert values(format_conversations(log, TOOLS).drop("valid")) == values(across)
+
+
 @pytest.mark.parametrize("conversations", [{}, {1: [said(1, "hi")]}])
 def test_logs_without_tool_columns_or_rows(spark, conversations):
     log = log_of(spark, conversations).drop("tool_calls", "tool_call_id")
