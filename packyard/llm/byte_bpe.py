@@ -12,6 +12,7 @@ and no rows give no rows.
 
 import base64
 import codecs
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -32,6 +33,21 @@ from packyard.llm.texts import Texts, join_pieces, offsets_of
 # The pre-tokens within which byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. The `regex` package knows them, but
+# tiktoken splits them as symbols, and a model must get the ids that it will be served.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = re.compile(
+    re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_AFTER_UNICODE_16}]")
+)
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 MAX_TOKENS = 2**24
 
@@ -71,7 +87,7 @@ class ByteBpe:
         return pc.if_else(all_known, join_pieces(self._tokens, flat * ~unknown, bounds), None)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
+        split = list(map(pre_tokens, chunks))
         pieces = [_to_piece(pre_token.encode()) for pre_token in chain.from_iterable(split)]
         merged = self._processor.encode(pieces, num_threads=1)
         # A pre-token that is a token stays whole even if no order of merges leads to it.
@@ -139,6 +155,14 @@ def round_trip_documents(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame
     return map_texts(documents, both_ways, "n_tokens long, packed_ids binary, decoded binary")
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN`, with letters and numbers as in Unicode 16."""
+    if text.isascii() or not _RECENT_CHARACTER.search(text):
+        return _PRE_TOKEN.findall(text)
+    as_symbols = _RECENT_CHARACTER.sub("#", text)
+    return [text[match.start() : match.end()] for match in _PRE_TOKEN.finditer(as_symbols)]
+
+
 def serialise_model(tokens: Sequence[bytes]) -> bytes:
     """A sentencepiece BPE model in which each token's id is its rank."""
     if not {bytes([byte]) for byte in range(256)} <= set(tokens) or len(tokens) > MAX_TOKENS:

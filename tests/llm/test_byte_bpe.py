@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packyard.llm import chunks, queries
+from packyard.llm import byte_bpe, chunks, queries
 from packyard.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from packyard.llm.texts import Texts
 from tests.llm.corpus import AWKWARD_TEXTS, TOKENIZERS, awkward_rows, documents_of, ordered, prose
@@ -42,6 +42,21 @@ def test_ids_equal_tiktoken_around_every_kind_of_cut(name, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind, example", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_code_point_is_split_by_the_class_that_tiktoken_gives_it(kind, example):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    matcher = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    joining = [own for own in characters if len(byte_bpe.pre_tokens(example + own)) == 1]
+    assert set(joining) == set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+
+
+def test_a_recently_assigned_letter_takes_the_apostrophe_after_it():
+    vocabulary, library = both_encoders()
+    text = "a\ua7ce's 1\U00011de0'll \U000323b0've"
+    assert vocabulary.encode(Texts.of([text])).to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_a_tiny_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(chunks, "SLOT_BITS", 3)
     monkeypatch.setattr(chunks, "POOL_IDS", 700)
