@@ -150,7 +150,8 @@ def dependency_waves(needs: Sequence[set[int]]) -> list[int | None]:
 
 def _format_whole(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Gather each conversation's rows, then link and serialise them in one go."""
-    ranked = log.select(
+    # Shuffling first spares the network each row's sort key, whose hash does not compress.
+    ranked = log.repartition("conv_id").select(
         "*",
         F.dense_rank().over(Window.partitionBy("conv_id").orderBy(_message_order())).alias("rank"),
         F.expr("0L AS part"),
