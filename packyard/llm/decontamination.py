@@ -64,9 +64,10 @@ def find_contamination(
     def scan(items: Sequence[Row], whole_rows: bool) -> DataFrame:
         shared = share(documents.sparkSession, BenchmarkIndex(items, window_words))
         return map_texts(
-            documents, lambda texts: shared.value.scan(
-                texts
-            ), _SCAN_SCHEMA, with_document=whole_rows
+            documents,
+            lambda texts: shared.value.scan(texts),
+            _SCAN_SCHEMA,
+            with_document=whole_rows,
         )
 
     blocks = _item_blocks(benchmark, block_bytes)

@@ -134,9 +134,8 @@ class _Layout(random.Random):
                 return self._text(2, 8) if self._named and self._chance(0.2) else self._links(3)
             case "header":
                 name = self.choice([self._link(1, 3), self._text(1, 3)])
-                return _wrapped(
-                    self.choice(["h1", "div", "div"]), name
-                ) + self._links(2) * self._chance(0.4)
+                banner = _wrapped(self.choice(["h1", "div", "div"]), name)
+                return banner + self._links(2) * self._chance(0.4)
             case "sidebar":
                 return heading + self.choice([self._links(9), self._links(9) + blurb, blurb])
             case "footer":
