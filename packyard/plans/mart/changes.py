@@ -39,9 +39,9 @@ def affected_packs(stored: DataFrame, src: Extracts, changed_since: datetime) ->
     bought = packs.purchased_packs(src)
     last_change = F.greatest("product_created_at", "product_modified_at")
     wanted = packs.join_measurements(join_waybill(bought, src) if arrival else bought, src).select(
-        "product_id", facts.alias("fresh"), (
-            last_change >= wall_clock(changed_since)
-        ).alias("changed")
+        "product_id",
+        facts.alias("fresh"),
+        (last_change >= wall_clock(changed_since)).alias("changed"),
     )
     return (
         wanted.join(present.select("product_id", facts.alias("stored")), "product_id", "full")

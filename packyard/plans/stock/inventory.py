@@ -94,9 +94,9 @@ def dwell_curve(stays: DataFrame, today: date) -> DataFrame:
         .withColumn("packs_at_risk", F.sum(F.expr("packs_left + packs_waiting")).over(as_old))
         .select(
             *("species_id", "age_days", "packs_at_risk", "packs_left", "packs_waiting"),
-            F.product(
-                F.expr("1 - packs_left / packs_at_risk")
-            ).over(by_age).alias("share_remaining"),
+            F.product(F.expr("1 - packs_left / packs_at_risk"))
+            .over(by_age)
+            .alias("share_remaining"),
         )
     )
 
