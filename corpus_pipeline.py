@@ -33,7 +33,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest, then the smallest id.
 
-    A null text is empty, a null id loses a tie, and of a repeated row one stays.
+    A null text is empty, a null id loses a tie, and of a repeated row one stays. Rows that share an
+    id, or have none, are each judged by their own text.
     """
     return keep_documents(docs, exact_duplicates(docs))
 
@@ -42,6 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Of each group of linked SimHash fingerprints, keep the smallest id.
 
     Texts without words form one group, a null id always loses, and of a repeated row one stays.
+    Rows that share an id, or have none, are each judged by their own text.
     """
     groups = near_duplicate_groups(
         docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE

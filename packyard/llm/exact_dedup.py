@@ -8,7 +8,7 @@ bucket are fetched again, and their bytes decide: a digest never makes two texts
 
 A snapshot's folder holds three Parquet tables and no text:
 
-    members/   each document's id, SHA-256, and `key`, the digest's first 60 bits
+    members/   each document's id, text hash, SHA-256, and `key`, the digest's first 60 bits
     buckets/   each key and the number of documents that have it
     filters/   one filter for each shard of the keys
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packyard.llm.fuse_filter import FuseFilter
-from packyard.llm.selection import probably_among
+from packyard.llm.selection import TEXT_HASH, probably_among
 from packyard.llm.tasks import ship_library, shuffle_partitions
 from packyard.llm.texts import WHITE_SPACE
 from packyard.operators.joins import lookup
@@ -37,7 +37,7 @@ KEY_HEX_DIGITS = 15
 KEYS_PER_TASK = 1_000_000
 
 _SCHEMAS = {
-    "members": "doc_id long, key long, digest binary",
+    "members": "doc_id long, text_hash long, key long, digest binary",
     "buckets": "key long, copies long",
     "filters": "shard long, seed long, segment_length long, fingerprints binary",
 }
@@ -74,7 +74,7 @@ def seal_snapshot(documents: DataFrame, path: str) -> Snapshot:
     """Index a batch in a new folder. The manifest comes last, so a broken run seals nothing."""
     spark = documents.sparkSession
     ship_library(spark)
-    digested = _digested(_id_and_text(documents)).select("doc_id", "key", "digest")
+    digested = _digested(_id_and_text(documents)).drop("code_points", "content")
     members = write_and_read(digested, f"{path}/members")
     counted = members.groupBy("key").agg(F.count("*").alias("copies"))
     buckets = write_and_read(counted, f"{path}/buckets")
@@ -91,8 +91,8 @@ def find_duplicates(new: Sequence[Snapshot], earlier: Sequence[Snapshot] = ()) -
     """A verdict for each row of the `new` batches, and a new one for `earlier` rows they touch.
 
     Of equal texts the one with the most code points, white space included, stays, and of those the
-    smallest `doc_id`. The columns are `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`,
-    the digest of the text without white space.
+    smallest `doc_id`. The columns are `doc_id`, `keep_id`, `group_size`, `kept`, the `text_hash` by
+    which `keep_documents` finds the row, and `text_sha256`, the digest without white space.
     """
     suspects, seen = [], list(earlier)
     for batch in new:
@@ -109,7 +109,7 @@ def find_duplicates(new: Sequence[Snapshot], earlier: Sequence[Snapshot] = ()) -
     fetched = probably_among(_union([each.documents for each in seen]), wanted, "doc_id")
     compared = _compare_bytes(lookup(_digested(fetched), shared, "key", how="left_semi"))
     return (
-        compared.union(alone.selectExpr("doc_id", "doc_id", "1L", "true", "digest"))
+        compared.union(alone.selectExpr("doc_id", "doc_id", "1L", "true", "text_hash", "digest"))
         .withColumn("text_sha256", F.lower(F.hex("digest")))
         .drop("digest")
     )
@@ -121,9 +121,9 @@ def exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
     Every row is in exactly one batch, and the result does not depend on their number.
 
     Null counts as the empty text, and texts of any length are compared whole. Every row gets a
-    verdict and counts in its group's size. Rows with the same id and length tie: all or none of
-    them are kept. A row without an id loses to one of its length that has one. Other columns are
-    ignored, and no rows give no rows.
+    verdict and counts in its group's size. A tie on length and id goes to the least `text_hash`, so
+    only rows that repeat both an id and a text are kept together. A row without an id loses to one
+    of its length that has one. Other columns are ignored, and no rows give no rows.
     """
     folder = scratch_folder(documents.sparkSession, "snapshots")
     rows, dealt_to = _id_and_text(documents), F.pmod(F.xxhash64("doc_id"), F.lit(batches))
@@ -134,7 +134,7 @@ def exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Verdicts from the texts themselves. Each task reduces its copies before they are grouped."""
-    rank = "struct(-code_points AS shortness, isnull(doc_id) AS unnamed, doc_id) AS rank"
+    rank = "struct(-code_points AS shortness, isnull(doc_id) AS unnamed, doc_id, text_hash) AS rank"
     rows = materialize(suspects.selectExpr("doc_id", "key", "digest", "content", rank), "suspects")
     groups = rows.groupBy("key", F.col("content").alias("group_content")).agg(
         F.min("rank").alias("best"), F.count("*").alias("group_size")
@@ -143,18 +143,25 @@ def _compare_bytes(suspects: DataFrame) -> DataFrame:
         lookup(rows, groups, "key", how="inner")
         .where("content = group_content")
         .selectExpr(
-            "doc_id", "best.doc_id AS keep_id", "group_size", "rank = best AS kept", "digest"
+            "doc_id",
+            "best.doc_id AS keep_id",
+            "group_size",
+            "rank = best AS kept",
+            "rank.text_hash",
+            "digest",
         )
     )
 
 
 def _digested(documents: DataFrame) -> DataFrame:
+    measures = F.expr(TEXT_HASH).alias("text_hash"), F.length("text").alias("code_points")
     # Behind a generator the optimizer does not copy the hashing into the filters that it infers.
     return (
-        documents.select("doc_id", F.length("text").alias("code_points"), _content("text"))
+        documents.select("doc_id", *measures, _content("text"))
         .withColumn("sha256", F.explode(F.array(F.sha2("content", 256))))
         .withColumn("key", F.expr(f"bigint(conv(left(sha256, {KEY_HEX_DIGITS}), 16, 10))"))
         .withColumn("digest", F.unhex("sha256"))
+        .drop("sha256")
     )
 
 

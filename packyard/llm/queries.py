@@ -116,7 +116,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each document, which of the texts that equal it but for white space stays."""
-    return exact_duplicates(read_table(spark, source_dir, "documents"))
+    return exact_duplicates(read_table(spark, source_dir, "documents")).drop("text_hash")
 
 
 def byte_bpe_round_trip(

@@ -1,11 +1,14 @@
 """Picking rows of a large table by a list of keys that may be large too."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The bitmap of `probably_among` is at most this many 64-bit words, however many keys there are.
 BITMAP_WORDS = 2**20
 
+# Tells apart the rows that share an id or have none, so that each gets its own verdict.
+TEXT_HASH = "xxhash64(coalesce(string(text), ''))"
+
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose `key` is in `wanted`, null included, and some others. `rows` is not shuffled.
@@ -25,16 +28,19 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` has a verdict that is `kept`, with all their columns, in one shuffle.
+    """The rows whose `doc_id` and `text_hash` have a verdict that is `kept`, with all their columns.
 
     Null is an id like any other. Rows that repeat both an id and a text give one of them.
     """
-    same_id = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
-    rows = documents.select(F.struct("*").alias("row"), same_id, F.xxhash64("text").alias("text"))
-    repeats = Window.partitionBy("id", "text").orderBy("text")
+    rows = documents.select(F.struct("*").alias("row"), _identity(TEXT_HASH))
+    repeats = Window.partitionBy("identity").orderBy("identity")
     return (
-        rows.join(verdicts.where("kept").select(same_id), "id", "left_semi")
-        .withColumn("copy", F.row_number().over(repeats))
+        rows.withColumn("copy", F.row_number().over(repeats))
         .where("copy = 1")
+        .join(verdicts.where("kept").select(_identity("text_hash")), "identity", "left_semi")
         .select("row.*")
     )
+
+
+def _identity(text_hash: str) -> Column:
+    return F.expr(f"struct(bigint(doc_id) AS doc_id, {text_hash} AS text_hash) AS identity")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from packyard.llm.golay import MAX_DISTANCE, bit_patterns, fuzzy_keys
+from packyard.llm.selection import TEXT_HASH
 from packyard.llm.tasks import Columns, map_batches, map_texts
 from packyard.llm.texts import Texts
 from packyard.operators.graph import connected_components
@@ -33,7 +34,8 @@ def near_duplicate_groups(
     """Group documents whose fingerprints are linked, step by step, by `max_distance` bits or fewer.
 
     Gives each row's `doc_id`, `fingerprint` (a signed long), `component_id` (its group's smallest
-    `doc_id`), `component_size` in rows, and whether it is `kept` as that smallest one.
+    `doc_id`), `component_size` in rows, whether it is `kept` as that smallest one, and its
+    `text_hash`, of which the least is kept where texts of a group share that id.
 
     Texts of any length are fingerprinted whole. Null, empty and blank texts have fingerprint zero
     and link like any other. Repeated rows each get a result and each count in the size. A row
@@ -41,8 +43,9 @@ def near_duplicate_groups(
     columns are ignored, and no rows give no rows.
     """
     prints = materialize(simhash_fingerprints(documents, shingle_words), "fingerprints")
+    rank = "struct(isnull(doc_id) AS unnamed, doc_id, text_hash)"
     distinct = prints.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        F.min(F.expr(rank)).alias("rank"), F.count("*").alias("copies")
     )
     links = fingerprint_links(distinct.select("fingerprint"), max_distance)
     labels = connected_components(links).toDF("fingerprint", "component")
@@ -54,27 +57,29 @@ def near_duplicate_groups(
         "members",
     )
     groups = members.groupBy("component").agg(
-        F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size")
+        F.min("rank").alias("best"), F.sum("copies").alias("group_size")
     )
     grouped = lookup(members.select("fingerprint", "component"), groups, "component", how="inner")
     return lookup(prints, grouped, "fingerprint").selectExpr(
         "doc_id",
         "fingerprint",
-        "coalesce(group_id, doc_id) AS component_id",
+        "coalesce(best.doc_id, doc_id) AS component_id",
         "coalesce(group_size, 1L) AS component_size",
-        "doc_id <=> coalesce(group_id, doc_id) AS kept",
+        f"best IS NULL OR best = {rank} AS kept",
+        "text_hash",
     )
 
 
 def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """`doc_id` and the `fingerprint` of each `text`, as a signed long."""
+    """`doc_id`, `text_hash` and the `fingerprint` of each `text`, as a signed long."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
     def compute(texts: Texts) -> Columns:
         return [[fingerprint(text, shingle_words) for text in texts.as_bytes()]]
 
-    return map_texts(documents, compute, "fingerprint long")
+    rows = documents.selectExpr("doc_id", "text", f"{TEXT_HASH} AS text_hash")
+    return map_texts(rows, compute, "fingerprint long", keep=["doc_id", "text_hash"])
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

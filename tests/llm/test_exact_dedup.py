@@ -49,14 +49,14 @@ def test_a_filter_has_all_its_keys_and_few_others(count):
 def test_verdicts_equal_brute_force_for_any_number_of_batches(spark, configure, batches):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     found = exact_duplicates(documents_of(spark, ROWS), batches)
-    assert ordered(found.collect()) == ordered(brute_force(ROWS))
+    assert ordered(found.drop("text_hash").collect()) == ordered(brute_force(ROWS))
 
 
 def test_bytes_decide_where_keys_collide_and_the_bitmap_is_full(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "KEY_HEX_DIGITS", 1)
     monkeypatch.setattr(selection, "BITMAP_WORDS", 1)
     found = exact_duplicates(documents_of(spark, ROWS))
-    assert ordered(found.collect()) == ordered(brute_force(ROWS))
+    assert ordered(found.drop("text_hash").collect()) == ordered(brute_force(ROWS))
 
 
 def test_a_later_batch_is_screened_by_a_reopened_snapshot(spark, tmp_path, monkeypatch):

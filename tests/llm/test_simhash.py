@@ -105,7 +105,7 @@ def test_groups_equal_brute_force_on_awkward_rows_without_broadcasts(
     long = prose(0, 200_000)
     edited = [f"{prose(seed % 5, 600)} {prose(seed, seed % 4)}" for seed in range(5, 125)]
     rows = awkward_rows([long, f"{long} more", "two words", "TWO\nwords", *edited, *["same"] * 60])
-    found = near_duplicate_groups(documents_of(spark, rows), size, distance)
+    found = near_duplicate_groups(documents_of(spark, rows), size, distance).drop("text_hash")
     assert ordered(found.collect()) == ordered(brute_force(rows, size, distance))
 
 
