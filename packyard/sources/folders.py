@@ -32,6 +32,10 @@ class Folder:
         entries = self._matching(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a text file."""
         return self.read_bytes(name).decode()

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 A content is one full load and the changes since. A change holds only its own rows and the keys that
 they replace, so it costs what it brings; readers apply the changes, until `compact` folds them in.
+That happens by itself once they outweigh the load, so a stream can run unattended.
 """
 
 import json
@@ -25,6 +26,11 @@ from packyard.sources.conform import Schema, as_struct, select_declared
 from packyard.sources.folders import Folder
 from packyard.sources.layout import MONTH, Layout
 
+# After this many changes their size is held against the load's. `MAX_CHANGES` are folded in however
+# small they are, which bounds the version file and the folders that a reader has to list.
+WEIGH_EVERY = 32
+MAX_CHANGES = 1024
+
 
 class TableNotFound(LookupError):
     """Nothing has been published at this path."""
@@ -210,6 +216,14 @@ class StoredTable:
                 batch_id=current.batch_id if batch_id is None else batch_id,
             )
         )
+        if (len(current.changes) + 1) % WEIGH_EVERY == 0 and self._is_overgrown():
+            self.compact()
+
+    def _is_overgrown(self) -> bool:
+        current, data = self._published(), Folder(self.spark, f"{self.path}/data")
+        if current.load is None or len(current.changes) >= MAX_CHANGES:
+            return True
+        return sum(map(data.size, current.changes)) >= data.size(current.load)
 
     def _rows(self, snapshot: Snapshot) -> DataFrame:
         """A snapshot's rows with the layout's month, in the same plan for any number of changes."""

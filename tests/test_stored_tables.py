@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from packyard.operators.keys import KeyViolation
+from packyard.sources import tables
 from packyard.sources.folders import held, scratch_folder, shared_root
 from packyard.sources.layout import Layout
 from packyard.sources.tables import StoredTable, TableNotFound, full_refresh_sink
@@ -125,6 +126,29 @@ def test_compacting_keeps_the_rows_and_remembers_the_last_batch(spark, table):
     assert (len(table.read().inputFiles()), len(table.unused_folders(keep_versions=1))) == (1, 3)
 
 
+def test_changes_that_outweigh_the_load_are_folded_in_unasked(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "WEIGH_EVERY", 2)
+    table.create_if_missing("id int, batch int")
+    pending = []
+    for batch_id in [0, 1, 2, 3, 3]:
+        table.upsert(sql_rows(spark, "id, batch", f"{batch_id % 3}, {batch_id}"), ["id"], batch_id)
+        pending.append(len(table.current().changes))
+    assert pending == [1, 0, 1, 0, 0]
+    assert values(table.read()) == [(0, 3), (1, 1), (2, 2)]
+
+
+def test_small_changes_leave_a_large_load_alone_until_they_are_too_many(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "WEIGH_EVERY", 2)
+    monkeypatch.setattr(tables, "MAX_CHANGES", 4)
+    table.overwrite(spark.range(100_000))
+    pending = []
+    for added in range(100_000, 100_004):
+        table.append(spark.range(added, added + 1))
+        pending.append(len(table.current().changes))
+    assert pending == [1, 2, 3, 0]
+    assert table.read().count() == table.read().distinct().count() == 100_004
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_held_rows_are_cleared(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     with held(spark.range(3)) as rows:
