@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packyard.sources.folders import materialize
+
 # The bitmap of `probably_among` is at most this many 64-bit words, however many keys there are.
 BITMAP_WORDS = 2**20
 
@@ -16,29 +18,45 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This spares an exact join that follows most of its input. The keys set bits in a broadcast
     bitmap of bounded size. With tens of millions of keys it fills up and lets more rows through.
     """
-    word = F.expr(f"pmod(xxhash64({key}) >> 6, {BITMAP_WORDS})").alias("word")
-    bit = F.expr(f"1L << int(xxhash64({key}) & 63)")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    return (
-        rows.select(F.struct("*").alias("row"), word, bit.alias("bit"))
-        .join(F.broadcast(bitmap), "word")
-        .where("bits & bit <> 0")
-        .select("row.*")
-    )
+    return _screened(rows, wanted, key).where("suspect").select("row.*")
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` and `text_hash` have a verdict that is `kept`, with all their columns.
+    """The rows that are `kept`, with all their columns. `verdicts` has one row for each document.
 
-    Null is an id like any other. Rows that repeat both an id and a text give one of them.
+    A verdict finds its row by `doc_id` and `text_hash`, and null is an id like any other. Rows that
+    repeat both an id and a text give one of them.
+
+    Only the rows that a bitmap, as in `probably_among`, suspects of being dropped or repeated are
+    shuffled for the exact join. The others pass where they lie, at the price of a second scan.
     """
-    rows = documents.select(F.struct("*").alias("row"), _identity(TEXT_HASH))
+    doubtful = materialize(
+        verdicts.groupBy(_identity("text_hash"))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("NOT kept OR copies > 1"),
+        "doubtful",
+    )
+    rows = documents.select(F.struct("*").alias("document"), _identity(TEXT_HASH))
+    screened = _screened(rows, doubtful, "identity").select("row.*", "suspect")
     repeats = Window.partitionBy("identity").orderBy("identity")
-    return (
-        rows.withColumn("copy", F.row_number().over(repeats))
+    cleared = (
+        screened.where("suspect")
+        .withColumn("copy", F.row_number().over(repeats))
         .where("copy = 1")
-        .join(verdicts.where("kept").select(_identity("text_hash")), "identity", "left_semi")
-        .select("row.*")
+        .join(doubtful.where("NOT kept"), "identity", "left_anti")
+    )
+    return screened.where("NOT suspect").select("document.*").union(cleared.select("document.*"))
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Each `row`, and whether it is a `suspect`: its key's bit was set by one of `wanted`."""
+    word = F.expr(f"pmod(xxhash64({key}) >> 6, {BITMAP_WORDS})").alias("word")
+    bit = F.expr(f"1L << int(xxhash64({key}) & 63)")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (
+        rows.select(F.struct("*").alias("row"), word, bit.alias("bit"))
+        .join(F.broadcast(bitmap), "word", "left")
+        .selectExpr("row", "coalesce(bits, 0L) & bit <> 0 AS suspect")
     )
 
 

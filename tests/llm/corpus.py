@@ -33,6 +33,7 @@ AWKWARD_TEXTS = [
 CLASHING_NAMES = """
     document row id key digest content kept keep_id score predicted label fingerprint component_id
     n_tokens ids shard frame spans word bit copy n_words held_out matches n_chars contaminated
+    text_hash identity suspect
 """.split()
 
 

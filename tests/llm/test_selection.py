@@ -2,9 +2,11 @@
 
 import pytest
 
+from packyard.llm import selection
 from packyard.llm.exact_dedup import exact_duplicates
-from packyard.llm.selection import keep_documents
+from packyard.llm.selection import TEXT_HASH, keep_documents
 from packyard.llm.simhash import near_duplicate_groups
+from tests.llm.corpus import documents_of, ordered
 from tests.support import values
 
 SCHEMA = "doc_id long, text string"
@@ -24,3 +26,14 @@ def test_of_copies_that_tie_on_id_and_length_one_stays(spark, find_copies):
     rows = [(7, "ash  and elm"), (7, "ash and  elm"), (None, None), (None, "")]
     documents = spark.createDataFrame(rows, SCHEMA)
     assert values(keep_documents(documents, find_copies(documents)), "doc_id") == [(None,), (7,)]
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 4, selection.BITMAP_WORDS])
+def test_the_same_rows_stay_however_full_the_bitmap_is(spark, configure, monkeypatch, bitmap_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(selection, "BITMAP_WORDS", bitmap_words)
+    rows = [(number, f"text {number}") for number in range(600)]
+    documents = documents_of(spark, rows + [rows[0], rows[1]] * 150)
+    verdicts = documents.selectExpr("doc_id", f"{TEXT_HASH} text_hash", "doc_id % 3 > 0 AS kept")
+    expected = documents_of(spark, [row for row in rows if row[0] % 3])
+    assert ordered(keep_documents(documents, verdicts).collect()) == ordered(expected.collect())
