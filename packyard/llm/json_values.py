@@ -31,8 +31,10 @@ _BOUNDS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-_RULES = "type enum const pattern required properties additionalProperties items anyOf".split()
-_ANNOTATIONS = "$schema title description default examples format".split()
+_RULES = "type enum const pattern required properties additionalProperties items $ref".split()
+_COMBINERS = ("allOf", "anyOf", "oneOf")
+_SECTIONS = ("$defs", "definitions")
+_ANNOTATIONS = "$schema $comment title description default deprecated examples format".split()
 
 
 def parse_json(text: str) -> object:
@@ -68,50 +70,63 @@ def nested_values(value: object, depth: int = 0) -> Iterator[object]:
             yield from nested_values(inner, depth + 1)
 
 
-def check_schema(schema: Schema) -> None:
-    """Raise ValueError if a schema has a keyword that `violations` would not enforce."""
+def check_schema(schema: Schema, root: Schema | None = None) -> None:
+    """Raise ValueError for a keyword that `violations` would not enforce, or a broken `$ref`."""
     if isinstance(schema, bool):
         return
-    if unknown := set(schema) - {*_RULES, *_BOUNDS, *_ANNOTATIONS}:
+    root = root or schema
+    if unknown := set(schema) - {*_RULES, *_BOUNDS, *_COMBINERS, *_SECTIONS, *_ANNOTATIONS}:
         raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    _refuse_endless_references(schema, root)
     inner = [schema.get("items", True), schema.get("additionalProperties", True)]
-    for part in [*inner, *schema.get("properties", {}).values(), *schema.get("anyOf", ())]:
-        check_schema(part)
+    inner += [part for name in ("properties", *_SECTIONS) for part in schema.get(name, {}).values()]
+    for part in [*inner, *_combined(schema)]:
+        check_schema(part, root)
 
 
-def violations(value: object, schema: Schema, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each rule that a value breaks. `...` is a value not yet known."""
+def violations(
+    value: object, schema: Schema, path: str = "$", root: Schema | None = None
+) -> Iterator[str]:
+    """The path and keyword of each rule that a value breaks. `...` is a value not yet known.
+
+    A `$ref` may name the whole schema, as `#`, or one of its `$defs` or `definitions`.
+    """
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or value is ...:
         return
-    yield from (f"{path}: {name}" for name, rule in schema.items() if not _holds(value, name, rule))
+    root = root or schema
+    for name, rule in schema.items():
+        if name in ("$ref", "allOf"):
+            for part in rule if name == "allOf" else [_referred(rule, root)]:
+                yield from violations(value, part, path, root)
+        elif not _holds(value, name, rule, root):
+            yield f"{path}: {name}"
     if isinstance(value, list):
         for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{place}]", root)
     if isinstance(value, dict):
         known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         yield from (
             f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value
         )
         for key in sorted(value):
-            yield from violations(value[key], known.get(key, others), f"{path}.{key}")
+            yield from violations(value[key], known.get(key, others), f"{path}.{key}", root)
 
 
-def _holds(value: object, keyword: str, rule: object) -> bool:
+def _holds(value: object, keyword: str, rule: object, root: Schema) -> bool:
     if keyword == "type":
         return any(
             type(value) in _TYPES[name] for name in ([rule] if isinstance(rule, str) else rule)
         )
     if keyword in ("enum", "const"):
-        options = rule if keyword == "enum" else [rule]
-        return any(
-            value == one and isinstance(value, bool) == isinstance(one, bool) for one in options
-        )
+        return any(_may_equal(value, one) for one in (rule if keyword == "enum" else [rule]))
     if keyword == "pattern":
         return not isinstance(value, str) or re.search(rule, value) is not None
-    if keyword == "anyOf":
-        return any(not any(violations(value, option)) for option in rule)
+    if keyword in ("anyOf", "oneOf"):
+        fitting = sum(not any(violations(value, option, root=root)) for option in rule)
+        # A part that is not yet known may still rule out all options but one.
+        return fitting == 1 or fitting > 1 and (keyword == "anyOf" or ... in nested_values(value))
     if keyword in _BOUNDS:
         kind, compare = _BOUNDS[keyword]
         return type(value) not in _TYPES[kind] or compare(
@@ -120,6 +135,40 @@ def _holds(value: object, keyword: str, rule: object) -> bool:
     return True
 
 
+def _may_equal(value: object, other: object) -> bool:
+    """Equality as in JSON, where true is not 1 at any depth. `...` may turn out to be anything."""
+    if isinstance(value, list) and isinstance(other, list):
+        return len(value) == len(other) and all(map(_may_equal, value, other))
+    if isinstance(value, dict) and isinstance(other, dict):
+        return value.keys() == other.keys() and all(_may_equal(value[k], other[k]) for k in value)
+    return value is ... or value == other and isinstance(value, bool) == isinstance(other, bool)
+
+
+def _combined(schema: Schema) -> list[Schema]:
+    return [part for name in _COMBINERS for part in schema.get(name, ())]
+
+
+def _referred(reference: str, root: Schema) -> Schema:
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", section, name] if section in _SECTIONS and name in root.get(section, {}):
+            return root[section][name]
+    raise ValueError(f"{reference} is not defined in the schema")
+
+
+def _refuse_endless_references(schema: Schema, root: Schema, trail: tuple[str, ...] = ()) -> None:
+    """A schema may come back to itself only by way of a property or an item."""
+    if isinstance(schema, bool):
+        return
+    for part in _combined(schema):
+        _refuse_endless_references(part, root, trail)
+    if (reference := schema.get("$ref")) in trail:
+        raise ValueError(f"{reference} refers to itself")
+    if reference is not None:
+        _refuse_endless_references(_referred(reference, root), root, (*trail, reference))
+
+
 def _unique_keys(pairs: list[tuple[str, object]]) -> dict[str, object]:
     if len(members := dict(pairs)) < len(pairs):
         raise ValueError("a key is repeated")

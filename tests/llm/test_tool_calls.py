@@ -213,5 +213,48 @@ def test_schema_rules(value, schema, broken):
 
 
 def test_a_rule_that_would_not_be_enforced_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="prefixItems"):
+        check_schema({"properties": {"a": {"prefixItems": []}}})
+
+
+TREE = {
+    "$ref": "#/$defs/node",
+    "$defs": {
+        "size": {"allOf": [{"type": "integer"}, {"minimum": 0}]},
+        "node": {
+            "properties": {"size": {"$ref": "#/$defs/size"}, "below": {"items": {"$ref": "#"}}}
+        },
+    },
+}
+EITHER = {"oneOf": [{"properties": {"kind": {"const": kind}}} for kind in ("a", [1])]}
+
+
+@pytest.mark.parametrize(
+    "value, schema, broken",
+    [
+        ({"size": 1, "below": [{"below": [{"size": 0}]}]}, TREE, []),
+        ({"below": [{"below": [{"size": -1}]}]}, TREE, ["$.below[0].below[0].size: minimum"]),
+        ({"kind": "a"}, EITHER, []),
+        ({"kind": [1]}, EITHER, []),
+        ({"kind": ...}, EITHER, []),
+        ({"kind": [True]}, EITHER, ["$: oneOf"]),
+        ({}, EITHER, ["$: oneOf"]),
+    ],
+)
+def test_references_and_combined_schemas(value, schema, broken):
+    check_schema(schema)
+    assert list(violations(value, schema)) == broken
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"$ref": "#/$defs/absent"},
+        {"items": {"$ref": "other.json"}},
+        {"anyOf": [{"$ref": "#"}]},
+        {"$defs": {"unused": {"contains": True}}},
+    ],
+)
+def test_broken_or_endless_references_are_refused(schema):
+    with pytest.raises(ValueError):
+        check_schema(schema)
