@@ -1,4 +1,4 @@
-"""The wording of common licences: one-line notices, standard file headers and short full texts."""
+"""The wording of common licences: notices, SPDX tags, file headers and short full texts."""
 
 from dataclasses import dataclass
 
@@ -79,7 +79,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-COMMON_TEMPLATES = (
+_NOTICES = (
     Template("MIT", "Released under the MIT License.", "under MIT"),
     Template("MIT", _MIT),
     Template("ISC", "Released under the ISC License.", "under ISC"),
@@ -109,3 +109,11 @@ COMMON_TEMPLATES = (
     ),
     Template("All-Rights-Reserved", "All rights reserved."),
 )
+
+# A tag is so short that all of it is required. Reserving all rights has no SPDX identifier.
+_SPDX_TAGS = tuple(
+    Template(name, f"SPDX-License-Identifier: {name}", f"SPDX License Identifier {name}")
+    for name in sorted({notice.license for notice in _NOTICES} - {"All-Rights-Reserved"})
+)
+
+COMMON_TEMPLATES = _NOTICES + _SPDX_TAGS

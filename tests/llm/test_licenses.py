@@ -111,3 +111,11 @@ def test_query_finds_exactly_the_licence_lines_of_the_sample(spark):
     rows = queries.license_scan(spark, source).join(documents, "doc_id").collect()
     assert all(row.licenses == [name for name in lines if lines[name] in row.text] for row in rows)
     assert {row.license for row in rows} == {None, *lines}
+
+
+def test_spdx_tags_name_their_own_licence_and_no_similar_one(spark):
+    names = ["MIT", "GPL-2.0", "LGPL-2.1", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-SA-4.0"]
+    tags = [*names, "GPL-3.0-or-later", "Zlib"]
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main() {{ return 0; }}" for tag in tags]
+    found = scan_licenses(documents_of(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [*([name] for name in names), ["GPL-3.0"], []]
