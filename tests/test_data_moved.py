@@ -68,3 +68,10 @@ def test_publishing_shuffles_no_finished_rows(spark, source, widest_shuffles):
     assert len(widest_shuffles) == 2 and max(widest_shuffles) <= WIDEST_PART
     packs = months.where("object_name = 'purchase_material_products'")
     assert values(packs.selectExpr("string(data_month)", "row_count")) == [("2025-05-01", 1)]
+
+
+@pytest.mark.parametrize("table", ["orders", "products"])
+def test_refreshing_one_table_shuffles_no_finished_rows(spark, source, widest_shuffles, table):
+    states = runs.refresh_one_table(spark, source, runs=[(table, REPORT_TIME)])
+    assert len(widest_shuffles) == 1 and max(widest_shuffles) <= WIDEST_PART
+    assert values(states, "row_count") == [(1,)]
