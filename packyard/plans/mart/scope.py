@@ -13,13 +13,17 @@ from packyard.sources.schemas import LINKS
 # The tables through which a pack leads on to others.
 LINKING_TABLES = ("product", "contract_delivery", "contract_goods", "trade_contract")
 
+# Spark picks broadcasts by file size, and millions of ids compress to below its threshold.
+MAX_BROADCAST_IDS = 100_000
+
 
 @contextmanager
 def scoped_to(products: DataFrame, src: Extracts) -> Iterator[Extracts]:
     """`src` with `products` as its packs, and its other tables cut down to what those lead to.
 
     Each table is semi-joined with the distinct ids that are wanted of it. These are stored for the
-    length of the block, so Spark knows their true size when it chooses how to join them.
+    length of the block, so Spark knows their true size when it chooses how to join them. Beyond
+    `MAX_BROADCAST_IDS`, neither the ids nor the rows they pick are left for Spark to broadcast.
     """
     with ExitStack() as stored:
         yield _ScopedExtracts(products, src, stored)
@@ -53,4 +57,6 @@ class _ScopedExtracts(Extracts):
 
     def _among(self, table: str, mentions: list[DataFrame]) -> DataFrame:
         ids = self._stored.enter_context(held(stack(mentions).dropna().distinct()))
-        return self._src[table].join(ids, ids.columns, "left_semi")
+        if ids.count() <= MAX_BROADCAST_IDS:
+            return self._src[table].join(ids, ids.columns, "left_semi")
+        return self._src[table].join(ids.hint("merge"), ids.columns, "left_semi").hint("merge")

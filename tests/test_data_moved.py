@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from packyard.operators.joins import Salting
 from packyard.operators.placement import Placement, distinct_links
 from packyard.plans.mart import runs
+from packyard.plans.mart.packs import purchased_packs
+from packyard.plans.mart.scope import scoped_to
+from packyard.plans.mart.waybills import join_waybill
 from packyard.settings import REPORT_TIME
 from packyard.sources import layout
+from packyard.sources.extracts import ParquetExtracts
+from packyard.sources.folders import materialize
 from tests.support import line, one_supplier, pack, piece, plan_of, values
 
 # The finished tables have 64 and 67 columns.
@@ -75,3 +80,18 @@ def test_refreshing_one_table_shuffles_no_finished_rows(spark, source, widest_sh
     states = runs.refresh_one_table(spark, source, runs=[(table, REPORT_TIME)])
     assert len(widest_shuffles) == 1 and max(widest_shuffles) <= WIDEST_PART
     assert values(states, "row_count") == [(1,)]
+
+
+@pytest.mark.parametrize("size, is_broadcast", [(1000, True), (150_000, False)])
+def test_only_a_small_batch_has_its_waybills_broadcast(spark, source, size, is_broadcast):
+    src = ParquetExtracts(spark, source)
+
+    def copies(table, *ids):
+        numbers = spark.range(size).selectExpr(*(f"id AS {name}" for name in ids))
+        return materialize(numbers.crossJoin(src[table].drop(*ids)), table)
+
+    batch = copies("product", "id", "purchase_waybill_id")
+    with scoped_to(batch, {"purchase_waybill": copies("purchase_waybill", "id")}) as scoped:
+        arrived = join_waybill(purchased_packs(scoped), scoped)
+        assert ("BroadcastExchange" in plan_of(arrived)) == is_broadcast
+        assert arrived.where("waybill_id = product_id").count() == size
