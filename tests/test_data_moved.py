@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packyard.operators.joins import Salting
 from packyard.operators.placement import Placement, distinct_links
-from packyard.plans.mart import runs
+from packyard.plans.mart import runs, views
 from packyard.plans.mart.packs import purchased_packs
 from packyard.plans.mart.scope import scoped_to
 from packyard.plans.mart.waybills import join_waybill
@@ -15,7 +15,7 @@ from packyard.settings import REPORT_TIME
 from packyard.sources import layout
 from packyard.sources.extracts import ParquetExtracts
 from packyard.sources.folders import materialize
-from tests.support import line, one_supplier, pack, piece, plan_of, values
+from tests.support import line, one_supplier, pack, piece, plan_of, sql_rows, values
 
 # The finished tables have 64 and 67 columns.
 WIDEST_PART = 36
@@ -95,3 +95,12 @@ def test_only_a_small_batch_has_its_waybills_broadcast(spark, source, size, is_b
         arrived = join_waybill(purchased_packs(scoped), scoped)
         assert ("BroadcastExchange" in plan_of(arrived)) == is_broadcast
         assert arrived.where("waybill_id = product_id").count() == size
+
+
+def test_only_mixed_length_packs_are_shuffled_to_rate_suppliers(spark):
+    columns = "product_id, supplier_id, supplier_name, days_late, is_mixed_length"
+    rows = ["1, 4, 'Saw Oy', -3, 0", "2, 4, 'Saw Oy', NULL, 0", *["3, 4, 'Saw Oy', 6, 1"] * 2]
+    rated = views.supplier_delivery_performance(materialize(sql_rows(spark, columns, *rows), "t"))
+    shuffled = plan_of(rated).split("Exchange hashpartitioning(product_id")[1]
+    assert "EqualTo(is_mixed_length,1)" in shuffled
+    assert values(rated) == [(4, "Saw Oy", 2, 1, 1, 50, 3, 6)]
