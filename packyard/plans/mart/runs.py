@@ -120,9 +120,11 @@ def mart_filter_layout(
     month of `as_of` and the packs that arrived in the month before.
     """
     src, mart = ParquetExtracts(spark, source_dir), _open_mart(spark, target)
-    refresh.for_each_table(
-        spark, lambda name: mart.table(name).overwrite(refresh.build_table(src, name, as_of)), KEYS
-    )
+
+    def store(name: str) -> None:
+        mart.table(name).overwrite(refresh.build_table(src, name, as_of), placed=True)
+
+    refresh.for_each_table(spark, store, KEYS)
     published = mart.publish_views()
     lines, packs = published[ORDER_LINES], published[PACKS]
     free = filter_free_stock(packs)

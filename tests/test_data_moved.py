@@ -104,3 +104,9 @@ def test_only_mixed_length_packs_are_shuffled_to_rate_suppliers(spark):
     shuffled = plan_of(rated).split("Exchange hashpartitioning(product_id")[1]
     assert "EqualTo(is_mixed_length,1)" in shuffled
     assert values(rated) == [(4, "Saw Oy", 2, 1, 1, 50, 3, 6)]
+
+
+def test_storing_for_filters_shuffles_no_finished_rows(spark, source, widest_shuffles):
+    sizes = runs.mart_filter_layout(spark, source)
+    assert len(widest_shuffles) == 2 and max(widest_shuffles) <= WIDEST_PART
+    assert values(sizes, "row_count") == [(1,)] * 7
