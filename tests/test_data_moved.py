@@ -2,13 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from packyard.operators.joins import Salting
 from packyard.operators.placement import Placement, distinct_links
-from packyard.plans.mart import runs, views
-from packyard.plans.mart.packs import purchased_packs
+from packyard.plans.mart import refresh, runs, views
+from packyard.plans.mart.packs import join_pack_lineage, purchased_packs
+from packyard.plans.mart.schemas import ORDER_LINES, PACKS
 from packyard.plans.mart.scope import scoped_to
 from packyard.plans.mart.waybills import join_waybill
 from packyard.settings import REPORT_TIME
@@ -110,3 +112,54 @@ def test_storing_for_filters_shuffles_no_finished_rows(spark, source, widest_shu
     sizes = runs.mart_filter_layout(spark, source)
     assert len(widest_shuffles) == 2 and max(widest_shuffles) <= WIDEST_PART
     assert values(sizes, "row_count") == [(1,)] * 7
+
+
+def test_a_crowded_key_is_found_without_shuffling_every_key(spark):
+    children = spark.range(0, 60_000, 1, 4).selectExpr("IF(id % 60 = 0, 0, id) AS parent")
+    shares = Salting(children, "parent").repeat(spark.range(2).toDF("parent"))
+    assert values(shares) == [*((0, share) for share in range(10)), (1, 0)]
+    moved = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(shares, "formatted"))
+    assert 0 < sum(map(float, moved)) < 6000
+
+
+@pytest.mark.parametrize("table, sorting_joins", [(ORDER_LINES, 0), (PACKS, 1)])
+def test_placed_rows_are_not_sorted_for_their_lookups(spark, source, table, sorting_joins):
+    plan = plan_of(refresh.build_table(ParquetExtracts(spark, source), table, REPORT_TIME))
+    assert len(re.findall(r"SortMergeJoin .*_part__task", plan)) == sorting_joins
+
+
+def test_waybills_and_lines_travel_apart_and_pieces_are_never_broadcast(spark, source):
+    packs = refresh.build_table(ParquetExtracts(spark, source), PACKS, REPORT_TIME)
+    assert [(row.supplier_name, row.days_late) for row in packs.collect()] == [("Saw Oy", -12)]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(packs, "formatted"))
+    with_supplier = [columns for columns in shuffled if "supplier_name" in columns]
+    assert with_supplier and not any("waybill_number" in columns for columns in with_supplier)
+    assert not re.search(r"BroadcastHashJoin \[product_id#\d+L, share", plan_of(packs))
+
+
+def test_bare_links_find_the_same_lineage_as_whole_packs(spark, extracts):
+    folder = extracts(
+        **one_supplier(),
+        contract_delivery=[line(1), line(2), line(2), line(3, contract_goods_id=9), line(4)],
+        product=[pack(n, purchase_contract_row_id=to) for n, to in enumerate([1, 2, 3, 8, None])],
+    )
+    src = ParquetExtracts(spark, folder)
+    links = src["product"].selectExpr("id AS product_id", "purchase_contract_row_id")
+    found = join_pack_lineage(links, src, bare_links=True)
+    assert values(found) == values(join_pack_lineage(links, src))
+    assert values(found, "product_id", "order_line_id", "supplier_id") == [
+        (0, 1, 4),
+        (1, 2, 4),
+        (1, 2, 4),
+        (2, 3, None),
+        (3, None, None),
+        (4, None, None),
+    ]
+
+
+@pytest.mark.parametrize("placed", [False, True])
+def test_only_placed_rows_are_stored_without_dictionaries(spark, tmp_path, placed):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id DIV 10 AS key")
+    layout.Layout(sort_by=["key"]).write(rows, f"{tmp_path}/t", placed=placed)
+    (file,) = (tmp_path / "t").glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).has_dictionary_page != placed
