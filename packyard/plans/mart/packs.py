@@ -233,9 +233,9 @@ def purchase_material_products(src: Extracts, own_stock_id: int = OWN_WAREHOUSE)
     lengths = measured_lengths(src)
     salting = Salting(lengths, "product_id")
     placement = Placement(packs, ["trunc(product_created_at, 'month')"])
-    by_waybill = Salting(packs, "purchase_waybill_id").route(packs, "product_id")
-    by_line = Salting(packs, "purchase_contract_row_id").route(by_waybill, "route")
-    assigned = placement.assign(salting.repeat(by_line), "route", "share")
+    routing = Salting(packs, "purchase_contract_row_id", "purchase_waybill_id")
+    routed = routing.route(packs, "product_id")
+    assigned = placement.assign(salting.repeat(routed), "route", "share")
 
     def by_links(sent: DataFrame, step: Callable[..., DataFrame], *links: str) -> DataFrame:
         found = step(distinct_links(assigned, links, "product_id"), src).drop("product_id")
