stream_pack_table_load: cut a batch down once, before it is used

Symptom: Every batch scanned the whole piece table three times, and stored and reread in-house packs only to drop them at the end.
Evidence: The gap check, the search for crowded packs and the join each repeated the same semi-join over all pieces. At 0.07 GB those scans were 15.8 of 43.9 million rows read.
Fix: The stream keeps only purchased packs, picks their pieces in one scan and stores them for the length of the batch. The stored pieces are joined by shuffle, so their small files cannot cause a large broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2677 -> 2266 s, shuffle 5.94 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.57 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 8889 -> 6311 s, shuffle 35.59 -> 30.25 GB, spill 14.37 -> 0.00 GB, read 23.69 -> 20.88 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 2382 -> 1040 MB; with hot keys, at 1 GB of input CPU 2814 -> 2378 s, shuffle 5.99 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.66 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -196,10 +196,16 @@ def mixed_length_flag(dealt_lengths: DataFrame) -> DataFrame:
     return dealt_lengths.withColumn("is_mixed_length", is_mixed.cast("int"))
 
 
-def join_pack_lengths(packs: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Repeat each pack for each of its piece records. Unmeasured packs are dropped."""
+def join_pack_lengths(packs: DataFrame, lengths: DataFrame, by_shuffle: bool = False) -> DataFrame:
+    """Repeat each pack for each of its piece records. Unmeasured packs are dropped.
+
+    `by_shuffle` keeps Spark from broadcasting a million pieces because their files are small.
+    """
     salting = Salting(lengths, "product_id")
-    return salting.deal(lengths).join(salting.repeat(packs), salting.keys).drop("share", "shares")
+    pieces = salting.deal(lengths)
+    if by_shuffle:
+        pieces = pieces.hint("merge")
+    return pieces.join(salting.repeat(packs), salting.keys).drop("share", "shares")
 
 
 def pack_measurements(lengths: DataFrame, *traits: str) -> DataFrame:

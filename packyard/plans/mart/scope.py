@@ -1,6 +1,6 @@
 """Build pack rows for a few packs without shuffling the whole of every table that they link to."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
@@ -18,20 +18,28 @@ MAX_BROADCAST_IDS = 100_000
 
 
 @contextmanager
-def scoped_to(products: DataFrame, src: Extracts) -> Iterator[Extracts]:
+def scoped_to(
+    products: DataFrame, src: Extracts, read_once: Collection[str] = ()
+) -> Iterator[Extracts]:
     """`src` with `products` as its packs, and its other tables cut down to what those lead to.
 
     Each table is semi-joined with the distinct ids that are wanted of it. These are stored for the
     length of the block, so Spark knows their true size when it chooses how to join them. Beyond
     `MAX_BROADCAST_IDS`, neither the ids nor the rows they pick are left for Spark to broadcast.
+    Pieces are picked by `products` themselves, which should therefore be stored already.
+
+    What is left of the tables in `read_once` is stored as well, with all its columns. That pays for
+    a long, narrow table that is used several times.
     """
     with ExitStack() as stored:
-        yield _ScopedExtracts(products, src, stored)
+        yield _ScopedExtracts(products, src, stored, read_once)
 
 
 class _ScopedExtracts(Extracts):
-    def __init__(self, products: DataFrame, src: Extracts, stored: ExitStack):
-        self._src, self._stored = src, stored
+    def __init__(
+        self, products: DataFrame, src: Extracts, stored: ExitStack, read_once: Collection[str]
+    ):
+        self._src, self._stored, self._read_once = src, stored, read_once
         self._tables = {"product": products}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -47,16 +55,20 @@ class _ScopedExtracts(Extracts):
 
     def _cut_down(self, table: str) -> DataFrame:
         if table == "product_piece":
-            return self._among(table, [self["product"].selectExpr("id AS product_id")])
+            return self._among(table, self["product"].selectExpr("id AS product_id"))
         mentions = [
             self[owner].selectExpr(f"explode(array({', '.join(columns)})) AS id")
             for owner in LINKING_TABLES
             if (columns := [name for name, to in LINKS[owner].items() if to == table])
         ]
-        return self._among(table, mentions) if mentions else self._src[table]
-
-    def _among(self, table: str, mentions: list[DataFrame]) -> DataFrame:
+        if not mentions:
+            return self._src[table]
         ids = self._stored.enter_context(held(stack(mentions).dropna().distinct()))
-        if ids.count() <= MAX_BROADCAST_IDS:
-            return self._src[table].join(ids, ids.columns, "left_semi")
-        return self._src[table].join(ids.hint("merge"), ids.columns, "left_semi").hint("merge")
+        return self._among(table, ids)
+
+    def _among(self, table: str, ids: DataFrame) -> DataFrame:
+        few = ids.count() <= MAX_BROADCAST_IDS
+        rows = self._src[table].join(ids if few else ids.hint("merge"), ids.columns, "left_semi")
+        if table in self._read_once:
+            rows = self._stored.enter_context(held(rows))
+        return rows if few else rows.hint("merge")

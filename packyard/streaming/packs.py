@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from packyard.operators.filters import filter_purchased_packs
 from packyard.operators.pack_rules import material_status
 from packyard.plans.mart import packs
 from packyard.plans.mart.store import KEYS, PACKS
@@ -32,7 +33,8 @@ PUNCTUALITY_SCHEMA = """
 def pack_arrivals(src: Extracts, own_stock_id: int = OWN_WAREHOUSE) -> DataFrame:
     """The columns of the pack table that the gate needs at once: size, supplier, time, status."""
     delivered = packs.join_delivery(material_status(packs.purchased_packs(src), own_stock_id), src)
-    return packs.join_pack_lengths(delivered, packs.measured_lengths(src)).selectExpr(
+    measured = packs.join_pack_lengths(delivered, packs.measured_lengths(src), by_shuffle=True)
+    return measured.selectExpr(
         *("product_id", "actual_length_mm", "actual_volume_m3", "supplier_id"),
         *("effective_arrival_date", "bigint(days_late) AS days_late", "material_status"),
     )
@@ -62,7 +64,8 @@ def load_pack_table(
             rebuilt = src["product"].where("earlier_gaps > 0").selectExpr("id AS product_id")
             table.merge(rebuilt, lambda _replaced: build(src), batch_id)
 
-    return start(products.writeStream.foreachBatch(load_batch), target, every)
+    purchased = filter_purchased_packs(products)
+    return start(purchased.writeStream.foreachBatch(load_batch), target, every)
 
 
 def track_supplier_punctuality(

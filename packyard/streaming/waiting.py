@@ -35,7 +35,10 @@ def new_and_advanced(
     is_replay = waiting.current().holds_batch(batch_id)
     candidates = waiting.read() if is_replay else arrived.union(retried)
 
-    with held(candidates) as products, scoped_to(products, src) as scoped:
+    with (
+        held(candidates) as products,
+        scoped_to(products, src, read_once=["product_piece"]) as scoped,
+    ):
         if not is_replay:
             waiting.overwrite(products.join(find_gaps(scoped), "id"), batch_id)
         changed = waiting.read().where("gaps IS DISTINCT FROM earlier_gaps")

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from packyard.operators.joins import Salting
+from packyard.plans.mart import scope
 from packyard.plans.mart.refresh import refresh_mart
 from packyard.plans.mart.store import PACKS, Mart
 from packyard.sources.extracts import ParquetExtracts
-from tests.support import pack, piece, sql_rows, values
+from packyard.streaming.packs import load_pack_table, pack_arrivals
+from tests.support import line, one_supplier, pack, piece, plan_of, sql_rows, values
+from tests.test_streams import Feed
 
 
 def counting(src, table):
@@ -58,3 +61,49 @@ def test_a_salted_join_equals_a_plain_one_on_null_and_repeated_keys(spark, size)
     salting = Salting(children, "key")
     salted = salting.deal(children).join(salting.repeat(parents), salting.keys)
     assert values(salted, "key", "id") == values(children.join(parents, "key"))
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [0, scope.MAX_BROADCAST_IDS])
+def test_a_batch_reads_the_pieces_once_and_keeps_only_those_of_purchased_packs(
+    spark, extracts, tmp_path, monkeypatch, max_broadcast_ids
+):
+    monkeypatch.setattr(scope, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    pieces = [piece(1), piece(1), piece(2, None, None), piece(3), piece(9), piece(None)]
+    folder = extracts(**one_supplier(), contract_delivery=[line(1)], product_piece=pieces)
+    src, read = counting(ParquetExtracts(spark, folder), "product_piece")
+    kept = []
+
+    def build(scoped):
+        if scoped is not src:
+            kept.extend(values(scoped["product_piece"], "product_id"))
+        return pack_arrivals(scoped)
+
+    def start(products, target):
+        return load_pack_table(products, lambda: src, target, build)
+
+    feed = Feed(spark, tmp_path, start, "product")
+    made_in_house = [pack(n, purchase_contract_row_id=None) for n in (1, 3)]
+    feed.deliver([pack(1), pack(2), pack(4), pack(None), *made_in_house])
+    assert [row[:4] for row in feed.stored()] == [*[(1, 3000, 1, 4)] * 2, (2, None, None, 4)]
+    assert (read.value, kept) == (len(pieces), [(1,), (1,), (2,)])
+
+
+def test_a_batch_without_purchased_packs_still_retries_the_waiting_ones(spark, extracts, tmp_path):
+    landings = [ParquetExtracts(spark, extracts(product_piece=rows)) for rows in ([], [piece(1)])]
+
+    def start(products, target):
+        return load_pack_table(products, lambda: landings[feed.deliveries - 1], target)
+
+    feed = Feed(spark, tmp_path, start, "product")
+    feed.deliver([pack(1)])
+    assert feed.stored() == []
+    feed.deliver([pack(2, purchase_contract_row_id=None)])
+    assert feed.stored() == [(1, 3000, 1, None, None, None, "vaba")]
+
+
+def test_a_batch_does_not_broadcast_its_stored_pieces(spark, extracts):
+    src = ParquetExtracts(spark, extracts(product=[pack(1)], product_piece=[piece(1)]))
+    with scope.scoped_to(src["product"], src, read_once=["product_piece"]) as scoped:
+        rows = pack_arrivals(scoped)
+        assert len(rows.collect()) == 1
+        assert "SortMergeJoin [product_id" in plan_of(rows).split("== Initial Plan ==")[0]
