@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from packyard.operators.joins import Salting
 from packyard.plans.mart import scope
+from packyard.plans.mart.packs import purchase_material_products
 from packyard.plans.mart.refresh import refresh_mart
 from packyard.plans.mart.store import PACKS, Mart
 from packyard.sources.extracts import ParquetExtracts
@@ -107,3 +108,29 @@ def test_a_batch_does_not_broadcast_its_stored_pieces(spark, extracts):
         rows = pack_arrivals(scoped)
         assert len(rows.collect()) == 1
         assert "SortMergeJoin [product_id" in plan_of(rows).split("== Initial Plan ==")[0]
+
+
+def test_the_catalog_rates_suppliers_in_one_scan(spark, extracts, tmp_path):
+    early, late = {"purchase_waybill_id": 1}, {"purchase_waybill_id": 2}
+    folder = extracts(
+        **one_supplier(),
+        contract_delivery=[line(n, due="2025-06-04", contract_goods_id=n) for n in (1, 2)],
+        purchase_waybill=[{"id": 1, "sentdate": "2025-06-01"}, {"id": 2, "sentdate": "2025-06-10"}],
+        product=[
+            *(pack(n, **early) for n in (1, 1, 2)),
+            *(pack(n, **late) for n in (3, 4)),
+            pack(5, purchase_contract_row_id=2, **late),
+            pack(6),
+        ],
+        product_piece=[*map(piece, range(1, 7)), piece(3, 3300), piece(4, None)],
+    )
+    mart = Mart(spark, tmp_path / "mart", database="one_scan")
+    mart.table(PACKS).overwrite(purchase_material_products(ParquetExtracts(spark, folder)))
+    in_session = mart.publish_views()["v_supplier_delivery_performance"]
+    rated = spark.newSession().table("one_scan.v_supplier_delivery_performance")
+    plan = plan_of(rated)
+    assert rated.dtypes == in_session.dtypes
+    assert values(rated) == values(in_session)
+    # Stored unchecked, both copies of pack 1 meet its piece twice, and each such row counts.
+    assert values(rated) == [(None, None, 1, 0, 1, 0, 6, 6), (4, "Saw Oy", 7, 5, 2, 71.4, 1, 6)]
+    assert plan.count("FileScan") == 1
